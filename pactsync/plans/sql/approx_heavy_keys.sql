@@ -1,0 +1,7 @@
+SELECT
+    cod_contrato, ano_contrato,
+    count(*) AS approx_rows,
+    (SELECT count(*) FROM clean) AS total_rows
+FROM clean
+GROUP BY cod_contrato, ano_contrato
+HAVING approx_rows * 1000 >= total_rows

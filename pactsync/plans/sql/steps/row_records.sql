@@ -1,0 +1,3 @@
+records AS (
+    SELECT * FROM report_rows
+)
