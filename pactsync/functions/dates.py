@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pactsync.functions.text import PADDING_PATTERN, clean_text, null_if_missing
+from pactsync.functions.text import PADDING_PATTERN, clean_text, is_missing
 
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _YEAR = r"(?!0000)(\d{4})"
@@ -41,7 +41,7 @@ def parse_month_first_date(text: Column) -> Column:
 def date_form(text: Column, date: Column) -> Column:
     """Name the spelling of ``text``, given the ``date`` it was parsed to."""
     return (
-        F.when(null_if_missing(text).isNull(), "missing")
+        F.when(is_missing(text), "missing")
         .when(date.isNull(), "invalid")
         .when(text.contains("/"), "slash")
         .when(~text.contains("-"), "dot")

@@ -23,7 +23,8 @@ _ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[;\r\n]{_CLOSED_FIELD})*+\z"
 # The placeholder takes the number of delimiters in the header.
 _FITTING_RECORD = rf'{_CLOSED_FIELD}(?:;{_CLOSED_FIELD}){{0,%d}}+(?:;(?:"")?+)*+'
 _ALL_RECORDS_FIT = rf"\A(?:(?:[ \t]*+|{_FITTING_RECORD})(?:[\r\n]++|\z))*+\z"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+# A quote and the text after it, then half of a doubled quote, or the closing one and all the rest.
+_QUOTING = r'(?s)"([^"]*+)(?:(?="")|"?)((?="")"|.*)'
 
 
 def _pattern(template: str, delimiter: Column) -> Column:
@@ -49,9 +50,7 @@ def split_fields(record: Column, delimiter: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text with its quoting undone."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1$2")).otherwise(field)
 
 
 def field_value(fields: Column | str, index: Column | int) -> Column:

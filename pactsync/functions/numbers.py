@@ -5,36 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pactsync.functions.text import PADDING_PATTERN, clean_text
+from pactsync.functions.text import clean_text
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_DECIMAL = (
-    rf"\A{PADDING_PATTERN}([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?{PADDING_PATTERN}\z"
-)
+_ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\z"
+# No 64-bit integer has more than 19 significant digits, and decimal(38,19) holds those unrounded.
+_SHORT_NUMBER = r"\A[+-]?[0.]*+(?:\d\.?){1,19}+[0.]*+(?:[eE][+-]?0*\d{1,5})?\z"
 _AMOUNT = r"\A[+-]?(?:\d{1,3}(?:\.\d{3})++|\d++)(?:,\d++)?\z"
-_MAX_TRAILING_ZEROS = 18
 
 
 def parse_integer(text: Column) -> Column:
     """The decimal number in ``text`` as a bigint, if it is whole and fits; otherwise null.
 
-    ``2024``, ``2024.0``, ``+2024`` and ``2.024e3`` all give 2024. The point is moved in the text
-    itself, because a double or a decimal would round a long fraction to a whole number.
+    ``2024``, ``2024.0``, ``+2024`` and ``2.024e3`` all give 2024. Nothing is ever rounded.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
-    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = shift + F.length(whole) - F.length(significant)
-    digits = (
-        F.when(text.rlike(r"\A\d++\z"), text)
-        .when(~text.rlike(_DECIMAL), None)
-        .when(significant == "", "0")
-        .when(
-            zeros.between(0, _MAX_TRAILING_ZEROS),
-            F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int"))),
-        )
+    trimmed = clean_text(text)
+    number = trimmed.try_cast("decimal(38,19)")
+    is_whole = number.cast("string").rlike(r"\A-?[1-9]\d*+\.0++\z")
+    return (
+        F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))
+        .when(trimmed.rlike(_ZERO), 0)
+        .when(trimmed.rlike(_SHORT_NUMBER) & is_whole, number.try_cast("bigint"))
     )
-    return digits.try_cast("bigint")
 
 
 def parse_plain_int(text: Column) -> Column:

@@ -33,16 +33,17 @@ MISSING_TOKENS = (
 
 # All white space, the last being U+3000. Spark's own trim would leave tabs and no-break spaces.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-PADDING_PATTERN = f"[{WHITESPACE}]*+"
+# A run of the same characters, as a pattern.
+PADDING_PATTERN = r"[\p{Z}\t-\r\x1c-\x1f\x85]*+"
 
 # The lower-case half of Latin-1's letters, and the base letter of each.
 _ACCENTED = "".join(map(chr, range(0xE0, 0x100)))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Null where the untrimmed text is exactly a missing-value token."""
-    return F.when(~text.isin(*tokens), text)
+def is_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """Whether the text is null or, before any trimming, exactly a missing-value token."""
+    return text.isNull() | text.isin(*tokens)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -50,6 +51,13 @@ def clean_text(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def parse_text(text: Column) -> Column:
+    """Null if the text is missing, else the text trimmed. White space alone gives empty text."""
+    # Nearly all values start and end in visible ASCII, which is far quicker to see than to trim.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_missing(text), None).when(unpadded, text).otherwise(clean_text(text))
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Null where the text has no characters."""
     return F.nullif(text, F.lit(""))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pactsync.columns import ARRIVAL_ORDER, DESCRIPTIVE_FIELDS, KEY
 from pactsync.functions.numbers import parse_amount
-from pactsync.functions.text import null_if_empty, null_if_missing, plain_words
+from pactsync.functions.text import null_if_empty, plain_words
+from pactsync.operators.cleaning import normalize_nulls
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
 from pactsync.plans.reports import clean_report, contracts_per_key
@@ -79,12 +80,12 @@ def _describe_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     latest = last_per_key(clean_report(rows, kept).select(*KEY, *kept), KEY, ARRIVAL_ORDER)
     matched = latest.join(contracts_per_key(contracts), list(KEY), "left")
     return _describe(
-        matched.select(
+        normalize_nulls(matched, ["txt_obj", "nom_forn"]).select(
             *KEY,
             F.isnotnull("contracts").alias("has_match"),
             F.pmod(F.hash(*DESCRIPTIVE_FIELDS), FOLDS).alias("fold"),
-            null_if_missing(F.col("txt_obj")).alias("objeto"),
-            null_if_missing(F.col("nom_forn")).alias("fornecedor"),
+            F.col("txt_obj").alias("objeto"),
+            F.col("nom_forn").alias("fornecedor"),
             parse_amount("val_cotc").alias("valor"),
         )
     )

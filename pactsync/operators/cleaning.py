@@ -7,14 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactsync.functions.text import MISSING_TOKENS, null_if_missing
+from pactsync.functions.text import MISSING_TOKENS, is_missing
+from pactsync.operators.schema import quoted
 
 
 def normalize_nulls(
     df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Turn the missing-value tokens in the given text columns into nulls."""
-    return df.withColumns({name: null_if_missing(F.col(name), tokens) for name in columns})
+    return df.withColumns(
+        {name: F.when(~is_missing(df[name], tokens), df[name]) for name in columns}
+    )
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,9 +36,8 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the expressions into it, so a parser
     would run once for each mention. It pushes nothing below a generator, here one of a single row.
     """
-    staged = {f"_new_{name}": name for name in columns}
-    row = F.struct(*(columns[name].alias(alias) for alias, name in staged.items()))
-    return df.select("*", F.inline(F.array(row))).drop(*columns).withColumnsRenamed(staged)
+    others = (quoted(name) for name in df.columns if name not in columns)
+    return df.select(*others, F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactsync.operators.joins import lookup
+from pactsync.operators.schema import check_names, quoted
 
 # Flags that `merge_flagged` adds to the rows of the table.
 MATCHED = "_matched"
@@ -34,20 +35,20 @@ def merge_flagged(
     target: DataFrame, updates: DataFrame, keys: Sequence[str], set_columns: Sequence[str]
 ) -> DataFrame:
     """`update_matched`, with the flags `MATCHED` and `CHANGED` after the table's own columns."""
-    stored = target.select(*set_columns).schema
-    values = F.struct(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in stored))
-    matched = F.col("_new").isNotNull()
     to_set = {name.lower() for name in set_columns}
+    types = {name: dtype for name, dtype in target.dtypes if name.lower() in to_set}
+    check_names([name.lower() for name in types], sorted(to_set))
+    stored = ", ".join(map(quoted, types))
+    new = ", ".join(f"CAST({quoted(n)} AS {dtype}) AS {quoted(n)}" for n, dtype in types.items())
 
-    def merged(name: str) -> Column | str:
-        if name.lower() not in to_set:
-            return f"`{name}`"
-        return F.when(matched, F.col(f"_new.{name}")).otherwise(F.col(name)).alias(name)
+    def merged(name: str) -> str:
+        column = quoted(name)
+        return f"IF(_new IS NULL, {column}, _new.{column}) AS {column}" if name in types else column
 
-    return lookup(target, updates.select(*keys, values.alias("_new")), keys).select(
+    return lookup(target, updates.selectExpr(*keys, f"struct({new}) AS _new"), keys).selectExpr(
         *map(merged, target.columns),
-        matched.alias(MATCHED),
-        (matched & (F.col("_new") != F.struct(*set_columns))).alias(CHANGED),
+        f"_new IS NOT NULL AS {MATCHED}",
+        f"(_new != struct({stored})) IS TRUE AS {CHANGED}",
     )
 
 

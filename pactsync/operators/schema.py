@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 
-def column(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, even with dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -53,5 +53,5 @@ def ensure_columns(df: DataFrame, fields: Iterable[StructField]) -> DataFrame:
 
 def select_mapped(df: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """The mapped columns as text under their new names, followed by the ``keep`` columns."""
-    renamed = (column(old).cast("string").alias(new) for old, new in mapping.items())
-    return df.select(*renamed, *map(column, keep))
+    renamed = (f"string({quoted(old)}) AS {quoted(new)}" for old, new in mapping.items())
+    return df.selectExpr(*renamed, *map(quoted, keep))

@@ -20,7 +20,7 @@ from pactsync.columns import (
 )
 from pactsync.functions.dates import parse_date
 from pactsync.functions.numbers import parse_integer
-from pactsync.functions.text import clean_text, null_if_missing
+from pactsync.functions.text import is_missing, parse_text
 from pactsync.plans.reports import (
     USABLE,
     accept_report,
@@ -71,7 +71,7 @@ def problems() -> dict[str, Column]:
     """What is wrong with each required field, for parsed rows that kept their raw fields."""
 
     def problem(field: str, is_bad: str, name: str) -> Column:
-        return F.when(null_if_missing(F.col(field)).isNull(), "missing").when(F.expr(is_bad), name)
+        return F.when(is_missing(F.col(field)), "missing").when(F.expr(is_bad), name)
 
     return {
         "code_problem": problem(STANDARD_LAYOUT.code, f"{CODE} = ''", "blank"),
@@ -96,19 +96,19 @@ def quarantine_rejected_rows(
 
 def profile_fields(rows: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """Per field: its null, token, blank, padded and plain rows, distinct values and length."""
-    kinds = ("null", "token", "blank", "padded", "plain")
-    kind = (
-        F.when(F.isnull("value"), "null")
-        .when(null_if_missing(F.col("value")).isNull(), "token")
-        .otherwise(F.expr("IF(trimmed = '', 'blank', IF(trimmed = value, 'plain', 'padded'))"))
-    )
+    kinds = {
+        "null_rows": "value IS NULL",
+        "token_rows": "value IS NOT NULL AND parsed IS NULL",
+        "blank_rows": "parsed = ''",
+        "padded_rows": "parsed != '' AND parsed != value",
+        "plain_rows": "parsed = value",
+    }
     per_value = (
         rows.unpivot([], list(fields), "field_name", "value")
-        .withColumn("trimmed", clean_text("value"))
-        .withColumn("kind", kind)
-        .groupBy("field_name", "trimmed")
+        .withColumn("parsed", parse_text(F.col("value")))
+        .groupBy("field_name", "parsed")
         .agg(
-            *(F.expr(f"count_if(kind = '{name}') AS {name}_rows") for name in kinds),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()),
             F.expr("max(length(value)) AS max_length"),
         )
     )
@@ -118,7 +118,7 @@ def profile_fields(rows: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> Da
         per_value.unionByName(names, allowMissingColumns=True)
         .groupBy("field_name")
         .agg(
-            *(F.expr(f"coalesce(sum({name}_rows), 0) AS {name}_rows") for name in kinds),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in kinds),
             F.expr("count_if(padded_rows + plain_rows > 0) AS distinct_values"),
             F.expr("max(max_length) AS max_length"),
         )

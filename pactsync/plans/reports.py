@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pactsync.columns import (
 )
 from pactsync.functions.dates import parse_date
 from pactsync.functions.numbers import parse_integer
-from pactsync.functions.text import clean_text
-from pactsync.operators.cleaning import compute_once, drop_blank, drop_missing, normalize_nulls
+from pactsync.functions.text import parse_text
+from pactsync.operators.cleaning import compute_once, drop_blank, drop_missing
 from pactsync.operators.merge import last_per_key, update_matched
 from pactsync.operators.schema import (
     ensure_columns,
@@ -50,14 +51,17 @@ def parse_report(
     A value that cannot be read becomes null; no row is dropped and none fails the job.
     """
     text = select_mapped(accept_report(raw, layout), layout.mapping, keep)
-    present = normalize_nulls(text, [CODE, STATUS])
-    required = {
-        CODE: clean_text(CODE),
-        YEAR: parse_integer(F.col(YEAR)),
-        START: parse_date(F.col(START)),
-    }
+    parsers = _parsers()
     # The status stays outside, so that jobs which ignore it do not even read it.
-    return compute_once(present, required).withColumn(STATUS, clean_text(STATUS))
+    required = {name: parsers[name] for name in (CODE, YEAR, START)}
+    return compute_once(text, required).withColumn(STATUS, parsers[STATUS])
+
+
+@cache
+def _parsers() -> dict[str, Column]:
+    """Built once, since each node of an expression costs several calls into the JVM."""
+    parsers = {CODE: parse_text, YEAR: parse_integer, START: parse_date, STATUS: parse_text}
+    return {name: parse(F.col(name)) for name, parse in parsers.items()}
 
 
 def clean_report(

@@ -7,6 +7,7 @@ split where it is read, with no shuffle, and a bad file is refused before any re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ LAYOUT_COLUMNS = dict(
     zip(STANDARD_LAYOUT.mapping, ("code_column", "year_column", "date_column", "status_column"))
 )
 
+# SQL over a file's ``layout``, the struct of its own header names, and its header's ``names``.
+_STANDARD_NAMES = "struct(" + ", ".join(f"'{name}' AS {name}" for name in LAYOUT_COLUMNS) + ")"
+_REQUIRED_NAMES = ", ".join(f"layout.{name}" for name in STANDARD_LAYOUT.required)
+_STATUS_NAME = f"layout.{STANDARD_LAYOUT.status}"
+_ABSENT_NAMES = f"filter(array({_REQUIRED_NAMES}), name -> NOT array_contains(names, name))"
+
 
 def header_fields(text: Column, delimiter: Column) -> Column:
     """The fields of the header as written, with their quoting undone; null without a header."""
@@ -81,14 +88,10 @@ def with_layouts(files: DataFrame, layouts: DataFrame) -> DataFrame:
     names = F.struct(*(normalize_name(own).alias(name) for name, own in LAYOUT_COLUMNS.items()))
     known = broadcast_if_small(layouts.select("layout_id", names.alias("layout")))
     return lookup(files, known, ["layout_id"]).withColumn(
-        "layout", F.coalesce("layout", _standard_layout())
+        "layout", F.coalesce("layout", F.expr(_STANDARD_NAMES))
     )
 
 
-def _standard_layout() -> Column:
-    return F.struct(*(F.lit(name).alias(name) for name in LAYOUT_COLUMNS))
-
-
 def inspect_files(decoded: DataFrame) -> DataFrame:
     """Add each file's ``names``, ``missing_columns``, ``has_status`` and ``verdict``.
 
@@ -96,25 +99,12 @@ def inspect_files(decoded: DataFrame) -> DataFrame:
     ``ambiguous_columns``, ``open_quote`` and ``long_record``, or else ``ok``.
     """
     if "layout" not in decoded.columns:
-        decoded = decoded.withColumn("layout", _standard_layout())
-    text, delimiter = F.col("text"), F.col("delimiter")
-    required = ", ".join(f"layout.{name}" for name in STANDARD_LAYOUT.required)
-    status = f"layout.{STANDARD_LAYOUT.status}"
-    absent = f"filter(array({required}), name -> NOT array_contains(names, name))"
-    repeated = f"exists(array({required}, {status}), name -> size(filter(names, n -> n = name)) > 1)"
-    verdict = (
-        F.when(F.expr("size(names) = 0"), "no_header")
-        .when(F.expr(f"size({absent}) > 0"), "missing_columns")
-        .when(F.expr(repeated), "ambiguous_columns")
-        .when(delimited.fits_width(text, F.size("names"), delimiter), ACCEPTED)
-        .when(delimited.ends_in_quote(text, delimiter), "open_quote")
-        .otherwise("long_record")
-    )
-    named = decoded.withColumn("names", F.coalesce(header_names(text, delimiter), F.array()))
-    return compute_once(named, {"verdict": verdict}).selectExpr(
+        decoded = decoded.withColumn("layout", F.expr(_STANDARD_NAMES))
+    named = decoded.withColumn("names", _names())
+    return compute_once(named, {"verdict": _verdict()}).selectExpr(
         "*",
-        f"array_join({absent}, ',') AS missing_columns",
-        f"coalesce(array_contains(names, {status}), false) AS has_status",
+        f"array_join({_ABSENT_NAMES}, ',') AS missing_columns",
+        f"array_contains(names, {_STATUS_NAME}) IS TRUE AS has_status",
     )
 
 
@@ -126,21 +116,16 @@ def split_files(
     The fields come under their standard names, as untouched text. A file that is refused or has
     only a header gives one row with a null ``record_no``, so that one pass accounts for all files.
     """
-    own_names = {name: f"layout.{name}" if name in LAYOUT_COLUMNS else repr(name) for name in fields}
-    delimiter = F.col("delimiter")
-    records = delimited.split_records(F.col("text"), delimiter)
-    data_records = F.when(F.col("verdict") == ACCEPTED, F.slice(records, 2, F.octet_length("text")))
-    located = inspected.selectExpr(
-        "*", *(f"int(array_position(names, {own})) - 1 AS {name}" for name, own in own_names.items())
-    )
+
+    def position(name: str) -> str:
+        own_name = f"layout.{name}" if name in LAYOUT_COLUMNS else f"'{name}'"
+        return f"int(array_position(names, {own_name})) - 1 AS {name}"
+
     return (
-        located.select(*keep, *fields, delimiter, F.posexplode_outer(data_records))
-        .withColumn("values", delimited.split_fields(F.col("col"), delimiter))
-        .select(
-            *keep,
-            F.expr("pos + 1L AS record_no"),
-            *(delimited.field_value("values", F.col(name)).alias(name) for name in fields),
-        )
+        inspected.selectExpr("*", *map(position, fields))
+        .select(*keep, *fields, "delimiter", _data_records())
+        .withColumn("cells", _cells())
+        .select(*keep, F.expr("record_index + 1L AS record_no"), *map(_cell, fields))
     )
 
 
@@ -149,3 +134,44 @@ def read_records(
 ) -> DataFrame:
     """The data records of the well-formed files, and nothing for the others."""
     return split_files(inspect_files(decoded), keep, fields).where("record_no IS NOT NULL")
+
+
+# These expressions are built once, since each of their nodes costs several calls into the JVM.
+
+
+@cache
+def _names() -> Column:
+    return F.coalesce(header_names(F.col("text"), F.col("delimiter")), F.array())
+
+
+@cache
+def _verdict() -> Column:
+    text, delimiter = F.col("text"), F.col("delimiter")
+    used = f"array({_REQUIRED_NAMES}, {_STATUS_NAME})"
+    repeated = f"exists({used}, name -> size(filter(names, other -> other = name)) > 1)"
+    return (
+        F.when(F.expr("size(names) = 0"), "no_header")
+        .when(F.expr(f"size({_ABSENT_NAMES}) > 0"), "missing_columns")
+        .when(F.expr(repeated), "ambiguous_columns")
+        .when(delimited.fits_width(text, F.size("names"), delimiter), ACCEPTED)
+        .when(delimited.ends_in_quote(text, delimiter), "open_quote")
+        .otherwise("long_record")
+    )
+
+
+@cache
+def _data_records() -> Column:
+    records = delimited.split_records(F.col("text"), F.col("delimiter"))
+    after_header = F.slice(records, 2, F.octet_length("text"))
+    if_accepted = F.when(F.col("verdict") == ACCEPTED, after_header)
+    return F.posexplode_outer(if_accepted).alias("record_index", "record")
+
+
+@cache
+def _cells() -> Column:
+    return delimited.split_fields(F.col("record"), F.col("delimiter"))
+
+
+@cache
+def _cell(name: str) -> Column:
+    return delimited.field_value("cells", F.col(name)).alias(name)
