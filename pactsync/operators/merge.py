@@ -32,23 +32,34 @@ def last_per_key(
 
 
 def merge_flagged(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], set_columns: Sequence[str]
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    set_columns: Sequence[str],
+    version: str | None = None,
 ) -> DataFrame:
-    """`update_matched`, with the flags `MATCHED` and `CHANGED` after the table's own columns."""
+    """`update_matched`, with the flags `MATCHED` and `CHANGED` after the table's own columns.
+
+    ``version`` names one of the ``set_columns`` that must never go down: a row that holds a
+    greater value there than its update is treated as unmatched.
+    """
     to_set = {name.lower() for name in set_columns}
     types = {name: dtype for name, dtype in target.dtypes if name.lower() in to_set}
     check_names([name.lower() for name in types], sorted(to_set))
     stored = ", ".join(map(quoted, types))
     new = ", ".join(f"CAST({quoted(n)} AS {dtype}) AS {quoted(n)}" for n, dtype in types.items())
+    applies = "_new IS NOT NULL"
+    if version:
+        applies += f" AND ({version} > _new.{version}) IS NOT TRUE"
 
     def merged(name: str) -> str:
         column = quoted(name)
-        return f"IF(_new IS NULL, {column}, _new.{column}) AS {column}" if name in types else column
+        return f"IF({applies}, _new.{column}, {column}) AS {column}" if name in types else column
 
     return lookup(target, updates.selectExpr(*keys, f"struct({new}) AS _new"), keys).selectExpr(
         *map(merged, target.columns),
-        f"_new IS NOT NULL AS {MATCHED}",
-        f"(_new != struct({stored})) IS TRUE AS {CHANGED}",
+        f"{applies} AS {MATCHED}",
+        f"{applies} AND _new != struct({stored}) AS {CHANGED}",
     )
 
 

@@ -57,13 +57,8 @@ def read_ledger(table: SnapshotTable) -> DataFrame:
 
 def _last_month(table: SnapshotTable) -> dt.date | None:
     """The last month whose values the table holds; a restore takes this back with it."""
-    version = table.version
-    while version:
-        notes = table.snapshot(version).notes
-        if "month_start" in notes:
-            return dt.date.fromisoformat(notes["month_start"])
-        version = notes.get("restored_version", version - 1)
-    return None
+    months = (snapshot.notes.get("month_start") for snapshot in table.lineage())
+    return next(map(dt.date.fromisoformat, filter(None, months)), None)
 
 
 def _next_month(month: dt.date) -> dt.date:

@@ -54,6 +54,8 @@ log = logging.getLogger(__name__)
 
 # The columns that say which contract a row is and what the refresh did to it.
 OUTCOME = ("id", *KEY, *VALUES)
+# When the stored values were exported. A refresh that sets this column never lowers it.
+AS_OF = "as_of"
 MAX_REJECTED_PERCENT = 20
 
 
@@ -105,7 +107,9 @@ def apply_updates(
     flags = Observation()
     with table.transaction() as transaction:
         merged = _merge(table.read(), updates, set_columns).observe(
-            flags, F.count_if(MATCHED).alias("rows_updated"), F.count_if(CHANGED).alias("rows_changed")
+            flags,
+            F.expr(f"count_if({MATCHED}) AS rows_updated"),
+            F.expr(f"count_if({CHANGED}) AS rows_changed"),
         )
         transaction.overwrite(merged.drop(MATCHED, CHANGED))
         if audit:
@@ -117,8 +121,9 @@ def apply_updates(
 
 
 def _merge(target: DataFrame, updates: Updates, set_columns: Sequence[str] = VALUES) -> DataFrame:
-    widened = ensure_columns(target, updates.rows.select(*set_columns).schema)
-    return merge_flagged(widened, updates.rows, KEY, set_columns)
+    widened = ensure_columns(target, [updates.rows.schema[name] for name in set_columns])
+    version = AS_OF if AS_OF in set_columns else None
+    return merge_flagged(widened, updates.rows, KEY, set_columns, version)
 
 
 def open_contracts(
@@ -168,8 +173,8 @@ def reduce_by_export_time(rows: DataFrame, deliveries: DataFrame) -> Updates:
     """
     exports = deliveries.select("report_id", "exported_at")
     dated = lookup(parse_report(rows, ARRIVAL_ORDER), exports, ["report_id"])
-    timed = dated.withColumn("as_of", F.coalesce("exported_at", "received_at"))
-    return reduce_report(timed.drop("exported_at"), ["as_of", *ARRIVAL_ORDER])
+    timed = dated.withColumn(AS_OF, F.coalesce("exported_at", "received_at"))
+    return reduce_report(timed.drop("exported_at"), [AS_OF, *ARRIVAL_ORDER])
 
 
 def refresh_in_export_order(
@@ -178,8 +183,8 @@ def refresh_in_export_order(
     """Refresh by export time instead of arrival, and store that time on each matched row."""
     updates = reduce_by_export_time(*read_tables(spark, data_dir, ROWS, DELIVERIES))
     table = open_contracts(spark, data_dir, output_dir)
-    apply_updates(table, updates, set_columns=[*VALUES, "as_of"])
-    return table.read().select(*OUTCOME, "as_of")
+    apply_updates(table, updates, set_columns=[*VALUES, AS_OF])
+    return table.read().select(*OUTCOME, AS_OF)
 
 
 def find_held_deliveries(rows: DataFrame, max_percent: int = MAX_REJECTED_PERCENT) -> DataFrame:

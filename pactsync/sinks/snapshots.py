@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from pactsync.storage import ReservedFolder, Storage
 from pactsync.workspace import new_folder
 
+_RESTORED = "restored_version"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -50,12 +52,7 @@ class SnapshotTable:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the current one."""
         version = self.version if version is None else version
-        if version == 0:
-            return Snapshot()
-        if not self.storage.exists(self._version_file(version)):
-            raise FileNotFoundError(f"{self.path} has no version {version}")
-        stored = json.loads(self.storage.read_text(self._version_file(version)))
-        return Snapshot(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return self._load(version) if version else Snapshot()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, by default the current one."""
@@ -81,9 +78,9 @@ class SnapshotTable:
         return rows.select(*snapshot.schema.names)
 
     def read_notes(self, schema: str) -> DataFrame:
-        """The notes of every version, as rows of the given DDL schema."""
-        reader = self.spark.read.schema(f"notes STRUCT<{schema}>")
-        return reader.json(f"{self.path}/versions").select("notes.*")
+        """The notes of the versions in the `lineage`, as rows of the given DDL schema."""
+        files = [self._version_file(snapshot.version) for snapshot in self.lineage()]
+        return self.spark.read.schema(f"notes STRUCT<{schema}>").json(files).select("notes.*")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -115,9 +112,22 @@ class SnapshotTable:
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again, as a new version that shares its files."""
-        old = self.snapshot(version)
-        notes = {"restored_version": version}
-        self._commit(Snapshot(self.version + 1, old.schema, old.partition_by, old.folders, notes))
+        old = self._load(version)
+        self._commit(replace(old, version=self.version + 1, notes={_RESTORED: version}))
+
+    def lineage(self) -> Iterator[Snapshot]:
+        """The versions that led to the current one, newest first, without those a restore undid."""
+        version = self.version
+        while version:
+            snapshot = self._load(version)
+            yield snapshot
+            version = snapshot.notes.get(_RESTORED, version - 1)
+
+    def _load(self, version: int) -> Snapshot:
+        if not self.storage.exists(self._version_file(version)):
+            raise FileNotFoundError(f"{self.path} has no version {version}")
+        stored = json.loads(self.storage.read_text(self._version_file(version)))
+        return Snapshot(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
