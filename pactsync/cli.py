@@ -1,24 +1,27 @@
-"""The command line: ``python -m pactsync <command>``. The cluster's settings are left as they are."""
+"""The command line: ``python -m pactsync <command>``. It changes no setting of the cluster."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import os
-import pkgutil
 from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from pactsync.columns import STANDARD_LAYOUT, VALUES, Layout
+from pactsync.jobs import find_jobs
 from pactsync.plans.database import refresh_database
-from pactsync.plans.refresh import apply_updates, reduce_download
+from pactsync.plans.refresh import apply_updates
+from pactsync.plans.updates import reduce_download
 from pactsync.sinks.snapshots import SnapshotTable, write_snapshot
 from pactsync.sources.database import Database
 from pactsync.sources.download import DEFAULT_REPORT, FOLDER_VARIABLE
 from pactsync.sources.report_files import DELIMITER, ENCODING
+from pactsync.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +45,8 @@ def run(spark: SparkSession, arguments: Sequence[str]) -> None:
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     try:
-        options.action(spark, options)
+        with temporary_stages():
+            options.action(spark, options)
     except Exception as error:
         log.error("%s failed: %s", options.command, error)
         raise
@@ -77,7 +81,11 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = pkgutil.resolve_name(f"pactsync.{options.job}")(spark, options.data_dir)
+    job = find_jobs()[options.job]
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, options.data_dir, output_dir=options.output_dir)
+    else:
+        result = job(spark, options.data_dir)
     if options.table:
         write_snapshot(result, options.table)
     else:
@@ -114,9 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("version", type=int)
     restore.add_argument("--table", required=True)
 
-    job = commands.add_parser("job", help="run any job on the tables of a data folder")
+    summaries = {name: job.__doc__.splitlines()[0] for name, job in find_jobs().items()}
+    job = commands.add_parser(
+        "job",
+        help="run any job on the tables of a data folder",
+        epilog="\n".join(f"{name}\n    {summary}" for name, summary in summaries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     job.set_defaults(action=_run_job)
-    job.add_argument("job", help="for example plans.matching.unmatched_report_keys")
+    job.add_argument("job", choices=summaries, metavar="job", help="one of those listed below")
     job.add_argument("data_dir")
+    job.add_argument("--output-dir", help="where the job keeps its tables from run to run")
     job.add_argument("--table", help="publish the result in this folder instead of showing it")
     return parser

@@ -22,6 +22,8 @@ _YEAR_LAST = rf"(\d\d?)([/.-])(\d\d?)\2{_YEAR}(?: {_TIME})?"
 _YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)(?:[ T]{_TIME})?"
 # The last branch swallows any other text, which leaves all groups empty.
 _DATE = rf"(?s)\A(?:{PADDING_PATTERN}(?:{_YEAR_LAST}|{_YEAR_FIRST}){PADDING_PATTERN}\z|.*)"
+# Most dates have their parts at fixed places, where they can simply be cut out.
+_FIXED_WIDTH = rf"\A\d\d([/.-])\d\d\1{_YEAR}(?: {_TIME})?\z"
 
 
 def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
@@ -29,15 +31,22 @@ def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     ``extra_formats`` are Spark datetime patterns to try after the built-in spellings.
     """
-    date = F.try_to_date(F.regexp_replace(text, _DATE, "$4$5-$3$6-$1$7"))
+    cut_out = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    rewritten = F.regexp_replace(text, _DATE, "$4$5-$3$6-$1$7")
+    date = F.try_to_date(F.when(text.rlike(_FIXED_WIDTH), cut_out).otherwise(rewritten))
     return F.coalesce(date, *(F.try_to_date(clean_text(text), form) for form in extra_formats))
 
 
 def parse_month_first_date(text: Column) -> Column:
-    """Like :func:`parse_date`, with day and month exchanged in spellings that end in the year."""
+    """Like `parse_date`, with day and month exchanged in the spellings that end in the year."""
     return F.try_to_date(F.regexp_replace(text, _DATE, "$4$5-$1$6-$3$7"))
 
 
+def parse_exchanged_date(text: Column) -> Column:
+    """Like `parse_date`, with day and month exchanged in every spelling."""
+    return F.try_to_date(F.regexp_replace(text, _DATE, "$4$5-$1$7-$3$6"))
+
+
 def date_form(text: Column, date: Column) -> Column:
     """Name the spelling of ``text``, given the ``date`` it was parsed to."""
     return (

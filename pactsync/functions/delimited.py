@@ -5,7 +5,7 @@ starts with a quote may hold delimiters, line breaks and doubled quotes; text af
 quote joins it; quotes elsewhere are plain text.
 
 The patterns are written for ``;``. The delimiter, any one punctuation mark or a tab, is put in
-per row. Every repetition is possessive, so matching takes linear time and constant stack.
+per row. No repetition backtracks, so matching takes linear time and constant stack.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from pactsync.functions.text import null_if_empty
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^;\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^;\r\n]*+'
-_NEXT_RECORD = rf"\G(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_FIELD}(?:;{_FIELD})*+)"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_PLAIN = r"(?>[^;\r\n]*)"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
+# Text without quotes, a quoted part at the start of a field, or a quote elsewhere.
+_RECORD_PART = rf'[^"\r\n]+|(?<![^;\r\n])"{_INSIDE_QUOTES}"?|"'
+_NEXT_RECORD = rf"\G(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)((?:{_RECORD_PART})++)"
 _ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[;\r\n]{_CLOSED_FIELD})*+\z"
 # The placeholder takes the number of delimiters in the header.
 _FITTING_RECORD = rf'{_CLOSED_FIELD}(?:;{_CLOSED_FIELD}){{0,%d}}+(?:;(?:"")?+)*+'
 _ALL_RECORDS_FIT = rf"\A(?:(?:[ \t]*+|{_FITTING_RECORD})(?:[\r\n]++|\z))*+\z"
 # A quote and the text after it, then half of a doubled quote, or the closing one and all the rest.
 _QUOTING = r'(?s)"([^"]*+)(?:(?="")|"?)((?="")"|.*)'
+_EMPTY_FIELDS = ["", '""']
 
 
 def _pattern(template: str, delimiter: Column) -> Column:
@@ -53,10 +57,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1$2")).otherwise(field)
 
 
+def has_surplus(fields: Column | str, width: int) -> Column:
+    """Whether any of the fields beyond the first ``width`` has a value."""
+    beyond = F.slice(fields, width + 1, F.size(fields))
+    return (F.size(fields) > width) & (F.size(F.array_except(beyond, F.lit(_EMPTY_FIELDS))) > 0)
+
+
 def field_value(fields: Column | str, index: Column | int) -> Column:
     """The text of the field at a zero-based index; null if it is empty or not there."""
     field = F.get(fields, index)
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.when(~field.isin(_EMPTY_FIELDS), unquote(field))
 
 
 def ends_in_quote(text: Column, delimiter: Column) -> Column:

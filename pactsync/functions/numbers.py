@@ -18,11 +18,14 @@ def parse_integer(text: Column) -> Column:
 
     ``2024``, ``2024.0``, ``+2024`` and ``2.024e3`` all give 2024. Nothing is ever rounded.
     """
+    plain = text.try_cast("bigint")
+    # The usual value is a year, and no pattern is needed to see that it has four digits.
+    has_four_digits = (F.octet_length(text) == 4) & (plain >= 1000)
     trimmed = clean_text(text)
     number = trimmed.try_cast("decimal(38,19)")
     is_whole = number.cast("string").rlike(r"\A-?[1-9]\d*+\.0++\z")
     return (
-        F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))
+        F.when(has_four_digits, plain)
         .when(trimmed.rlike(_ZERO), 0)
         .when(trimmed.rlike(_SHORT_NUMBER) & is_whole, number.try_cast("bigint"))
     )

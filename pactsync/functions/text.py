@@ -54,7 +54,7 @@ def clean_text(text: Column | str) -> Column:
 def parse_text(text: Column) -> Column:
     """Null if the text is missing, else the text trimmed. White space alone gives empty text."""
     # Nearly all values start and end in visible ASCII, which is far quicker to see than to trim.
-    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    unpadded = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
     return F.when(is_missing(text), None).when(unpadded, text).otherwise(clean_text(text))
 
 

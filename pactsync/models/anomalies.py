@@ -73,7 +73,7 @@ def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally_statuses(rows: DataFrame) -> DataFrame:
-    """Per delivery and status: distinct lines, rejected lines, and keys, so a hot key counts once."""
+    """Per delivery and status: distinct lines, rejected lines and keys. A hot key counts once."""
     return (
         pool_unusable(parse_report(rows, LINE))
         .fillna({STATUS: ""})
@@ -137,7 +137,10 @@ def _status_shifts(tally: DataFrame, figures: DataFrame) -> DataFrame:
     overlaps = (
         lookup(mixes, pooled, ["peers", STATUS])
         .groupBy("report_id", "peers")
-        .agg(F.expr("sum(sqrt(keys) * sqrt(pooled - keys)) AS overlap"), F.expr("sum(keys) AS keys"))
+        .agg(
+            F.expr("sum(sqrt(keys) * sqrt(pooled - keys)) AS overlap"),
+            F.expr("sum(keys) AS keys"),
+        )
     )
     return (
         lookup(overlaps, totals, ["peers"])

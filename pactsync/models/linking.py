@@ -17,7 +17,7 @@ from pactsync.columns import ARRIVAL_ORDER, DESCRIPTIVE_FIELDS, KEY
 from pactsync.functions.numbers import parse_amount
 from pactsync.functions.text import null_if_empty, plain_words
 from pactsync.operators.cleaning import normalize_nulls
-from pactsync.operators.joins import lookup
+from pactsync.operators.joins import lookup, never_broadcast, spread
 from pactsync.operators.merge import last_per_key
 from pactsync.plans.reports import clean_report, contracts_per_key
 from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
@@ -32,13 +32,8 @@ CLUE_KINDS = (
     ("description", "amount"),
     ("supplier", "amount"),
     ("description",),
-    ("supplier",),
     ("amount",),
-    ("phrase", "supplier", "amount"),
-    ("phrase", "supplier", "rough_amount"),
     ("phrase", "supplier"),
-    ("phrase", "amount"),
-    ("phrase",),
 )
 # Prepositions and legal forms, which reports drop or respell freely.
 FILLER_WORDS = ("a", "da", "das", "de", "do", "dos", "e", "em", "ltda", "me", "na", "no", "s", "sa")
@@ -54,7 +49,7 @@ def link_keys(rows: DataFrame, contracts: DataFrame, min_score: float = MIN_SCOR
     fold than its own.
     """
     reported = materialize(_describe_keys(rows, contracts))
-    stored = _describe(contracts.select("id", "objeto", "fornecedor", "valor"))
+    stored = _describe(spread(contracts.select("id", "objeto", "fornecedor", "valor"), ["id"]))
     true_keys = contracts.select("id", F.struct(*KEY).alias("stored_key"))
     candidates = materialize(
         lookup(_gather_evidence(reported, stored), true_keys, ["id"], "inner")
@@ -112,9 +107,10 @@ def _clues(described: DataFrame, *keep: str) -> DataFrame:
 
     def of_kind(parts: tuple[str, ...]) -> str:
         digest = f"xxhash64({', '.join(parts)})"
-        hashes = f"transform(phrases, phrase -> {digest})" if "phrase" in parts else f"array({digest})"
+        per_phrase = f"transform(phrases, phrase -> {digest})"
+        hashes = per_phrase if "phrase" in parts else f"array({digest})"
         known = " AND ".join(f"{part} IS NOT NULL" for part in parts if part != "phrase")
-        return f"IF({known or 'true'}, {hashes}, NULL)"
+        return f"IF({known}, {hashes}, NULL)"
 
     adjacent = "transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word))"
     return (
@@ -127,16 +123,17 @@ def _clues(described: DataFrame, *keep: str) -> DataFrame:
 
 
 def _gather_evidence(reported: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per key and contract that a clue points to, with ``evidence`` from 0 to 1 per kind."""
+    """One row per key and contract that a clue points to, with ``evidence`` of 0 to 1 per kind."""
     index = (
         _clues(stored, "id")
-        .groupBy("kind", "clue")
+        .groupBy("clue", "kind")
         .agg(F.expr("min(id) AS id"), F.expr("count(*) AS holders"))
     )
     origin = [*KEY, "has_match", "fold"]
+    clues = _clues(spread(reported, KEY), *origin)
     per_kind = (f"sum(IF(kind = {kind}, share / holders, 0))" for kind in range(len(CLUE_KINDS)))
     return (
-        lookup(_clues(reported, *origin), index, ["kind", "clue"], "inner")
+        lookup(clues, never_broadcast(index), ["clue", "kind"], "inner")
         .groupBy(*origin, "id")
         .agg(F.expr(f"transform(array({', '.join(per_kind)}), x -> round(x, 1)) AS evidence"))
     )

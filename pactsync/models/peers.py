@@ -30,7 +30,7 @@ def predict_from_peers(
 ) -> DataFrame:
     """Return ``(id, label, prediction)``; the prediction is null if no other row has a label."""
     groups = [F.xxhash64(F.lit(level), *parts) for level, parts in enumerate([*groupings, []])]
-    examples = materialize(rows.select("id", label.alias("label"), F.array(*groups).alias("groups")))
+    examples = materialize(rows.select("id", label, F.array(*groups)).toDF("id", "label", "groups"))
     # Rows with the same groups and label get the same prediction, so they are handled as one.
     profile = F.xxhash64("groups", "label").alias("profile")
     memberships = (
@@ -48,7 +48,8 @@ def predict_from_peers(
         .select("profile", "fineness", "support", "prediction")
     )
     best = last_per_key(eligible, ["profile"], ["fineness", "support", "prediction"])
-    return lookup(examples.select("*", profile), best, ["profile"]).select("id", "label", "prediction")
+    predicted = lookup(examples.select("*", profile), best, ["profile"])
+    return predicted.select("id", "label", "prediction")
 
 
 def commonest(counts: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def commonest(counts: DataFrame) -> DataFrame:
 
 
 def median(counts: DataFrame) -> DataFrame:
-    """The median of the others, for a label with few distinct values, such as the days of a year.
+    """The lower median of the others, for a label with few values, such as the days of a year.
 
     It is one of the two middle labels of the whole group, depending on the side the row is on.
     """
@@ -84,6 +85,6 @@ def median(counts: DataFrame) -> DataFrame:
     )
     return middle.selectExpr(
         "*",
-        "IF(label > lower, lower, upper) AS prediction",
+        "IF(coalesce(label > lower, label IS NULL AND total % 2 = 0), lower, upper) AS prediction",
         "total - IF(label IS NULL, 0, 1) AS support",
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pactsync.columns import START, STATUS, YEAR
 from pactsync.functions.text import null_if_empty
 from pactsync.models.peers import commonest, median, predict_from_peers
-from pactsync.plans.reports import read_refreshed
+from pactsync.plans.reports import refreshed
+from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 
 MAX_BELIEVABLE_DELAY_DAYS = 365
 MIN_STATUS_VOTES = 5
@@ -48,7 +49,8 @@ def suggest_statuses(contracts: DataFrame) -> DataFrame:
 
 def predict_contract_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status for refreshed contracts that have none, and a second opinion for the rest."""
-    return suggest_statuses(read_refreshed(spark, data_dir))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return suggest_statuses(refreshed(rows, contracts))
 
 
 def suggest_delays(contracts: DataFrame) -> DataFrame:
@@ -62,9 +64,12 @@ def suggest_delays(contracts: DataFrame) -> DataFrame:
     ]
     signed = contracts.where("data_assinatura IS NOT NULL")
     predicted = predict_from_peers(signed, _believable_delay(), groupings, median, MIN_DELAY_PEERS)
-    return predicted.selectExpr("id", "label AS known_delay", "double(prediction) AS predicted_delay")
+    return predicted.selectExpr(
+        "id", "label AS known_delay", "double(prediction) AS predicted_delay"
+    )
 
 
 def predict_start_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely days from signing to start, for contracts without a believable start date."""
-    return suggest_delays(read_refreshed(spark, data_dir, [START]))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return suggest_delays(refreshed(rows, contracts, [START]))

@@ -38,11 +38,3 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     others = (quoted(name) for name in df.columns if name not in columns)
     return df.select(*others, F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than that; leave a large one alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

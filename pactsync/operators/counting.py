@@ -1,0 +1,24 @@
+"""Exact distinct counts that shuffle far fewer rows than there are values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_numbers(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Per key, its ``row_count`` and the ``distinct_count`` of an integer column.
+
+    Every 64 neighbouring numbers share one bit mask. For numbers that lie close together, such as
+    line numbers, a task so sends on one row where ``COUNT(DISTINCT)`` would send 64.
+    """
+    blocks = df.groupBy(*keys, F.shiftright(number, 6)).agg(
+        F.count("*").alias("row_count"),
+        F.bit_or(F.expr(f"shiftleft(1L, int({number} & 63))")).alias("mask"),
+    )
+    return blocks.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.zeroifnull(F.bit_count("mask"))).alias("distinct_count"),
+    )

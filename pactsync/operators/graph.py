@@ -5,11 +5,11 @@ Every pass is written to the shared folder, so a lost executor costs one pass at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactsync.operators.joins import lookup
-from pactsync.workspace import materialize
+from pactsync.workspace import materialize, materialize_with_totals
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -43,15 +43,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
 
 def _store_pass(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    progress = Observation()
-    stored = materialize(
-        rows.observe(
-            progress,
-            F.expr("count_if(at_root) AS finished"),
-            F.expr("count_if(NOT at_root) AS unfinished"),
-        )
+    stored, totals = materialize_with_totals(
+        rows, finished=F.count_if("at_root"), unfinished=F.count_if(~F.col("at_root"))
     )
-    return stored, progress.get["finished"], progress.get["unfinished"]
+    return stored, totals["finished"], totals["unfinished"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     gives the grouped side a shuffle of its own. It is cheap, and also reveals the true size of
     that side, from which Spark decides whether to broadcast it.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    # Equal numbers of different types have different hashes, so both sides are hashed as one type.
+    typed = (F.col(field.name).try_cast(field.dataType) for field in one.select(*keys).schema)
+    key_hash = F.xxhash64(*typed).alias("_key_hash")
     joined = many.select("*", key_hash).join(one.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
@@ -27,3 +29,16 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``max_rows``; else let it shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows with unique ``keys`` out to all shuffle partitions, before they are multiplied.
+
+    Adaptive execution sizes a task by the bytes it reads, not by the rows it goes on to make.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Have the join with exploded rows shuffled. Spark knows only their size before the explode."""
+    return df.hint("merge")

@@ -37,30 +37,32 @@ def merge_flagged(
     keys: Sequence[str],
     set_columns: Sequence[str],
     version: str | None = None,
+    erase: bool = True,
 ) -> DataFrame:
     """`update_matched`, with the flags `MATCHED` and `CHANGED` after the table's own columns.
 
     ``version`` names one of the ``set_columns`` that must never go down: a row that holds a
-    greater value there than its update is treated as unmatched.
+    greater value there than its update is treated as unmatched. Without ``erase``, a null in an
+    update leaves the stored value alone.
     """
-    to_set = {name.lower() for name in set_columns}
-    types = {name: dtype for name, dtype in target.dtypes if name.lower() in to_set}
-    check_names([name.lower() for name in types], sorted(to_set))
-    stored = ", ".join(map(quoted, types))
-    new = ", ".join(f"CAST({quoted(n)} AS {dtype}) AS {quoted(n)}" for n, dtype in types.items())
-    applies = "_new IS NOT NULL"
+    to_set = [name.lower() for name in set_columns]
+    check_names([name.lower() for name in target.columns], to_set)
+    update = F.col("_update")
+    matched = update.isNotNull()
     if version:
-        applies += f" AND ({version} > _new.{version}) IS NOT TRUE"
-
-    def merged(name: str) -> str:
-        column = quoted(name)
-        return f"IF({applies}, _new.{column}, {column}) AS {column}" if name in types else column
-
-    return lookup(target, updates.selectExpr(*keys, f"struct({new}) AS _new"), keys).selectExpr(
-        *map(merged, target.columns),
-        f"{applies} AS {MATCHED}",
-        f"{applies} AND _new != struct({stored}) AS {CHANGED}",
-    )
+        matched &= F.coalesce(update[version] >= F.col(version), F.lit(True))
+
+    columns, changed = [], F.lit(False)
+    for field in target.schema:
+        value = stored = F.col(quoted(field.name))
+        if field.name.lower() in to_set:
+            new = update[field.name].cast(field.dataType)
+            value = F.when(matched, new if erase else F.coalesce(new, stored)).otherwise(stored)
+            changed |= ~value.eqNullSafe(stored)
+        columns.append(value.alias(field.name))
+
+    joined = lookup(target, updates.select(*keys, F.struct(*set_columns).alias("_update")), keys)
+    return joined.select(*columns, matched.alias(MATCHED), changed.alias(CHANGED))
 
 
 def update_matched(

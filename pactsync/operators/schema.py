@@ -19,7 +19,9 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*(name.strip().lower() for name in df.columns))
 
 
-def check_names(names: Sequence[str], required: Sequence[str], optional: Sequence[str] = ()) -> None:
+def check_names(
+    names: Sequence[str], required: Sequence[str], optional: Sequence[str] = ()
+) -> None:
     """Raise one ``ValueError`` that lists every absent name, or else every repeated one."""
     absent = [name for name in required if name not in names]
     if absent:

@@ -26,18 +26,15 @@ def with_neighbours(
     """
     row = F.struct(*columns)
     in_span = Window.partitionBy(*keys, "_span").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    linked = df.withColumn("_span", span).withColumns(
-        {"previous": F.lag(row).over(in_span), "next": F.lead(row).over(in_span)}
-    )
-    at_edge = F.expr("previous IS NULL OR next IS NULL")
-    edges = linked.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(in_key)),
-            "next": F.coalesce("next", F.lead(row).over(in_key)),
-        }
+    neighbours = {"previous": F.lag(row).over(in_span), "next": F.lead(row).over(in_span)}
+    return (
+        df.withColumn("_span", span)
+        .withColumns(neighbours)
+        # The first and the last rows of all spans now form one span, and find each other there.
+        .withColumn("_span", F.expr("IF(previous IS NULL OR next IS NULL, NULL, _span)"))
+        .withColumns({side: F.coalesce(side, found) for side, found in neighbours.items()})
+        .drop("_span")
     )
-    return linked.where(~at_edge).unionByName(edges).drop("_span")
 
 
 def with_running(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactsync.operators.joins import never_broadcast, spread
+
 
 def one_edit_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str
@@ -14,18 +16,21 @@ def one_edit_join(
     """Pair rows with equal ``keys`` whose texts differ by one inserted, lost or replaced character.
 
     Both sides must be unique in keys and text. Two such texts agree before and after one gap, so
-    the sides are joined on exactly that. Texts that merely look alike never meet, and the work is
-    linear in the characters read plus the pairs found.
+    the sides are joined on exactly that. Texts that merely look alike never meet, and the rows
+    that are shuffled grow only with the characters read and the pairs found.
     """
-    pairs = _with_gaps(left, left_text).join(_with_gaps(right, right_text), [*keys, "_gap"])
-    return pairs.drop("_gap").where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
+    left_gaps, right_gaps = _with_gaps(left, keys, left_text), _with_gaps(right, keys, right_text)
+    pairs = left_gaps.join(never_broadcast(right_gaps), ["_gap", *keys]).drop("_gap")
+    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
 
 
-def _with_gaps(df: DataFrame, text: str) -> DataFrame:
+def _with_gaps(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """One row per way to cut a gap of one character or none, with a hash of what stays."""
-    gaps = f"""
-        transform(
-            sequence(0, 2 * length({text})),
-            n -> xxhash64(n DIV 2, left({text}, n DIV 2), substr({text}, (n + 1) DIV 2 + 1))
-        )"""
-    return df.select("*", F.explode(F.expr(gaps)).alias("_gap"))
+    # An even cut lies between two characters; an odd one takes out a character.
+    before, after = f"left({text}, _cut DIV 2)", f"substr({text}, (_cut + 1) DIV 2 + 1)"
+    return (
+        spread(df, [*keys, text])
+        .withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+        .withColumn("_gap", F.xxhash64(*keys, F.expr(before), F.expr(after)))
+        .drop("_cut")
+    )

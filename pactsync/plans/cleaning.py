@@ -34,7 +34,11 @@ from pactsync.sources.tables import ROWS, read_table
 
 def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row's code and status, null where missing and otherwise trimmed."""
-    return parse_report(read_table(spark, data_dir, ROWS), LINE).select(*LINE, CODE, STATUS)
+    return accept_report(read_table(spark, data_dir, ROWS)).select(
+        *LINE,
+        parse_text(F.col(STANDARD_LAYOUT.code)).alias(CODE),
+        parse_text(F.col(STANDARD_LAYOUT.status)).alias(STATUS),
+    )
 
 
 def clean_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,49 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pactsync.columns import (
-    CODE,
-    KEY,
-    LINE,
-    REPORT_FIELDS,
-    STANDARD_LAYOUT,
-    START,
-    STATUS,
-    VALUES,
-)
+from pactsync.columns import KEY, LINE, REPORT_FIELDS, STANDARD_LAYOUT, START, STATUS, VALUES
 from pactsync.functions.dates import date_form, hour_of, parse_date, parse_month_first_date
+from pactsync.operators.counting import count_numbers
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
 from pactsync.operators.sequences import with_neighbours, with_running
-from pactsync.plans.reports import (
-    accept_report,
-    clean_report,
-    contracts_per_key,
-    parse_report,
-    pool_unusable,
-)
+from pactsync.plans.reports import accept_report, clean_report, contracts_per_key
 from pactsync.sources.tables import CONTRACTS, DELIVERIES, ROWS, read_table, read_tables
 from pactsync.workspace import materialize
 
 
 def count_delivery_runs(rows: DataFrame, deliveries: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The counts that each delivery would have as a run of its own, and whether it is registered."""
-    per_key = (
-        pool_unusable(parse_report(rows, LINE))
-        .groupBy("report_id", *KEY)
-        .agg(F.expr("count(*) AS stored"), F.expr("count(DISTINCT line_no) AS lines"))
-    )
-    register = deliveries.selectExpr("report_id", "true AS registered")
-    return (
+    """The counts that each delivery would have as a run of its own, and if it is registered."""
+    lines = count_numbers(rows, ["report_id"], "line_no")
+    per_key = clean_report(rows, ["report_id"]).groupBy("report_id", *KEY).count()
+    outcomes = (
         lookup(per_key, contracts_per_key(contracts), KEY)
-        .unionByName(register, allowMissingColumns=True)
         .groupBy("report_id")
-        .agg(
-            F.expr("count(registered) > 0 AS registered"),
-            F.expr("sum(stored) AS rows_read"),
-            F.expr(f"sum(stored) FILTER (WHERE {CODE} IS NOT NULL) AS rows_clean"),
-            F.expr("sum(stored - lines) AS rows_repeated"),
-            F.expr("sum(contracts) AS rows_updated"),
+        .agg(F.sum("count").alias("rows_clean"), F.sum("contracts").alias("rows_updated"))
+    )
+    return (
+        lines.join(outcomes, "report_id", "left")
+        .join(deliveries.selectExpr("report_id", "true AS registered"), "report_id", "full")
+        .selectExpr(
+            "report_id",
+            "registered IS TRUE AS registered",
+            "row_count AS rows_read",
+            "rows_clean",
+            "row_count - distinct_count AS rows_repeated",
+            "rows_updated",
         )
         .fillna(0)
     )
@@ -105,7 +92,7 @@ def date_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weigh_day_order(rows: DataFrame) -> DataFrame:
-    """Per delivery, the dates that read only day first, only month first, or as two different days."""
+    """Per delivery, the dates that read only day first, only month first, or as two days."""
     text = F.col(STANDARD_LAYOUT.date)
     readings = {"day_first": parse_date(text), "month_first": parse_month_first_date(text)}
     return (
@@ -127,24 +114,23 @@ def detect_month_first_deliveries(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def fingerprint_deliveries(rows: DataFrame) -> DataFrame:
-    """One row per delivery, with a ``fingerprint`` that is equal exactly for equal content.
+    """One row per delivery, with a 192-bit ``fingerprint`` of its content.
 
-    It adds up 180 bits of the SHA-256 of each distinct line, number included. A sum can be built
-    in parts, so no delivery is ever gathered in one place and no text is shuffled.
+    It is the exclusive or of the hashes of the distinct lines, each taken with its number. That
+    can be built in parts, so no delivery is ever gathered in one place and no text is shuffled.
     """
-    digest = F.sha2(F.to_json(F.struct("line_no", *REPORT_FIELDS)), 256)
-    parts = {f"part_{n}": f"bigint(conv(substr(digest, {15 * n + 1}, 15), 16, 10))" for n in range(3)}
-    lines = rows.select("report_id", "received_at", digest.alias("digest")).selectExpr(
-        "report_id", "received_at", *(f"{value} AS {name}" for name, value in parts.items())
-    )
-    sums = ", ".join(f"sum(CAST({name} AS DECIMAL(28)))" for name in parts)
+    # The hash skips a null, so it is also told which fields are null.
+    content = ["line_no", *REPORT_FIELDS, *map(F.isnull, REPORT_FIELDS)]
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *content) for seed in range(3)}
     return (
-        lines.distinct()
+        rows.withColumns(hashes)
+        .select("report_id", "received_at", *hashes)
+        .distinct()
         .groupBy("report_id")
         .agg(
-            F.expr("min(received_at) AS received_at"),
-            F.expr("count(*) AS line_count"),
-            F.expr(f"concat_ws('-', {sums}) AS fingerprint"),
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("line_count"),
+            F.struct(*map(F.bit_xor, hashes)).alias("fingerprint"),
         )
     )
 
@@ -170,9 +156,9 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_stale_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries with keys for which a newer export had already arrived."""
     arrival = ["received_at", "report_id"]
-    exports = deliveries.select("report_id", "exported_at").dropna()
+    exports = deliveries.selectExpr("report_id", "exported_at", "exported_at AS newest").dropna()
     mentions = clean_report(rows, arrival).select(*KEY, *arrival).distinct()
-    dated = lookup(mentions, exports, ["report_id"], "inner").selectExpr("*", "exported_at AS newest")
+    dated = lookup(mentions, exports, ["report_id"], "inner")
     return (
         with_running(dated, KEY, arrival, hour_of("received_at"), newest=F.max)
         .where("newest > exported_at")

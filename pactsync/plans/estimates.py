@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactsync.columns import KEY, START
+from pactsync.columns import CODE, KEY, START, YEAR
 from pactsync.functions.dates import month_of
-from pactsync.plans.reports import clean_report, read_refreshed
-from pactsync.sources.tables import ROWS, read_table
+from pactsync.plans.reports import clean_report, refreshed
+from pactsync.sources.tables import CONTRACTS, ROWS, read_table, read_tables
 
 # 2^16 HyperLogLog registers give a standard error of 0.4%.
 SKETCH_BITS = 16
@@ -16,6 +18,7 @@ PERCENT_POINTS = (50, 90, 99)
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001
+SKETCHES_PER_MERGE = 1_000
 
 
 def estimate_distinct_keys(rows: DataFrame) -> DataFrame:
@@ -66,30 +69,39 @@ def estimate_delay_quantiles(contracts: DataFrame) -> DataFrame:
 
 def approx_start_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the extreme delay before the refreshed contracts start."""
-    return estimate_delay_quantiles(read_refreshed(spark, data_dir, [START]))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return estimate_delay_quantiles(refreshed(rows, contracts, [START]))
 
 
 def find_heavy_keys(rows: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """The keys with at least ``share`` of the usable rows, without shuffling the other keys.
+    """The keys with at least ``share`` of the usable rows, in one pass that shuffles no rows.
 
-    A frequent-items sketch names at most ``2 / share`` candidates and misses no heavy key. That
-    bound makes them safe to broadcast, and a second pass counts just them.
+    A frequent-items sketch never counts too few, and at this size too many by less than a fifth of
+    ``share``. So no heavy key is missed, and only keys just below the mark may come along.
     """
-    keys = clean_report(rows).select(*KEY, F.xxhash64(*KEY).alias("key_hash"))
-    sketch = keys.stat.freqItems(["key_hash"], support=share / 2).toDF("items")
-    candidates = sketch.selectExpr("explode(items) AS key_hash", "true AS is_candidate")
-    counts = (
-        keys.join(F.broadcast(candidates), "key_hash", "left")
-        .groupBy(F.when(F.col("is_candidate"), F.struct(*KEY)).alias("key"))
-        .agg(F.expr("count(*) AS approx_rows"))
+    tracked, most_keys = math.ceil(20 / share), math.ceil(2 / share)
+    # The tasks' sketches are merged in groups first, so that no one task has to merge them all.
+    sketches = (
+        clean_report(rows)
+        .select(F.concat_ws(" ", YEAR, CODE).alias("key"), F.spark_partition_id().alias("task"))
+        .groupBy(F.floor(F.col("task") / SKETCHES_PER_MERGE))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"),
+        )
     )
     return (
-        counts.selectExpr(
-            "collect_list(struct(key, approx_rows)) AS counts", "sum(approx_rows) AS total_rows"
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr("sum(row_count) AS total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
+        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {most_keys}))")
+        .where(F.col("count") >= F.floor(F.col("total_rows") * share))
+        .withColumn("key", F.split("item", " ", 2))
+        .selectExpr(
+            f"key[1] AS {CODE}", f"bigint(key[0]) AS {YEAR}", "count AS approx_rows", "total_rows"
         )
-        .selectExpr("inline(counts)", "total_rows")
-        .where(f"key IS NOT NULL AND approx_rows >= total_rows * {share}")
-        .select("key.*", "approx_rows", "total_rows")
     )
 
 

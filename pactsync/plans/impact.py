@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pactsync.columns import ARRIVAL_ORDER, KEY, LINE, START, STATUS, VALUES, YEAR
+from pactsync.columns import KEY, LINE, START, STATUS, VALUES, YEAR
 from pactsync.operators.joins import lookup
-from pactsync.plans.reports import clean_report, latest_updates
+from pactsync.plans.reports import clean_report, last_known_status, latest_updates
 from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 from pactsync.workspace import materialize
 
@@ -55,8 +55,7 @@ def sample_updates_for_review(spark: SparkSession, data_dir: str, seed: int = 0)
 
 def find_erased_statuses(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts whose winning row has no status, with the last status known for them."""
-    with_status = F.when(F.col(STATUS).isNotNull(), F.struct(*ARRIVAL_ORDER, STATUS))
-    erasing = latest_updates(rows, reported=F.max(with_status)[STATUS]).where(F.isnull(STATUS))
+    erasing = latest_updates(rows, reported=last_known_status()).where(F.isnull(STATUS))
     stored = contracts.selectExpr("id", *KEY, f"{STATUS} AS stored")
     return (
         lookup(stored, erasing, KEY, "inner")

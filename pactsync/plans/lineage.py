@@ -32,7 +32,7 @@ def renewal_chain_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_duplicates(rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Group the rows connected by a trimmed key or case number, and count those a refresh reaches."""
+    """Group the rows linked by a trimmed key or case number; count those a refresh reaches."""
     components = connected_components(_duplicate_links(contracts))
     reported = reported_keys(rows).withColumn("reported", F.lit(True))
     members = materialize(

@@ -7,21 +7,16 @@ verdict in the table ``refused_files``.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactsync.columns import FILE_ORDER, KEY, START, STATUS, VALUES
+from pactsync.columns import FILE_ORDER, KEY, OUTCOME, START, STATUS, VALUES
 from pactsync.functions.dates import month_of
-from pactsync.plans.refresh import (
-    OUTCOME,
-    RunCounts,
-    apply_updates,
-    open_contracts,
-    reduce_report,
-)
+from pactsync.plans.refresh import RunCounts, apply_updates, open_contracts
 from pactsync.plans.reports import USABLE, parse_report
+from pactsync.plans.updates import Updates, reduce_report
 from pactsync.sinks.snapshots import SnapshotTable, open_table
 from pactsync.sources.report_files import (
     ACCEPTED,
@@ -39,26 +34,25 @@ REFUSED_FILES = "refused_files"
 REFUSAL = ("file_id", "file_name", "received_at", "verdict", "missing_columns")
 
 
-@dataclass(frozen=True)
-class ParsedFiles:
-    """The parsed records of the accepted files, and one row for each refused file."""
+def parse_files(decoded: DataFrame) -> DataFrame:
+    """The parsed records of the accepted files, and one row with the ``refusal`` of each other.
 
-    records: DataFrame
-    refused: DataFrame
+    Having both in one frame means that the bytes of a file are read only once.
+    """
+    refusal = F.when(F.col("verdict") != ACCEPTED, F.struct(*REFUSAL))
+    judged = inspect_files(decoded).withColumn("refusal", refusal)
+    records = split_files(judged, ["received_at", "file_id", "refusal"])
+    return parse_report(records, [*FILE_ORDER, "refusal"])
 
 
-def parse_files(files: DataFrame, layouts: DataFrame | None = None) -> ParsedFiles:
-    """Validate and parse the files in one pass over their bytes.
+def reduce_files(decoded: DataFrame) -> tuple[Updates, DataFrame]:
+    """The updates that outlast one run per file in the order of receipt, and the refused files."""
+    updates = reduce_report(parse_files(decoded), FILE_ORDER, keep_apart=["refusal"])
+    return updates, _refusals(updates.reduced)
 
-    With ``layouts``, each file is read by the header names of its ``layout_id``.
-    """
-    decoded = decode_files(files if layouts is None else with_layouts(files, layouts))
-    records = split_files(inspect_files(decoded), REFUSAL)
-    parsed = materialize(parse_report(records, [*REFUSAL, "record_no"]))
-    return ParsedFiles(
-        records=parsed.where("record_no IS NOT NULL").select(*FILE_ORDER, *KEY, *VALUES),
-        refused=parsed.where(F.col("verdict") != ACCEPTED).select(*REFUSAL),
-    )
+
+def _refusals(parsed: DataFrame) -> DataFrame:
+    return parsed.where("refusal IS NOT NULL").select("refusal.*")
 
 
 def report_refusals(refused: DataFrame, table: SnapshotTable) -> None:
@@ -66,44 +60,42 @@ def report_refusals(refused: DataFrame, table: SnapshotTable) -> None:
     with table.transaction() as transaction:
         if table.version:
             refused = refused.join(transaction.read(), ["file_id", "verdict"], "left_anti")
-        transaction.append(refused.select(*REFUSAL))
+        transaction.append(refused)
     log.info("Refused files and their reasons are listed in %s", table.path)
 
 
 def apply_files(
     table: SnapshotTable,
-    files: DataFrame,
+    decoded: DataFrame,
     refusals: SnapshotTable,
-    layouts: DataFrame | None = None,
+    set_columns: Sequence[str] = VALUES,
 ) -> RunCounts:
-    """Refresh ``table`` as if each file were one run, in the order of their receipt.
-
-    Only the last usable record of a key outlasts such a series, so it is done as one merge. With
-    ``layouts``, each matched row also stores the ``file_id`` that wrote it.
-    """
-    parsed = parse_files(files, layouts)
-    report_refusals(parsed.refused, refusals)
-    set_columns = VALUES if layouts is None else (*VALUES, "file_id")
-    return apply_updates(table, reduce_report(parsed.records, FILE_ORDER), set_columns)
+    """Refresh ``table`` from all the decoded files in one merge, and list the refused ones."""
+    updates, refused = reduce_files(decoded)
+    report_refusals(refused, refusals)
+    return apply_updates(table, updates, set_columns)
 
 
 def refresh_contracts_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate, clean and apply all downloaded files, and return the published contract table."""
+    files = decode_files(read_table(spark, data_dir, FILES))
     table = open_contracts(spark, data_dir, output_dir)
-    refusals = open_table(spark, output_dir, REFUSED_FILES)
-    apply_files(table, read_table(spark, data_dir, FILES), refusals)
+    apply_files(table, files, open_table(spark, output_dir, REFUSED_FILES))
     return table.read()
 
 
 def refresh_with_column_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh from files of several report versions, whose header names are in a layout table."""
-    files, layouts = read_tables(spark, data_dir, FILES, LAYOUTS)
+    """Refresh from files of several report versions, whose header names are in a layout table.
+
+    Each matched row also stores the ``file_id`` that wrote it.
+    """
+    files = decode_files(with_layouts(*read_tables(spark, data_dir, FILES, LAYOUTS)))
     table = open_contracts(spark, data_dir, output_dir)
-    apply_files(table, files, open_table(spark, output_dir, REFUSED_FILES), layouts)
+    apply_files(table, files, open_table(spark, output_dir, REFUSED_FILES), [*VALUES, "file_id"])
     return table.read().select(*OUTCOME, "file_id")
 
 
@@ -114,12 +106,14 @@ def archive_files(files: DataFrame, archive: SnapshotTable, refusals: SnapshotTa
     """
     with archive.transaction() as transaction:
         if archive.version:
-            archived = materialize(transaction.read().select("file_id").distinct())
-            files = files.join(archived, "file_id", "left_anti")
-        parsed = parse_files(files)
-        report_refusals(parsed.refused, refusals)
-        usable = parsed.records.where(USABLE).withColumn("month_start", month_of("received_at"))
-        transaction.append(usable, partition_by="month_start")
+            # Only ids are compared. If few are new, no file's bytes are shuffled to find them.
+            archived = transaction.read().select("file_id").distinct()
+            new_ids = materialize(files.select("file_id").join(archived, "file_id", "left_anti"))
+            files = files.join(new_ids, "file_id", "left_semi")
+        parsed = materialize(parse_files(decode_files(files)))
+        report_refusals(_refusals(parsed), refusals)
+        usable = parsed.where(USABLE).withColumn("month_start", month_of("received_at"))
+        transaction.append(usable.drop("refusal"), partition_by="month_start")
 
 
 def summarize_archive(records: DataFrame) -> DataFrame:

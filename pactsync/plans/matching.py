@@ -28,9 +28,15 @@ CANDIDATE = ("report_code", YEAR, "id", CODE, "candidates")
 
 def find_unmatched_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """The reported keys that no contract has, with how often, when and as what they came."""
-    strays = lookup(clean_report(rows, ARRIVAL_ORDER), contracts_per_key(contracts), KEY, "left_anti")
+    # A delivery's repeats of a key are folded first, so that a hot key reaches the join reduced.
+    mentions = (
+        clean_report(rows, ARRIVAL_ORDER)
+        .groupBy(*KEY, "received_at", "report_id", *VALUES)
+        .agg(F.max("line_no").alias("line_no"), F.count("*").alias("repeats"))
+    )
+    strays = lookup(mentions, contracts_per_key(contracts), KEY, "left_anti")
     totals = {
-        "row_count": F.count("*"),
+        "row_count": F.sum("repeats"),
         "deliveries": F.countDistinct("report_id"),
         "first_received_at": F.min("received_at"),
         "last_received_at": F.max("received_at"),
@@ -65,7 +71,7 @@ def contracts_not_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_shared_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Keys held by several contract rows, how those rows differ, and whether a report has the key."""
+    """Keys held by several contract rows, how those rows differ, and if a report has the key."""
     shared = (
         contracts.dropna(subset=list(KEY))
         .groupBy(*KEY)

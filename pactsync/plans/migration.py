@@ -1,142 +1,103 @@
-"""Before switching over from a single-machine pandas loader, see where its results would differ.
+"""Before switching over from a single-machine loader, see where its results would differ.
 
-Such a loader lets pandas infer types and the date format per file, and sends its updates to the
-database in pages. That turns ``007`` into ``7`` and a missing status into ``nan``, loses dates that
-are spelled unlike the first, fails whole files on one odd year, and leaves it open which of two
-rival lines in one page wins. pandas itself reads the files here, so no such habit is imitated.
+That loader, the ``original``, guesses types as described in `pactsync.sources.guessing`. It also
+sends its updates to the database in pages, which leaves it open which of two rival lines in one
+page wins. The ``rebuilt`` one is this library's refresh.
 """
 
 from __future__ import annotations
 
-import io
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pactsync.columns import (
-    CODE,
-    FILE_ORDER,
-    KEY,
-    KEY_DDL,
-    STANDARD_LAYOUT,
-    START,
-    STATUS,
-    VALUES,
-    VALUES_DDL,
-    YEAR,
-)
-from pactsync.functions.text import clean_text
-from pactsync.operators.cleaning import spread
+from pactsync.columns import CODE, FILE_ORDER, KEY, START, STATUS, VALUES, YEAR
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
-from pactsync.plans.reports import USABLE, clean_report
-from pactsync.sources.report_files import DELIMITER, ENCODING, decode_files, read_records
+from pactsync.plans.reports import USABLE, parse_report
+from pactsync.sources.guessing import read_with_guessing
+from pactsync.sources.report_files import ACCEPTED, decode_files, inspect_files
 from pactsync.sources.tables import CONTRACTS, FILES, read_tables
 from pactsync.workspace import materialize
 
 PAGE_ROWS = 500
 
+# The first reason why the two loaders treat one record differently.
 _CAUSE = f"""
     CASE
-        WHEN NOT certain THEN 'rival_lines_in_one_page'
-        WHEN failure IS NOT NULL AND NOT original_is_later THEN 'file_fails_in_original'
-        WHEN original_is_later THEN 'record_used_only_by_original'
-        WHEN NOT original.origin <=> rebuilt.origin THEN 'record_lost_by_original'
-        WHEN original.values.{START} != rebuilt.values.{START} THEN 'date_read_differently'
-        WHEN rebuilt.values.{STATUS} IS NULL THEN 'missing_status_stored_as_text'
+        WHEN failure IS NOT NULL THEN 'file_fails_on_' || failure
+        WHEN shift > 0 THEN 'columns_shifted'
+        WHEN verdict != '{ACCEPTED}' THEN 'malformed_file_loaded'
+        WHEN {CODE} IS NULL THEN 'missing_code_read_as_text'
+        WHEN guessed.{CODE} != {CODE} THEN 'code_read_as_number'
+        WHEN guessed.{YEAR} IS NULL THEN 'padded_year_lost'
+        WHEN guessed.{START} IS NULL THEN 'date_lost'
+        WHEN {START} IS NULL THEN 'doubtful_date_accepted'
+        WHEN guessed.{START} != {START} THEN 'day_and_month_exchanged'
+        WHEN {STATUS} IS NULL THEN 'missing_status_stored_as_text'
         ELSE 'status_read_as_number'
     END"""
 
 
-def read_with_inference(files: DataFrame) -> DataFrame:
-    """Each file's records as pandas types them, or one row with the ``failure`` that stops it."""
-    table_names = STANDARD_LAYOUT.mapping
-    columns = ["file_id", "record_no", *KEY, *VALUES, "failure"]
-
-    # Nested functions travel with the task, so executors need pandas but not this package.
-    def read_file(content: bytes) -> dict:
-        report = pd.read_csv(io.BytesIO(content), sep=DELIMITER, encoding=ENCODING)
-        report = report.rename(columns=lambda name: table_names.get(name.strip().lower()))
-        typed = {
-            CODE: report[CODE].astype(str),
-            YEAR: pd.to_numeric(report[YEAR], errors="coerce").astype("Int64"),
-            START: pd.to_datetime(report[START], errors="coerce", dayfirst=True).dt.date,
-        }
-        if STATUS in report:
-            typed[STATUS] = report[STATUS].astype(str)
-        return {"record_no": range(1, len(report) + 1)} | {n: v.array for n, v in typed.items()}
-
-    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"]):
-                try:
-                    with warnings.catch_warnings(action="ignore"):
-                        values = read_file(content or b"")
-                except (ValueError, TypeError, KeyError, AttributeError, OverflowError) as error:
-                    values = {"failure": [type(error).__name__]}
-                yield pd.DataFrame(dict.fromkeys(columns) | values | {"file_id": file_id})
-
-    schema = f"file_id BIGINT, record_no BIGINT, {KEY_DDL}, {VALUES_DDL}, failure STRING"
-    records = spread(files.select("file_id", "content")).mapInPandas(read_files, schema)
-    return records.withColumns({CODE: clean_text(CODE), STATUS: clean_text(STATUS)})
-
-
 def compare_loaders(files: DataFrame, contracts: DataFrame) -> DataFrame:
     """The contract rows that the two loaders leave differently after all files, with the ``cause``.
 
-    ``certain`` is false where the pandas loader might also arrive at this library's values. A null
+    ``certain`` is false where the original's values are only one of its possible outcomes. A null
     file id means that the loader does not touch the row.
     """
-    inferred = materialize(read_with_inference(files))
-    failures = inferred.where("failure IS NOT NULL").select("file_id", "failure")
-    records = clean_report(read_records(decode_files(files), ["file_id", "received_at"]), FILE_ORDER)
-    rebuilt = lookup(last_per_key(records, KEY, FILE_ORDER), failures, ["file_id"]).select(
-        *KEY, _outcome().alias("rebuilt"), "failure"
-    )
-    untouched = F.struct(F.lit(None).alias("origin"), F.struct(*VALUES).alias("values"))
+    records = read_with_guessing(inspect_files(decode_files(files)))
+    readings = parse_report(records, [*FILE_ORDER, "verdict", "guessed", "shift", "failure"])
+    readings = materialize(readings.withColumn("cause", F.expr(_CAUSE)))
+    both = lookup(lookup(contracts, _rebuilt_winners(readings), KEY), _last_pages(readings), KEY)
+
+    stored = F.struct(*VALUES)
+    # The later of the two winning records is one that the other loader did not take alike.
+    cause = "greatest(rebuilt_record, original_record).cause"
     return (
-        lookup(lookup(contracts, rebuilt, KEY), _possible_outcomes(inferred, files), KEY)
-        .withColumn("rebuilt", F.coalesce("rebuilt", untouched))
-        .withColumn("possible", F.coalesce("possible", F.array(untouched)))
-        .withColumn("differing", F.expr("filter(possible, one -> one.values != rebuilt.values)"))
-        .where("size(differing) > 0")
-        .selectExpr("*", "array_max(differing) AS original", "differing = possible AS certain")
-        .withColumn("original_is_later", F.expr("struct(original.origin) > struct(rebuilt.origin)"))
+        both.withColumns({name: F.coalesce(name, stored) for name in ("rebuilt", "low", "high")})
+        .withColumn("original", F.expr("IF(high = rebuilt, low, high)"))
+        .where("original != rebuilt")
         .selectExpr(
             "id",
             *KEY,
-            f"original.values.{START} AS original_date",
-            f"rebuilt.values.{START} AS rebuilt_date",
-            f"original.values.{STATUS} AS original_status",
-            f"rebuilt.values.{STATUS} AS rebuilt_status",
-            "original.origin.file_id AS original_file_id",
-            "rebuilt.origin.file_id AS rebuilt_file_id",
-            f"{_CAUSE} AS cause",
-            "certain",
+            f"original.{START} AS original_date",
+            f"rebuilt.{START} AS rebuilt_date",
+            f"original.{STATUS} AS original_status",
+            f"rebuilt.{STATUS} AS rebuilt_status",
+            "original_record.file_id AS original_file_id",
+            "rebuilt_record.file_id AS rebuilt_file_id",
+            f"IF(low = high, {cause}, 'rival_lines_in_one_page') AS cause",
+            "low = high AS certain",
         )
     )
 
 
 def compare_with_original_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts for which the pandas loader would store other values than this library."""
+    """The contracts for which a type-guessing loader would store other values than the refresh."""
     return compare_loaders(*read_tables(spark, data_dir, FILES, CONTRACTS))
 
 
-def _outcome() -> Column:
-    return F.struct(F.struct(*FILE_ORDER).alias("origin"), F.struct(*VALUES).alias("values"))
+def _rebuilt_winners(readings: DataFrame) -> DataFrame:
+    """Per key, the values that the refresh writes and the record that they come from."""
+    usable = readings.where(F.col("verdict") == ACCEPTED).where(USABLE)
+    candidates = usable.select(
+        *KEY,
+        F.struct(*FILE_ORDER, "cause").alias("rebuilt_record"),
+        F.struct(*VALUES).alias("rebuilt"),
+    )
+    return last_per_key(candidates, KEY, ["rebuilt_record"])
 
 
-def _possible_outcomes(inferred: DataFrame, files: DataFrame) -> DataFrame:
-    """Per key, the records in the last page that has it: any one of them may be the one stored."""
-    # A file's records came from one row, so they also fit into one window.
+def _last_pages(readings: DataFrame) -> DataFrame:
+    """Per key, the ``low`` and ``high`` values in the last page that the original sends it in."""
+    sent = readings.where("failure IS NULL").select(*FILE_ORDER, "cause", "guessed.*").where(USABLE)
     sent_before = F.row_number().over(Window.partitionBy("file_id").orderBy("record_no")) - 1
     pages = (
-        lookup(inferred.where(USABLE), files.select("file_id", "received_at"), ["file_id"])
-        .withColumn("page", F.floor(sent_before / PAGE_ROWS))
-        .groupBy(*KEY, "received_at", "file_id", "page")
-        .agg(F.collect_list(_outcome()).alias("possible"))
+        sent.withColumn("page", F.floor(sent_before / PAGE_ROWS))
+        .groupBy("file_id", "page", *KEY)
+        .agg(
+            F.max(F.struct(*FILE_ORDER, "cause")).alias("original_record"),
+            F.min(F.struct(*VALUES)).alias("low"),
+            F.max(F.struct(*VALUES)).alias("high"),
+        )
     )
-    return last_per_key(pages, KEY, ["received_at", "file_id", "page"]).select(*KEY, "possible")
+    return last_per_key(pages.drop("file_id", "page"), KEY, ["original_record"])

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactsync.columns import ARRIVAL_ORDER, CODE, KEY, VALUES
+from pactsync.columns import ARRIVAL_ORDER, CODE, KEY, OUTCOME, VALUES
 from pactsync.functions.dates import month_of
 from pactsync.operators.merge import last_per_key
-from pactsync.plans.refresh import OUTCOME, Updates, apply_updates, open_contracts, reduce_rows
+from pactsync.plans.refresh import apply_updates, open_contracts
 from pactsync.plans.reports import parse_report, pool_unusable
+from pactsync.plans.updates import Updates, reduce_rows
 from pactsync.sinks.snapshots import SnapshotTable
 from pactsync.sources.tables import ROWS, read_table
 from pactsync.workspace import materialize
@@ -40,7 +41,8 @@ def backfill(table: SnapshotTable, rows: DataFrame, stop_after: int | None = Non
     parsed = parse_report(rows.where(_received_before(_next_month(months[-1]))), ARRIVAL_ORDER)
     pooled = pool_unusable(parsed).withColumn("month_start", month_of("received_at"))
     tally = materialize(
-        last_per_key(pooled, ["month_start", *KEY], ARRIVAL_ORDER, lines=F.count("*"))
+        last_per_key(pooled, ["month_start", *KEY], ARRIVAL_ORDER, lines=F.count("*")),
+        partition_by="month_start",
     )
     totals = tally.groupBy("month_start").agg(
         F.sum("lines"), F.expr(f"sum(IF({CODE} IS NULL, 0, lines))")
@@ -92,7 +94,7 @@ def restore(table: SnapshotTable, version: int) -> DataFrame:
 def restore_contracts_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = MIDYEAR
 ) -> DataFrame:
-    """Publish the reports before and after ``cutoff`` as two versions, then go back to the first."""
+    """Publish the reports before and after ``cutoff`` as two versions, and restore the first."""
     rows = read_table(spark, data_dir, ROWS)
     table = open_contracts(spark, data_dir, output_dir)
     apply_updates(table, reduce_rows(rows.where(_received_before(cutoff))))

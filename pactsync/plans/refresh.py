@@ -14,59 +14,25 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pactsync.columns import (
-    ARRIVAL_ORDER,
-    CODE,
-    KEY,
-    STANDARD_LAYOUT,
-    START,
-    STATUS,
-    VALUES,
-    YEAR,
-    Layout,
-)
-from pactsync.operators.joins import lookup
-from pactsync.operators.merge import CHANGED, MATCHED, last_per_key, merge_flagged, unmatched
+from pactsync.columns import AS_OF, CODE, KEY, OUTCOME, START, VALUES
+from pactsync.operators.merge import CHANGED, MATCHED, merge_flagged
 from pactsync.operators.schema import ensure_columns
-from pactsync.plans.reports import (
-    USABLE,
-    contracts_per_key,
-    parse_report,
-    pool_unusable,
-    refreshed,
-)
+from pactsync.plans.reports import contracts_per_key, parse_report, pool_unusable, refreshed
+from pactsync.plans.updates import Updates, reduce_rows
 from pactsync.sinks import catalog
 from pactsync.sinks.snapshots import SnapshotTable, open_table
-from pactsync.sources.download import RECORD_ORDER, read_report
-from pactsync.sources.report_files import DELIMITER, ENCODING
 from pactsync.sources.tables import (
     CONTRACTS,
-    DELIVERIES,
     LEGACY_CONTRACTS,
     ROWS,
     read_table,
     read_tables,
     table_path,
 )
-from pactsync.workspace import materialize, new_folder
+from pactsync.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The columns that say which contract a row is and what the refresh did to it.
-OUTCOME = ("id", *KEY, *VALUES)
-# When the stored values were exported. A refresh that sets this column never lowers it.
-AS_OF = "as_of"
-MAX_REJECTED_PERCENT = 20
-
-
-@dataclass(frozen=True)
-class Updates:
-    """A report reduced to one row per key, with the number of rows that went into it."""
-
-    rows: DataFrame
-    rows_read: int
-    rows_clean: int
-
 
 @dataclass(frozen=True)
 class RunCounts:
@@ -78,35 +44,24 @@ class RunCounts:
     rows_changed: int
 
 
-def reduce_report(parsed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Updates:
-    """Keep each key's last usable row, and count the report in the same single pass over it."""
-    tally = materialize(last_per_key(pool_unusable(parsed), KEY, order, _rows=F.count("*")))
-    read, clean = tally.selectExpr(
-        "sum(_rows)", f"sum(_rows) FILTER (WHERE {CODE} IS NOT NULL)"
-    ).first()
-    return Updates(tally.where(f"{CODE} IS NOT NULL").drop("_rows"), read or 0, clean or 0)
-
-
-def reduce_rows(rows: DataFrame) -> Updates:
-    """The updates in raw report rows, taken in arrival order."""
-    return reduce_report(parse_report(rows, ARRIVAL_ORDER))
-
-
 def apply_updates(
     table: SnapshotTable,
     updates: Updates,
     set_columns: Sequence[str] = VALUES,
+    *,
+    erase: bool = True,
     audit: Callable[[DataFrame], None] | None = None,
     notes: dict[str, str] | None = None,
 ) -> RunCounts:
     """Publish the next version of ``table``, with ``set_columns`` taken from the updates.
 
-    Columns that the table lacks are added. ``audit`` sees the written rows before anyone else and
-    may raise to call the run off. The counts and ``notes`` are committed with the version.
+    Columns that the table lacks are added. Without ``erase``, a null replaces no stored value.
+    ``audit`` sees the written rows before anyone else and may raise to call the run off. The
+    counts and ``notes`` are committed with the version.
     """
     flags = Observation()
     with table.transaction() as transaction:
-        merged = _merge(table.read(), updates, set_columns).observe(
+        merged = merge_updates(table.read(), updates, set_columns, erase).observe(
             flags,
             F.expr(f"count_if({MATCHED}) AS rows_updated"),
             F.expr(f"count_if({CHANGED}) AS rows_changed"),
@@ -120,10 +75,13 @@ def apply_updates(
     return counts
 
 
-def _merge(target: DataFrame, updates: Updates, set_columns: Sequence[str] = VALUES) -> DataFrame:
+def merge_updates(
+    target: DataFrame, updates: Updates, set_columns: Sequence[str] = VALUES, erase: bool = True
+) -> DataFrame:
+    """The refreshed rows of ``target`` with the flags `MATCHED` and `CHANGED`, not yet written."""
     widened = ensure_columns(target, [updates.rows.schema[name] for name in set_columns])
     version = AS_OF if AS_OF in set_columns else None
-    return merge_flagged(widened, updates.rows, KEY, set_columns, version)
+    return merge_flagged(widened, updates.rows, KEY, set_columns, version, erase)
 
 
 def open_contracts(
@@ -153,133 +111,6 @@ def refresh_start_dates_only(
     return table.read().select(*OUTCOME)
 
 
-def reduce_download(
-    spark: SparkSession,
-    path: str | None = None,
-    layout: Layout = STANDARD_LAYOUT,
-    delimiter: str = DELIMITER,
-    encoding: str = ENCODING,
-) -> Updates:
-    """The updates in the delimited report at ``path``, by default the one last downloaded."""
-    raw = read_report(spark, path, delimiter, encoding)
-    return reduce_report(parse_report(raw, RECORD_ORDER, layout), RECORD_ORDER)
-
-
-def reduce_by_export_time(rows: DataFrame, deliveries: DataFrame) -> Updates:
-    """Let the latest export win, so that an old one which arrives late overwrites nothing.
-
-    The winner's time is kept as ``as_of``. A row of an unregistered or undated delivery counts as
-    exported when it was received.
-    """
-    exports = deliveries.select("report_id", "exported_at")
-    dated = lookup(parse_report(rows, ARRIVAL_ORDER), exports, ["report_id"])
-    timed = dated.withColumn(AS_OF, F.coalesce("exported_at", "received_at"))
-    return reduce_report(timed.drop("exported_at"), [AS_OF, *ARRIVAL_ORDER])
-
-
-def refresh_in_export_order(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Refresh by export time instead of arrival, and store that time on each matched row."""
-    updates = reduce_by_export_time(*read_tables(spark, data_dir, ROWS, DELIVERIES))
-    table = open_contracts(spark, data_dir, output_dir)
-    apply_updates(table, updates, set_columns=[*VALUES, AS_OF])
-    return table.read().select(*OUTCOME, AS_OF)
-
-
-def find_held_deliveries(rows: DataFrame, max_percent: int = MAX_REJECTED_PERCENT) -> DataFrame:
-    """The deliveries in which more than ``max_percent`` of the distinct lines are unusable."""
-    lines = parse_report(rows, ["report_id", "line_no"]).selectExpr(
-        "report_id", "line_no", f"{USABLE} AS usable"
-    )
-    return (
-        lines.distinct()
-        .groupBy("report_id")
-        .agg(F.expr("count(*) AS line_count"), F.expr("count_if(NOT usable) AS unusable_lines"))
-        .where(F.col("unusable_lines") * 100 > F.col("line_count") * max_percent)
-    )
-
-
-def refresh_with_reject_gate(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_percent: int = MAX_REJECTED_PERCENT,
-) -> DataFrame:
-    """Refresh from the deliveries that pass the gate, and list the rest in ``held_deliveries``.
-
-    Each matched row also stores the ``report_id`` that wrote it.
-    """
-    rows = read_table(spark, data_dir, ROWS)
-    held = open_table(spark, output_dir, "held_deliveries")
-    held.publish(find_held_deliveries(rows, max_percent))
-    passing = lookup(parse_report(rows, ARRIVAL_ORDER), held.read(), ["report_id"], "left_anti")
-    table = open_contracts(spark, data_dir, output_dir)
-    apply_updates(table, reduce_report(passing), set_columns=[*VALUES, "report_id"])
-    return table.read().select(*OUTCOME, "report_id")
-
-
-def upsert(target: DataFrame, updates: Updates) -> DataFrame:
-    """The refreshed table plus a row for each unknown key, all marked with a ``merge_action``."""
-    action = F.when(F.col(MATCHED), "updated").otherwise("kept")
-    stored = _merge(target, updates).withColumn("merge_action", action).drop(MATCHED, CHANGED)
-    inserted = unmatched(updates.rows, target, KEY).selectExpr(
-        *KEY, *VALUES, "'inserted' AS merge_action"
-    )
-    return stored.unionByName(inserted, allowMissingColumns=True)
-
-
-def upsert_contracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Refresh, and in the same version insert the reported contracts that the table lacks."""
-    updates = reduce_rows(read_table(spark, data_dir, ROWS))
-    table = open_contracts(spark, data_dir, output_dir)
-    with table.transaction() as transaction:
-        transaction.overwrite(upsert(transaction.read(), updates))
-    return table.read().select(*OUTCOME, "merge_action")
-
-
-def apply_to_changed_years(table: SnapshotTable, updates: Updates) -> DataFrame:
-    """Refresh a table stored by year, rewriting only the years in which some value changes.
-
-    A first pass reads just the keys and the two values. Its result, ``rows_changed`` for each
-    changed year, is returned; it has at most one row per partition folder.
-    """
-    with table.transaction() as transaction:
-        stored = transaction.read()
-        changed = _merge(stored, updates).where(CHANGED)
-        changes = materialize(changed.groupBy(YEAR).agg(F.expr("count(*) AS rows_changed")))
-        in_changed_year = F.col(YEAR).isin([row[YEAR] for row in changes.collect()])
-        merged = _merge(stored.where(in_changed_year), updates)
-        transaction.overwrite_partitions(merged.drop(MATCHED, CHANGED))
-    return changes
-
-
-def refresh_changed_years_only(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Keep the contracts in one partition per year, refresh them, and report on each year."""
-    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
-    updates = reduce_rows(rows)
-    table = open_table(spark, output_dir, f"{CONTRACTS}_by_year")
-    if table.version == 0:
-        table.publish(contracts, partition_by=YEAR)
-    changes = apply_to_changed_years(table, updates)
-    rewritten = table.read_last_write().selectExpr(YEAR, "true AS rewritten").distinct()
-    years = table.read().groupBy(YEAR).agg(
-        F.expr("count(*) AS table_rows"),
-        F.count(START).alias("rows_with_date"),
-        F.count(STATUS).alias("rows_with_status"),
-    )
-    return (
-        years.join(changes, YEAR, "left")
-        .join(rewritten, YEAR, "left")
-        .fillna({"rows_changed": 0, "rewritten": False})
-        .select(YEAR, "rows_changed", "rewritten", *years.columns[1:])
-    )
-
-
 def refresh_named_table(rows: DataFrame, name: str, folder: str) -> None:
     """Refresh an external catalog table, adding the two columns if it lacks them."""
     catalog.replace_table(refreshed(rows, rows.sparkSession.table(name)), name, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactsync.columns import (
@@ -31,7 +31,6 @@ from pactsync.operators.schema import (
     select_mapped,
     with_optional,
 )
-from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 
 # Whether a parsed row can update a contract. It is never null.
 USABLE = f"({CODE} IS NOT NULL AND {CODE} != '' AND {YEAR} IS NOT NULL AND {START} IS NOT NULL)"
@@ -81,6 +80,11 @@ def latest_updates(rows: DataFrame, **totals: Column) -> DataFrame:
     return last_per_key(clean_report(rows, ARRIVAL_ORDER), KEY, ARRIVAL_ORDER, **totals)
 
 
+def last_known_status() -> Column:
+    """An aggregate over parsed rows: the last status in arrival order that is not null."""
+    return F.max(F.when(F.isnotnull(STATUS), F.struct(*ARRIVAL_ORDER, STATUS)))[STATUS]
+
+
 def reported_keys(rows: DataFrame) -> DataFrame:
     """The distinct keys of the usable rows."""
     return clean_report(rows).select(*KEY).distinct()
@@ -98,10 +102,3 @@ def refreshed(
     clean = clean_report(rows, ARRIVAL_ORDER).select(*KEY, *ARRIVAL_ORDER, *set_columns)
     target = ensure_columns(contracts, [clean.schema[name] for name in set_columns])
     return update_matched(target, last_per_key(clean, KEY, ARRIVAL_ORDER), KEY, set_columns)
-
-
-def read_refreshed(
-    spark: SparkSession, data_dir: str, set_columns: Sequence[str] = VALUES
-) -> DataFrame:
-    """The contracts of a data folder, refreshed from all its report rows."""
-    return refreshed(*read_tables(spark, data_dir, ROWS, CONTRACTS), set_columns)

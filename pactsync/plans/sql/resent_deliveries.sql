@@ -3,7 +3,8 @@ WITH contents AS (
         report_id,
         min(received_at) AS received_at,
         list(
-            (line_no, cod_cotc, ano_cotc, dt_inic_vig, cod_situ_cotc_atu, txt_obj, nom_forn, val_cotc)
+            (line_no, cod_cotc, ano_cotc, dt_inic_vig, cod_situ_cotc_atu,
+             txt_obj, nom_forn, val_cotc)
             ORDER BY line_no
         ) AS lines
     FROM (SELECT DISTINCT * FROM report_rows)

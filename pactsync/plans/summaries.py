@@ -9,7 +9,8 @@ from pactsync.columns import START, STATUS, YEAR
 from pactsync.functions.dates import month_of
 from pactsync.functions.numbers import parse_plain_int
 from pactsync.operators.joins import lookup
-from pactsync.plans.reports import read_refreshed
+from pactsync.plans.reports import refreshed
+from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 from pactsync.workspace import materialize
 
 # Dates that clerks enter when the real one is unknown.
@@ -41,7 +42,8 @@ def summarize_by_year_and_status(contracts: DataFrame) -> DataFrame:
 
 def contracts_by_year_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the refreshed contracts by year and status, with subtotals."""
-    return summarize_by_year_and_status(read_refreshed(spark, data_dir))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return summarize_by_year_and_status(refreshed(rows, contracts))
 
 
 def count_monthly_starts(contracts: DataFrame) -> DataFrame:
@@ -58,11 +60,12 @@ def count_monthly_starts(contracts: DataFrame) -> DataFrame:
 
 def monthly_contract_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed contracts coming into force each month, with a running total."""
-    return count_monthly_starts(read_refreshed(spark, data_dir, [START]))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return count_monthly_starts(refreshed(rows, contracts, [START]))
 
 
 def find_implausible_starts(contracts: DataFrame) -> DataFrame:
-    """Start dates that are placeholders, precede the signing or lie far from the contract's year."""
+    """Start dates that are placeholders, precede the signing or miss the contract's year."""
     placeholders = ", ".join(f"DATE'{day}'" for day in PLACEHOLDER_DATES)
     return (
         contracts.where(F.isnotnull(START))
@@ -79,11 +82,12 @@ def find_implausible_starts(contracts: DataFrame) -> DataFrame:
 
 def implausible_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed start dates that are valid days but cannot be right."""
-    return find_implausible_starts(read_refreshed(spark, data_dir, [START]))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return find_implausible_starts(refreshed(rows, contracts, [START]))
 
 
 def assess_integer_status(contracts: DataFrame) -> DataFrame:
-    """Each status with the integer it would become, any clash, and whether all statuses have one."""
+    """Each status with the integer it would become, any clash, and whether all have one."""
     statuses = materialize(
         contracts.where(F.isnotnull(STATUS))
         .groupBy(STATUS)
@@ -101,4 +105,5 @@ def assess_integer_status(contracts: DataFrame) -> DataFrame:
 
 def check_status_as_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the refreshed status column could be an integer, and the values that prevent it."""
-    return assess_integer_status(read_refreshed(spark, data_dir, [STATUS]))
+    rows, contracts = read_tables(spark, data_dir, ROWS, CONTRACTS)
+    return assess_integer_status(refreshed(rows, contracts, [STATUS]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pactsync.functions import delimited
+from pactsync.operators.cleaning import compute_once
 from pactsync.sources.report_files import DELIMITER, ENCODING, header_fields, header_names
 from pactsync.storage import Storage
 
@@ -72,7 +73,10 @@ def read_report(
     if largest > whole_piece_bytes:
         lines = _read_lines(spark, path, encoding, larger_than=whole_piece_bytes)
         chunks = chunks.unionByName(_join_broken_lines(lines, separator))
-    return _split_chunks(chunks, header, separator)
+    # Every record carries its piece through the shuffle, so the folders above are left out.
+    folders = Storage(spark, path).absolute(path).count("/")
+    name = F.element_at(F.split("_piece", "/", folders + 1), -1)
+    return _split_chunks(chunks.withColumn("_piece", name), header, separator)
 
 
 def _read_header(
@@ -84,32 +88,35 @@ def _read_header(
 
 
 def _split_chunks(chunks: DataFrame, header: list[str], separator: Column) -> DataFrame:
-    """Turn chunks of whole records into rows, and check each piece's header on the way."""
+    """Turn chunks of whole records into rows, and check each piece and record on the way."""
 
     def refuse(reason: str) -> Column:
         return F.raise_error(F.concat("_piece", F.lit(f" {reason}")))
 
     text, record = F.col("text"), F.col("record")
-    records = (
-        F.when(
-            delimited.fits_width(text, F.lit(len(header)), separator),
-            delimited.split_records(text, separator),
-        )
-        .when(delimited.ends_in_quote(text, separator), refuse("ends inside a quoted field"))
-        .otherwise(refuse("has a record with more fields than the header"))
+    own_header = F.regexp_replace(delimited.first_record(text, separator), _BYTE_ORDER_MARK, "")
+    differs = header_names(own_header, separator) != F.lit([n.strip().lower() for n in header])
+    checked_text = F.when(
+        F.col("has_header") & differs, refuse("has another header than the first piece")
+    ).otherwise(text)
+
+    is_open = record.contains('"') & delimited.ends_in_quote(record, separator)
+    is_too_wide = delimited.has_surplus("fields", len(header))
+    is_sound = (
+        F.when(is_open, refuse("ends inside a quoted field"))
+        .when(is_too_wide, refuse("has a record with more fields than the header"))
+        .otherwise(True)
     )
-    names = header_names(F.regexp_replace(record, _BYTE_ORDER_MARK, ""), separator)
-    is_data = (
-        F.when(F.expr("_record > 0 OR NOT has_header"), True)
-        .when(names == F.lit([name.strip().lower() for name in header]), False)
-        .otherwise(refuse("has another header than the first piece"))
+    records = (
+        chunks.withColumn("text", checked_text)
+        .select("*", F.posexplode(delimited.split_records(text, separator)))
+        .withColumnsRenamed({"pos": "_record", "col": "record"})
+        .where("_record > 0 OR NOT has_header")
     )
     values = (delimited.field_value("fields", n).alias(name) for n, name in enumerate(header))
     return (
-        chunks.select("_piece", "_chunk", "has_header", F.posexplode(records))
-        .withColumnsRenamed({"pos": "_record", "col": "record"})
-        .where(is_data)
-        .withColumn("fields", delimited.split_fields(record, separator))
+        compute_once(records, {"fields": delimited.split_fields(record, separator)})
+        .where(is_sound)
         .select(*values, *RECORD_ORDER)
     )
 

@@ -57,7 +57,7 @@ def detect_formats(files: DataFrame) -> DataFrame:
     """Like `decode_files`, but work out ``file_encoding`` and ``file_delimiter`` for each file.
 
     Bytes that are valid UTF-8 and not all ASCII are UTF-8. The delimiter is the first under which
-    the header has the required names; a file without one gets a null and is later refused.
+    the header has the required names; a file without one is later refused.
     """
     as_utf8 = F.col("content").cast("string")
     is_utf8 = F.is_valid_utf8(as_utf8) & (F.length(as_utf8) < F.octet_length("content"))
@@ -77,7 +77,7 @@ def detect_formats(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("file_encoding", F.when(is_utf8, "UTF-8").otherwise(ENCODING))
         .withColumn("text", text.otherwise(F.decode("content", ENCODING)))
-        .withColumn("delimiter", first_fit)
+        .withColumn("delimiter", F.coalesce(first_fit, F.lit(DELIMITER)))
         .withColumn("file_delimiter", names[F.col("delimiter")])
         .drop("content")
     )

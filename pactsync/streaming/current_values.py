@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pactsync.columns import ARRIVAL_ORDER, FILE_ORDER, KEY, KEY_DDL, VALUES, VALUES_DDL
+from pactsync.columns import ARRIVAL_ORDER, FILE_ORDER, KEY, KEY_DDL, OUTCOME, VALUES, VALUES_DDL
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
 from pactsync.operators.schema import ensure_columns
-from pactsync.plans.loading import REFUSED_FILES, parse_files
-from pactsync.plans.refresh import OUTCOME
-from pactsync.plans.reports import USABLE, clean_report
+from pactsync.plans.loading import REFUSED_FILES, reduce_files
+from pactsync.plans.reports import clean_report
+from pactsync.sources.report_files import decode_files
 from pactsync.sources.tables import CONTRACTS, FILES, ROWS, read_table, stream_table
 from pactsync.streaming.job import StreamJob
 from pactsync.streaming.tables import BatchTable
@@ -75,9 +75,9 @@ class FileIngest(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_files(batch)
-        self.refused.add(parsed.refused, batch_id)
-        self._latest.add(self._last_records(parsed.records.where(USABLE)), batch_id)
+        updates, refused = reduce_files(decode_files(batch))
+        self.refused.add(refused, batch_id)
+        self._latest.add(updates.rows.drop("refusal"), batch_id)
 
     def result(self) -> DataFrame:
         return self._latest.read()

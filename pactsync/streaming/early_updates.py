@@ -95,7 +95,7 @@ class EarlyUpdates(StreamJob):
         arrived = self._events.read_last_batch()
         earliest, latest = time_range(arrived, "moment")
         hold_time, moment = F.expr(HOLD_TIME), F.col("moment")
-        events = self._events.read().where(moment.between(earliest - hold_time, latest + hold_time))
+        events = self._events.read(moment.between(earliest - hold_time, latest + hold_time))
 
         entries = events.where(F.isnotnull("id") & (moment >= earliest))
         affected = lookup(entries, arrived.select(*KEY).distinct(), KEY, "left_semi")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pactsync.columns import CODE, KEY, KEY_DDL, LINE, REPORT_FIELDS, VALUES, VALUES_DDL
 from pactsync.operators.joins import lookup
@@ -14,8 +13,6 @@ from pactsync.streaming.job import StreamJob
 from pactsync.streaming.tables import BatchTable
 from pactsync.workspace import materialize
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _COUNTS = ("rows_read", "rows_clean", "rows_matched")
 
 
@@ -26,6 +23,13 @@ class LineSorter(StreamJob):
     That state is kept in RocksDB, on disk, and not on the executors' heaps.
     """
 
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         parsed = f"report_id BIGINT, line_no BIGINT, {KEY_DDL}, {VALUES_DDL}"
@@ -33,15 +37,6 @@ class LineSorter(StreamJob):
         self.clean = BatchTable(self, "clean", parsed)
         self.quarantine = BatchTable(self, "quarantine", f"{parsed}, {raw}")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings when it starts, so they can be put back at once.
-        provider = self.spark.conf.get(_STATE_STORE_SETTING)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return super().start(stream, interval)
-        finally:
-            self.spark.conf.set(_STATE_STORE_SETTING, provider)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only rejected lines take their raw text through the shuffle.
         raw = {name: F.expr(f"IF({USABLE}, NULL, {name})") for name in REPORT_FIELDS}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pactsync.workspace import new_folder
+from pactsync.settings import configured
+from pactsync.workspace import new_folder, temporary_stages
 
 
 class StreamJob(ABC):
@@ -17,6 +19,9 @@ class StreamJob(ABC):
     afresh in the shared one.
     """
 
+    # Session settings that hold for this job's query alone.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
@@ -36,15 +41,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, or without one, stop once all input is read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.commit)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.foreachBatch(self._commit_and_tidy)
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        with configured(self.spark, self.settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has not been processed yet, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages():
+            self.commit(batch, batch_id)

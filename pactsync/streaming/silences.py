@@ -11,6 +11,7 @@ from pactsync.plans.reports import parse_report, pool_unusable
 from pactsync.sources.tables import ROWS, stream_table
 from pactsync.streaming.job import StreamJob
 from pactsync.streaming.tables import BatchTable, KeyedTable
+from pactsync.workspace import materialize
 
 # Longer than any month, so that no silence can hide between two sightings of one month.
 SILENCE = "INTERVAL 1080 HOURS"
@@ -71,12 +72,11 @@ class SilenceAlerts(StreamJob):
         clock = arrived.select(F.greatest(F.max("last_seen_at"), before).cast("string")).first()[0]
         now, limit = F.lit(clock).cast("timestamp_ntz"), F.expr(SILENCE)
 
-        sightings = self._sightings.read()
-        expiring = sightings.where(F.col("last_seen_at").between(before - limit, now - limit))
-        keys = arrived.select(*KEY).union(expiring.select(*KEY)).distinct()
+        expiring = self._sightings.read(F.col("last_seen_at").between(before - limit, now - limit))
+        keys = materialize(arrived.select(*KEY).union(expiring.select(*KEY)).distinct())
         self._alerts.replace(
-            old=self._alerts.read().join(keys, list(KEY), "left_semi"),
-            new=find_silences(sightings.join(keys, list(KEY), "left_semi"), now),
+            old=self._alerts.read(among=keys),
+            new=find_silences(self._sightings.read(among=keys), now),
             batch_id=batch_id,
             clock=clock,
         )

@@ -13,6 +13,7 @@ from pactsync.plans.reports import clean_report
 from pactsync.sources.tables import CONTRACTS, ROWS, read_table, stream_table
 from pactsync.streaming.job import StreamJob
 from pactsync.streaming.tables import BatchTable, KeyedTable, time_range
+from pactsync.workspace import materialize
 
 
 def status_changes(observations: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -61,18 +62,16 @@ class StatusLog(StreamJob):
         self._observations.add(to_observations(batch), batch_id)
         arrived = self._observations.read_last_batch()
         since, _ = time_range(arrived, "received_at")
-        keys = arrived.select(*KEY).distinct()
+        keys = materialize(arrived.select(*KEY).distinct())
 
         contracts = lookup(self._contracts, keys, KEY, "left_semi")
-        logged = lookup(self._log.read(), contracts, ["id"], "left_semi")
-        status_then = last_per_key(logged.where(F.col("changed_at") < since), ["id"], ["changed_at"])
-        contracts_then = update_matched(
-            contracts, status_then.withColumnRenamed("new_status", STATUS), ["id"], [STATUS]
-        )
-        recent = self._observations.read().where(F.col("received_at") >= since)
+        logged = self._log.read(among=contracts.select("id"))
+        settled = logged.where(F.col("changed_at") < since).withColumnRenamed("new_status", STATUS)
+        status_then = last_per_key(settled, ["id"], ["changed_at"])
+        recent = self._observations.read(F.col("received_at") >= since, among=keys)
         self._log.replace(
             old=logged.where(F.col("changed_at") >= since),
-            new=status_changes(lookup(recent, keys, KEY, "left_semi"), contracts_then),
+            new=status_changes(recent, update_matched(contracts, status_then, ["id"], [STATUS])),
             batch_id=batch_id,
         )
 

@@ -7,7 +7,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
 from pactsync.sinks.snapshots import SnapshotTable
 from pactsync.streaming.job import StreamJob
@@ -27,7 +29,7 @@ class BatchTable:
 
     def __init__(self, job: StreamJob, name: str, schema: str, combine: Transform | None = None):
         self._table = SnapshotTable(job.spark, f"{job.folder}/{name}")
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._combine = combine
 
     def notes(self) -> dict[str, Any]:
@@ -47,16 +49,23 @@ class BatchTable:
             transaction.append(rows)
             transaction.notes.update(notes, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
-        """The table's content, which is empty before the first batch."""
-        empty = self._table.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self._schema}>>))")
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table's content, which is empty before the first batch.
+
+        With ``where`` or ``among``, a frame of distinct keys, just those stored rows are combined
+        that pass the filter and have one of the keys.
+        """
         stored = self._table.snapshot()
         if not stored.folders:
-            return empty.limit(0)
+            return self._table.spark.createDataFrame([], self._schema).limit(0)
         rows = self._table.read_folders(stored, stored.folders)
+        if where is not None:
+            rows = rows.where(where)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
         if self._combine and len(stored.folders) > 1:
             rows = self._combine(rows)
-        return rows.select(*empty.columns)
+        return rows.select(*self._schema.names)
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the batch that was added last."""

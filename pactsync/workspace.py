@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from pactsync.storage import ReservedFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stages_to_remove: ContextVar[list[ReservedFolder]] = ContextVar("stages_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pactsync-"))
@@ -24,15 +32,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/pactsync/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/pactsync/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and return the stored rows.
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a stage in the shared folder and return the stored rows.
 
     The copy outlives any executor, cuts the lineage, can be read column by column, and tells the
     optimizer its true size, so that a later join is broadcast only when it really is small.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    prefix = f"{shared_folder(spark)}/pactsync/stage-"
+    stage = Storage(spark, prefix).reserve(prefix)
+    _stages_to_remove.get([]).append(stage)
+    df.write.parquet(stage.path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(stage.path)
+
+
+def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with the values of some aggregates that are taken during the write."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return materialize(df.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the stages that this block stores when it ends. Its results must be written by then.
+
+    Outside such a block stages are kept, because a returned frame may still read them.
+    """
+    stages: list[ReservedFolder] = []
+    token = _stages_to_remove.set(stages)
+    try:
+        yield
+    finally:
+        _stages_to_remove.reset(token)
+        for stage in stages:
+            stage.discard()
