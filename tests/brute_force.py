@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
 from pactsync.functions.text import MISSING_TOKENS
+from pactsync.sources.report_files import DELIMITERS
 
 REQUIRED = ["cod_cotc", "ano_cotc", "dt_inic_vig"]
 USED = [*REQUIRED, "cod_situ_cotc_atu"]
@@ -83,3 +85,23 @@ def read_file(text: str, delimiter: str = ";") -> tuple[str, list[list[str | Non
         return "long_record", []
     named = (dict(zip(names, record)) for record in records[1:])
     return "ok", [[record.get(name) or None for name in USED] for record in named]
+
+
+def recover_file(file: Mapping) -> Iterator[tuple]:
+    """The usable records of a downloaded file, read in its own encoding and delimiter."""
+    content = file["content"] or b""
+    try:
+        encoding, text = "UTF-8", content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        encoding, text = "ISO-8859-1", content.decode("latin-1")
+    encoding = "ISO-8859-1" if content.isascii() else encoding
+    for name, delimiter in DELIMITERS.items():
+        verdict, records = read_file(text, delimiter)
+        if verdict == "missing_columns":
+            continue
+        for record_no, (code, year, date, status) in enumerate(records, start=1):
+            code, status = read_text(code), read_text(status)
+            year, date = read_year(year), read_date(date)
+            if code and year is not None and date:
+                yield file["file_id"], record_no, encoding, name, code, year, date, status
+        return

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -24,6 +24,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -33,7 +36,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run many tiny queries, whose time goes into planning and compiling.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", QUICK_START_OPTIONS)
         # A zone with daylight saving time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -45,6 +52,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail on any written or collected frame whose plan pairs all rows or leaves the JVM."""
+    frame_class = type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_class.collect
+
+    def check(df: DataFrame) -> DataFrame:
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+        return df
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        check(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    monkeypatch.setattr(frame_class, "collect", lambda df: collect(check(df)))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -14,14 +14,16 @@ from tests.support import NEW_YEAR, report_file
 
 HOT_CODE = "HOT"
 CODES = ["A1", "a1", "A1 ", "\xa0A1", "A2", "AA1", "1A", "007", "7", "7.0", "0", "Ç1", "C1", "B"]
-CODES += ["x;y", 'q"1', "l\r\nb", "c\rr", "N/A", "N/A ", "nan", "", " ", None, "A\U0001f600", "\u3000B"]
+CODES += ["x;y", 'q"1', "l\r\nb", "c\rr", "N/A", "N/A ", "nan", "", " ", None]
+CODES += ["A\U0001f600", "\u3000B"]
 YEARS = ["2024", "2024", "2024", "2023", "2024.0", " 2022\t", "+2025", "2.024e3", "-1", "24"]
 YEARS += ["9223372036854775807", "-9223372036854775808", "2024.5", "1e30", "NA", "", " ", None]
 DATES = ["03/04/2024", "3/4/2024 0:00", "13-04-2024", "01.02.2023 23:59:59.5", "2024-4-3T10:20"]
 DATES += ["31/12/9999", "01/01/1900", "\t5/5/2024\x85", "1/1/0001", "10/10/1582", "2025-01-02"]
 BAD_DATES = ["04/13/2024", "31/02/2024", "3/4/24", "3/4/2024 24:00", "1/1/0000", "null", " ", None]
 STATUSES = ["ATIVO", "ATIVO", " ATIVO", "ativo", "EXECUÇÃO", "06", "6", "+6", " ", "", "N/A", None]
-DESCRIPTIONS = ["Obra de praça", 'tubo de 6"', "a;b\nc", "c:\\obras\\", "#1", "long " * 3000, "", None]
+DESCRIPTIONS = ["Obra de praça", 'tubo de 6"', "a;b\nc", "c:\\obras\\", "#1"]
+DESCRIPTIONS += ["long " * 3000, "", None]
 STORED_YEARS = [2024, 2024, 2024, 2023, 2021, 2026, -(2**63), 2**63 - 1, None]
 LAYOUTS = [
     (1, "cod_cotc", "ano_cotc", "dt_inic_vig", "cod_situ_cotc_atu"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -14,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pactsync.columns import REPORT_FIELDS
+from pactsync.crosscheck import with_steps
 
 _NUMBER, _TEXT, _DAY, _MOMENT = pa.int64(), pa.string(), pa.date32(), pa.timestamp("us")
 _AMOUNT = pa.decimal128(15, 2)
@@ -126,6 +126,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def query_steps(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may read the shared steps, such as ``clean``."""
+    return run_sql(with_steps(sql), data_dir)[1]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
@@ -136,16 +141,3 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that ``df`` really ran with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

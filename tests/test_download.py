@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from pactsync.plans.refresh import reduce_download
+from pactsync.plans.updates import reduce_download
+from pactsync.settings import configured
 from pactsync.sources.download import RECORD_ORDER, locate_report, read_report
 from tests import brute_force
-from tests.support import HEADER, configured, executed_plan
+from tests.support import HEADER, executed_plan
 
 # With these limits every piece is read whole, or every piece is split between tasks.
 BOTH_WAYS = pytest.mark.parametrize("limit", [2**30, 0], ids=["whole", "split"])

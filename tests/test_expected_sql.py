@@ -1,24 +1,19 @@
 """Every job that has a statement in plain SQL returns what that statement returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import pactsync
 from pactsync.crosscheck import expected_sql
+from pactsync.jobs import find_jobs
 from tests.support import assert_matches_sql
 
+JOBS = find_jobs()
 STATEMENTS = expected_sql()
-MODULES = [
-    importlib.import_module(module.name)
-    for module in pkgutil.walk_packages(pactsync.__path__, "pactsync.")
-]
+
+pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_sql(spark, request, name, folder):
-    (job,) = {getattr(module, name) for module in MODULES if hasattr(module, name)}
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[name], data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)

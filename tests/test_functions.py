@@ -16,8 +16,8 @@ from pactsync.functions.text import (
     parse_text,
     plain_words,
 )
+from pactsync.settings import configured
 from tests import brute_force
-from tests.support import configured
 
 THIRD_OF_APRIL = dt.date(2024, 4, 3)
 
@@ -145,6 +145,7 @@ def test_amounts_use_a_decimal_comma(read_all):
 
 def test_words_survive_case_accents_and_garbling(read_all):
     # The third spelling is deliberately garbled for the test.
-    spellings = ["Praça São João, 3", "PRACA SAO JOAO 3", "PraÃ§a SÃ£o JoÃ£o; 3", "praça€são joão 3"]
+    spellings = ["Praça São João, 3", "PRACA SAO JOAO 3", "PraÃ§a SÃ£o JoÃ£o; 3"]
+    spellings += ["praça€são joão 3"]
     expected = dict.fromkeys(spellings, ["praca", "sao", "joao", "3"])
     assert read_all(plain_words, spellings) == expected

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pactsync.operators.cleaning import compute_once, drop_blank, drop_missing, normalize_nulls
+from pactsync.operators.counting import count_numbers
 from pactsync.operators.graph import connected_components, find_roots
 from pactsync.operators.merge import last_per_key, unmatched, update_matched
 from pactsync.operators.schema import (
@@ -86,6 +87,25 @@ def test_a_merge_keeps_the_names_types_and_order_of_the_table(spark):
         update_matched(target, updates, ["key"], ["start"])
 
 
+@pytest.mark.parametrize("year_type", ["SMALLINT", "INT", "DECIMAL(6, 2)", "DOUBLE"])
+def test_keys_match_across_number_types(spark, year_type):
+    target = spark.sql(f"SELECT CAST(2024 AS {year_type}) AS year, 'old' AS status")
+    updates = spark.sql("SELECT 2024L AS year, 'new' AS status")
+    merged = update_matched(target, updates, ["year"], ["status"])
+    assert (merged.dtypes, bag(merged)) == (target.dtypes, bag([(2024, "new")]))
+
+
+def test_numbers_are_counted_exactly_wherever_they_lie(spark):
+    numbers = {
+        "dense": [*range(-130, 130), *range(0, 200, 3)],
+        "sparse": [-(2**63), 2**63 - 1, 2**32, 2**32, 0, 31, 63, None],
+        None: [None],
+    }
+    rows = [(key, number) for key, values in numbers.items() for number in values]
+    counts = count_numbers(spark.createDataFrame(rows, "key STRING, n BIGINT"), ["key"], "n")
+    assert bag(counts) == bag((k, len(v), len(set(v) - {None})) for k, v in numbers.items())
+
+
 @pytest.fixture(scope="module")
 def series():
     draw = random.Random(0)
@@ -115,7 +135,8 @@ def test_neighbours_are_found_across_spans(spark, series, width):
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_running_totals_carry_across_spans(spark, series, width):
     df = as_frame(spark, series).selectExpr("key", "time", "value AS total", "value AS peak")
-    running = with_running(df, ["key"], ["time"], F.expr(f"time DIV {width}"), total=F.sum, peak=F.max)
+    span = F.expr(f"time DIV {width}")
+    running = with_running(df, ["key"], ["time"], span, total=F.sum, peak=F.max)
     expected = []
     for key, points in series.items():
         for time, _ in points:

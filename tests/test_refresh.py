@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from pactsync import cli
-from pactsync.plans import loading, recovery, refresh
-from pactsync.plans.refresh import RunCounts, apply_updates, reduce_download, reduce_rows
+from pactsync.columns import OUTCOME
+from pactsync.plans import loading, policies, recovery, refresh, yearly
+from pactsync.plans.refresh import RunCounts, apply_updates
+from pactsync.plans.updates import reduce_download, reduce_rows
 from pactsync.sinks import catalog
 from pactsync.sinks.snapshots import SnapshotTable, read_snapshot
 from tests.support import (
@@ -73,7 +75,7 @@ def report(tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     contracts = frame(spark, "tb_contratos", (contract(*row[:3]) for row in REFRESHED))
-    return SnapshotTable(spark, str(tmp_path / "table")).publish(contracts.select(*refresh.OUTCOME))
+    return SnapshotTable(spark, str(tmp_path / "table")).publish(contracts.select(*OUTCOME))
 
 
 def test_a_report_is_applied_and_a_rerun_changes_nothing(spark, report, table, caplog):
@@ -148,7 +150,7 @@ def test_the_command_line_adopts_a_table_and_runs_jobs(spark, small_dir, tmp_pat
     with pytest.raises(FileExistsError):
         cli.run(spark, adopt)
     counts = str(tmp_path / "counts")
-    cli.run(spark, ["job", "plans.refresh.refresh_run_counts", small_dir, "--table", counts])
+    cli.run(spark, ["job", "refresh_run_counts", small_dir, "--table", counts])
     rows = spark.read.parquet(f"{small_dir}/report_rows.parquet")
     assert read_snapshot(spark, counts).first()["rows_read"] == rows.count()
 
@@ -161,7 +163,7 @@ def test_the_gate_passes_exactly_a_fifth_and_lists_what_it_holds(spark, tmp_path
         report_rows=[*passing, passing[-1], *held, *held[:3]],
         tb_contratos=[contract(1, "A"), contract(2, "B")],
     )
-    result = refresh.refresh_with_reject_gate(spark, data_dir, f"{tmp_path}/out")
+    result = policies.refresh_with_reject_gate(spark, data_dir, f"{tmp_path}/out")
     assert bag(result.select("cod_situ", "report_id")) == bag([("NEW", 1), ("OLD", None)])
     assert bag(read_snapshot(spark, f"{tmp_path}/out/held_deliveries")) == bag([(2, 4, 1)])
 
@@ -174,14 +176,14 @@ def test_an_old_export_in_a_later_run_overwrites_nothing(spark, tmp_path):
             report_deliveries=[{"report_id": run, "exported_at": dt.datetime(2025, month, 1)}],
             tb_contratos=[contract(1, "A"), contract(2, "OLDER")],
         )
-        result = refresh.refresh_in_export_order(spark, data_dir, f"{tmp_path}/out")
+        result = policies.refresh_in_export_order(spark, data_dir, f"{tmp_path}/out")
     assert bag(result.select("id", "cod_situ", "as_of")) == bag(
         [(1, "NEWER", dt.datetime(2025, 6, 1)), (2, "OLDER", dt.datetime(2025, 2, 1))]
     )
 
 
 def test_a_second_upsert_inserts_nothing(spark, odd_dir, tmp_path):
-    first, second = (refresh.upsert_contracts(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    first, second = (policies.upsert_contracts(spark, odd_dir, str(tmp_path)) for _ in range(2))
     assert not first.where("merge_action = 'inserted'").isEmpty()
     assert second.where("merge_action = 'inserted'").isEmpty()
     assert bag(second.drop("merge_action")) == bag(first.drop("merge_action"))
@@ -194,7 +196,7 @@ def test_unchanged_years_keep_their_files(spark, tmp_path):
         tb_contratos=[contract(1, "A"), contract(2, "A", 2023), contract(3, "A", None)],
     )
     for expected in ([(2024,)], []):
-        years = refresh.refresh_changed_years_only(spark, data_dir, f"{tmp_path}/out")
+        years = yearly.refresh_changed_years_only(spark, data_dir, f"{tmp_path}/out")
         assert bag(years.where("rewritten").select("ano_contrato")) == bag(expected)
     table = SnapshotTable(spark, f"{tmp_path}/out/tb_contratos_by_year")
     assert len(set(table.read(1).inputFiles()) & set(table.read().inputFiles())) == 2
@@ -232,7 +234,7 @@ def test_a_refused_file_is_listed_and_stops_no_other(spark, tmp_path):
 
 def test_the_archive_takes_each_file_once(spark, tmp_path):
     text = f"{HEADER}\nA;2024;1/5/2024\nA;2024;1/5/2024\nA;never;1/5/2024\n"
-    files = [report_file(1, text), report_file(2, None), report_file(3, text), report_file(40, text)]
+    files = [report_file(*file) for file in [(1, text), (2, None), (3, text), (40, text)]]
     archive, refusals = (SnapshotTable(spark, f"{tmp_path}/{name}") for name in "ab")
     for count in (2, 4, 4):
         loading.archive_files(frame(spark, "report_files", files[:count]), archive, refusals)

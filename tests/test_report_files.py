@@ -4,13 +4,7 @@ import datetime as dt
 import random
 
 from pactsync.plans.files import list_headers, recover_records
-from pactsync.sources.report_files import (
-    DELIMITERS,
-    decode_files,
-    inspect_files,
-    read_records,
-    with_layouts,
-)
+from pactsync.sources.report_files import decode_files, inspect_files, read_records, with_layouts
 from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import HEADER, bag, executed_plan, frame, report_file
@@ -95,7 +89,11 @@ def test_layouts_replace_the_standard_names(spark):
     files = [report_file(n, text, layout_id=used) for n, (text, used) in enumerate(contents)]
     decoded = decode_files(with_layouts(frame(spark, "report_files", files), layouts))
     assert bag(read_records(decoded, ["file_id"])) == bag(
-        [(0, 1, "A", "2024", "d", None), (2, 1, "B", "2023", "d", "s"), (3, 1, "B", "2023", "d", "s")]
+        [
+            (0, 1, "A", "2024", "d", None),
+            (2, 1, "B", "2023", "d", "s"),
+            (3, 1, "B", "2023", "d", "s"),
+        ]
     )
 
 
@@ -117,28 +115,9 @@ def test_utf8_and_other_delimiters_are_recovered(spark):
     )
 
 
-def recover_by_brute_force(file):
-    content = file["content"] or b""
-    try:
-        encoding, text = "UTF-8", content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        encoding, text = "ISO-8859-1", content.decode("latin-1")
-    encoding = "ISO-8859-1" if content.isascii() else encoding
-    for name, delimiter in DELIMITERS.items():
-        verdict, records = brute_force.read_file(text, delimiter)
-        if verdict == "missing_columns":
-            continue
-        for record_no, (code, year, date, status) in enumerate(records, start=1):
-            code, status = brute_force.read_text(code), brute_force.read_text(status)
-            year, date = brute_force.read_year(year), brute_force.read_date(date)
-            if code and year is not None and date:
-                yield file["file_id"], record_no, encoding, name, code, year, date, status
-        return
-
-
 def test_recovery_agrees_with_brute_force(spark, small_dir):
     sample = spark.read.parquet(f"{small_dir}/report_files.parquet")
     for files in (sample, frame(spark, "report_files", odd_tables(seed=2)["report_files"])):
-        expected = bag(row for file in files.collect() for row in recover_by_brute_force(file))
+        expected = bag(row for file in files.collect() for row in brute_force.recover_file(file))
         assert expected
         assert bag(recover_records(files)) == expected

@@ -27,8 +27,9 @@ from tests.support import (
     write_tables,
 )
 
+# Each job with the tables it streams, by the name of the SQL that states its stored result.
 JOBS = {
-    "stream_refresh_contracts": (ContractRefresh, [ROWS]),
+    "refresh_contracts": (ContractRefresh, [ROWS]),
     "stream_ingest_report_files": (FileIngest, [FILES]),
     "stream_clean_rows_once": (LineSorter, [ROWS]),
     "stream_daily_intake": (DailyIntake, [ROWS]),
@@ -81,9 +82,10 @@ def test_late_rows_crashes_and_compaction_do_not_change_the_result(
             land(tmp_path / "landing", table, batches[table][step])
         if step == 2:
             job = job_class(first, f"{tmp_path}/job")
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch:
                 patch.setattr(tables.BatchTable, "add", add_and_crash)
-                job.catch_up(stream())
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    job.catch_up(stream())
         result = job_class(first, f"{tmp_path}/job").catch_up(stream())
     assert_matches_sql(result, expected_sql()[name], data_dir)
 
@@ -134,7 +136,7 @@ def test_a_running_stream_picks_up_files_and_lists_the_refused(spark, tmp_path):
     try:
         assert job.result().isEmpty()
         files = [report_file(1, "other;names"), report_file(2, f"{HEADER}\nA;2024;1/5/2024")]
-        frame(spark, FILES, files).coalesce(1).write.parquet(f"{tmp_path}/{FILES}.parquet", "append")
+        frame(spark, FILES, files).write.parquet(f"{tmp_path}/{FILES}.parquet", "append")
         query.processAllAvailable()
     finally:
         query.stop()
