@@ -54,7 +54,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = Layout(*(getattr(options, f"{role}_column") for role in asdict(STANDARD_LAYOUT)))
-    updates = reduce_download(spark, options.report, layout, options.delimiter, options.encoding)
+    updates = reduce_download(
+        spark, options.report, layout, options.delimiter, options.encoding, options.multiline
+    )
     set_columns = [options.only] if options.only else VALUES
     if options.jdbc_url:
         database = Database(options.jdbc_url, json.loads(os.environ.get(PROPERTIES_VARIABLE, "{}")))
@@ -105,6 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--only", choices=VALUES, help="leave the other column alone")
     refresh.add_argument("--delimiter", default=DELIMITER)
     refresh.add_argument("--encoding", default=ENCODING)
+    refresh.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="allow line breaks in fields and check every record; reading is faster without",
+    )
     for role, name in asdict(STANDARD_LAYOUT).items():
         refresh.add_argument(f"--{role}-column", default=name, type=str.lower, metavar=name)
 

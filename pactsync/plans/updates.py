@@ -67,7 +67,8 @@ def reduce_download(
     layout: Layout = STANDARD_LAYOUT,
     delimiter: str = DELIMITER,
     encoding: str = ENCODING,
+    multiline: bool = True,
 ) -> Updates:
     """The updates in the delimited report at ``path``, by default the one last downloaded."""
-    raw = read_report(spark, path, delimiter, encoding)
+    raw = read_report(spark, path, delimiter, encoding, multiline)
     return reduce_report(parse_report(raw, RECORD_ORDER, layout), RECORD_ORDER)

@@ -1,20 +1,15 @@
-"""Read a delimited report from storage: one file, or a folder of pieces with equal headers.
-
-Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here only
-small pieces are read whole, with no shuffle. A large file is read as lines by many tasks, and the
-lines of a quoted line break are put together again, also across the edges of the splits.
-"""
+"""Read a delimited report from storage: one file, or a folder of pieces with equal headers."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from pactsync.functions import delimited
 from pactsync.operators.cleaning import compute_once
+from pactsync.sources.chunks import list_pieces, read_chunks
 from pactsync.sources.report_files import DELIMITER, ENCODING, header_fields, header_names
 from pactsync.storage import Storage
 
@@ -25,7 +20,6 @@ DEFAULT_REPORT = "SCN009P.csv"
 # The columns that `read_report` adds. Sorting by them gives the order of the records.
 RECORD_ORDER = ("_piece", "_chunk", "_record")
 
-WHOLE_PIECE_BYTES = 32 * 1024 * 1024
 _MAX_HEADER_BYTES = 64 * 1024
 # A UTF-8 byte order mark as it reads in UTF-8 and in Latin-1.
 _BYTE_ORDER_MARK = "\\A(?:\ufeff|\xef\xbb\xbf)"
@@ -48,170 +42,86 @@ def read_report(
     path: str | None = None,
     delimiter: str = DELIMITER,
     encoding: str = ENCODING,
-    whole_piece_bytes: int = WHOLE_PIECE_BYTES,
+    multiline: bool = True,
 ) -> DataFrame:
     """The report's records as text under the header's own names, plus `RECORD_ORDER`.
 
     Pieces follow each other in the order of their names. Short records are padded with nulls. A
     value beyond the header's width, an unclosed quote or a piece with another header fails
     whichever job reads the result.
+
+    For a sound report whose fields hold no line breaks, turn off ``multiline``. Spark's CSV reader
+    then reads it several times faster and without a shuffle, but checks only the headers.
     """
     path = locate_report(spark, path)
-    separator = F.lit(delimiter)
-    pieces = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
-    first_piece, largest = pieces.agg(F.min("path"), F.max("length")).first()
-    header = _read_header(spark, first_piece, separator, encoding) if first_piece else None
-    if header is None:
-        return spark.createDataFrame([], "_piece STRING, _chunk BIGINT, _record INT")
+    read = _read_checked if multiline else _read_line_by_line
+    # Every record carries its piece through a shuffle, so the folders above are left out.
+    folders = Storage(spark, path).absolute(path).rpartition("/")[0]
+    piece_name = F.substr("_piece", F.lit(len(folders) + 1))
+    return read(spark, path, delimiter, encoding).withColumn("_piece", piece_name)
 
-    chunks = pieces.where(F.col("length") <= whole_piece_bytes).select(
+
+def _read_line_by_line(spark: SparkSession, path: str, delimiter: str, encoding: str) -> DataFrame:
+    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True)
+    return reader.csv(path, sep=delimiter, encoding=encoding, escape='"').select(
+        "*",
         F.col("_metadata.file_path").alias("_piece"),
-        F.expr("0L AS _chunk"),
-        F.expr("true AS has_header"),
-        F.decode("content", encoding).alias("text"),
+        F.col("_metadata.file_block_start").alias("_chunk"),
+        F.monotonically_increasing_id().alias("_record"),
     )
-    if largest > whole_piece_bytes:
-        lines = _read_lines(spark, path, encoding, larger_than=whole_piece_bytes)
-        chunks = chunks.unionByName(_join_broken_lines(lines, separator))
-    # Every record carries its piece through the shuffle, so the folders above are left out.
-    folders = Storage(spark, path).absolute(path).count("/")
-    name = F.element_at(F.split("_piece", "/", folders + 1), -1)
-    return _split_chunks(chunks.withColumn("_piece", name), header, separator)
+
+
+def _read_checked(spark: SparkSession, path: str, delimiter: str, encoding: str) -> DataFrame:
+    separator = F.lit(delimiter)
+    header = _read_header(spark, path, separator, encoding)
+    if header is None:
+        return spark.createDataFrame([], "_piece STRING, _chunk BIGINT, _record INT")
+    chunks = _check_headers(read_chunks(spark, path, separator, encoding), header, separator)
+    values = (delimited.field_value("fields", n).alias(name) for n, name in enumerate(header))
+    return _split_chunks(chunks, len(header), separator).select(*values, *RECORD_ORDER)
 
 
 def _read_header(
-    spark: SparkSession, piece: str, separator: Column, encoding: str
+    spark: SparkSession, path: str, separator: Column, encoding: str
 ) -> list[str] | None:
-    start = Storage(spark, piece).read_start(piece, _MAX_HEADER_BYTES).decode(encoding, "replace")
-    text = F.regexp_replace(F.lit(start), _BYTE_ORDER_MARK, "")
+    """The header fields of the first piece, or None if it has no record."""
+    first_piece = list_pieces(spark, path).agg(F.min("path")).first()[0]
+    if first_piece is None:
+        return None
+    start = Storage(spark, path).read_start(first_piece, _MAX_HEADER_BYTES)
+    text = F.regexp_replace(F.lit(start.decode(encoding, "replace")), _BYTE_ORDER_MARK, "")
     return spark.range(1, numPartitions=1).select(header_fields(text, separator)).first()[0]
 
 
-def _split_chunks(chunks: DataFrame, header: list[str], separator: Column) -> DataFrame:
-    """Turn chunks of whole records into rows, and check each piece and record on the way."""
+def _refuse(reason: str) -> Column:
+    return F.raise_error(F.concat("piece", F.lit(f" {reason}")))
+
+
+def _check_headers(chunks: DataFrame, header: list[str], separator: Column) -> DataFrame:
+    first_record = delimited.first_record(F.col("text"), separator)
+    names = header_names(F.regexp_replace("first_record", _BYTE_ORDER_MARK, ""), separator)
+    differs = F.col("has_header") & (names != F.lit([name.strip().lower() for name in header]))
+    refusal = _refuse("has another header than the first piece")
+    checked_text = F.when(differs, refusal).otherwise(F.col("text"))
+    return chunks.withColumn("first_record", first_record).withColumn("text", checked_text)
 
-    def refuse(reason: str) -> Column:
-        return F.raise_error(F.concat("_piece", F.lit(f" {reason}")))
 
-    text, record = F.col("text"), F.col("record")
-    own_header = F.regexp_replace(delimited.first_record(text, separator), _BYTE_ORDER_MARK, "")
-    differs = header_names(own_header, separator) != F.lit([n.strip().lower() for n in header])
-    checked_text = F.when(
-        F.col("has_header") & differs, refuse("has another header than the first piece")
-    ).otherwise(text)
+def _split_chunks(chunks: DataFrame, width: int, separator: Column) -> DataFrame:
+    """One row per data record, with its ``fields`` and its place in `RECORD_ORDER`."""
+    record = F.col("record")
+    numbered = F.posexplode(delimited.split_records(F.col("text"), separator))
+    records = chunks.select("*", numbered.alias("_record", "record"))
+    data = records.where("_record > 0 OR NOT has_header")
 
     is_open = record.contains('"') & delimited.ends_in_quote(record, separator)
-    is_too_wide = delimited.has_surplus("fields", len(header))
+    is_too_wide = delimited.has_surplus("fields", width)
     is_sound = (
-        F.when(is_open, refuse("ends inside a quoted field"))
-        .when(is_too_wide, refuse("has a record with more fields than the header"))
+        F.when(is_open, _refuse("ends inside a quoted field"))
+        .when(is_too_wide, _refuse("has a record with more fields than the header"))
         .otherwise(True)
     )
-    records = (
-        chunks.withColumn("text", checked_text)
-        .select("*", F.posexplode(delimited.split_records(text, separator)))
-        .withColumnsRenamed({"pos": "_record", "col": "record"})
-        .where("_record > 0 OR NOT has_header")
-    )
-    values = (delimited.field_value("fields", n).alias(name) for n, name in enumerate(header))
     return (
-        compute_once(records, {"fields": delimited.split_fields(record, separator)})
+        compute_once(data, {"fields": delimited.split_fields(record, separator)})
         .where(is_sound)
-        .select(*values, *RECORD_ORDER)
-    )
-
-
-def _read_lines(spark: SparkSession, path: str, encoding: str, larger_than: int) -> DataFrame:
-    """The lines of the large pieces. Only LF ends one, so that a quoted CR is not lost."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > larger_than).select(
-        F.col("_metadata.file_path").alias("_piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
-    )
-
-
-def _join_broken_lines(lines: DataFrame, separator: Column) -> DataFrame:
-    """Group lines into chunks of whole records, numbered in the order of the file.
-
-    A task cannot tell whether its split starts inside a quote. So it follows both cases, a pass
-    over one row per split settles which case holds, and only broken records are regrouped.
-    """
-    in_split = Window.partitionBy("_piece", "split").orderBy("line")
-    text = F.col("text")
-    cases = {
-        "has_text": text.rlike(r"[^ \t\r]"),
-        "from_outside": text.contains('"') & delimited.ends_in_quote(text, separator),
-        "from_inside": ~text.contains('"')
-        | delimited.ends_in_quote(F.concat(F.lit('"'), text), separator),
-    }
-    followed = _follow_quotes(lines.withColumns(cases), in_split)
-    earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    chunks_ended = F.count_if(~F.col("ends_open")).over(earlier_lines)
-    lines_with_text = F.count_if("has_text").over(earlier_lines)
-    numbered = (
-        followed.join(_split_starts(followed), ["_piece", "split"])
-        .withColumn("ends_open", F.expr("IF(split_starts_open, from_inside, from_outside)"))
-        .withColumns(
-            {
-                "starts_open": F.coalesce(F.lag("ends_open").over(in_split), "split_starts_open"),
-                "_chunk": F.col("first_chunk") + chunks_ended,
-                "has_header": F.col("split_has_header") & (lines_with_text == 0),
-            }
-        )
-    )
-    is_broken = F.expr("starts_open OR ends_open")
-    mended = (
-        numbered.where(is_broken)
-        .groupBy("_piece", "_chunk")
-        .agg(
-            F.expr("bool_or(has_header) AS has_header"),
-            F.expr("array_join(sort_array(collect_list((split, line, text))).text, '\\n') AS text"),
-        )
-    )
-    return numbered.where(~is_broken).select(*mended.columns).unionByName(mended)
-
-
-def _split_starts(followed: DataFrame) -> DataFrame:
-    """For each split: whether it starts inside a quote, has the header, and its first chunk."""
-    in_piece = Window.partitionBy("_piece").orderBy("split")
-    earlier_splits = in_piece.rowsBetween(Window.unboundedPreceding, -1)
-    splits = followed.groupBy("_piece", "split").agg(
-        F.expr("max_by(from_outside, line) AS from_outside"),
-        F.expr("max_by(from_inside, line) AS from_inside"),
-        F.expr("count_if(NOT from_outside) AS chunks_from_outside"),
-        F.expr("count_if(NOT from_inside) AS chunks_from_inside"),
-        F.expr("bool_or(has_text) AS has_text"),
-    )
-    chunks = F.expr("IF(split_starts_open, chunks_from_inside, chunks_from_outside)")
-    return (
-        _follow_quotes(splits, in_piece)
-        .withColumn("split_starts_open", F.lag("from_outside", default=False).over(in_piece))
-        .select(
-            "_piece",
-            "split",
-            "split_starts_open",
-            (F.count_if("has_text").over(earlier_splits) == 0).alias("split_has_header"),
-            F.coalesce(F.sum(chunks).over(earlier_splits), F.lit(0)).alias("first_chunk"),
-        )
-    )
-
-
-def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Extend ``from_outside`` and ``from_inside`` from each step to all steps up to it.
-
-    They say whether a step ends inside a quote, given how it starts. Either both agree, which
-    fixes the state, or the step keeps or flips it. So the state is the last fixed one, flipped as
-    often as there were flips since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
-    fixed = F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)")
-    return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("fixed", F.last(fixed, ignorenulls=True).over(so_far))
-        .withColumn("from_outside", F.expr("coalesce(fixed, false) != flipped"))
-        .withColumn("from_inside", F.expr("coalesce(fixed, true) != flipped"))
-        .drop("flipped", "fixed")
+        .withColumnsRenamed({"piece": "_piece", "chunk": "_chunk"})
     )

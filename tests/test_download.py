@@ -3,17 +3,24 @@
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pactsync.plans.updates import reduce_download
 from pactsync.settings import configured
+from pactsync.sources import chunks
 from pactsync.sources.download import RECORD_ORDER, locate_report, read_report
 from tests import brute_force
 from tests.support import HEADER, executed_plan
 
-# With these limits every piece is read whole, or every piece is split between tasks.
-BOTH_WAYS = pytest.mark.parametrize("limit", [2**30, 0], ids=["whole", "split"])
+BOTH_WAYS = pytest.mark.usefixtures("whole_or_split")
+
+
+@pytest.fixture(params=[2**30, 0], ids=["whole", "split"])
+def whole_or_split(request, monkeypatch):
+    """Have every piece read whole, or every piece split between tasks."""
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", request.param)
 
 
 def save(path, text, encoding="latin-1"):
@@ -43,9 +50,9 @@ def test_the_folder_defaults_to_archives(spark, monkeypatch):
 
 
 @BOTH_WAYS
-def test_fields_stay_text_under_their_own_names(spark, tmp_path, limit):
+def test_fields_stay_text_under_their_own_names(spark, tmp_path):
     text = '\n Cod ;a.b;DESCRIÇÃO\r\n007;"x;""y""\r\nz";ação\r\n\r\n12\r\n;N/A;c;\r\n'
-    report = read_report(spark, save(tmp_path / "a b.csv", text), whole_piece_bytes=limit)
+    report = read_report(spark, save(tmp_path / "a b.csv", text))
     assert report.columns == [" Cod ", "a.b", "DESCRIÇÃO", *RECORD_ORDER]
     assert in_order(report) == [
         ["007", 'x;"y"\r\nz', "ação"],
@@ -54,8 +61,13 @@ def test_fields_stay_text_under_their_own_names(spark, tmp_path, limit):
     ]
 
 
+@pytest.mark.parametrize("block_lines", [1, 5])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path, line_end):
+def test_a_large_file_is_split_even_inside_quoted_line_breaks(
+    spark, tmp_path, monkeypatch, line_end, block_lines
+):
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(chunks, "LINES_PER_BLOCK", block_lines)
     draw = random.Random(line_end)
     inner = ["\n", "\n", "\r\n", "\r", '""', ";", "text", "\n\n", ';""', "no quote here\n" * 30]
 
@@ -67,19 +79,35 @@ def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path, l
     text = line_end * 300 + line_end.join(lines)
     records, _ = brute_force.read_delimited(text)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 250}):
-        report = read_report(spark, save(tmp_path / "large.csv", text), whole_piece_bytes=0)
+        report = read_report(spark, save(tmp_path / "large.csv", text))
         assert in_order(report) == [[value or None for value in record] for record in records[1:]]
+        assert "FileScan text" not in executed_plan(report)
 
 
-def test_pieces_follow_in_the_order_of_their_names(spark, tmp_path):
+def test_pieces_follow_in_the_order_of_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 10)
     save(tmp_path / "part-2.csv", "A;b\n4;\n")
     save(tmp_path / "part-0.csv", "")
     save(tmp_path / "part-1" / "large.csv", 'a;b\n1;"two\nlines"\n2;\n3;\n')
     save(tmp_path / "_SUCCESS", "not a piece")
-    report = read_report(spark, str(tmp_path), whole_piece_bytes=10)
+    report = read_report(spark, str(tmp_path))
     assert [record[0] for record in in_order(report)] == ["1", "2", "3", "4"]
 
 
+def test_single_line_records_keep_their_order_across_splits(spark, tmp_path):
+    records = [[str(number), f'ç;"{number}"'] for number in range(300)]
+    for name, part in (("1.csv", records[:100]), ("2.csv", records[100:])):
+        save(tmp_path / name, "a;b\r\n" + "".join(f'{n};"ç;""{n}"""\r\n' for n, _ in part))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        report = read_report(spark, str(tmp_path), multiline=False)
+        assert in_order(report) == records
+        assert "Exchange" not in executed_plan(report)
+
+    save(tmp_path / "3.csv", "b;a\n1;2\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_report(spark, str(tmp_path), multiline=False).collect()
+
+
 def test_small_pieces_need_no_shuffle(spark, tmp_path):
     for number in range(4):
         save(tmp_path / f"part-{number}.csv", "a;b\n1;2\n")
@@ -89,9 +117,9 @@ def test_small_pieces_need_no_shuffle(spark, tmp_path):
 
 
 @BOTH_WAYS
-def test_delimiter_and_encoding_can_be_chosen(spark, tmp_path, limit):
+def test_delimiter_and_encoding_can_be_chosen(spark, tmp_path):
     path = save(tmp_path / "report.csv", "a|b\n€;|ç\n", "utf-8-sig")
-    report = read_report(spark, path, "|", "UTF-8", whole_piece_bytes=limit)
+    report = read_report(spark, path, "|", "UTF-8")
     assert (report.columns[:2], in_order(report)) == (["a", "b"], [["€;", "ç"]])
 
 
@@ -104,11 +132,11 @@ def test_delimiter_and_encoding_can_be_chosen(spark, tmp_path, limit):
         ("b;a\n1;2\n", "another header"),
     ],
 )
-def test_a_damaged_piece_fails_the_read(spark, tmp_path, limit, second_piece, complaint):
+def test_a_damaged_piece_fails_the_read(spark, tmp_path, second_piece, complaint):
     save(tmp_path / "1.csv", "a;b\n1;2\n")
     save(tmp_path / "2.csv", second_piece)
     with pytest.raises(SparkRuntimeException, match=f"2.csv .*{complaint}"):
-        read_report(spark, str(tmp_path), whole_piece_bytes=limit).count()
+        read_report(spark, str(tmp_path)).count()
 
 
 @pytest.mark.parametrize(
