@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from pactsync.functions.text import PADDING_PATTERN, clean_text, is_missing
 
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
-_YEAR = r"(?!0000)(\d{4})"
-# Groups 1 to 4: day, separator, month, year.
-_YEAR_LAST = rf"(\d\d?)([/.-])(\d\d?)\2{_YEAR}(?: {_TIME})?"
-# Groups 5 to 7: year, month, day.
-_YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)(?:[ T]{_TIME})?"
-# The last branch swallows any other text, which leaves all groups empty.
+_YEAR = r"(?!0000)\d{4}"
+_YEAR_LAST = rf"(?<d>\d\d?)(?<mark>[/.-])(?<m>\d\d?)\k<mark>(?<y>{_YEAR})(?: {_TIME})?"
+_YEAR_FIRST = rf"(?<Y>{_YEAR})-(?<M>\d\d?)-(?<D>\d\d?)(?:[ T]{_TIME})?"
+# The groups of the spelling that is not used stay empty, and all of them do for any other text.
 _DATE = rf"(?s)\A(?:{PADDING_PATTERN}(?:{_YEAR_LAST}|{_YEAR_FIRST}){PADDING_PATTERN}\z|.*)"
-# Most dates have their parts at fixed places, where they can simply be cut out.
 _FIXED_WIDTH = rf"\A\d\d([/.-])\d\d\1{_YEAR}(?: {_TIME})?\z"
 
 
@@ -31,20 +28,25 @@ def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     ``extra_formats`` are Spark datetime patterns to try after the built-in spellings.
     """
-    cut_out = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    rewritten = F.regexp_replace(text, _DATE, "$4$5-$3$6-$1$7")
-    date = F.try_to_date(F.when(text.rlike(_FIXED_WIDTH), cut_out).otherwise(rewritten))
+    date = _rearrange(text, "${y}${Y}-${m}${M}-${d}${D}", day_at=1, month_at=4)
     return F.coalesce(date, *(F.try_to_date(clean_text(text), form) for form in extra_formats))
 
 
 def parse_month_first_date(text: Column) -> Column:
     """Like `parse_date`, with day and month exchanged in the spellings that end in the year."""
-    return F.try_to_date(F.regexp_replace(text, _DATE, "$4$5-$1$6-$3$7"))
+    return _rearrange(text, "${y}${Y}-${d}${M}-${m}${D}", day_at=4, month_at=1)
 
 
 def parse_exchanged_date(text: Column) -> Column:
     """Like `parse_date`, with day and month exchanged in every spelling."""
-    return F.try_to_date(F.regexp_replace(text, _DATE, "$4$5-$1$7-$3$6"))
+    return _rearrange(text, "${y}${Y}-${d}${D}-${m}${M}", day_at=4, month_at=1)
+
+
+def _rearrange(text: Column, iso_order: str, day_at: int, month_at: int) -> Column:
+    """Most dates have their parts at fixed places, where cutting them out is quicker."""
+    cut_out = F.concat_ws("-", text.substr(7, 4), text.substr(month_at, 2), text.substr(day_at, 2))
+    rewritten = F.regexp_replace(text, _DATE, iso_order)
+    return F.try_to_date(F.when(text.rlike(_FIXED_WIDTH), cut_out).otherwise(rewritten))
 
 
 def date_form(text: Column, date: Column) -> Column:

@@ -8,6 +8,10 @@ common the clue is. A logistic regression learns from the matching keys what eac
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,24 +108,29 @@ def _describe(df: DataFrame) -> DataFrame:
 
 def _clues(described: DataFrame, *keep: str) -> DataFrame:
     """One row per clue: its ``kind``, its hash, and its ``share`` among the clues of that kind."""
-
-    def of_kind(parts: tuple[str, ...]) -> str:
-        digest = f"xxhash64({', '.join(parts)})"
-        per_phrase = f"transform(phrases, phrase -> {digest})"
-        hashes = per_phrase if "phrase" in parts else f"array({digest})"
-        known = " AND ".join(f"{part} IS NOT NULL" for part in parts if part != "phrase")
-        return f"IF({known}, {hashes}, NULL)"
-
-    adjacent = "transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word))"
+    words = F.col("words")
+    later_words = F.slice(words, 2, F.array_size(words))
+    phrases = F.transform(later_words, lambda word, n: F.xxhash64(words[n], word))
+    by_kind = F.posexplode(F.array(*map(_clue_hashes, CLUE_KINDS)))
     return (
         described.withColumn("words", F.split("description", " "))
-        .withColumn("phrases", F.array_distinct(F.expr(adjacent)))
-        .selectExpr(*keep, f"posexplode(array({', '.join(map(of_kind, CLUE_KINDS))}))")
-        .selectExpr(*keep, "pos AS kind", "try_divide(1, size(col)) AS share", "col")
-        .selectExpr(*keep, "kind", "share", "explode(col) AS clue")
+        .withColumn("phrases", F.array_distinct(phrases))
+        .select(*keep, by_kind.alias("kind", "clues"))
+        .selectExpr(*keep, "kind", "try_divide(1, size(clues)) AS share", "clues")
+        .select(*keep, "kind", "share", F.explode("clues").alias("clue"))
     )
 
 
+def _clue_hashes(kind: Sequence[str]) -> Column:
+    """A row's clues of one kind, or null if it lacks a part of that kind."""
+    parts = [part for part in kind if part != "phrase"]
+    if "phrase" in kind:
+        hashes = F.transform("phrases", lambda phrase: F.xxhash64(phrase, *parts))
+    else:
+        hashes = F.array(F.xxhash64(*parts))
+    return F.when(reduce(operator.and_, map(F.isnotnull, parts)), hashes)
+
+
 def _gather_evidence(reported: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per key and contract that a clue points to, with ``evidence`` of 0 to 1 per kind."""
     index = (
@@ -140,7 +149,10 @@ def _gather_evidence(reported: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame) -> Column:
-    """Fit a model and return its probability as an expression over ``evidence``."""
+    """Fit a model and return its probability as an expression over ``evidence``.
+
+    Evidence comes in tenths, so equal examples are many and the fit needs only their counts.
+    """
     weighted = examples.groupBy("evidence", "label").agg(F.expr("double(count(*)) AS weight"))
     # Two assumed examples, no evidence and full evidence, give a usable model without any others.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
@@ -151,5 +163,5 @@ def _train(examples: DataFrame) -> Column:
     training = weighted.union(prior).withColumn("features", array_to_vector("evidence"))
     learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15, tol=0.001)
     model = learner.fit(training)
-    terms = " + ".join(f"{weight}D * evidence[{n}]" for n, weight in enumerate(model.coefficients))
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {terms})))")
+    terms = (F.col("evidence")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

@@ -12,6 +12,7 @@ from pactsync.plans.reports import refreshed
 from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 
 MAX_BELIEVABLE_DELAY_DAYS = 365
+# A group of contracts with less support than this gives way to the next coarser one.
 MIN_STATUS_VOTES = 5
 MIN_DELAY_PEERS = 20
 

@@ -14,10 +14,12 @@ from pactsync.operators.schema import quoted
 def normalize_nulls(
     df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Turn the missing-value tokens in the given text columns into nulls."""
-    return df.withColumns(
-        {name: F.when(~is_missing(df[name], tokens), df[name]) for name in columns}
-    )
+    """Turn the missing-value tokens in the given columns into nulls. A float's NaN is one too."""
+
+    def unless_missing(value: Column) -> Column:
+        return F.when(~is_missing(value.cast("string"), tokens), value)
+
+    return df.withColumns({name: unless_missing(F.col(quoted(name))) for name in columns})
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ SKETCH_BITS = 16
 PERCENT_POINTS = (50, 90, 99)
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 10_000
+# A key floods the reports if it has this share of all usable rows.
 HEAVY_SHARE = 0.001
 SKETCHES_PER_MERGE = 1_000
 

@@ -111,46 +111,53 @@ def count_month_ends(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     The table is not rebuilt per month. Each change of a key moves its contracts out of one status
     and into another, and the moves up to a month are added to the stored counts.
     """
-    months = rows.agg(F.collect_set(month_of("received_at"))).scalar()
-    stored = contracts.groupBy(*KEY, STATUS).agg(F.expr("count(*) AS contracts"))
-    changes = materialize(_monthly_status_changes(rows))
-    first_reports = changes.where("is_first").select(*KEY, "since")
-    leaving_stored = lookup(stored, first_reports, KEY).selectExpr(
-        f"""stack(2, DATE'0001-01-01', {STATUS}, contracts, since, {STATUS}, -contracts)
-            AS (since, {STATUS}, moved)"""
-    )
-    between_reports = lookup(changes, contracts_per_key(contracts), KEY, "inner").selectExpr(
-        f"""stack(2, since, {STATUS}, contracts, since, status_before, IF(is_first, 0, -contracts))
-            AS (since, {STATUS}, moved)"""
+    stored = contracts.groupBy(STATUS).agg(F.expr("count(*) AS gain"))
+    gains = _status_moves(rows, contracts).selectExpr(
+        "month", f"stack(2, new_status, contracts, old_status, -contracts) AS ({STATUS}, gain)"
     )
+    all_months = rows.agg(F.collect_set(month_of("received_at"))).scalar()
     return (
-        leaving_stored.unionByName(between_reports)
-        .groupBy("since", STATUS)
-        .agg(F.expr("sum(moved) AS moved"))
-        .withColumn("months", months)
-        .withColumn("month_start", F.explode("months"))
-        .where("since <= month_start")
+        gains.groupBy("month", STATUS)
+        .agg(F.expr("sum(gain) AS gain"))
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("all_months", all_months)
+        .withColumn("month_start", F.explode("all_months"))
+        .where("month IS NULL OR month <= month_start")
         .groupBy("month_start", STATUS)
-        .agg(F.expr("sum(moved) AS contracts"))
+        .agg(F.expr("sum(gain) AS contracts"))
         .where("contracts > 0")
     )
 
 
+def _status_moves(rows: DataFrame, contracts: DataFrame) -> DataFrame:
+    """How many ``contracts`` of a key go from an ``old_status`` to a ``new_status`` in a ``month``.
+
+    Until a key's first report, each of its rows has its own status. Later they move as one.
+    """
+    changes = materialize(_monthly_status_changes(rows))
+    stored = contracts.groupBy(*KEY, F.col(STATUS).alias("old_status")).agg(
+        F.expr("count(*) AS contracts")
+    )
+    first_moves = lookup(stored, changes.where("is_first").drop("old_status"), KEY, "inner")
+    later_moves = lookup(changes.where("NOT is_first"), contracts_per_key(contracts), KEY, "inner")
+    return first_moves.unionByName(later_moves)
+
+
 def _monthly_status_changes(rows: DataFrame) -> DataFrame:
     """Each key's status at the end of its first month with reports, and whenever it is another."""
-    clean = clean_report(rows, ARRIVAL_ORDER).withColumn("since", month_of("received_at"))
+    clean = clean_report(rows, ARRIVAL_ORDER).withColumn("month", month_of("received_at"))
     # One row per key and month is left, so the calendar bounds this window.
-    by_month = Window.partitionBy(*KEY).orderBy("since")
+    by_month = Window.partitionBy(*KEY).orderBy("month")
     return (
-        last_per_key(clean.drop(START), [*KEY, "since"], ARRIVAL_ORDER)
+        last_per_key(clean.drop(START), [*KEY, "month"], ARRIVAL_ORDER)
         .select(
             *KEY,
-            "since",
-            STATUS,
-            F.lag(STATUS).over(by_month).alias("status_before"),
-            F.lag("since").over(by_month).isNull().alias("is_first"),
+            "month",
+            F.lag(STATUS).over(by_month).alias("old_status"),
+            F.col(STATUS).alias("new_status"),
+            F.lag("month").over(by_month).isNull().alias("is_first"),
         )
-        .where(f"is_first OR NOT {STATUS} <=> status_before")
+        .where("is_first OR NOT old_status <=> new_status")
     )
 
 

@@ -19,6 +19,7 @@ from pactsync.sources.report_files import ACCEPTED, decode_files, inspect_files
 from pactsync.sources.tables import CONTRACTS, FILES, read_tables
 from pactsync.workspace import materialize
 
+# The number of records in one of the original's UPDATE statements.
 PAGE_ROWS = 500
 
 # The first reason why the two loaders treat one record differently.

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.columns import ARRIVAL_ORDER, AS_OF, KEY, LINE, OUTCOME, VALUES
 from pactsync.operators.counting import count_numbers
 from pactsync.operators.joins import lookup
-from pactsync.operators.merge import CHANGED, MATCHED, unmatched
-from pactsync.plans.refresh import apply_updates, merge_updates, open_contracts
+from pactsync.operators.merge import MATCHED, unmatched
+from pactsync.plans.refresh import apply_updates, merge_updates, open_contracts, write_counted
 from pactsync.plans.reports import USABLE, parse_report
 from pactsync.plans.updates import Updates, reduce_report, reduce_rows
 from pactsync.sinks.snapshots import open_table
 from pactsync.sources.tables import DELIVERIES, ROWS, read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 MAX_REJECTED_PERCENT = 20
 
 
@@ -74,13 +79,13 @@ def refresh_with_reject_gate(
 
 
 def upsert(target: DataFrame, updates: Updates) -> DataFrame:
-    """The refreshed table plus a row for each unknown key, all marked with a ``merge_action``."""
+    """The rows of `merge_updates` plus one for each unknown key, all with a ``merge_action``."""
     action = F.when(F.col(MATCHED), "updated").otherwise("kept")
     stored = merge_updates(target, updates).withColumn("merge_action", action)
     inserted = unmatched(updates.rows, target, KEY).selectExpr(
         *KEY, *VALUES, "'inserted' AS merge_action"
     )
-    return stored.drop(MATCHED, CHANGED).unionByName(inserted, allowMissingColumns=True)
+    return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 def upsert_contracts(
@@ -90,5 +95,7 @@ def upsert_contracts(
     updates = reduce_rows(read_table(spark, data_dir, ROWS))
     table = open_contracts(spark, data_dir, output_dir)
     with table.transaction() as transaction:
-        transaction.overwrite(upsert(transaction.read(), updates))
+        counts = write_counted(upsert(table.read(), updates), updates, transaction.overwrite)
+        transaction.notes.update(asdict(counts))
+    log.info("Refreshed and extended %s: %s", table.path, counts)
     return table.read().select(*OUTCOME, "merge_action")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pactsync.columns import AS_OF, CODE, KEY, OUTCOME, START, VALUES
 from pactsync.operators.merge import CHANGED, MATCHED, merge_flagged
 from pactsync.operators.schema import ensure_columns
-from pactsync.plans.reports import contracts_per_key, parse_report, pool_unusable, refreshed
+from pactsync.plans.reports import contracts_per_key, parse_report, pool_unusable
 from pactsync.plans.updates import Updates, reduce_rows
 from pactsync.sinks import catalog
 from pactsync.sinks.snapshots import SnapshotTable, open_table
@@ -29,7 +29,7 @@ from pactsync.sources.tables import (
     read_tables,
     table_path,
 )
-from pactsync.workspace import new_folder
+from pactsync.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,22 +59,24 @@ def apply_updates(
     ``audit`` sees the written rows before anyone else and may raise to call the run off. The
     counts and ``notes`` are committed with the version.
     """
-    flags = Observation()
     with table.transaction() as transaction:
-        merged = merge_updates(table.read(), updates, set_columns, erase).observe(
-            flags,
-            F.expr(f"count_if({MATCHED}) AS rows_updated"),
-            F.expr(f"count_if({CHANGED}) AS rows_changed"),
-        )
-        transaction.overwrite(merged.drop(MATCHED, CHANGED))
+        merged = merge_updates(table.read(), updates, set_columns, erase)
+        counts = write_counted(merged, updates, transaction.overwrite)
         if audit:
             audit(transaction.read())
-        counts = RunCounts(updates.rows_read, updates.rows_clean, **flags.get)
         transaction.notes.update(notes or {}, **asdict(counts))
     log.info("Refreshed %s: %s", table.path, counts)
     return counts
 
 
+def refresh_named_table(name: str, updates: Updates, folder: str) -> RunCounts:
+    """Like `apply_updates`, for an external table in the catalog. New files go below ``folder``."""
+    merged = merge_updates(updates.rows.sparkSession.table(name), updates)
+    counts = write_counted(merged, updates, lambda rows: catalog.replace_table(rows, name, folder))
+    log.info("Refreshed %s: %s", name, counts)
+    return counts
+
+
 def merge_updates(
     target: DataFrame, updates: Updates, set_columns: Sequence[str] = VALUES, erase: bool = True
 ) -> DataFrame:
@@ -84,11 +86,21 @@ def merge_updates(
     return merge_flagged(widened, updates.rows, KEY, set_columns, version, erase)
 
 
-def open_contracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str = CONTRACTS
-) -> SnapshotTable:
+def write_counted(
+    merged: DataFrame, updates: Updates, write: Callable[[DataFrame], None]
+) -> RunCounts:
+    """Hand the merged rows to ``write`` without their flags, and count those as the rows go by."""
+    flags = Observation()
+    observed = merged.observe(
+        flags, F.count_if(MATCHED).alias("rows_updated"), F.count_if(CHANGED).alias("rows_changed")
+    )
+    write(observed.drop(MATCHED, CHANGED))
+    return RunCounts(updates.rows_read, updates.rows_clean, **flags.get)
+
+
+def open_contracts(spark: SparkSession, data_dir: str, output_dir: str | None) -> SnapshotTable:
     """The versioned contract table. Its first version is the one in the data folder, in place."""
-    return open_table(spark, output_dir, name).adopt(table_path(data_dir, name))
+    return open_table(spark, output_dir, CONTRACTS).adopt(table_path(data_dir, CONTRACTS))
 
 
 def refresh_contracts(
@@ -111,21 +123,19 @@ def refresh_start_dates_only(
     return table.read().select(*OUTCOME)
 
 
-def refresh_named_table(rows: DataFrame, name: str, folder: str) -> None:
-    """Refresh an external catalog table, adding the two columns if it lacks them."""
-    catalog.replace_table(refreshed(rows, rows.sparkSession.table(name)), name, folder)
-
-
 def refresh_contracts_first_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """Register the legacy contracts as the catalog table ``name`` and refresh that table."""
+    """Store the legacy contracts as a catalog table, and add and fill the two columns it lacks.
+
+    Without a ``name`` the table is named after its folder, so that a rerun finds it again.
+    """
     rows, legacy = read_tables(spark, data_dir, ROWS, LEGACY_CONTRACTS)
-    name = name or f"{LEGACY_CONTRACTS}_{uuid.uuid4().hex}"
-    folder = f"{output_dir}/{name}" if output_dir else new_folder(spark, LEGACY_CONTRACTS)
+    folder = output_folder(spark, output_dir, LEGACY_CONTRACTS)
+    name = name or f"{LEGACY_CONTRACTS}_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     if not spark.catalog.tableExists(name):
         catalog.create_table(legacy, name, folder)
-    refresh_named_table(rows, name, folder)
+    refresh_named_table(name, reduce_rows(rows), folder)
     return spark.table(name)
 
 

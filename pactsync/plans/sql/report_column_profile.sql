@@ -10,12 +10,13 @@ trimmed AS (
 )
 SELECT
     field_name,
-    count(*) FILTER (value IS NULL) AS null_rows,
+    count(line_no) FILTER (value IS NULL) AS null_rows,
     count(value) FILTER (text IS NULL) AS token_rows,
     count(*) FILTER (text = '') AS blank_rows,
     count(*) FILTER (text <> '' AND text <> value) AS padded_rows,
     count(*) FILTER (text = value) AS plain_rows,
     count(DISTINCT nullif(text, '')) AS distinct_values,
     max(length(value))::INTEGER AS max_length
-FROM trimmed
+FROM (SELECT column_name AS field_name FROM (DESCRIBE report_rows) WHERE column_type = 'VARCHAR')
+LEFT JOIN trimmed USING (field_name)
 GROUP BY field_name

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pactsync.storage import ReservedFolder, Storage
-from pactsync.workspace import new_folder
+from pactsync.workspace import output_folder
 
 _RESTORED = "restored_version"
 
@@ -94,7 +94,12 @@ class SnapshotTable:
         except BaseException:
             transaction.discard()
             raise
-        self._commit(transaction.pending)
+        try:
+            self._commit(transaction.pending)
+        except FileExistsError:
+            # After any other error the version may have appeared, so its files have to stay.
+            transaction.discard()
+            raise
 
     def publish(self, df: DataFrame, partition_by: str | None = None) -> SnapshotTable:
         """Make ``df`` the next version."""
@@ -194,7 +199,7 @@ class Transaction:
 
 def open_table(spark: SparkSession, output_dir: str | None, name: str) -> SnapshotTable:
     """The table ``name`` in ``output_dir``, or a new one in the shared folder if that is None."""
-    return SnapshotTable(spark, f"{output_dir}/{name}" if output_dir else new_folder(spark, name))
+    return SnapshotTable(spark, output_folder(spark, output_dir, name))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

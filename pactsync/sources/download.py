@@ -13,6 +13,8 @@ from pactsync.sources.chunks import list_pieces, read_chunks
 from pactsync.sources.report_files import DELIMITER, ENCODING, header_fields, header_names
 from pactsync.storage import Storage
 
+# Where the report lies if no path is given: the variable that names the download folder, that
+# folder's default, and the name under which the report is exported.
 FOLDER_VARIABLE = "PATH_DOWNLOAD"
 DEFAULT_FOLDER = "archives"
 DEFAULT_REPORT = "SCN009P.csv"

@@ -18,6 +18,7 @@ from pactsync.functions.text import normalize_name
 from pactsync.operators.cleaning import compute_once
 from pactsync.operators.joins import broadcast_if_small, lookup
 
+# The format in which reports are exported.
 ENCODING = "ISO-8859-1"
 DELIMITER = ";"
 # The delimiters that detection tries, in order.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pactsync.settings import configured
 from pactsync.workspace import new_folder, temporary_stages
 
+# Keeps one job's settings from another that is started at the same moment.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps tables current. Its checkpoint and its tables all lie in ``folder``.
@@ -43,7 +47,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._commit_and_tidy)
         # A query copies the session's settings when it starts, so they can be put back at once.
-        with configured(self.spark, self.settings):
+        with _STARTING, configured(self.spark, self.settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

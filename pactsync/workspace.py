@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pactsync/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder ``name`` in ``output_dir``, or a new one in the shared folder if that is None."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a stage in the shared folder and return the stored rows.
 

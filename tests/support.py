@@ -133,8 +133,9 @@ def query_steps(sql: str, data_dir: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
+    assert result.columns == columns, f"{result.columns} instead of {columns}"
+    found, expected = bag(result), bag(rows)
+    assert found == expected, f"{data_dir}: surplus {found - expected}, absent {expected - found}"
 
 
 def executed_plan(df: DataFrame) -> str:

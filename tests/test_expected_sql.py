@@ -1,5 +1,7 @@
 """Every job that has a statement in plain SQL returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pactsync.crosscheck import expected_sql
@@ -12,8 +14,11 @@ STATEMENTS = expected_sql()
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_agrees_with_its_sql(spark, name, small_dir, odd_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    # Side by side is quicker, and shows that runs in one session do not disturb each other.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [small_dir, odd_dir, empty_dir]))

@@ -45,6 +45,11 @@ def test_missing_and_blank_values_drop_their_rows(spark):
     assert bag(drop_blank(drop_missing(df, ["year"]), "code")) == bag([("a", "1"), ("d", "N/A ")])
 
 
+def test_nan_becomes_null_in_a_float_column(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.5,)], ["val.cotc"])
+    assert bag(normalize_nulls(df, ["val.cotc"])) == bag([(None,), (1.5,)])
+
+
 def test_a_filter_does_not_repeat_a_computed_column(spark):
     df = compute_once(spark.range(3), {"id": F.md5(F.col("id").cast("string"))})
     filtered = df.where("id > '0' AND id < 'z'")

@@ -202,12 +202,13 @@ def test_unchanged_years_keep_their_files(spark, tmp_path):
     assert len(set(table.read(1).inputFiles()) & set(table.read().inputFiles())) == 2
 
 
-def test_a_second_run_on_a_named_table_changes_nothing(spark, odd_dir, tmp_path):
-    name = f"contracts_{uuid.uuid4().hex}"
+@pytest.mark.parametrize("name", ["named_contracts", None])
+def test_a_second_run_on_a_named_table_changes_nothing(spark, odd_dir, tmp_path, name):
     first = refresh.refresh_contracts_first_run(spark, odd_dir, str(tmp_path), name)
-    before = (first.dtypes, bag(first))
-    refresh.refresh_contracts_first_run(spark, odd_dir, str(tmp_path), name)
-    assert (spark.table(name).dtypes, bag(spark.table(name))) == before
+    before = (first.dtypes, bag(first), bag(spark.sql("SHOW TABLES")))
+    second = refresh.refresh_contracts_first_run(spark, odd_dir, str(tmp_path), name)
+    assert (second.dtypes, bag(second), bag(spark.sql("SHOW TABLES"))) == before
+    assert name is None or bag(spark.table(name)) == bag(second)
 
 
 def test_a_named_table_is_pointed_back_if_its_columns_cannot_be_added(spark, tmp_path):
