@@ -10,22 +10,28 @@ from importlib.resources import files
 
 _PACKAGES = ("pactsync.plans", "pactsync.streaming")
 _STEPS = files("pactsync.plans") / "sql" / "steps"
+_RECORDS_COMMENT = "-- records:"
 
 
-def with_steps(query: str) -> str:
+def with_steps(query: str, records: str = "SELECT * FROM report_rows") -> str:
     """Put the shared steps, such as ``clean`` and ``winners``, in front of a query.
 
-    They work on report rows, unless the query's first line is a comment that names another source
-    of records, like ``-- records: file_records``.
+    They work on ``records``, unless the query's first line is a comment that names the steps which
+    give them, like ``-- records: latin_files standard_files file_records``.
     """
-    first_line = query.partition("\n")[0]
-    named = first_line.removeprefix("-- records:")
-    sources = named.split() if named != first_line else ["row_records"]
-    names = ("rules", *sources, "cleaning")
-    steps = [(_STEPS / f"{name}.sql").read_text("utf-8").strip() for name in names]
+    if query.startswith(_RECORDS_COMMENT):
+        names = query.partition("\n")[0].removeprefix(_RECORDS_COMMENT).split()
+        sources = list(map(_read_step, names))
+    else:
+        sources = [f"records AS ({records})"]
+    steps = [_read_step("rules"), *sources, _read_step("cleaning")]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{query}\n)"
 
 
+def _read_step(name: str) -> str:
+    return (_STEPS / f"{name}.sql").read_text("utf-8").strip()
+
+
 def expected_sql() -> dict[str, str]:
     """The complete statement for each job that has one, by the name of the job's function."""
     return {

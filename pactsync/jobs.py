@@ -1,4 +1,4 @@
-"""The jobs by name: every function of ``(spark, data_dir)`` that returns a DataFrame."""
+"""The jobs by name. A job is a function of ``(spark, data_dir)`` that returns a DataFrame."""
 
 from __future__ import annotations
 
@@ -14,16 +14,20 @@ from pactsync import models, plans, streaming
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All batch, streaming and learning jobs, in the order of their modules."""
-    jobs = {}
-    for package in (plans, streaming, models):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
-    return jobs
-
-
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    signature = inspect.signature(member)
+    modules = [
+        importlib.import_module(module.name)
+        for package in (plans, streaming, models)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
     return takes_folder and signature.return_annotation == "DataFrame"

@@ -7,16 +7,17 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pactsync.columns import ARRIVAL_ORDER, CODE, KEY, VALUES, YEAR
+from pactsync.columns import CODE, KEY, VALUES, YEAR
 from pactsync.functions.text import clean_text, null_if_empty
+from pactsync.operators.cleaning import compute_once
 from pactsync.operators.joins import lookup
-from pactsync.operators.merge import last_per_key, unmatched
+from pactsync.operators.merge import unmatched
 from pactsync.operators.sequences import with_running
 from pactsync.operators.similarity import one_edit_join
 from pactsync.plans.reports import (
     USABLE,
-    clean_report,
     contracts_per_key,
+    latest_updates,
     parse_report,
     reported_keys,
 )
@@ -28,20 +29,13 @@ CANDIDATE = ("report_code", YEAR, "id", CODE, "candidates")
 
 def find_unmatched_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """The reported keys that no contract has, with how often, when and as what they came."""
-    # A delivery's repeats of a key are folded first, so that a hot key reaches the join reduced.
-    mentions = (
-        clean_report(rows, ARRIVAL_ORDER)
-        .groupBy(*KEY, "received_at", "report_id", *VALUES)
-        .agg(F.max("line_no").alias("line_no"), F.count("*").alias("repeats"))
-    )
-    strays = lookup(mentions, contracts_per_key(contracts), KEY, "left_anti")
     totals = {
-        "row_count": F.sum("repeats"),
+        "row_count": F.count("*"),
         "deliveries": F.countDistinct("report_id"),
         "first_received_at": F.min("received_at"),
         "last_received_at": F.max("received_at"),
     }
-    return last_per_key(strays, KEY, ARRIVAL_ORDER, **totals).select(*KEY, *totals, *VALUES)
+    return unmatched(latest_updates(rows, **totals), contracts, KEY).select(*KEY, *totals, *VALUES)
 
 
 def unmatched_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +98,9 @@ def loose_form(code: str) -> Column:
 def find_loose_matches(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """Pair each unmatched key with the contracts of its year that have the same loose form."""
     loose_key = ["loose_code", YEAR]
-    stored = contracts.select("id", *KEY, loose_form(CODE).alias("loose_code"))
+    stored = compute_once(contracts.select("id", *KEY), {"loose_code": loose_form(CODE)})
     counts = stored.groupBy(*loose_key).agg(F.expr("count(*) AS candidates"))
-    strays = _stray_keys(rows, contracts).withColumn("loose_code", loose_form("report_code"))
+    strays = compute_once(_stray_keys(rows, contracts), {"loose_code": loose_form("report_code")})
     return lookup(stored, strays.join(counts, loose_key), loose_key, "inner").select(*CANDIDATE)
 
 

@@ -34,12 +34,13 @@ def backfill(table: SnapshotTable, rows: DataFrame, stop_after: int | None = Non
     done = _last_month(table)
     if done:
         rows = rows.where(~_received_before(_next_month(done)))
-    months = sorted(row[0] for row in rows.select(month_of("received_at")).distinct().collect())
-    months = months[:stop_after]
-    if not months:
-        return
-    parsed = parse_report(rows.where(_received_before(_next_month(months[-1]))), ARRIVAL_ORDER)
-    pooled = pool_unusable(parsed).withColumn("month_start", month_of("received_at"))
+    rows = rows.withColumn("month_start", month_of("received_at"))
+    if stop_after is not None:
+        due = rows.select("month_start").distinct().orderBy("month_start").take(stop_after)
+        if not due:
+            return
+        rows = rows.where(_received_before(_next_month(due[-1]["month_start"])))
+    pooled = pool_unusable(parse_report(rows, ["month_start", *ARRIVAL_ORDER]))
     tally = materialize(
         last_per_key(pooled, ["month_start", *KEY], ARRIVAL_ORDER, lines=F.count("*")),
         partition_by="month_start",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.columns import ARRIVAL_ORDER, KEY, KEY_DDL, VALUES, VALUES_DDL
@@ -14,31 +14,30 @@ from pactsync.sources.tables import CONTRACTS, ROWS, stream_table
 from pactsync.streaming.job import StreamJob
 from pactsync.streaming.tables import BatchTable, KeyedTable, time_range
 
-HOLD_TIME = "INTERVAL 720 HOURS"
+HOLD_HOURS = 30 * 24
+HOLD_TIME = f"INTERVAL {HOLD_HOURS} HOURS"
 
 
 def held_updates(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each contract row, the lines of its key that came within `HOLD_TIME` before its entry.
 
     Lines and contracts are never paired, since one key may have many of both. Instead the lines of
-    a key are counted along time, and the count is read off at both ends of each holding period.
+    a key are counted along time, and the count is read off at both ends of each holding time.
     """
     entries = contracts.select(*KEY, "criado_em").distinct()
-    reach = entries.groupBy(*KEY).agg(
-        F.expr(f"min(criado_em) - {HOLD_TIME} AS earliest"), F.expr("max(criado_em) AS latest")
+    readings = entries.selectExpr(
+        "*", f"stack(2, criado_em, 1, criado_em - {HOLD_TIME}, -1) AS (moment, sign)"
     )
+    # A holding time lies within the periods of its two ends, so other lines need not be counted.
+    periods = readings.select(*KEY, _period("moment")).distinct()
     arrivals = (
-        lookup(lines, reach, KEY, "inner")
-        .where("received_at >= earliest AND received_at < latest")
+        lookup(lines.select("*", _period("received_at")), periods, periods.columns, "left_semi")
         .groupBy(*KEY, F.col("received_at").alias("moment"))
         .agg(
             F.expr("count(DISTINCT report_id, line_no) AS lines"),
             F.max(F.struct(*ARRIVAL_ORDER, *VALUES)).alias("last"),
         )
     )
-    readings = entries.selectExpr(
-        "*", f"stack(2, criado_em, 1, criado_em - {HOLD_TIME}, -1) AS (moment, sign)"
-    )
     counted = with_running(
         arrivals.unionByName(readings, allowMissingColumns=True).selectExpr(
             "*", "sign IS NULL AS is_arrival"
@@ -60,6 +59,10 @@ def held_updates(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def _period(moment: str) -> Column:
+    return F.floor(hour_of(moment) / HOLD_HOURS).alias("period")
+
+
 def merge_streams(rows: DataFrame, contracts: DataFrame) -> DataFrame:
     """Report rows and contract entries as one stream of events; only the entries have an ``id``."""
     lines = clean_report(rows, ARRIVAL_ORDER).withColumnRenamed("received_at", "moment")
