@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pactsync.columns import KEY, LINE, REPORT_FIELDS, STANDARD_LAYOUT, START, STATUS, VALUES
 from pactsync.functions.dates import date_form, hour_of, parse_date, parse_month_first_date
-from pactsync.operators.counting import count_numbers
+from pactsync.operators.bitsets import count_numbers
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
 from pactsync.operators.sequences import with_neighbours, with_running

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.columns import ARRIVAL_ORDER, AS_OF, KEY, LINE, OUTCOME, VALUES
-from pactsync.operators.counting import count_numbers
+from pactsync.operators.bitsets import count_numbers
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import MATCHED, unmatched
 from pactsync.plans.refresh import apply_updates, merge_updates, open_contracts, write_counted

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.columns import CODE, KEY, KEY_DDL, LINE, REPORT_FIELDS, VALUES, VALUES_DDL
+from pactsync.operators.bitsets import drop_members, merge_masks, to_masks
 from pactsync.operators.joins import lookup
 from pactsync.plans.reports import USABLE, contracts_per_key, parse_report, pool_unusable
 from pactsync.sources.tables import CONTRACTS, ROWS, read_table, stream_table
@@ -19,34 +20,36 @@ _COUNTS = ("rows_read", "rows_clean", "rows_matched")
 class LineSorter(StreamJob):
     """Deliver each line once, to ``clean`` if it is usable and else to ``quarantine``.
 
-    A copy of a line may follow at any distance, so the ids of all lines stay in the stream's state.
-    That state is kept in RocksDB, on disk, and not on the executors' heaps.
+    A copy of a line may follow at any distance, so each delivered line is remembered by one bit.
+    Spark's ``dropDuplicates`` would keep a state entry for each and send all copies to one task.
     """
 
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         parsed = f"report_id BIGINT, line_no BIGINT, {KEY_DDL}, {VALUES_DDL}"
         raw = ", ".join(f"{name} STRING" for name in REPORT_FIELDS)
         self.clean = BatchTable(self, "clean", parsed)
         self.quarantine = BatchTable(self, "quarantine", f"{parsed}, {raw}")
+        self._delivered = BatchTable(
+            self,
+            "delivered_lines",
+            "report_id BIGINT, block BIGINT, mask BIGINT",
+            combine=lambda masks: merge_masks(masks, ["report_id"]),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only rejected lines take their raw text through the shuffle.
         raw = {name: F.expr(f"IF({USABLE}, NULL, {name})") for name in REPORT_FIELDS}
-        parsed = parse_report(stream, [*LINE, *REPORT_FIELDS]).withColumns(raw)
-        return parsed.dropDuplicates(list(LINE))
+        return parse_report(stream, [*LINE, *REPORT_FIELDS]).withColumns(raw)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch)
-        self.clean.add(lines.where(USABLE).drop(*REPORT_FIELDS), batch_id)
-        self.quarantine.add(lines.where(f"NOT {USABLE}"), batch_id)
+        lines = materialize(batch.distinct())
+        delivered = self._delivered.read(among=lines.select("report_id").distinct())
+        new = drop_members(lines, delivered, ["report_id"], "line_no")
+        self.clean.add(new.where(USABLE).drop(*REPORT_FIELDS), batch_id)
+        self.quarantine.add(new.where(f"NOT {USABLE}"), batch_id)
+        # This comes last, so that a batch which is replayed halfway finds the same lines new.
+        self._delivered.add(to_masks(lines, ["report_id"], "line_no"), batch_id)
 
     def result(self) -> DataFrame:
         clean, rejected = (

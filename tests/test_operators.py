@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pactsync.operators.bitsets import count_numbers, drop_members, to_masks
 from pactsync.operators.cleaning import compute_once, drop_blank, drop_missing, normalize_nulls
-from pactsync.operators.counting import count_numbers
 from pactsync.operators.graph import connected_components, find_roots
 from pactsync.operators.merge import last_per_key, unmatched, update_matched
 from pactsync.operators.schema import (
@@ -111,6 +111,14 @@ def test_numbers_are_counted_exactly_wherever_they_lie(spark):
     assert bag(counts) == bag((k, len(v), len(set(v) - {None})) for k, v in numbers.items())
 
 
+def test_exactly_the_members_of_a_set_are_dropped(spark):
+    rows = [(key, number) for key in "ab" for number in [*range(-70, 70), -(2**63), 2**63 - 1]]
+    members = random.Random(0).sample(rows, 150)
+    df, known = (spark.createDataFrame(part, "key STRING, n BIGINT") for part in (rows, members))
+    remaining = drop_members(df, to_masks(known, ["key"], "n"), ["key"], "n")
+    assert bag(remaining) == bag(set(rows) - set(members))
+
+
 @pytest.fixture(scope="module")
 def series():
     draw = random.Random(0)

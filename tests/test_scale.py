@@ -11,8 +11,7 @@ from pactsync.operators.merge import last_per_key, update_matched
 from pactsync.operators.sequences import with_neighbours, with_running
 from pactsync.operators.similarity import one_edit_join
 from pactsync.plans.summaries import monthly_contract_starts
-from pactsync.settings import configured
-from tests.support import executed_plan
+from tests.support import configured, executed_plan
 
 ROW_COUNT = 90_000
 # Under these limits a small table is treated as a very large one is under the usual limits.

@@ -69,9 +69,11 @@ def test_late_rows_crashes_and_compaction_do_not_change_the_result(
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
     add = tables.BatchTable.add
 
-    def add_and_crash(*arguments, **notes):
-        add(*arguments, **notes)
-        raise RuntimeError("stopped between a commit and the checkpoint")
+    def add_and_crash(table, *arguments, **notes):
+        before = table.notes()
+        add(table, *arguments, **notes)
+        if table.notes() != before:
+            raise RuntimeError("stopped between a commit and the checkpoint")
 
     def stream():
         streams = [stream_table(spark, f"{tmp_path}/landing", table) for table in streamed]
@@ -80,13 +82,14 @@ def test_late_rows_crashes_and_compaction_do_not_change_the_result(
     for step in range(3):
         for table in streamed:
             land(tmp_path / "landing", table, batches[table][step])
+        job = job_class(first, f"{tmp_path}/job")
         if step == 2:
-            job = job_class(first, f"{tmp_path}/job")
-            with monkeypatch.context() as patch:
-                patch.setattr(tables.BatchTable, "add", add_and_crash)
+            # The last batch is stopped once after each of its commits.
+            monkeypatch.setattr(tables.BatchTable, "add", add_and_crash)
+            for _ in (tmp_path / "job").glob("*/versions"):
                 with pytest.raises(StreamingQueryException, match="stopped"):
-                    job.catch_up(stream())
-        result = job_class(first, f"{tmp_path}/job").catch_up(stream())
+                    job_class(first, job.folder).catch_up(stream())
+        result = job.catch_up(stream())
     assert_matches_sql(result, expected_sql()[name], data_dir)
 
 
