@@ -1,4 +1,4 @@
-"""Read report files as a single-machine dataframe loader does that guesses types file by file.
+"""Read report files the way a single-machine loader does that guesses types file by file.
 
 Such a loader lets the other records of a file decide what a value means:
 
@@ -23,8 +23,7 @@ from pactsync.columns import CODE, FILE_ORDER, STANDARD_LAYOUT, START, STATUS, Y
 from pactsync.functions import delimited
 from pactsync.functions.dates import parse_date, parse_exchanged_date
 from pactsync.functions.numbers import parse_integer
-from pactsync.functions.text import clean_text, normalize_name
-from pactsync.operators.cleaning import normalize_nulls
+from pactsync.functions.text import clean_text, is_missing, normalize_name
 from pactsync.sources.report_files import ACCEPTED, header_fields
 
 # Around a number, only ASCII white space is skipped.
@@ -32,10 +31,10 @@ _INTEGER = r"\A\s*+[+-]?0*\d{1,18}\s*+\z"
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z"
 # The days that a 64-bit count of nanoseconds can reach.
 _DATE_RANGE = (dt.date(1677, 9, 22), dt.date(2262, 4, 11))
-# Spellings that the refresh rejects: those that can set a file's format, and all that pass in a
-# file whose first date sets none.
+# Spellings that the refresh rejects: those that can set a file's format, and those that pass only
+# in a file whose first date sets none.
 _ODD_DATE_FORMATS = ("d/M-yyyy", "yyyyMMdd")
-_LOOSE_DATE_FORMATS = (*_ODD_DATE_FORMATS, "d/M/yy", "M/yyyy")
+_LOOSE_DATE_FORMATS = ("d/M/yy", "M/yyyy")
 
 
 def read_with_guessing(inspected: DataFrame) -> DataFrame:
@@ -44,18 +43,17 @@ def read_with_guessing(inspected: DataFrame) -> DataFrame:
     Next to `FILE_ORDER`, the file's ``verdict`` and the four fields as written are the struct of
     ``guessed`` values, the ``shift`` of the columns, and any ``failure`` that costs the whole file.
     """
-    year = F.col(YEAR)
+    year_is_number = F.col(YEAR).rlike(_NUMBER)
     guessed = F.struct(
         _guess_text(F.col(CODE)).alias(CODE),
-        F.when(year.rlike(_NUMBER), parse_integer(year)).alias(YEAR),
-        _guess_date(F.col(START), F.col("readings")).alias(START),
+        F.when(year_is_number, F.col("whole_year")).alias(YEAR),
+        _guess_date(F.col(START)).alias(START),
         F.when(F.col("has_status"), _guess_text(F.col(STATUS))).alias(STATUS),
     )
-    has_odd_year = _per_file(F.bool_or(parse_integer(year).isNull() & year.rlike(_NUMBER)))
+    has_odd_year = _per_file(F.bool_or(F.isnull("whole_year") & year_is_number))
     failure = F.when(_per_file(F.bool_or("too_wide")), "wide_record").when(has_odd_year, "odd_year")
     return (
-        _split_records(inspected.where(_can_be_opened()))
-        .withColumn("readings", _date_readings(F.col(START)))
+        _with_readings(_split_records(inspected.where(_can_be_opened())))
         .withColumns({"guessed": guessed, "failure": failure})
         .select(*FILE_ORDER, "verdict", *STANDARD_LAYOUT.mapping, "guessed", "shift", "failure")
     )
@@ -77,33 +75,45 @@ def _can_be_opened() -> Column:
 
 
 def _split_records(files: DataFrame) -> DataFrame:
-    """One row per record: its fields, and under the table's names what a shift puts there."""
+    """One row per record: its fields, and under the table's names what the loader sees of them."""
+    mapping = STANDARD_LAYOUT.mapping
     delimiter, width = F.col("delimiter"), F.size("names")
     first_width = F.size(delimited.split_fields(F.get("records", 1), delimiter))
-    mapping = STANDARD_LAYOUT.mapping
-    positions = {n: F.expr(f"int(nullif(array_position(names, '{n}'), 0))") for n in mapping}
+    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in mapping))
+
+    def written(position: Column) -> Column:
+        return delimited.field_value("cells", position)
 
-    def field(name: str, shift: Column | int = 0) -> Column:
-        return delimited.field_value("cells", F.col(name) - 1 + shift)
+    def seen(position: Column) -> Column:
+        value = written(position + F.col("shift"))
+        return F.when((position >= 0) & ~is_missing(value), value)
 
-    records = (
+    return (
         files.withColumn("records", delimited.split_records(F.col("text"), delimiter))
-        .withColumns({**positions, "shift": F.greatest(first_width - width, F.lit(0))})
+        .withColumns({"positions": positions, "shift": F.greatest(first_width - width, F.lit(0))})
         .withColumn("max_width", width + F.col("shift"))
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where("record_no > 0")
         .withColumn("cells", delimited.split_fields(F.col("record"), delimiter))
-        .select(
-            *FILE_ORDER,
-            "verdict",
-            "has_status",
-            "shift",
-            (F.size("cells") > F.col("max_width")).alias("too_wide"),
-            *(field(name).alias(name) for name in mapping),
-            *(field(name, F.col("shift")).alias(seen) for name, seen in mapping.items()),
-        )
+        .withColumn("too_wide", F.size("cells") > F.col("max_width"))
+        .withColumn("written", F.transform("positions", written))
+        .withColumn("seen", F.transform("positions", seen))
+        .withColumns({name: F.col("written")[n] for n, name in enumerate(mapping)})
+        .withColumns({name: F.col("seen")[n] for n, name in enumerate(mapping.values())})
+    )
+
+
+def _with_readings(records: DataFrame) -> DataFrame:
+    """Add what a record's year and date could mean, before the rest of the file is consulted."""
+    date = F.col(START)
+    return records.withColumns(
+        {
+            "whole_year": parse_integer(F.col(YEAR)),
+            "normal_date": parse_date(date, _ODD_DATE_FORMATS),
+            "exchanged_date": parse_exchanged_date(date),
+            "date_shape": F.regexp_replace(F.regexp_replace(date, r"\d{1,3}", "9"), "[^!-~]+", " "),
+        }
     )
-    return normalize_nulls(records, list(mapping.values()))
 
 
 def _guess_text(text: Column) -> Column:
@@ -118,24 +128,21 @@ def _guess_text(text: Column) -> Column:
     )
 
 
-def _date_readings(text: Column) -> Column:
-    """A date's ``shape``, and the days it gives in the order tried ``first`` and ``second``."""
-    shape = F.regexp_replace(F.regexp_replace(text, r"\d{1,3}", "9"), "[^!-~]+", " ")
-    is_iso = text.rlike(r"\A\D*+\d{4}-")
-    normal, exchanged = parse_date(text, _ODD_DATE_FORMATS), parse_exchanged_date(text)
-    return F.struct(
-        shape.alias("shape"),
-        F.when(is_iso, exchanged).otherwise(normal).alias("first"),
-        F.when(is_iso, normal).otherwise(exchanged).alias("second"),
+def _guess_date(text: Column) -> Column:
+    normal, exchanged = F.col("normal_date"), F.col("exchanged_date")
+    # Whether this date, as the first of a file, has day and month exchanged in all its dates.
+    exchanges = (
+        F.when(exchanged.between(*_DATE_RANGE) & text.rlike(r"\A\D*+\d{4}-"), True)
+        .when(normal.between(*_DATE_RANGE), False)
+        .when(exchanged.between(*_DATE_RANGE), True)
     )
-
-
-def _guess_date(text: Column, readings: Column) -> Column:
-    leading = _per_file(F.min_by(readings, F.when(text.isNotNull(), F.col("record_no"))))
-    fits = readings["shape"] == leading["shape"]
+    own_format = F.struct("date_shape", exchanges.alias("exchanges"))
+    file_format = _per_file(F.min_by(own_format, F.when(text.isNotNull(), F.col("record_no"))))
+    loose = (F.try_to_date(clean_text(text), form) for form in _LOOSE_DATE_FORMATS)
     date = (
-        F.when(leading["first"].between(*_DATE_RANGE), F.when(fits, readings["first"]))
-        .when(leading["second"].between(*_DATE_RANGE), F.when(fits, readings["second"]))
-        .otherwise(F.coalesce(parse_date(text, _LOOSE_DATE_FORMATS), parse_exchanged_date(text)))
+        F.when(file_format["exchanges"].isNull(), F.coalesce(normal, exchanged, *loose))
+        .when(file_format["date_shape"] != F.col("date_shape"), None)
+        .when(file_format["exchanges"], exchanged)
+        .otherwise(normal)
     )
     return F.when(date.between(*_DATE_RANGE), date)
