@@ -25,6 +25,7 @@ def held_updates(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     a key are counted along time, and the count is read off at both ends of each holding time.
     """
     entries = contracts.select(*KEY, "criado_em").distinct()
+    # The held lines are the count at the entry less the count at the start of its holding time.
     readings = entries.selectExpr(
         "*", f"stack(2, criado_em, 1, criado_em - {HOLD_TIME}, -1) AS (moment, sign)"
     )
@@ -38,10 +39,9 @@ def held_updates(lines: DataFrame, contracts: DataFrame) -> DataFrame:
             F.max(F.struct(*ARRIVAL_ORDER, *VALUES)).alias("last"),
         )
     )
+    timeline = arrivals.unionByName(readings, allowMissingColumns=True)
     counted = with_running(
-        arrivals.unionByName(readings, allowMissingColumns=True).selectExpr(
-            "*", "sign IS NULL AS is_arrival"
-        ),
+        timeline.withColumn("is_arrival", F.isnull("sign")),
         keys=KEY,
         order=["moment", "is_arrival"],
         span=hour_of("moment"),
