@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take it as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """The Hadoop file system that holds ``location``."""
 
@@ -38,11 +44,14 @@ class Storage:
             return bytes(stream.readNBytes(size))
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear complete, by renaming a draft. An existing file is kept."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(path)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pactsync.storage import ReservedFolder, Storage
+from pactsync.storage import ReservedFolder, Storage, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stages_to_remove: ContextVar[list[ReservedFolder]] = ContextVar("stages_to_remove")
 
@@ -44,14 +46,44 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a stage in the shared folder and return the stored rows.
 
     The copy outlives any executor, cuts the lineage, can be read column by column, and tells the
-    optimizer its true size, so that a later join is broadcast only when it really is small.
+    optimizer its true size, so that a later join is broadcast only when it really is small. The
+    shuffle files that led to it are freed at once.
     """
+    return _write_stage(df, _stages_to_remove.get([]), partition_by)
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: `materialize` the result, and remove the stages that were needed on the way."""
+
+    @functools.wraps(build)
+    def build_and_store(*arguments: Any, **options: Any) -> DataFrame:
+        callers_stages = _stages_to_remove.get([])
+        with temporary_stages():
+            return _write_stage(build(*arguments, **options), callers_stages)
+
+    return build_and_store
+
+
+def _write_stage(
+    df: DataFrame, owner: list[ReservedFolder], partition_by: str | None = None
+) -> DataFrame:
     spark = df.sparkSession
     prefix = f"{shared_folder(spark)}/pactsync/stage-"
     stage = Storage(spark, prefix).reserve(prefix)
-    _stages_to_remove.get([]).append(stage)
-    df.write.parquet(stage.path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(stage.path)
+    owner.append(stage)
+    with _setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        df.write.parquet(stage.path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(literal_path(stage.path))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
