@@ -6,8 +6,9 @@ failed commit can be tried again without reading the report again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from pactsync.columns import ARRIVAL_ORDER, CODE, KEY, STANDARD_LAYOUT, Layout
 from pactsync.operators.merge import last_per_key
 from pactsync.plans.reports import parse_report, pool_unusable
-from pactsync.sources.download import RECORD_ORDER, read_report
+from pactsync.sources.download import RECORD_ORDER, read_report, report_path
 from pactsync.sources.report_files import DELIMITER, ENCODING
 from pactsync.workspace import materialize_with_totals
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Updates:
@@ -27,6 +30,7 @@ class Updates:
     reduced: DataFrame
     rows_read: int
     rows_clean: int
+    report: str | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -53,6 +57,7 @@ def reduce_report(
         rows_read=F.expr("coalesce(sum(_records), 0)"),
         rows_clean=F.expr(f"coalesce(sum(IF({CODE} IS NULL, 0, _records)), 0)"),
     )
+    log.info("Cleaned the report: rows_read=%(rows_read)d, rows_clean=%(rows_clean)d", counts)
     return Updates(stored.drop("_records"), **counts)
 
 
@@ -71,4 +76,5 @@ def reduce_download(
 ) -> Updates:
     """The updates in the delimited report at ``path``, by default the one last downloaded."""
     raw = read_report(spark, path, delimiter, encoding, multiline)
-    return reduce_report(parse_report(raw, RECORD_ORDER, layout), RECORD_ORDER)
+    updates = reduce_report(parse_report(raw, RECORD_ORDER, layout), RECORD_ORDER)
+    return replace(updates, report=report_path(path))

@@ -1,28 +1,70 @@
 """Cut delimited files into chunks of whole records, so that many tasks can read one large file.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here only
-small files are read whole. A large one is read in blocks of lines, and a record that crosses the
-edge of a block is then moved to the block in which it starts.
+small files are read whole. The lines of a large one are gathered into blocks, which is the only
+shuffle of its text. Summaries of the blocks then tell which of them start inside a quote, and just
+the records that cross the edge of a block are put together from their parts.
 
 A chunk has its file's path as ``piece``, a ``chunk`` number that follows the order of the file, its
-``text``, and whether it ``has_header``.
+``text``, and whether it ``has_header``. The text is the same whichever way a file is read.
 """
 
 from __future__ import annotations
 
+import codecs
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactsync.functions import delimited
-from pactsync.workspace import materialize
+from pactsync.storage import Storage, literal_path
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-LINES_PER_BLOCK = 1_000
+LINES_PER_BLOCK = 10_000
+
+# Spark's names for the encodings in which a line break is one byte, by Python's names for them.
+_ENCODINGS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-8": "UTF-8", "utf-8-sig": "UTF-8"}
+_STYLE_SAMPLE_BYTES = 1024 * 1024
+_PLACE = ["piece", "split", "block"]
+
+
+class _Style(NamedTuple):
+    """Where a large file is best cut, and whether it starts with a UTF-8 byte order mark."""
+
+    line_end: str
+    has_mark: bool
+
+
+def spark_encoding(name: str) -> str:
+    """Spark's name for Latin-1, UTF-8 or ASCII under any of their usual names.
+
+    Others are refused whatever the size of the file, since a large one could not be cut.
+    """
+    try:
+        return _ENCODINGS[codecs.lookup(name).name]
+    except LookupError:
+        raise ValueError(f"Reports must be in Latin-1, UTF-8 or ASCII, not {name}") from None
+
+
+def decode_start(content: Column, encoding: str) -> Column:
+    """The text of a file. A byte order mark is dropped only in UTF-8; elsewhere it is text."""
+    text = F.decode(content, encoding)
+    return F.regexp_replace(text, "\\A\ufeff", "") if encoding == "UTF-8" else text
+
+
+def refuse(reason: str) -> Column:
+    """Fail the job with the name of the row's ``piece`` and the reason."""
+    return F.raise_error(F.concat("piece", F.lit(f" {reason}")))
 
 
 def list_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty files at or below ``path``. Their ``content`` is read only if it is used."""
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
+    return files.where("length > 0")
 
 
 def read_chunks(spark: SparkSession, path: str, delimiter: Column, encoding: str) -> DataFrame:
@@ -33,54 +75,78 @@ def read_chunks(spark: SparkSession, path: str, delimiter: Column, encoding: str
         F.col("_metadata.file_path").alias("piece"),
         F.expr("0L AS chunk"),
         F.expr("true AS has_header"),
-        F.decode("content", encoding).alias("text"),
+        decode_start(F.col("content"), encoding).alias("text"),
+    )
+    large = [row["path"] for row in pieces.where(~is_small).select("path").collect()]
+    split = (
+        _align_blocks(_read_blocks(spark, paths, style, encoding), delimiter, style.line_end)
+        for style, paths in _by_style(Storage(spark, path), large).items()
     )
-    if pieces.where(~is_small).count() == 0:
-        return whole
-    # The blocks are stored, because a second scan might not cut and number them alike.
-    blocks = materialize(_probe_quotes(_read_blocks(spark, path, encoding), delimiter))
-    return whole.unionByName(_align_blocks(blocks))
+    return reduce(DataFrame.unionByName, split, whole)
+
+
+def _by_style(storage: Storage, paths: list[str]) -> dict[_Style, list[str]]:
+    """Cutting at the other line end would give the same text, but in fewer and longer lines."""
+
+    def style_of(path: str) -> _Style:
+        start = storage.read_start(path, _STYLE_SAMPLE_BYTES)
+        line_end = "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+        return _Style(line_end, start.startswith(codecs.BOM_UTF8))
+
+    grouped = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for path, style in zip(paths, pool.map(style_of, paths)):
+            grouped[style].append(path)
+    return grouped
 
 
-def _join_lines(*order: str) -> Column:
+def _join_lines(line_end: str, *order: str) -> Column:
     """An aggregate that puts the ``text`` of its rows together again."""
     in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))
-    return F.array_join(in_order["text"], "\n").alias("text")
+    return F.array_join(in_order["text"], line_end).alias("text")
 
 
-def _read_blocks(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The large files in blocks of lines. Only LF ends a line, so that a quoted CR is not lost."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    numbered = lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+def _read_blocks(spark: SparkSession, paths: list[str], style: _Style, encoding: str) -> DataFrame:
+    """The files in blocks of lines. Only one character ends a line, so the other is not lost."""
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep=style.line_end)
+    numbered = lines.select(
         F.col("_metadata.file_path").alias("piece"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.decode(F.col("value").cast("binary"), encoding).alias("text"),
     )
-    block = F.expr(f"line DIV {LINES_PER_BLOCK} AS block")
-    return numbered.groupBy("piece", "split", block).agg(_join_lines("line"))
+    # As it cannot be null, joins add no filter on it, and all readers share this one shuffle.
+    block = F.expr(f"coalesce(line DIV {LINES_PER_BLOCK}, 0) AS block")
+    blocks = numbered.groupBy("piece", "split", block).agg(_join_lines(style.line_end, "line"))
+    # Spark's line reader drops a byte order mark in any encoding.
+    mark = codecs.BOM_UTF8 if style.has_mark else b""
+    return blocks.withColumn("mark", decode_start(F.lit(mark), encoding))
 
 
-def _probe_quotes(blocks: DataFrame, delimiter: Column) -> DataFrame:
+def _summarize(blocks: DataFrame, delimiter: Column) -> DataFrame:
     """A task cannot tell if its block starts inside a quote, so it notes both outcomes."""
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
-    return blocks.withColumns(
-        {
-            "has_text": text.rlike(r"[^ \t\r\n]"),
-            "open_from_outside": delimited.ends_in_quote(text, delimiter),
-            "open_from_inside": delimited.ends_in_quote(continued, delimiter),
-            "continued_length": F.length(delimited.first_record(continued, delimiter)) - 1,
-            "length": F.length(text),
-        }
+    return blocks.select(
+        *_PLACE,
+        _has_text(text).alias("has_text"),
+        delimited.ends_in_quote(text, delimiter).alias("open_from_outside"),
+        delimited.ends_in_quote(continued, delimiter).alias("open_from_inside"),
+        (F.length(delimited.first_record(continued, delimiter)) - 1).alias("continued_length"),
+        F.length(text).alias("length"),
     )
 
 
-def _find_cuts(probes: DataFrame) -> DataFrame:
-    """For each block: if it ``starts_open``, inside a quote, and the ``cut`` after that record.
+def _has_text(text: Column) -> Column:
+    return text.rlike(r"[^ \t\r\n]")
+
+
+def _find_cuts(summaries: DataFrame) -> DataFrame:
+    """For each block: if it starts or ends inside a quote, and the ``cut`` after its first part.
 
     A block that ends alike from inside and from outside fixes the state; any other keeps or flips
-    it. So the state after a block is the last fixed one, flipped once for each flip since.
+    it. So the state after a block is the last fixed one, flipped once for each flip since. A file
+    that ends inside a quote is refused here, before the text of that record is gathered.
     """
     in_file = Window.partitionBy("piece").orderBy("split", "block")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -88,33 +154,49 @@ def _find_cuts(probes: DataFrame) -> DataFrame:
     flips = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far)
     fixed = F.expr("IF(open_from_outside = open_from_inside, open_from_inside != flipped, NULL)")
     last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), F.lit(False))
+    stays_open = F.col("ends_open") & F.lead("block").over(in_file).isNull()
     return (
-        probes.withColumn("flipped", flips % 2 == 1)
+        summaries.withColumn("flipped", flips % 2 == 1)
         .withColumn("ends_open", last_fixed != F.col("flipped"))
         .withColumn("starts_open", F.lag("ends_open", default=False).over(in_file))
         .withColumn("starts_record", F.expr("NOT starts_open OR continued_length < length"))
         .select(
-            "*",
+            *_PLACE,
+            "starts_open",
+            "starts_record",
+            F.when(stays_open, refuse("ends inside a quoted field"))
+            .otherwise(F.col("ends_open"))
+            .alias("ends_open"),
             F.expr("IF(starts_open, continued_length, 0) AS cut"),
-            F.count_if("starts_record").over(earlier).alias("earlier_chunk"),
-            F.count_if("starts_record").over(so_far).alias("own_chunk"),
+            F.count_if("starts_record").over(earlier).alias("earlier_blocks"),
             (F.count_if("has_text").over(earlier) == 0).alias("has_header"),
         )
     )
 
 
-def _align_blocks(blocks: DataFrame) -> DataFrame:
-    """Hand the start of each block that continues a record to the chunk that began the record."""
-    place = ["piece", "split", "block"]
-    with_cuts = blocks.select(*place, "text").join(_find_cuts(blocks.drop("text")), place, "left")
-    parts = with_cuts.selectExpr(
-        *place,
-        "has_header",
-        """stack(2, earlier_chunk, IF(starts_open, left(text, cut), NULL),
-                    own_chunk, IF(starts_record, substr(text, cut + 1), NULL)) AS (chunk, text)""",
+def _align_blocks(blocks: DataFrame, delimiter: Column, line_end: str) -> DataFrame:
+    """The whole records of each block as one chunk, and each crossing record as another.
+
+    Even chunk numbers go to the crossing records, and odd ones to the blocks between them.
+    """
+    cuts = _find_cuts(_summarize(blocks, delimiter))
+    last_record = F.try_element_at(delimited.split_records(F.col("rest"), delimiter), F.lit(-1))
+    divided = (
+        blocks.join(cuts.hint("shuffle_hash"), _PLACE, "left")
+        .withColumn("rest", F.expr("IF(earlier_blocks = 0, mark, '') || substr(text, cut + 1)"))
+        .withColumn("tail", F.when(F.expr("ends_open AND starts_record"), last_record))
+        .withColumn("body", F.expr("nvl2(tail, left(rest, length(rest) - length(tail)), rest)"))
     )
-    return (
+    inner = divided.selectExpr("piece", "2 * earlier_blocks + 1 AS chunk", "has_header", "body AS text")
+    parts = divided.withColumn("body_has_text", _has_text(F.col("body"))).selectExpr(
+        *_PLACE,
+        """stack(2, 2 * earlier_blocks, false, IF(starts_open, left(text, cut), NULL),
+                    2 * earlier_blocks + 2, has_header AND NOT body_has_text, tail)
+           AS (chunk, has_header, text)""",
+    )
+    crossing = (
         parts.where("text IS NOT NULL")
         .groupBy("piece", "chunk")
-        .agg(F.bool_or("has_header").alias("has_header"), _join_lines("split", "block"))
+        .agg(F.bool_or("has_header").alias("has_header"), _join_lines(line_end, "split", "block"))
     )
+    return inner.unionByName(crossing)

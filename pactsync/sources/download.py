@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from pactsync.functions import delimited
 from pactsync.operators.cleaning import compute_once
-from pactsync.sources.chunks import list_pieces, read_chunks
+from pactsync.sources.chunks import decode_start, list_pieces, read_chunks, refuse, spark_encoding
 from pactsync.sources.report_files import DELIMITER, ENCODING, header_fields, header_names
-from pactsync.storage import Storage
+from pactsync.storage import Storage, literal_path
+
+log = logging.getLogger(__name__)
 
 # Where the report lies if no path is given: the variable that names the download folder, that
 # folder's default, and the name under which the report is exported.
@@ -22,23 +25,29 @@ DEFAULT_REPORT = "SCN009P.csv"
 # The columns that `read_report` adds. Sorting by them gives the order of the records.
 RECORD_ORDER = ("_piece", "_chunk", "_record")
 
-_MAX_HEADER_BYTES = 64 * 1024
-# A UTF-8 byte order mark as it reads in UTF-8 and in Latin-1.
-_BYTE_ORDER_MARK = "\\A(?:\ufeff|\xef\xbb\xbf)"
+# A header that ends within so many bytes is found without a pass over the report.
+_QUICK_LOOK_BYTES = 64 * 1024
+# Code points that are reserved never to be characters.
+_NO_DELIMITER = "\uffff\ufffe"
 
 
 def locate_report(spark: SparkSession, path: str | None = None) -> str:
     """``path``, or without one the default report in the folder named by ``PATH_DOWNLOAD``.
 
-    A wrong explicit path is an error; it never falls back to the default report.
+    A path is never a pattern. A wrong one is an error, and does not fall back to the default.
     """
-    if path is None:
-        path = f"{os.environ.get(FOLDER_VARIABLE, DEFAULT_FOLDER)}/{DEFAULT_REPORT}"
+    path = report_path(path)
     if not Storage(spark, path).exists(path):
         raise FileNotFoundError(f"There is no report at {path}")
     return path
 
 
+def report_path(path: str | None = None) -> str:
+    """Where `locate_report` looks."""
+    default = f"{os.environ.get(FOLDER_VARIABLE, DEFAULT_FOLDER)}/{DEFAULT_REPORT}"
+    return default if path is None else path
+
+
 def read_report(
     spark: SparkSession,
     path: str | None = None,
@@ -50,80 +59,82 @@ def read_report(
 
     Pieces follow each other in the order of their names. Short records are padded with nulls. A
     value beyond the header's width, an unclosed quote or a piece with another header fails
-    whichever job reads the result.
+    whichever job reads the result. The ``encoding`` is Latin-1, UTF-8 or ASCII.
 
-    For a sound report whose fields hold no line breaks, turn off ``multiline``. Spark's CSV reader
-    then reads it several times faster and without a shuffle, but checks only the headers.
+    If no field holds a line break, turn off ``multiline``: even a large file then needs no shuffle.
     """
-    path = locate_report(spark, path)
-    read = _read_checked if multiline else _read_line_by_line
-    # Every record carries its piece through a shuffle, so the folders above are left out.
-    folders = Storage(spark, path).absolute(path).rpartition("/")[0]
-    piece_name = F.substr("_piece", F.lit(len(folders) + 1))
-    return read(spark, path, delimiter, encoding).withColumn("_piece", piece_name)
-
-
-def _read_line_by_line(spark: SparkSession, path: str, delimiter: str, encoding: str) -> DataFrame:
-    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True)
-    return reader.csv(path, sep=delimiter, encoding=encoding, escape='"').select(
-        "*",
-        F.col("_metadata.file_path").alias("_piece"),
-        F.col("_metadata.file_block_start").alias("_chunk"),
-        F.monotonically_increasing_id().alias("_record"),
-    )
-
-
-def _read_checked(spark: SparkSession, path: str, delimiter: str, encoding: str) -> DataFrame:
-    separator = F.lit(delimiter)
+    path, encoding, separator = locate_report(spark, path), spark_encoding(encoding), F.lit(delimiter)
+    log.info("Reading the report %s", path)
     header = _read_header(spark, path, separator, encoding)
     if header is None:
         return spark.createDataFrame([], "_piece STRING, _chunk BIGINT, _record INT")
-    chunks = _check_headers(read_chunks(spark, path, separator, encoding), header, separator)
-    values = (delimited.field_value("fields", n).alias(name) for n, name in enumerate(header))
-    return _split_chunks(chunks, len(header), separator).select(*values, *RECORD_ORDER)
+    if multiline:
+        chunks = _check_headers(read_chunks(spark, path, separator, encoding), header, separator)
+        records = _split_chunks(chunks, separator)
+    else:
+        records = _read_lines(spark, path, encoding)
+    # Every record carries its piece through a shuffle, so the folders above are left out.
+    folders = Storage(spark, path).absolute(path).rpartition("/")[0]
+    return _split_fields(records, len(header), separator).select(
+        *(delimited.field_value("fields", n).alias(name) for n, name in enumerate(header)),
+        F.substr("piece", F.lit(len(folders) + 1)).alias("_piece"),
+        F.col("chunk").alias("_chunk"),
+        "_record",
+    )
 
 
 def _read_header(
     spark: SparkSession, path: str, separator: Column, encoding: str
 ) -> list[str] | None:
-    """The header fields of the first piece, or None if it has no record."""
+    """The header fields of the first piece that has a record, or None if none has."""
     first_piece = list_pieces(spark, path).agg(F.min("path")).first()[0]
     if first_piece is None:
         return None
-    start = Storage(spark, path).read_start(first_piece, _MAX_HEADER_BYTES)
-    text = F.regexp_replace(F.lit(start.decode(encoding, "replace")), _BYTE_ORDER_MARK, "")
-    return spark.range(1, numPartitions=1).select(header_fields(text, separator)).first()[0]
-
-
-def _refuse(reason: str) -> Column:
-    return F.raise_error(F.concat("piece", F.lit(f" {reason}")))
+    start = Storage(spark, path).read_start(first_piece, _QUICK_LOOK_BYTES)
+    whole_lines = start[: max(start.rfind(b"\n"), start.rfind(b"\r"), 0)]
+    record = delimited.first_record(decode_start(F.lit(whole_lines), encoding), separator)
+    if_closed = F.when(~delimited.ends_in_quote(record, separator), header_fields(record, separator))
+    header = spark.range(1, numPartitions=1).select(if_closed).first()[0]
+    if header is not None:
+        return header
+    starts = read_chunks(spark, path, separator, encoding).where("has_header")
+    headers = starts.select("piece", header_fields(F.col("text"), separator).alias("fields"))
+    return headers.agg(F.min_by("fields", F.expr("nvl2(fields, piece, NULL)"))).first()[0]
+
+
+def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """One ``record`` for each line. Spark's CSV reader only checks and drops the headers."""
+    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True)
+    return reader.csv(literal_path(path), sep=_NO_DELIMITER, quote="", encoding=encoding).select(
+        F.concat("*").alias("record"),
+        F.col("_metadata.file_path").alias("piece"),
+        F.col("_metadata.file_block_start").alias("chunk"),
+        F.monotonically_increasing_id().alias("_record"),
+    )
 
 
 def _check_headers(chunks: DataFrame, header: list[str], separator: Column) -> DataFrame:
-    first_record = delimited.first_record(F.col("text"), separator)
-    names = header_names(F.regexp_replace("first_record", _BYTE_ORDER_MARK, ""), separator)
+    names = header_names(F.col("text"), separator)
     differs = F.col("has_header") & (names != F.lit([name.strip().lower() for name in header]))
-    refusal = _refuse("has another header than the first piece")
-    checked_text = F.when(differs, refusal).otherwise(F.col("text"))
-    return chunks.withColumn("first_record", first_record).withColumn("text", checked_text)
+    refusal = refuse("has another header than the first piece")
+    return chunks.withColumn("text", F.when(differs, refusal).otherwise(F.col("text")))
 
 
-def _split_chunks(chunks: DataFrame, width: int, separator: Column) -> DataFrame:
-    """One row per data record, with its ``fields`` and its place in `RECORD_ORDER`."""
-    record = F.col("record")
+def _split_chunks(chunks: DataFrame, separator: Column) -> DataFrame:
+    """One row per data ``record``, numbered within its chunk."""
     numbered = F.posexplode(delimited.split_records(F.col("text"), separator))
     records = chunks.select("*", numbered.alias("_record", "record"))
-    data = records.where("_record > 0 OR NOT has_header")
+    return records.where("_record > 0 OR NOT has_header")
 
+
+def _split_fields(records: DataFrame, width: int, separator: Column) -> DataFrame:
+    record = F.col("record")
     is_open = record.contains('"') & delimited.ends_in_quote(record, separator)
     is_too_wide = delimited.has_surplus("fields", width)
     is_sound = (
-        F.when(is_open, _refuse("ends inside a quoted field"))
-        .when(is_too_wide, _refuse("has a record with more fields than the header"))
+        F.when(is_open, refuse("ends inside a quoted field"))
+        .when(is_too_wide, refuse("has a record with more fields than the header"))
         .otherwise(True)
     )
-    return (
-        compute_once(data, {"fields": delimited.split_fields(record, separator)})
-        .where(is_sound)
-        .withColumnsRenamed({"piece": "_piece", "chunk": "_chunk"})
-    )
+    split = compute_once(records, {"fields": delimited.split_fields(record, separator)})
+    return split.where(is_sound)

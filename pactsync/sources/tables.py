@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pactsync.columns import REPORT_FIELDS
+from pactsync.storage import literal_path
 
 ROWS = "report_rows"
 DELIVERIES = "report_deliveries"
@@ -29,7 +30,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,5 +45,5 @@ def stream_table(
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        table_path(data_dir, f"{{{name}}}")
+        table_path(literal_path(data_dir), f"{{{name}}}")
     )

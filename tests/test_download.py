@@ -22,6 +22,13 @@ def whole_or_split(request, monkeypatch):
     monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", request.param)
 
 
+@pytest.fixture(params=["whole", "split", "by lines"])
+def multiline(request, monkeypatch):
+    """Like `whole_or_split`, and a third time without line breaks in fields."""
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 0 if request.param == "split" else 2**30)
+    return request.param != "by lines"
+
+
 def save(path, text, encoding="latin-1"):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(text.encode(encoding))
@@ -80,7 +87,57 @@ def test_a_large_file_is_split_even_inside_quoted_line_breaks(
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 250}):
         report = read_report(spark, save(tmp_path / "large.csv", text))
         assert in_order(report) == [[value or None for value in record] for record in records[1:]]
-        assert "FileScan text" not in executed_plan(report)
+        assert report.select("_chunk").distinct().count() > 10
+
+
+def test_the_text_of_a_large_file_is_shuffled_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(read_report(spark, save(tmp_path / "large.csv", 'a;b\n1;"2\n3"\n')))
+    # The lines into blocks, the summaries by file and back, and the records that cross blocks.
+    assert plan.count("FileScan text") == 1 and plan.count("- Exchange") <= 4
+
+
+@BOTH_WAYS
+@pytest.mark.parametrize(
+    "start, name", [("\r\n" * 70_000, "b"), ("", "b" * 70_000)], ids=["late", "long"]
+)
+def test_the_header_may_come_late_or_be_long(spark, tmp_path, start, name):
+    report = read_report(spark, save(tmp_path / "report.csv", f"{start}a;{name}\n1;2\n"))
+    assert (report.columns[:2], in_order(report)) == (["a", name], [["1", "2"]])
+
+
+def test_the_header_may_cross_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(chunks, "LINES_PER_BLOCK", 2)
+    report = read_report(spark, save(tmp_path / "report.csv", '\na;"b\n\n\nc"\n1;2\n'))
+    assert (report.columns[:2], in_order(report)) == (["a", "b\n\n\nc"], [["1", "2"]])
+
+
+def test_a_path_is_not_a_pattern(spark, tmp_path, multiline):
+    save(tmp_path / "rep1.csv", "a\nother\n")
+    path = save(tmp_path / "rep[1].csv", "a\nnamed\n")
+    assert in_order(read_report(spark, path, encoding="latin-1", multiline=multiline)) == [["named"]]
+
+
+def test_a_byte_order_mark_is_text_in_latin_1(spark, tmp_path, multiline):
+    path = save(tmp_path / "report.csv", f"{HEADER}\nA;2024;1/2/2024;EXECUÇÃO\n", "utf-8-sig")
+    assert len(in_order(read_report(spark, path, multiline=multiline))) == 1
+    with pytest.raises(ValueError, match="absent: cod_cotc$"):
+        reduce_download(spark, path, multiline=multiline)
+
+
+@pytest.mark.parametrize("encoding", ["UTF-16LE", "no-such-encoding"])
+def test_other_encodings_are_refused_at_every_size(spark, tmp_path, multiline, encoding):
+    path = save(tmp_path / "report.csv", "a;b\n1;2\n", "utf-16-le")
+    with pytest.raises(ValueError, match=f"not {encoding}"):
+        read_report(spark, path, encoding=encoding, multiline=multiline)
+
+
+def test_a_long_record_also_fails_a_read_by_lines(spark, tmp_path):
+    path = save(tmp_path / "report.csv", f"{HEADER}\nA;2024;1/2/2024;EM;EXECUCAO\n")
+    with pytest.raises(SparkRuntimeException, match="more fields than the header"):
+        reduce_download(spark, path, multiline=False)
 
 
 def test_pieces_follow_in_the_order_of_their_names(spark, tmp_path, monkeypatch):
