@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pactsync.storage import ReservedFolder, Storage
+from pactsync.storage import ReservedFolder, Storage, literal_path
 from pactsync.workspace import output_folder
 
 _RESTORED = "restored_version"
@@ -47,7 +47,8 @@ class SnapshotTable:
     @property
     def version(self) -> int:
         """The number of the current version."""
-        return self.storage.count(f"{self.path}/versions/*.json")
+        newest = self.storage.last_name(f"{self.path}/versions", "*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the current one."""
@@ -72,14 +73,15 @@ class SnapshotTable:
         if not folders:
             return self.spark.createDataFrame([], snapshot.schema).limit(0)
         reader = self.spark.read.schema(snapshot.schema)
+        paths = map(literal_path, folders)
         if snapshot.partition_by is None:
-            return reader.parquet(*folders)
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
         return rows.select(*snapshot.schema.names)
 
     def read_notes(self, schema: str) -> DataFrame:
         """The notes of the versions in the `lineage`, as rows of the given DDL schema."""
-        files = [self._version_file(snapshot.version) for snapshot in self.lineage()]
+        files = [literal_path(self._version_file(snapshot.version)) for snapshot in self.lineage()]
         return self.spark.read.schema(f"notes STRUCT<{schema}>").json(files).select("notes.*")
 
     @contextmanager
@@ -110,7 +112,7 @@ class SnapshotTable:
     def adopt(self, parquet_path: str) -> SnapshotTable:
         """Start the table from existing Parquet data, without a copy, unless it has started."""
         if self.version == 0:
-            schema = self.spark.read.parquet(parquet_path).schema
+            schema = self.spark.read.parquet(literal_path(parquet_path)).schema
             folder = Storage(self.spark, parquet_path).absolute(parquet_path)
             self._commit(Snapshot(1, schema, folders=[folder]))
         return self
@@ -175,6 +177,12 @@ class Transaction:
         kept = [f for f in self.pending.folders if f.rpartition("/")[2] not in replaced]
         self._keep([*kept, *written])
 
+    def rewrite(self, folders: Sequence[str], df: DataFrame) -> None:
+        """Put ``df`` in the place of some folders. The others keep their files."""
+        replaced = set(folders)
+        kept = [folder for folder in self.pending.folders if folder not in replaced]
+        self._keep([*kept, *self._write(df, None)])
+
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._written:

@@ -27,9 +27,10 @@ class Storage:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern, or None if none does."""
+        matches = self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def list_names(self, folder: str) -> list[str]:
         entries = self._files.listStatus(self._path(folder))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stages_to_remove: ContextVar[list[ReservedFolder]] = ContextVar("stages_to_remove")
+_writes_under_way: Counter[SparkSession] = Counter()
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,19 +75,27 @@ def _write_stage(
     prefix = f"{shared_folder(spark)}/pactsync/stage-"
     stage = Storage(spark, prefix).reserve(prefix)
     owner.append(stage)
-    with _setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+    with _freeing_shuffles(spark):
         df.write.parquet(stage.path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(literal_path(stage.path))
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on while any thread writes a stage, unless the session has it on anyway."""
+    with _settings_lock:
+        is_ours = spark in _writes_under_way or spark.conf.get(_FREE_SHUFFLES_SETTING) == "false"
+        if is_ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _settings_lock:
+            _writes_under_way[spark] -= is_ours
+            if not _writes_under_way[spark]:
+                del _writes_under_way[spark]
+                spark.conf.set(_FREE_SHUFFLES_SETTING, not is_ours)
 
 
 def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
