@@ -1,9 +1,9 @@
 """Recognise a reported contract by its description, supplier and amount, not by its key.
 
-Both sides are turned into clues, such as "this supplier with this amount". A clue cannot tell apart
-the contracts that share it, so it is stored once, with their number and the first of them; whatever
-does tell them apart is a finer clue of its own. A report row thus meets one row per clue, however
-common the clue is. A logistic regression learns from the matching keys what each kind is worth.
+Both sides are turned into clues, such as "this supplier with this amount". All holders of a report
+row's rarest clues are its candidates, and each is then compared with it in every clue. Contracts
+with equal descriptive fields count as one, and so do report rows with equal clues, so a common clue
+never pairs up a group. A logistic regression learns from the matching keys what each kind is worth.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pactsync.plans.reports import clean_report, contracts_per_key
 from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
 from pactsync.workspace import materialize
 
-# What must agree for each kind of clue. A kind with "phrase" gives one clue for every two adjacent
-# words of the description, which finds descriptions that were cut short or edited.
+# The runs of adjacent words, by their length, which find a description that was cut or edited.
+PHRASE_WORDS = {"phrase": 2, "long_phrase": 4}
+# What must agree for each kind of clue. A kind that starts with a phrase has a clue for each one.
 CLUE_KINDS = (
     ("description", "supplier", "amount"),
     ("description", "supplier", "rough_amount"),
@@ -38,7 +39,10 @@ CLUE_KINDS = (
     ("description",),
     ("amount",),
     ("phrase", "supplier"),
+    ("long_phrase", "supplier"),
 )
+# A row's clues count as its rarest if they have at most so many times the holders of the rarest.
+RARITY_RATIO = 3
 # Prepositions and legal forms, which reports drop or respell freely.
 FILLER_WORDS = ("a", "da", "das", "de", "do", "dos", "e", "em", "ltda", "me", "na", "no", "s", "sa")
 FOLDS = 2
@@ -53,18 +57,20 @@ def link_keys(rows: DataFrame, contracts: DataFrame, min_score: float = MIN_SCOR
     fold than its own.
     """
     reported = materialize(_describe_keys(rows, contracts))
-    stored = _describe(spread(contracts.select("id", "objeto", "fornecedor", "valor"), ["id"]))
+    stored = materialize(_stored_clues(contracts))
+    clues = materialize(_known_clues(reported, stored))
+    evidence = materialize(_gather_evidence(clues, stored))
     true_keys = contracts.select("id", F.struct(*KEY).alias("stored_key"))
     candidates = materialize(
-        lookup(_gather_evidence(reported, stored), true_keys, ["id"], "inner")
+        clues.drop("clues")
+        .join(evidence.join(true_keys, "id"), "signature")
         .withColumn("label", F.struct(*KEY).eqNullSafe(F.col("stored_key")).cast("double"))
         .drop("stored_key")
     )
     scores = [_train(candidates.where(f"has_match AND fold != {fold}")) for fold in range(FOLDS)]
-    scored = candidates.select(
-        *KEY, F.array(*scores)[F.col("fold")].alias("score"), F.col("id").alias("candidate_id")
-    )
-    best = last_per_key(scored, KEY, ["score"]).where(F.col("score") >= min_score)
+    score = F.array(*scores)[F.col("fold")].alias("score")
+    scored = candidates.select(*KEY, score, "overlap", F.col("id").alias("candidate_id"))
+    best = last_per_key(scored, KEY, ["score", "overlap"]).where(F.col("score") >= min_score)
     return reported.join(best, list(KEY), "left").select(*KEY, "has_match", "candidate_id", "score")
 
 
@@ -106,45 +112,84 @@ def _describe(df: DataFrame) -> DataFrame:
     return df.withColumns(described).drop("objeto", "fornecedor", "valor")
 
 
-def _clues(described: DataFrame, *keep: str) -> DataFrame:
-    """One row per clue: its ``kind``, its hash, and its ``share`` among the clues of that kind."""
-    words = F.col("words")
-    later_words = F.slice(words, 2, F.array_size(words))
-    phrases = F.transform(later_words, lambda word, n: F.xxhash64(words[n], word))
-    by_kind = F.posexplode(F.array(*map(_clue_hashes, CLUE_KINDS)))
-    return (
-        described.withColumn("words", F.split("description", " "))
-        .withColumn("phrases", F.array_distinct(phrases))
-        .select(*keep, by_kind.alias("kind", "clues"))
-        .selectExpr(*keep, "kind", "try_divide(1, size(clues)) AS share", "clues")
-        .select(*keep, "kind", "share", F.explode("clues").alias("clue"))
-    )
+def _with_clues(described: DataFrame, *keep: str) -> DataFrame:
+    """The columns to ``keep``, and ``by_kind``: an array of clue hashes for each kind."""
+    words = described.withColumn("words", F.split("description", " "))
+    return words.select(*keep, F.array(*map(_clue_hashes, CLUE_KINDS)).alias("by_kind"))
 
 
 def _clue_hashes(kind: Sequence[str]) -> Column:
-    """A row's clues of one kind, or null if it lacks a part of that kind."""
-    parts = [part for part in kind if part != "phrase"]
-    if "phrase" in kind:
-        hashes = F.transform("phrases", lambda phrase: F.xxhash64(phrase, *parts))
-    else:
-        hashes = F.array(F.xxhash64(*parts))
-    return F.when(reduce(operator.and_, map(F.isnotnull, parts)), hashes)
-
-
-def _gather_evidence(reported: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per key and contract that a clue points to, with ``evidence`` of 0 to 1 per kind."""
-    index = (
-        _clues(stored, "id")
-        .groupBy("clue", "kind")
-        .agg(F.expr("min(id) AS id"), F.expr("count(*) AS holders"))
+    """A row's clues of one kind. There are none if it lacks a part of that kind."""
+    parts = [part for part in kind if part not in PHRASE_WORDS]
+    context = F.xxhash64(F.lit(" ".join(kind)), *parts)
+    hashes = F.array(context)
+    if width := PHRASE_WORDS.get(kind[0]):
+        ends = F.slice("words", width, F.array_size("words"))
+        phrases = F.transform(ends, lambda _, n: F.xxhash64(F.slice("words", n + 1, width), context))
+        hashes = F.array_distinct(phrases)
+    return F.coalesce(F.when(reduce(operator.and_, map(F.isnotnull, parts)), hashes), F.array())
+
+
+def _stored_clues(contracts: DataFrame) -> DataFrame:
+    """The clues of each set of contracts that look alike, with its first ``id`` and ``copies``."""
+    described = _describe(spread(contracts.select("id", "objeto", "fornecedor", "valor"), ["id"]))
+    alike = described.groupBy(*described.drop("id").columns).agg(
+        F.expr("min(id) AS id"), F.expr("count(*) AS copies")
     )
+    return _with_clues(spread(alike, ["id"]), "id", "copies")
+
+
+def _postings(stored: DataFrame) -> DataFrame:
+    return stored.select("id", F.explode(F.flatten("by_kind")).alias("clue"))
+
+
+def _known_clues(reported: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key's ``clues`` that some contract holds, rarest first, and their ``signature``.
+
+    A clue's ``share`` is its part among all the row's clues of that kind.
+    """
     origin = [*KEY, "has_match", "fold"]
-    clues = _clues(spread(reported, KEY), *origin)
-    per_kind = (f"sum(IF(kind = {kind}, share / holders, 0))" for kind in range(len(CLUE_KINDS)))
+    holders = _postings(stored).groupBy("clue").agg(F.expr("count(*) AS holders"))
+    clues = (
+        _with_clues(spread(reported, KEY), *origin)
+        .select(*origin, F.posexplode("by_kind").alias("kind", "clues"))
+        .selectExpr(*origin, "kind", "try_divide(1, size(clues)) AS share", "clues")
+        .select(*origin, "kind", "share", F.explode("clues").alias("clue"))
+    )
     return (
-        lookup(clues, never_broadcast(index), ["clue", "kind"], "inner")
-        .groupBy(*origin, "id")
-        .agg(F.expr(f"transform(array({', '.join(per_kind)}), x -> round(x, 1)) AS evidence"))
+        lookup(clues, never_broadcast(holders), ["clue"], "inner")
+        .groupBy(*origin)
+        .agg(F.expr("sort_array(collect_list(struct(holders, kind, clue, share))) AS clues"))
+        .withColumn("signature", F.xxhash64("clues"))
+    )
+
+
+def _gather_evidence(clues: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each signature its candidates, with ``evidence`` of 0 to 1 for each kind.
+
+    Evidence is the share of the clues that a candidate holds, divided among all the contracts that
+    hold the same shares. Nothing tells those apart, so the first stands for them.
+    """
+    distinct = clues.select("signature", "clues").dropDuplicates(["signature"])
+    rarest = f"filter(clues, clue -> clue.holders <= {RARITY_RATIO} * clues[0].holders).clue"
+    pairs = (
+        distinct.selectExpr("signature", f"explode({rarest}) AS clue")
+        .join(never_broadcast(_postings(stored)), "clue")
+        .select("signature", "id")
+        .distinct()
+    )
+    shares = """transform(by_kind, (held, kind) -> aggregate(clues, 0D, (total, clue) ->
+        IF(clue.kind = kind AND array_contains(held, clue.clue), total + clue.share, total)))"""
+    return (
+        lookup(pairs.join(stored, "id"), distinct, ["signature"], "inner")
+        .groupBy("signature", F.expr(shares).alias("shares"))
+        .agg(F.expr("min(id) AS id"), F.expr("sum(copies) AS ties"))
+        .selectExpr(
+            "signature",
+            "id",
+            "transform(shares, share -> round(share / ties, 1)) AS evidence",
+            "aggregate(shares, 0D, (total, share) -> total + share) AS overlap",
+        )
     )
 
 

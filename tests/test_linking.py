@@ -1,6 +1,7 @@
 """Recognising contracts by description. The garbled and shortened texts are made up."""
 
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 
@@ -54,3 +55,33 @@ def test_the_description_decides_and_not_the_key(spark):
     assert bag(links.select("cod_contrato", "has_match", "candidate_id")) == bag(
         [("A", True, 2), ("garbled", False, 1), ("shortened", False, 3), ("unknown", False, None)]
     )
+
+
+def test_the_contract_with_all_the_phrases_wins_under_any_numbering(spark):
+    texts = ["reforma escola central bloco um", "pintura escola norte bloco dois"]
+    texts.append("reforma escola norte bloco tres")
+    contracts, lines, expected = [], [], []
+    for case, numbers in enumerate(permutations(range(3))):
+        ids, supplier = [10 * case + number for number in numbers], f"firma{case}"
+        contracts += [contract(n, "X", objeto=t, fornecedor=supplier) for n, t in zip(ids, texts)]
+        lines.append((str(case), "2024", "1/5/2024", "S", "reforma escola norte bloco", supplier))
+        expected.append((str(case), ids[2]))
+    rows = frame(spark, ROWS, delivery(1, *lines))
+    links = linking.link_keys(rows, frame(spark, CONTRACTS, contracts), min_score=0)
+    assert bag(links.select("cod_contrato", "candidate_id")) == bag(expected)
+
+
+def test_a_common_clue_pairs_up_no_group(spark, monkeypatch):
+    size, stored_rows = 2000, []
+
+    def store_and_count(df, store=linking.materialize):
+        stored = store(df)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linking, "materialize", store_and_count)
+    contracts = [contract(n, "X", objeto="obra nova", valor=Decimal(n + 1)) for n in range(size)]
+    lines = [(str(n), "2024", "1/5/2024", "S", "obra nova", None, f"{n},50") for n in range(size)]
+    rows = frame(spark, ROWS, delivery(1, *lines))
+    assert linking.link_keys(rows, frame(spark, CONTRACTS, contracts)).count() == size
+    assert max(stored_rows) <= size
