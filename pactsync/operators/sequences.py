@@ -67,3 +67,52 @@ def with_running(
         .where("_is_row")
         .drop("_span", "_is_row")
     )
+
+
+def number_changes(
+    df: DataFrame, keys: Sequence[str], order: str, span: Column, columns: Sequence[str]
+) -> DataFrame:
+    """Each key's first row and those that differ from the row before in ``columns``.
+
+    They get a ``number`` from 1, and as ``until`` the ``order`` of the next one, which must be
+    unique within a key. Changes are first numbered within their span. The first row of each span
+    stands for it, learns from the other spans what comes before and after, and hands that on.
+    """
+    values = F.struct(*columns)
+    in_span = Window.partitionBy(*keys, "_span").orderBy(order)
+    whole_span = in_span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = materialize(
+        df.select(*keys, order, *columns, span.alias("_span"))
+        .withColumn("_differs", ~F.lag(values).over(in_span).eqNullSafe(values))
+        .where("_differs")
+        .withColumns(
+            {
+                "_place": F.row_number().over(in_span),
+                "until": F.lead(order).over(in_span),
+                "_places": F.count("*").over(whole_span),
+                "_last": F.last(values).over(whole_span),
+            }
+        )
+    )
+    in_key = Window.partitionBy(*keys).orderBy("_span")
+    changes = F.col("_places") - (~F.col("_differs")).cast("int")
+    first_change = f"IF(_differs, {order}, until)"
+    heads = (
+        local.where("_place = 1")
+        .withColumn("_differs", ~F.lag("_last").over(in_key).eqNullSafe(values))
+        .withColumn("_offset", F.sum(changes).over(in_key) - F.col("_places"))
+        .withColumn("_next", F.expr(f"lead({first_change}) IGNORE NULLS").over(in_key))
+    )
+    return (
+        heads.unionByName(local.where("_place > 1"), allowMissingColumns=True)
+        .select(
+            *keys,
+            order,
+            *columns,
+            (F.first("_offset").over(whole_span) + F.col("_place")).alias("number"),
+            F.coalesce("until", F.first("_next").over(whole_span)).alias("until"),
+            "_differs",
+        )
+        .where("_differs")
+        .drop("_differs")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactsync.operators.joins import never_broadcast, spread
+from pactsync.workspace import materialize
 
 
 def one_edit_join(
@@ -16,21 +17,27 @@ def one_edit_join(
     """Pair rows with equal ``keys`` whose texts differ by one inserted, lost or replaced character.
 
     Both sides must be unique in keys and text. Two such texts agree before and after one gap, so
-    the sides are joined on exactly that. Texts that merely look alike never meet, and the rows
-    that are shuffled grow only with the characters read and the pairs found.
+    the sides are joined on a hash of exactly that. A gap carries only the number of its row, and
+    texts are fetched for the pairs found, so the bytes shuffled grow linearly with a text's length.
     """
-    left_gaps, right_gaps = _with_gaps(left, keys, left_text), _with_gaps(right, keys, right_text)
-    pairs = left_gaps.join(never_broadcast(right_gaps), ["_gap", *keys]).drop("_gap")
-    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
+    left = materialize(left.withColumn("_left", F.monotonically_increasing_id()))
+    right = materialize(right.withColumn("_right", F.monotonically_increasing_id()))
+    left_gaps, right_gaps = _gaps(left, "_left", keys, left_text), _gaps(right, "_right", keys, right_text)
+    pairs = left_gaps.join(never_broadcast(right_gaps), "_gap").drop("_gap").distinct()
+    return (
+        pairs.join(left, "_left")
+        .join(right, ["_right", *keys])
+        .where(F.levenshtein(left_text, right_text, 1) == 1)
+        .drop("_left", "_right")
+    )
 
 
-def _with_gaps(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+def _gaps(df: DataFrame, row: str, keys: Sequence[str], text: str) -> DataFrame:
     """One row per way to cut a gap of one character or none, with a hash of what stays."""
     # An even cut lies between two characters; an odd one takes out a character.
     before, after = f"left({text}, _cut DIV 2)", f"substr({text}, (_cut + 1) DIV 2 + 1)"
     return (
-        spread(df, [*keys, text])
+        spread(df.dropna(subset=list(keys)), [row])
         .withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .withColumn("_gap", F.xxhash64(*keys, F.expr(before), F.expr(after)))
-        .drop("_cut")
+        .select(row, F.xxhash64(*keys, F.expr(before), F.expr(after)).alias("_gap"))
     )

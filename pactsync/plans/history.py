@@ -14,11 +14,11 @@ from pactsync.columns import ARRIVAL_ORDER, KEY, LINE, START, STATUS, VALUES
 from pactsync.functions.dates import hour_of, month_of
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
-from pactsync.operators.sequences import with_neighbours, with_running
+from pactsync.operators.sequences import number_changes, with_neighbours
 from pactsync.plans.reports import clean_report, contracts_per_key
 from pactsync.sinks.snapshots import open_table
 from pactsync.sources.tables import CONTRACTS, ROWS, read_table, read_tables
-from pactsync.workspace import materialize
+from pactsync.workspace import materialize, temporary_stages
 
 SECONDS_PER_DAY = 86_400
 
@@ -41,19 +41,14 @@ def keep_changes(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def build_history(rows: DataFrame) -> DataFrame:
     """Each key's successive values as numbered versions with gapless validity intervals."""
-    starts = keep_changes(to_observations(clean_report(rows, ARRIVAL_ORDER)), VALUES)
-    numbered = with_running(
-        starts.selectExpr(*KEY, "1L AS version_no", *VALUES, "received_at"),
-        keys=KEY,
-        order=["received_at"],
-        span=hour_of("received_at"),
-        version_no=F.sum,
-    )
-    return link_in_time(numbered, ["received_at"]).selectExpr(
-        *KEY, "version_no", *VALUES, "received_at AS valid_from", "next.received_at AS valid_to"
+    observations = to_observations(clean_report(rows, ARRIVAL_ORDER))
+    changes = number_changes(observations, KEY, "received_at", hour_of("received_at"), VALUES)
+    return changes.selectExpr(
+        *KEY, "number AS version_no", *VALUES, "received_at AS valid_from", "until AS valid_to"
     )
 
 
+@temporary_stages()
 def contract_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pactsync.operators import sequences
 from pactsync.operators.joins import broadcast_if_small
 from pactsync.operators.merge import last_per_key, update_matched
-from pactsync.operators.sequences import with_neighbours, with_running
+from pactsync.operators.sequences import number_changes, with_neighbours, with_running
 from pactsync.operators.similarity import one_edit_join
+from pactsync.plans.history import build_history
 from pactsync.plans.summaries import monthly_contract_starts
+from pactsync.sources.tables import ROWS, read_table
 from tests.support import configured, executed_plan
 
 ROW_COUNT = 90_000
@@ -63,6 +66,19 @@ def test_ordered_computations_split_a_hot_key(skewed):
     span = F.expr("id DIV 300")
     assert largest_share(with_neighbours(skewed, ["key"], ["id"], span, ["id"])) < 0.1
     assert largest_share(with_running(skewed, ["key"], ["id"], span, value=F.max)) < 0.1
+    assert largest_share(number_changes(skewed, ["key"], "id", span, ["value"])) < 0.1
+
+
+def test_the_history_takes_four_exchanges(spark, small_dir, monkeypatch):
+    plans = []
+
+    def note_and_store(df, store=sequences.materialize):
+        plans.append(executed_plan(df))
+        return store(df)
+
+    monkeypatch.setattr(sequences, "materialize", note_and_store)
+    plans.append(executed_plan(build_history(read_table(spark, small_dir, ROWS))))
+    assert "".join(plans).count("Exchange") <= 4
 
 
 @pytest.mark.parametrize("max_rows, is_broadcast", [(5, True), (4, False)])
@@ -71,6 +87,9 @@ def test_a_table_is_broadcast_only_after_it_was_counted(spark, skewed, max_rows,
     assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 
-def test_exploded_rows_are_not_broadcast_on_their_size_before(spark):
+def test_gaps_are_shuffled_without_their_text_and_never_broadcast(spark):
     left, right = (spark.range(50).selectExpr("1 AS key", f"hex(id) AS {name}") for name in "ab")
-    assert "Broadcast" not in executed_plan(one_edit_join(left, right, ["key"], "a", "b"))
+    plan = re.sub(r"#\d+L?", "", executed_plan(one_edit_join(left, right, ["key"], "a", "b")))
+    assert "SortMergeJoin [_gap]" in plan
+    shuffled = re.findall(r"hashpartitioning\(_gap.*\n.* Project \[(\w+), xxhash64.* AS _gap]", plan)
+    assert shuffled == ["_left", "_right"]
