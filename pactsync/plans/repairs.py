@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.columns import ARRIVAL_ORDER, CODE, KEY, OUTCOME, STANDARD_LAYOUT, START, STATUS, YEAR
-from pactsync.functions.dates import parse_month_first_date
+from pactsync.functions.dates import parse_date, parse_month_first_date
+from pactsync.operators.bitsets import count_numbers
+from pactsync.operators.cleaning import compute_once
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
-from pactsync.plans.deliveries import weigh_day_order
 from pactsync.plans.loading import REFUSED_FILES, apply_files
 from pactsync.plans.matching import loose_form
 from pactsync.plans.refresh import apply_updates, open_contracts
-from pactsync.plans.reports import last_known_status, parse_report
+from pactsync.plans.reports import accept_report, last_known_status, parse_report
 from pactsync.plans.updates import Updates, reduce_report, reduce_rows
 from pactsync.sinks.snapshots import open_table
 from pactsync.sources.report_files import detect_formats
 from pactsync.sources.tables import FILES, ROWS, read_table
+from pactsync.workspace import temporary_stages
+
+# One date that reads only month first may be a typing error.
+MIN_MONTH_FIRST_LINES = 2
 
 
 def reduce_with_known_statuses(rows: DataFrame) -> Updates:
@@ -28,6 +33,7 @@ def reduce_with_known_statuses(rows: DataFrame) -> Updates:
     return replace(updates, reduced=updates.reduced.withColumn(STATUS, F.col("known")))
 
 
+@temporary_stages()
 def refresh_keeping_known_statuses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,15 +44,36 @@ def refresh_keeping_known_statuses(
     return table.read().select(*OUTCOME)
 
 
+def find_month_first_deliveries(rows: DataFrame) -> DataFrame:
+    """The deliveries with several lines that read only month first, and fewer the other way."""
+    text = F.col(STANDARD_LAYOUT.date)
+    readings = {"day_first": parse_date(text), "month_first": parse_month_first_date(text)}
+    readable = compute_once(accept_report(rows), {n: F.isnotnull(d) for n, d in readings.items()})
+    telling = readable.where("day_first != month_first")
+    return (
+        count_numbers(telling, ["report_id", "month_first"], "line_no")
+        .groupBy("report_id")
+        .agg(
+            F.expr("sum(IF(month_first, 0, distinct_count)) AS day_first_only"),
+            F.expr("sum(IF(month_first, distinct_count, 0)) AS month_first_only"),
+        )
+        .where(f"month_first_only >= {MIN_MONTH_FIRST_LINES} AND month_first_only > day_first_only")
+    )
+
+
 def reduce_month_first(rows: DataFrame, suspects: DataFrame) -> Updates:
-    """The updates in the rows, with the dates of the ``suspects`` deliveries read month first."""
+    """The updates in the rows, with the dates of the ``suspects`` deliveries read month first.
+
+    A date that can only be read day first keeps that reading.
+    """
     parsed = parse_report(rows, [*ARRIVAL_ORDER, STANDARD_LAYOUT.date])
-    marked = lookup(parsed, suspects.select("report_id", "suspect"), ["report_id"])
+    marked = lookup(parsed, suspects.selectExpr("report_id", "true AS suspect"), ["report_id"])
     month_first = parse_month_first_date(F.col(STANDARD_LAYOUT.date))
-    date = F.when(F.col("suspect"), month_first).otherwise(F.col(START))
+    date = F.coalesce(F.when(F.col("suspect"), month_first), START)
     return reduce_report(marked.withColumn(START, date).drop(STANDARD_LAYOUT.date, "suspect"))
 
 
+@temporary_stages()
 def refresh_with_month_first_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +83,7 @@ def refresh_with_month_first_repair(
     """
     rows = read_table(spark, data_dir, ROWS)
     suspects = open_table(spark, output_dir, "month_first_deliveries")
-    suspects.publish(weigh_day_order(rows).where("suspect"))
+    suspects.publish(find_month_first_deliveries(rows))
     table = open_contracts(spark, data_dir, output_dir)
     apply_updates(table, reduce_month_first(rows, suspects.read()))
     return table.read().select(*OUTCOME)
@@ -80,6 +107,7 @@ def respell_codes(updates: Updates, contracts: DataFrame) -> Updates:
     return replace(updates, reduced=winners)
 
 
+@temporary_stages()
 def refresh_with_loose_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +118,7 @@ def refresh_with_loose_matches(
     return table.read().select(*OUTCOME)
 
 
+@temporary_stages()
 def refresh_with_recovered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

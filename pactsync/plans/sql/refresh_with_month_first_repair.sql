@@ -8,13 +8,19 @@ WITH readings AS (
         END AS month_first
     FROM parsed
 ),
+evidence AS (
+    SELECT
+        report_id,
+        count(DISTINCT line_no) FILTER (month_first IS NOT NULL AND inicio_vigencia IS NULL) AS pro,
+        count(DISTINCT line_no) FILTER (month_first IS NULL AND inicio_vigencia IS NOT NULL) AS con
+    FROM readings
+    GROUP BY report_id
+),
 repaired AS (
     SELECT * REPLACE (
-        if(count(month_first) OVER delivery > count(inicio_vigencia) OVER delivery,
-           month_first, inicio_vigencia) AS inicio_vigencia
+        coalesce(if(pro >= 2 AND pro > con, month_first, NULL), inicio_vigencia) AS inicio_vigencia
     )
-    FROM readings
-    WINDOW delivery AS (PARTITION BY report_id)
+    FROM readings JOIN evidence USING (report_id)
 ),
 chosen AS (
     SELECT * FROM repaired

@@ -27,16 +27,29 @@ def test_a_missing_status_erases_nothing(spark, tmp_path):
     )
 
 
-def test_only_suspect_deliveries_are_read_month_first(spark, tmp_path):
-    suspect = delivery(1, line("A", date="5/13/2024"), line("B"), line("C", date="2024-05-01"))
+def test_only_deliveries_with_several_signs_are_read_month_first(spark, tmp_path):
+    # By delivery and code: the date as written and as it should be stored.
+    dates = {
+        (1, "A"): ("5/13/2024", "2024-05-13"),
+        (1, "B"): ("6/14/2024", "2024-06-14"),
+        (1, "C"): ("1/5/2024", "2024-01-05"),
+        (1, "D"): ("2024-05-01", "2024-05-01"),
+        (1, "E"): ("25/04/2024", "2024-04-25"),
+        (2, "F"): ("04/13/2024", "1990-01-01"),
+        (2, "G"): ("03/04/2024", "2024-04-03"),
+    }
+    first, second = (
+        delivery(n, *(line(key[1], date=date) for key, (date, _) in dates.items() if key[0] == n))
+        for n in (1, 2)
+    )
     data_dir = write_tables(
         tmp_path,
-        report_rows=suspect + delivery(2, line("D")),
-        tb_contratos=[contract(*row) for row in enumerate("ABCD")],
+        report_rows=first + second * 2,
+        tb_contratos=[contract(*row) for row in enumerate("ABCDEFG")],
     )
     result = repairs.refresh_with_month_first_repair(spark, data_dir, f"{tmp_path}/out")
     assert bag(result.selectExpr("cod_contrato", "string(inicio_vigencia)")) == bag(
-        [("A", "2024-05-13"), ("B", "2024-01-05"), ("C", "2024-05-01"), ("D", "2024-05-01")]
+        (code, stored) for (_, code), (_, stored) in dates.items()
     )
     listed = read_snapshot(spark, f"{tmp_path}/out/month_first_deliveries")
     assert bag(listed.select("report_id")) == bag([(1,)])
