@@ -129,7 +129,8 @@ def _weigh_subtrees(
     counts = grams["n"].to_numpy()
     zeros, ones = (np.bincount(node_of, ((bits == bit) * counts).ravel()) for bit in (0, 1))
     # A leaf has only its own estimate, so that also stands in for its children's.
-    offsets, scales, above = _weigh_levels(Nodes(nodes, zeros, ones, _log_kt(zeros, ones)), depth - 1)
+    deepest = Nodes(nodes, zeros, ones, _log_kt(zeros, ones))
+    offsets, scales, above = _weigh_levels(deepest, depth - 1)
     p_one = offsets + scales * _kt_estimate(zeros, ones)
     return leaves, bits, p_one[node_of].reshape(bits.shape), above
 

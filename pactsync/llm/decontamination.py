@@ -159,7 +159,7 @@ class BenchmarkSearch:
                 numbers = np.array(words, np.uint32)
                 by_width[width][item] = np.lib.stride_tricks.sliding_window_view(numbers, width)
         self._tables = [
-            ShiftTable(np.vstack([*held.values()]), np.repeat([*held], lengths_of([*held.values()])))
+            ShiftTable(np.vstack([*held.values()]), np.repeat([*held], [*map(len, held.values())]))
             for held in by_width.values()
         ]
 

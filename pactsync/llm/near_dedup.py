@@ -129,7 +129,7 @@ def near_duplicate_classes(
     )
     components = _link_texts(distinct, texts, 1 - Fraction(str(threshold)))
 
-    labelled = materialize(_labelled(distinct.select("id", "doc_id", "digest", "n_rows"), components))
+    labelled = materialize(_labelled(distinct.drop("n_words", "parity", "buckets"), components))
     classes = labelled.groupBy("component").agg(
         F.min("doc_id").alias("class_id"), F.sum("n_rows").alias("class_size")
     )
@@ -151,7 +151,8 @@ def _link_texts(distinct: DataFrame, texts: DataFrame, edit_share: Fraction) ->
     postings = distinct.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = materialize(postings.join(hashed(shared), "bucket", "left_semi"))
-    profiles = materialize(distinct.join(members, "id", "left_semi").select("id", "n_words", "parity"))
+    profiles = distinct.select("id", "n_words", "parity")
+    profiles = materialize(profiles.join(members, "id", "left_semi"))
     wanted = texts.select("id", "text").join(hashed(profiles), "id", "left_semi")
     wanted = materialize(wanted.dropDuplicates(["id"]))
 
@@ -160,7 +161,8 @@ def _link_texts(distinct: DataFrame, texts: DataFrame, edit_share: Fraction) ->
     tried = materialize(with_leaders.where("a != b").distinct())
     components = connected_components(_aligned(tried, wanted, edit_share))
 
-    unconnected = _unconnected_pairs(materialize(_labelled(members, components)), profiles, edit_share)
+    labelled = materialize(_labelled(members, components))
+    unconnected = _unconnected_pairs(labelled, profiles, edit_share)
     links = _aligned(unconnected.join(tried, ["a", "b"], "left_anti"), wanted, edit_share)
     return components if links.isEmpty() else connected_components(links.union(components))
 
@@ -182,7 +184,8 @@ def _unconnected_pairs(members: DataFrame, profiles: DataFrame, edit_share: Frac
     rows = materialize(
         lookup(members, mixed, ["bucket"], "inner")
         .join(profiles, "id")
-        .select(*members.columns, "n_words", "parity", F.expr("component = largest.component AS main"))
+        .withColumn("main", F.expr("component = largest.component"))
+        .drop("largest", "parts")
     )
     apart = F.expr("x.bucket = y.bucket AND (y.main OR y.component < x.component)")
     pairs = rows.where("NOT main").alias("x").join(

@@ -100,9 +100,8 @@ def score_documents(
     train_tokens = totals["tokens"] or 0
     log_total = math.log10(train_tokens + SMOOTHING * (totals["distinct"] + 1))
 
-    frequent = spark.sparkContext.broadcast(
-        _FrequentEntries(*(_most_frequent(model, broadcast_rows) for model in (words, grams)), depth)
-    )
+    heads = (_most_frequent(model, broadcast_rows) for model in (words, grams))
+    frequent = spark.sparkContext.broadcast(_FrequentEntries(*heads, depth))
     schema = (
         "n_bytes BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, score DOUBLE, "
         "words ARRAY<BINARY>, grams ARRAY<BIGINT>"

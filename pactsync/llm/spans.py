@@ -15,6 +15,9 @@ from pactsync.workspace import materialize
 
 # Offsets count the UTF-8 bytes of the original text from 0. The end is not part of the span.
 SPAN_SCHEMA = f"{DOC_KEY_SCHEMA}, start BIGINT, end BIGINT"
+_RESULT_SCHEMA = (
+    "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY"
+)
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -25,7 +28,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     # A text has fewer than 2**31 bytes, so both offsets fit one number that sorts by the start.
     packed = F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("packed")
     by_document = materialize(spans.groupBy(*DOC_KEY).agg(packed))
-    rows = docs.select("doc_id", *doc_key(), text_bytes()).join(hashed(by_document), DOC_KEY, "left")
+    rows = docs.select("doc_id", *doc_key(), text_bytes())
+    rows = rows.join(hashed(by_document), DOC_KEY, "left").drop(*DOC_KEY)
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
@@ -38,19 +42,4 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 "kept": list(map(_outside, texts, merged)),
             }
 
-    schema = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY"
-    return map_chunks(rows.select("doc_id", "text", "packed"), cut, schema)
-
-
-def _merge(packed: np.ndarray | None) -> list[tuple[int, int]]:
-    if packed is None:
-        return []
-    starts, ends = np.divmod(np.sort(packed), 1 << 32)
-    ends = np.maximum.accumulate(ends)
-    gaps = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
-
-
-def _outside(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return map_chunks(rows, cut, _RESULT_SCHEMA)

@@ -105,8 +105,8 @@ def _repeats(pieces: DataFrame, window: int, anchor_bytes: int, max_segments: in
         return distinct.join(hashed(anchors), "anchor", "left_semi")
 
     if not sizes.where(crowded).isEmpty():
-        rest = materialize(spread(segments_of(sizes.where(crowded)).select(*_PLACE, "text"), _PLACE))
-        spans = spans.union(_repeats(rest, window, window, max_segments))
+        rest = spread(segments_of(sizes.where(crowded)).select(*_PLACE, "text"), _PLACE)
+        spans = spans.union(_repeats(materialize(rest), window, window, max_segments))
     return spans.union(_search_shards(materialize(segments_of(sizes.where(~crowded))), window))
 
 
@@ -185,7 +185,7 @@ def _hash_strings(data: bytes, length: int) -> np.ndarray:
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each stretch of ``width`` hashes, the first position of the smallest, by their high bits."""
+    """For each stretch of ``width`` hashes, the first position with the smallest high bits."""
     keys = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < width:

@@ -63,7 +63,8 @@ class TokenCounter:
 
     def _symbols(self, text: bytes) -> np.ndarray:
         spaced = f" {text.decode(errors='replace')}" if text else ""
-        return self._transducer.rules.symbol_of.take(np.frombuffer(spaced.encode("utf-32-le"), "<i4"))
+        code_points = np.frombuffer(spaced.encode("utf-32-le"), "<i4")
+        return self._transducer.rules.symbol_of.take(code_points)
 
     def _scan(self, state: int, chunks: np.ndarray) -> tuple[int, np.ndarray]:
         """The state after the last chunk, and the tokens emitted up to the end of each chunk."""
@@ -96,7 +97,7 @@ class TokenCounter:
             reached, counts = self._transducer.run(wanted.astype(np.int32), chunks[numbers])
             exits = numbers + 1 << _STATE_BITS | reached
             maps = np.hstack([maps, [wanted, exits, counts]])
-            # In a run such as "aaaa…" a state that one chunk lacks is lacking in the next ones too.
+            # In a run such as "aaaa…" the next chunks lack the same state as well.
             lacking = exits[~np.isin(exits, maps[0])]
             ahead = lacking[:, None] + (np.arange(reach) << _STATE_BITS)
             wanted = np.setdiff1d(ahead[ahead >> _STATE_BITS < len(chunks)], maps[0])

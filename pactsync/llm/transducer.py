@@ -64,7 +64,8 @@ class MergeRules:
         utf8_sizes = np.searchsorted([0, 0x80, 0x800, 0x10000], np.arange(0x110000), "right")
         symbol_of = utf8_sizes.astype(np.uint16)
         symbol_of[[*map(ord, known)]] = 1
-        symbol_of[[*map(ord, self.alphabet)]] = _FIRST_MERGING_SYMBOL + np.arange(len(self.alphabet))
+        for symbol, character in enumerate(self.alphabet, _FIRST_MERGING_SYMBOL):
+            symbol_of[ord(character)] = symbol
         symbol_of[ord(" ")] = symbol_of[ord(SPACE_MARK)]
         return symbol_of
 
@@ -161,7 +162,7 @@ class CountingTransducer:
         return fresh, fresh._number(self._states[state])
 
     def run(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Feed each row of symbols to its state. Return the states reached and the tokens emitted."""
+        """Feed each row of symbols to its state. Return the new states and the tokens emitted."""
         counts = np.zeros(len(states), np.int32)
         for column in np.ascontiguousarray(symbols.T):
             cells = states * self._width + column

@@ -40,7 +40,8 @@ UNITS = ("line", "sentence")
 MIN_WORDS = 20
 
 _DIGEST = ["digest_high", "digest_low"]
-_PUNCTUATION_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_PUNCTUATION = string.punctuation.encode()
+_PUNCTUATION_TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
 
 def hash_units(text: bytes, units: Sequence[str], min_words: int) -> dict[tuple[int, int], bytes]:

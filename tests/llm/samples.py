@@ -16,7 +16,9 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = "doc doc_rank doc_tag id kept start row score n_words lines words rank a.b".split()
-SYLLABLES = "ba be bo da de di ka ko la le li ma mi mo na ne no ra re ri sa so ta te ti vé zü".split()
+SYLLABLES = (
+    "ba be bo da de di ka ko la le li ma mi mo na ne no ra re ri sa so ta te ti vé zü".split()
+)
 
 
 def prose(rng: random.Random, n_words: int, syllables: list[str] = SYLLABLES) -> str:

@@ -42,7 +42,8 @@ def test_all_occurrences_are_found_in_one_part_or_many(spark, max_part_bytes):
 
     long = prose(rng, 40)
     items = [(n, babble(rng.choice([5, 7, 9, 10, 11, 30]))) for n in range(30)]
-    items += [(40, long), (40, long), (100, long), (None, "X"), (41, None), (42, "..."), (43, "p q")]
+    items += [(40, long), (40, long), (100, long), (None, "X")]
+    items += [(41, None), (42, "..."), (43, "p q")]
     rows = [(n, babble(rng.randint(0, 400))) for n in range(60)] + [(60, "p"), (61, "q")]
     rows += [(62, long), (63, f"{prose(rng, 20_000)} {long[30:]}"), *odd_documents(long_words=9)]
     found = find_benchmark_passages(

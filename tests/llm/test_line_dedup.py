@@ -60,7 +60,8 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     docs = frame(spark, [(1, "a b\nc d"), (2, "c d\n\na b"), (3, "a b\ne"), (4, None), (5, "")])
     result = drop_similar_lines(docs)
     assert result.columns == docs.columns
-    assert set(bag(result.select("doc_id", "text"))) == {(1, "a b\nc d"), (3, "e"), (4, None), (5, "")}
+    texts = bag(result.select("doc_id", "text"))
+    assert set(texts) == {(1, "a b\nc d"), (3, "e"), (4, None), (5, "")}
 
 
 def test_a_threshold_out_of_range_is_refused(spark):

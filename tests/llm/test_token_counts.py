@@ -57,7 +57,8 @@ def test_the_table_may_be_dropped_in_the_middle_of_a_text(rules, library, monkey
 def test_odd_rows_are_counted_one_by_one(spark, library):
     rows = odd_documents(long_words=200_000)
     assert bag(count_tokens(frame(spark, rows), tokenizer_file(MODEL_FILE))) == Counter(
-        (doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows
+        (doc_id, len((text or "").encode()), len(library.encode(text or "")))
+        for doc_id, text in rows
     )
 
 

@@ -15,7 +15,8 @@ def test_plain_line_hashing_equals_a_set_of_seen_lines(spark):
     rng = random.Random(1)
     lines = [prose(rng, rng.randint(0, 3)) for _ in range(150)]
     spellings = [str, str.upper, " {}!".format, lambda line: line.replace(" ", ",\t")]
-    texts = ["\n".join(rng.choice(spellings)(rng.choice(lines)) for _ in range(6)) for _ in range(60)]
+    respelled = [spell(line) for line in lines for spell in spellings]
+    texts = ["\n".join(rng.choices(respelled, k=6)) for _ in range(60)]
     rows = [*enumerate(texts), *odd_documents()]
     docs = frame(spark, rows)
 
