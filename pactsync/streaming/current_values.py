@@ -6,46 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pactsync.columns import ARRIVAL_ORDER, FILE_ORDER, KEY, KEY_DDL, OUTCOME, VALUES, VALUES_DDL
-from pactsync.operators.joins import lookup
-from pactsync.operators.merge import last_per_key
+from pactsync.operators.merge import last_per_key, update_matched
 from pactsync.operators.schema import ensure_columns
 from pactsync.plans.loading import REFUSED_FILES, reduce_files
 from pactsync.plans.reports import clean_report
 from pactsync.sources.report_files import decode_files
 from pactsync.sources.tables import CONTRACTS, FILES, ROWS, read_table, stream_table
 from pactsync.streaming.job import StreamJob
-from pactsync.streaming.tables import BatchTable
-
-_INITIAL_COPY = -1
+from pactsync.streaming.tables import BatchTable, fixed_table
 
 
 class ContractRefresh(StreamJob):
-    """Keep a stored copy of ``contracts``, which has unique ids, refreshed from report rows.
+    """Keep a stored copy of ``contracts`` refreshed from report rows.
 
-    A batch appends new versions of only the rows it matches, each with its place in arrival order.
-    The latest version of a row counts, so a row that is streamed late cannot undo a newer one.
+    The copy is stored once. A batch commits only its last update of each key, with its place in
+    arrival order, and so reads nothing but itself. Readers lay the latest updates over the copy,
+    which also keeps a row that is streamed late from undoing a newer one.
     """
 
     def __init__(self, contracts: DataFrame, folder: str | None = None):
         super().__init__(contracts.sparkSession, folder)
-        self._contracts = ensure_columns(contracts, StructType.fromDDL(VALUES_DDL))
-        self._table = BatchTable(
-            self,
-            CONTRACTS,
-            self._contracts.schema.toNullable().toDDL(),
-            combine=lambda versions: last_per_key(versions, ["id"], ARRIVAL_ORDER),
-        )
-        self._table.add(self._contracts, _INITIAL_COPY)
+        widened = ensure_columns(contracts, StructType.fromDDL(VALUES_DDL))
+        self._contracts = fixed_table(self, CONTRACTS, widened, divide_by=())
+        self._updates = BatchTable(self, "updates", f"{KEY_DDL}, {VALUES_DDL}", self._last_rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_report(stream, ARRIVAL_ORDER)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        updates = last_per_key(batch, KEY, ARRIVAL_ORDER)
-        self._table.add(lookup(self._contracts.drop(*VALUES), updates, KEY, "inner"), batch_id)
+        self._updates.add(self._last_rows(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return update_matched(self._contracts.read(), self._updates.read(), KEY, VALUES)
+
+    @staticmethod
+    def _last_rows(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, KEY, ARRIVAL_ORDER)
 
 
 def stream_refresh_contracts(

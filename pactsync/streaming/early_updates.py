@@ -85,6 +85,7 @@ class EarlyUpdates(StreamJob):
             "events",
             f"{KEY_DDL}, moment TIMESTAMP_NTZ, id BIGINT, report_id BIGINT, line_no BIGINT, "
             + VALUES_DDL,
+            divide_by=KEY,
         )
         self._held = KeyedTable(
             self,
@@ -98,12 +99,12 @@ class EarlyUpdates(StreamJob):
         arrived = self._events.read_last_batch()
         earliest, latest = time_range(arrived, "moment")
         hold_time, moment = F.expr(HOLD_TIME), F.col("moment")
-        events = self._events.read(moment.between(earliest - hold_time, latest + hold_time))
+        nearby = moment.between(earliest - hold_time, latest + hold_time)
+        events = self._events.read(nearby, among=arrived)
 
         entries = events.where(F.isnotnull("id") & (moment >= earliest))
-        affected = lookup(entries, arrived.select(*KEY).distinct(), KEY, "left_semi")
         lines = events.where("id IS NULL").drop("id").withColumnRenamed("moment", "received_at")
-        contracts = affected.selectExpr("id", *KEY, "moment AS criado_em")
+        contracts = entries.selectExpr("id", *KEY, "moment AS criado_em")
         self._held.upsert(held_updates(lines, contracts), batch_id)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pactsync.operators.joins import lookup
 from pactsync.plans.reports import USABLE, contracts_per_key, parse_report, pool_unusable
 from pactsync.sources.tables import CONTRACTS, ROWS, read_table, stream_table
 from pactsync.streaming.job import StreamJob
-from pactsync.streaming.tables import BatchTable
+from pactsync.streaming.tables import BatchTable, fixed_table
 from pactsync.workspace import materialize
 
 _COUNTS = ("rows_read", "rows_clean", "rows_matched")
@@ -35,6 +35,7 @@ class LineSorter(StreamJob):
             "delivered_lines",
             "report_id BIGINT, block BIGINT, mask BIGINT",
             combine=lambda masks: merge_masks(masks, ["report_id"]),
+            divide_by=["report_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ class LineSorter(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch.distinct())
-        delivered = self._delivered.read(among=lines.select("report_id").distinct())
+        delivered = self._delivered.read(among=lines)
         new = drop_members(lines, delivered, ["report_id"], "line_no")
         self.clean.add(new.where(USABLE).drop(*REPORT_FIELDS), batch_id)
         self.quarantine.add(new.where(f"NOT {USABLE}"), batch_id)
@@ -75,7 +76,7 @@ class DailyIntake(StreamJob):
 
     def __init__(self, contracts: DataFrame, folder: str | None = None):
         super().__init__(contracts.sparkSession, folder)
-        self._stored_keys = contracts_per_key(contracts)
+        self._stored_keys = fixed_table(self, "contract_keys", contracts_per_key(contracts), KEY)
         schema = "received_on DATE, " + ", ".join(f"{name} BIGINT" for name in _COUNTS)
         self._days = BatchTable(self, "daily_intake", schema, combine=self._add_up)
 
@@ -84,8 +85,8 @@ class DailyIntake(StreamJob):
         return pooled.selectExpr("CAST(received_at AS DATE) AS received_on", *KEY)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        per_key = batch.groupBy("received_on", *KEY).agg(F.expr("count(*) AS rows_read"))
-        counts = lookup(per_key, self._stored_keys, KEY).selectExpr(
+        per_key = materialize(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS rows_read")))
+        counts = lookup(per_key, self._stored_keys.read(among=per_key), KEY).selectExpr(
             "received_on",
             "rows_read",
             f"IF({CODE} IS NULL, 0, rows_read) AS rows_clean",

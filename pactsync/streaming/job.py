@@ -9,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pactsync.workspace import new_folder, temporary_stages
 
+# Into how many parts a new job divides the tables that it looks keys up in.
+STATE_PARTS_SETTING = "spark.pactsync.state.parts"
+DEFAULT_STATE_PARTS = 16
+
 
 class StreamJob(ABC):
     """A stream that keeps tables current. Its checkpoint and its tables all lie in ``folder``.
@@ -20,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
+        self.state_parts = int(spark.conf.get(STATE_PARTS_SETTING, str(DEFAULT_STATE_PARTS)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself."""

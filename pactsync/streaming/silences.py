@@ -38,7 +38,7 @@ class SilenceAlerts(StreamJob):
     """Keep one alert per silence. Time is the latest ``received_at`` so far, not the wall clock.
 
     A batch looks again at its own keys, whose silences it may end or split, and at the keys that
-    its step of the clock takes past the limit.
+    its step of the clock takes past the limit. Those it finds in an index by day.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -48,12 +48,17 @@ class SilenceAlerts(StreamJob):
             "sightings",
             f"{KEY_DDL}, month DATE, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ",
             combine=merge_sightings,
+            divide_by=KEY,
+        )
+        self._by_day = BatchTable(
+            self, "by_day", f"day DATE, {KEY_DDL}, last_seen_at TIMESTAMP_NTZ", divide_by=["day"]
         )
         self._alerts = KeyedTable(
             self,
             "silences",
             f"{KEY_DDL}, last_seen_at TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ",
             keys=[*KEY, "last_seen_at"],
+            divide_by=KEY,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -68,11 +73,18 @@ class SilenceAlerts(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.add(merge_sightings(batch), batch_id)
         arrived = self._sightings.read_last_batch()
-        before = F.lit(self._alerts.notes().get("clock", "0001-01-01")).cast("timestamp_ntz")
+        days = arrived.selectExpr("date(last_seen_at) AS day", *KEY, "last_seen_at")
+        self._by_day.add(days, batch_id)
+        before = F.lit(self._alerts.notes().get("clock")).cast("timestamp_ntz")
         clock = arrived.select(F.greatest(F.max("last_seen_at"), before).cast("string")).first()[0]
-        now, limit = F.lit(clock).cast("timestamp_ntz"), F.expr(SILENCE)
+        now = F.lit(clock).cast("timestamp_ntz")
 
-        expiring = self._sightings.read(F.col("last_seen_at").between(before - limit, now - limit))
+        passed = [moment - F.expr(SILENCE) for moment in (before, now)]
+        passed_days = F.explode(F.sequence(*(moment.cast("date") for moment in passed)))
+        expiring = self._by_day.read(
+            F.col("last_seen_at").between(*passed),
+            among=self.spark.range(1, numPartitions=1).select(passed_days.alias("day")),
+        )
         keys = materialize(arrived.select(*KEY).union(expiring.select(*KEY)).distinct())
         self._alerts.replace(
             old=self._alerts.read(among=keys),

@@ -12,7 +12,7 @@ from pactsync.plans.history import keep_changes, to_observations
 from pactsync.plans.reports import clean_report
 from pactsync.sources.tables import CONTRACTS, ROWS, read_table, stream_table
 from pactsync.streaming.job import StreamJob
-from pactsync.streaming.tables import BatchTable, KeyedTable, time_range
+from pactsync.streaming.tables import BatchTable, KeyedTable, fixed_table, time_range
 from pactsync.workspace import materialize
 
 
@@ -41,18 +41,20 @@ class StatusLog(StreamJob):
 
     def __init__(self, contracts: DataFrame, folder: str | None = None):
         super().__init__(contracts.sparkSession, folder)
-        self._contracts = contracts.select("id", *KEY, STATUS)
+        self._contracts = fixed_table(self, CONTRACTS, contracts.select("id", *KEY, STATUS), KEY)
         self._observations = BatchTable(
             self,
             "observations",
             f"{KEY_DDL}, received_at TIMESTAMP_NTZ, {STATUS} STRING",
             combine=to_observations,
+            divide_by=KEY,
         )
         self._log = KeyedTable(
             self,
             "status_changes",
             "id BIGINT, changed_at TIMESTAMP_NTZ, old_status STRING, new_status STRING",
             keys=["id", "changed_at"],
+            divide_by=["id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,13 +64,12 @@ class StatusLog(StreamJob):
         self._observations.add(to_observations(batch), batch_id)
         arrived = self._observations.read_last_batch()
         since, _ = time_range(arrived, "received_at")
-        keys = materialize(arrived.select(*KEY).distinct())
 
-        contracts = lookup(self._contracts, keys, KEY, "left_semi")
-        logged = self._log.read(among=contracts.select("id"))
+        contracts = materialize(self._contracts.read(among=arrived))
+        logged = self._log.read(among=contracts)
         settled = logged.where(F.col("changed_at") < since).withColumnRenamed("new_status", STATUS)
         status_then = last_per_key(settled, ["id"], ["changed_at"])
-        recent = self._observations.read(F.col("received_at") >= since, among=keys)
+        recent = self._observations.read(F.col("received_at") >= since, among=arrived)
         self._log.replace(
             old=logged.where(F.col("changed_at") >= since),
             new=status_changes(recent, update_matched(contracts, status_then, ["id"], [STATUS])),

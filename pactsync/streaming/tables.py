@@ -1,8 +1,15 @@
-"""Tables that take each micro-batch exactly once, at a cost that follows the batch's size."""
+"""Tables that take each micro-batch exactly once, and of which a batch reads only its own parts.
+
+A table that batches look things up in is divided by a hash of its key. Within a part, the folders
+of every `COMPACT_AFTER_BATCHES` batches are merged into one, and so many of those into one again.
+A row is thus rewritten, and the list of folders grows, only with the logarithm of the batches.
+"""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,26 +18,38 @@ from pyspark.sql.types import StructType
 
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import last_per_key
-from pactsync.sinks.snapshots import SnapshotTable
+from pactsync.sinks.snapshots import Snapshot, SnapshotTable
 from pactsync.streaming.job import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
-COMPACT_AFTER_BATCHES = 32
+COMPACT_AFTER_BATCHES = 8
+
+_PART = "part_no"
+_BEFORE_FIRST_BATCH = -1
 
 
 class BatchTable:
     """A table of ``job`` to which batches are appended, each together with its id.
 
     ``combine`` reduces the rows of several batches to the table's content, for example to the
-    latest row per key; each batch must already be reduced in itself. Readers apply it, and it is
-    made permanent whenever `COMPACT_AFTER_BATCHES` have piled up.
+    latest row per key; each batch must already be reduced in itself. Readers apply it, and merging
+    folders makes it permanent. Rows that it combines must agree in the columns ``divide_by``.
     """
 
-    def __init__(self, job: StreamJob, name: str, schema: str, combine: Transform | None = None):
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        schema: str,
+        combine: Transform | None = None,
+        divide_by: Sequence[str] = (),
+    ):
         self._table = SnapshotTable(job.spark, f"{job.folder}/{name}")
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
+        self._divide_by = divide_by
+        self._n_parts = self.notes().get("parts", job.state_parts)
 
     def notes(self) -> dict[str, Any]:
         """The id of the last committed batch, and the notes that came with it."""
@@ -41,42 +60,96 @@ class BatchTable:
         stored = self._table.snapshot()
         if stored.version and stored.notes["batch_id"] >= batch_id:
             return
-        if self._combine and len(stored.folders) >= COMPACT_AFTER_BATCHES:
-            with self._table.transaction() as transaction:
-                transaction.overwrite(self._combine(transaction.read()))
-                transaction.notes.update(stored.notes)
+        self._compact(stored)
         with self._table.transaction() as transaction:
-            transaction.append(rows)
-            transaction.notes.update(notes, batch_id=batch_id)
+            before = set(transaction.pending.folders)
+            transaction.append(self._with_part(rows), _PART if self._divide_by else None)
+            writes = Counter(stored.notes.get("writes"))
+            writes.update(map(self._part_of, set(transaction.pending.folders) - before))
+            transaction.notes.update(notes, batch_id=batch_id, parts=self._n_parts, writes=writes)
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table's content, which is empty before the first batch.
 
-        With ``where`` or ``among``, a frame of distinct keys, just those stored rows are combined
-        that pass the filter and have one of the keys.
+        With ``where`` or ``among``, just those stored rows are combined that pass the filter and
+        agree with a row of ``among`` in the columns ``divide_by``. No other part is opened.
         """
         stored = self._table.snapshot()
-        if not stored.folders:
+        parts = self._folders_by_part(stored)
+        if parts and among is not None:
+            touched = self._with_part(among).select(_PART).distinct().collect()
+            parts = {name: parts[name] for (n,) in touched if (name := f"{_PART}={n}") in parts}
+        if not parts:
             return self._table.spark.createDataFrame([], self._schema).limit(0)
-        rows = self._table.read_folders(stored, stored.folders)
+        rows = self._table.read_folders(stored, list(chain.from_iterable(parts.values())))
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
-        if self._combine and len(stored.folders) > 1:
+            rows = lookup(rows, among.select(*self._divide_by).distinct(), self._divide_by, "semi")
+        if self._combine and any(len(folders) > 1 for folders in parts.values()):
             rows = self._combine(rows)
-        return rows.select(*self._schema.names)
+        return self._visible(rows).select(*self._schema.names)
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the batch that was added last."""
-        return self._table.read_last_write()
+        return self._table.read_last_write().drop(_PART)
+
+    def _visible(self, combined: DataFrame) -> DataFrame:
+        return combined
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        if not self._divide_by:
+            return rows
+        key = (F.col(name).try_cast(self._schema[name].dataType) for name in self._divide_by)
+        return rows.withColumn(_PART, F.pmod(F.xxhash64(*key), F.lit(self._n_parts)))
+
+    def _part_of(self, folder: str) -> str:
+        return folder.rpartition("/")[2] if self._divide_by else ""
+
+    def _folders_by_part(self, stored: Snapshot) -> dict[str, list[str]]:
+        parts = defaultdict(list)
+        for folder in stored.folders:
+            parts[self._part_of(folder)].append(folder)
+        return parts
+
+    def _compact(self, stored: Snapshot) -> None:
+        """In each part that has too many folders, merge the newest ones."""
+        due = []
+        for part, folders in self._folders_by_part(stored).items():
+            wanted = _digit_sum(stored.notes["writes"][part], COMPACT_AFTER_BATCHES)
+            if len(folders) > wanted:
+                due += folders[wanted - 1 :]
+        if due:
+            rows = self._table.read_folders(stored, due)
+            merged = self._combine(rows) if self._combine else rows
+            with self._table.transaction() as transaction:
+                transaction.rewrite(due, self._with_part(merged))
+                transaction.notes.update(stored.notes)
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number % base + _digit_sum(number // base, base) if number else 0
+
+
+def fixed_table(job: StreamJob, name: str, rows: DataFrame, divide_by: Sequence[str]) -> BatchTable:
+    """Store ``rows`` when the job first starts, divided so that batches can look them up."""
+    table = BatchTable(job, f"fixed/{name}", rows.schema.toNullable().toDDL(), divide_by=divide_by)
+    table.add(rows, _BEFORE_FIRST_BATCH)
+    return table
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, which later batches replace or remove."""
 
-    def __init__(self, job: StreamJob, name: str, schema: str, keys: Sequence[str]):
-        super().__init__(job, name, schema, self._latest)
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        divide_by: Sequence[str] = (),
+    ):
+        super().__init__(job, name, schema, self._latest, divide_by)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -99,7 +172,10 @@ class KeyedTable(BatchTable):
         self.add(differences, batch_id, **notes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self._keys, ["_batch"]).where("NOT _removed")
+        return last_per_key(rows, self._keys, ["_batch"])
+
+    def _visible(self, combined: DataFrame) -> DataFrame:
+        return combined.where("NOT _removed")
 
 
 def time_range(rows: DataFrame, moment: str) -> tuple[Column, Column]:

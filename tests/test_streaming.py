@@ -1,12 +1,15 @@
 """The streams give the batch answer for any cut into batches, any order, and across crashes."""
 
+import datetime as dt
 import random
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pactsync.crosscheck import expected_sql
+from pactsync.sinks.snapshots import SnapshotTable
 from pactsync.sources.tables import CONTRACTS, FILES, ROWS, read_table, stream_table
 from pactsync.streaming import tables
 from pactsync.streaming.current_values import ContractRefresh, FileIngest
@@ -17,6 +20,7 @@ from pactsync.streaming.status_log import StatusLog
 from tests.odd_tables import odd_tables
 from tests.support import (
     HEADER,
+    NEW_YEAR,
     arrow_table,
     assert_matches_sql,
     bag,
@@ -97,6 +101,44 @@ def line(code, status="S"):
     return (code, "2024", "1/5/2024", status)
 
 
+@pytest.mark.parametrize("name", [name for name, (_, streamed) in JOBS.items() if ROWS in streamed])
+def test_a_batch_of_one_key_opens_one_part_of_each_table(spark, tmp_path, monkeypatch, name):
+    job_class, codes = JOBS[name][0], [f"C{number}" for number in range(500)]
+    entered = NEW_YEAR + dt.timedelta(days=5)
+    contracts = frame(spark, CONTRACTS, (contract(*c, criado_em=entered) for c in enumerate(codes)))
+    job = job_class(contracts if job_class in NEED_CONTRACTS else spark, str(tmp_path))
+
+    def commit(batch_id, lines, entries):
+        rows = frame(spark, ROWS, lines)
+        batch = merge_streams(rows, entries) if job_class is EarlyUpdates else job.prepare(rows)
+        job.commit(batch, batch_id)
+
+    commit(0, [row for n, code in enumerate(codes) for row in delivery(n, line(code))], contracts)
+    opened, read_folders = defaultdict(set), SnapshotTable.read_folders
+
+    def note_and_read(table, snapshot, folders):
+        opened[table.path].update(folder.rpartition("/")[2] for folder in folders)
+        return read_folders(table, snapshot, folders)
+
+    monkeypatch.setattr(SnapshotTable, "read_folders", note_and_read)
+    commit(1, delivery(900, line("C7", "NEW"), day=1), contracts.limit(0))
+    assert opened or job_class is ContractRefresh
+    for parts in opened.values():
+        assert len(parts) <= 1 and all(part.startswith("part_no=") for part in parts)
+
+
+def test_the_list_of_folders_stays_short_and_old_ones_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 3)
+    table = tables.BatchTable(LineSorter(spark, str(tmp_path)), "numbers", "id BIGINT")
+    listings = []
+    for batch_id in range(14):
+        table.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        listings.append(SnapshotTable(spark, f"{tmp_path}/numbers").snapshot().folders)
+    assert bag(table.read()) == bag(spark.range(14))
+    assert max(map(len, listings)) == 5
+    assert listings[9][0] == listings[-1][0]
+
+
 def test_a_late_row_moves_and_removes_logged_changes(spark, tmp_path):
     job = StatusLog(frame(spark, CONTRACTS, [contract(1, "A")]))
 
