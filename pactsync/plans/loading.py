@@ -26,13 +26,15 @@ from pactsync.sources.report_files import (
     with_layouts,
 )
 from pactsync.sources.tables import FILES, LAYOUTS, read_table, read_tables
-from pactsync.workspace import materialize
+from pactsync.workspace import materialize, temporary_stages
 
 log = logging.getLogger(__name__)
 
 REFUSED_FILES = "refused_files"
 REFUSAL = ("file_id", "file_name", "received_at", "verdict", "missing_columns")
 
+_LEDGER = "ledger_version"
+
 
 def parse_files(decoded: DataFrame) -> DataFrame:
     """The parsed records of the accepted files, and one row with the ``refusal`` of each other.
@@ -76,6 +78,7 @@ def apply_files(
     return apply_updates(table, updates, set_columns)
 
 
+@temporary_stages()
 def refresh_contracts_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +89,7 @@ def refresh_contracts_from_files(
     return table.read()
 
 
+@temporary_stages()
 def refresh_with_column_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,21 +103,33 @@ def refresh_with_column_mapping(
     return table.read().select(*OUTCOME, "file_id")
 
 
+@temporary_stages()
 def archive_files(files: DataFrame, archive: SnapshotTable, refusals: SnapshotTable) -> None:
     """Add the usable records of the files to the archive, by month, in one commit.
 
-    A file whose id is in the archive is skipped before it is parsed, so a load can be repeated.
+    A ledger lists the id of every file that was handled, refused and empty ones too, so a repeated
+    load reads nothing but ids. Each version of the archive names its version of the ledger; entries
+    of a load that failed before its commit are therefore never seen.
     """
+    ledger = SnapshotTable(archive.spark, f"{archive.path}/ledger")
+    ledger_version = next(filter(None, (s.notes.get(_LEDGER) for s in archive.lineage())), None)
+    new_ids = files.select("file_id")
+    if ledger_version:
+        new_ids = materialize(new_ids.join(ledger.read(ledger_version), "file_id", "left_anti"))
+        if new_ids.isEmpty():
+            return
+        files = files.join(new_ids, "file_id", "left_semi")
+        if ledger.version != ledger_version:
+            ledger.restore(ledger_version)
+
     with archive.transaction() as transaction:
-        if archive.version:
-            # Only ids are compared. If few are new, no file's bytes are shuffled to find them.
-            archived = transaction.read().select("file_id").distinct()
-            new_ids = materialize(files.select("file_id").join(archived, "file_id", "left_anti"))
-            files = files.join(new_ids, "file_id", "left_semi")
         parsed = materialize(parse_files(decode_files(files)))
         report_refusals(_refusals(parsed), refusals)
+        with ledger.transaction() as entries:
+            (entries.append if ledger_version else entries.overwrite)(new_ids)
         usable = parsed.where(USABLE).withColumn("month_start", month_of("received_at"))
         transaction.append(usable.drop("refusal"), partition_by="month_start")
+        transaction.notes[_LEDGER] = entries.pending.version
 
 
 def summarize_archive(records: DataFrame) -> DataFrame:
@@ -128,6 +144,7 @@ def summarize_archive(records: DataFrame) -> DataFrame:
     )
 
 
+@temporary_stages()
 def archive_clean_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:

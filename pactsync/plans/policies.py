@@ -15,8 +15,9 @@ from pactsync.operators.merge import MATCHED, unmatched
 from pactsync.plans.refresh import apply_updates, merge_updates, open_contracts, write_counted
 from pactsync.plans.reports import USABLE, parse_report
 from pactsync.plans.updates import Updates, reduce_report, reduce_rows
-from pactsync.sinks.snapshots import open_table
+from pactsync.sinks.snapshots import SnapshotTable, open_table
 from pactsync.sources.tables import DELIVERIES, ROWS, read_table, read_tables
+from pactsync.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def reduce_by_export_time(rows: DataFrame, deliveries: DataFrame) -> Updates:
     return reduce_report(timed.drop("exported_at"), [AS_OF, *ARRIVAL_ORDER])
 
 
+@temporary_stages()
 def refresh_in_export_order(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def find_held_deliveries(rows: DataFrame, max_percent: int = MAX_REJECTED_PERCEN
     )
 
 
+@temporary_stages()
 def refresh_with_reject_gate(
     spark: SparkSession,
     data_dir: str,
@@ -88,14 +91,24 @@ def upsert(target: DataFrame, updates: Updates) -> DataFrame:
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
+def apply_upsert(table: SnapshotTable, updates: Updates) -> DataFrame:
+    """Publish updates and inserts as one version, and return each row's ``merge_action``."""
+    with table.transaction() as transaction:
+        merged = upsert(table.read(), updates)
+        counts = write_counted(merged.drop("merge_action"), updates, transaction.overwrite)
+        transaction.notes.update(asdict(counts))
+    log.info("Refreshed and extended %s: %s", table.path, counts)
+    return merged.select(*OUTCOME, "merge_action")
+
+
+@temporary_stages()
 def upsert_contracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh, and in the same version insert the reported contracts that the table lacks."""
+    """Refresh, and in the same version insert the reported contracts that the table lacks.
+
+    What this run did to each row is kept apart from the contracts, in the table ``merge_actions``.
+    """
     updates = reduce_rows(read_table(spark, data_dir, ROWS))
-    table = open_contracts(spark, data_dir, output_dir)
-    with table.transaction() as transaction:
-        counts = write_counted(upsert(table.read(), updates), updates, transaction.overwrite)
-        transaction.notes.update(asdict(counts))
-    log.info("Refreshed and extended %s: %s", table.path, counts)
-    return table.read().select(*OUTCOME, "merge_action")
+    actions = apply_upsert(open_contracts(spark, data_dir, output_dir), updates)
+    return open_table(spark, output_dir, "merge_actions").publish(actions).read()

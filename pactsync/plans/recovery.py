@@ -15,7 +15,7 @@ from pactsync.plans.reports import parse_report, pool_unusable
 from pactsync.plans.updates import Updates, reduce_rows
 from pactsync.sinks.snapshots import SnapshotTable
 from pactsync.sources.tables import ROWS, read_table
-from pactsync.workspace import materialize
+from pactsync.workspace import materialize, temporary_stages
 
 LEDGER_SCHEMA = (
     "month_start DATE, rows_read BIGINT, rows_clean BIGINT, "
@@ -33,13 +33,13 @@ def backfill(table: SnapshotTable, rows: DataFrame, stop_after: int | None = Non
     """
     done = _last_month(table)
     if done:
-        rows = rows.where(~_received_before(_next_month(done)))
+        rows = rows.where(~received_before(_next_month(done)))
     rows = rows.withColumn("month_start", month_of("received_at"))
     if stop_after is not None:
         due = rows.select("month_start").distinct().orderBy("month_start").take(stop_after)
         if not due:
             return
-        rows = rows.where(_received_before(_next_month(due[-1]["month_start"])))
+        rows = rows.where(received_before(_next_month(due[-1]["month_start"])))
     pooled = pool_unusable(parse_report(rows, ["month_start", *ARRIVAL_ORDER]))
     tally = materialize(
         last_per_key(pooled, ["month_start", *KEY], ARRIVAL_ORDER, lines=F.count("*")),
@@ -68,10 +68,12 @@ def _next_month(month: dt.date) -> dt.date:
     return (month + dt.timedelta(days=31)).replace(day=1)
 
 
-def _received_before(day: dt.date) -> Column:
+def received_before(day: dt.date) -> Column:
+    """Whether a row arrived before that day began."""
     return F.expr(f"received_at < TIMESTAMP_NTZ'{day}'")
 
 
+@temporary_stages()
 def backfill_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,13 +94,14 @@ def restore(table: SnapshotTable, version: int) -> DataFrame:
     return table.read().join(undone, "id", "left").withColumn("reverted", reverted).drop("undone")
 
 
+@temporary_stages()
 def restore_contracts_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = MIDYEAR
 ) -> DataFrame:
     """Publish the reports before and after ``cutoff`` as two versions, and restore the first."""
     rows = read_table(spark, data_dir, ROWS)
     table = open_contracts(spark, data_dir, output_dir)
-    apply_updates(table, reduce_rows(rows.where(_received_before(cutoff))))
+    apply_updates(table, reduce_rows(rows.where(received_before(cutoff))))
     as_of_cutoff = table.version
-    apply_updates(table, reduce_rows(rows.where(~_received_before(cutoff))))
+    apply_updates(table, reduce_rows(rows.where(~received_before(cutoff))))
     return restore(table, as_of_cutoff).select(*OUTCOME, "reverted")

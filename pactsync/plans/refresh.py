@@ -29,7 +29,7 @@ from pactsync.sources.tables import (
     read_tables,
     table_path,
 )
-from pactsync.workspace import output_folder
+from pactsync.workspace import output_folder, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def apply_updates(
 
     Columns that the table lacks are added. Without ``erase``, a null replaces no stored value.
     ``audit`` sees the written rows before anyone else and may raise to call the run off. The
-    counts and ``notes`` are committed with the version.
+    counts, the report's path and ``notes`` are committed with the version.
     """
     with table.transaction() as transaction:
         merged = merge_updates(table.read(), updates, set_columns, erase)
@@ -65,12 +65,14 @@ def apply_updates(
         if audit:
             audit(transaction.read())
         transaction.notes.update(notes or {}, **asdict(counts))
+        if updates.report:
+            transaction.notes["report"] = updates.report
     log.info("Refreshed %s: %s", table.path, counts)
     return counts
 
 
 def refresh_named_table(name: str, updates: Updates, folder: str) -> RunCounts:
-    """Like `apply_updates`, for an external table in the catalog. New files go below ``folder``."""
+    """Like `apply_updates`, for a named table in the catalog. New files go below ``folder``."""
     merged = merge_updates(updates.rows.sparkSession.table(name), updates)
     counts = write_counted(merged, updates, lambda rows: catalog.replace_table(rows, name, folder))
     log.info("Refreshed %s: %s", name, counts)
@@ -103,6 +105,7 @@ def open_contracts(spark: SparkSession, data_dir: str, output_dir: str | None) -
     return open_table(spark, output_dir, CONTRACTS).adopt(table_path(data_dir, CONTRACTS))
 
 
+@temporary_stages()
 def refresh_contracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -113,6 +116,7 @@ def refresh_contracts(
     return table.read()
 
 
+@temporary_stages()
 def refresh_start_dates_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -123,6 +127,7 @@ def refresh_start_dates_only(
     return table.read().select(*OUTCOME)
 
 
+@temporary_stages()
 def refresh_contracts_first_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pactsync.plans.refresh import merge_updates
 from pactsync.plans.updates import Updates, reduce_rows
 from pactsync.sinks.snapshots import SnapshotTable, open_table
 from pactsync.sources.tables import CONTRACTS, ROWS, read_tables
-from pactsync.workspace import materialize
+from pactsync.workspace import temporary_stages
 
 
 def apply_to_changed_years(table: SnapshotTable, updates: Updates) -> DataFrame:
@@ -23,13 +23,14 @@ def apply_to_changed_years(table: SnapshotTable, updates: Updates) -> DataFrame:
     with table.transaction() as transaction:
         stored = transaction.read()
         changed = merge_updates(stored, updates).where(CHANGED)
-        changes = materialize(changed.groupBy(YEAR).agg(F.expr("count(*) AS rows_changed")))
-        in_changed_year = F.col(YEAR).isin([row[YEAR] for row in changes.collect()])
+        changes = changed.groupBy(YEAR).agg(F.expr("count(*) AS rows_changed")).toArrow()
+        in_changed_year = F.col(YEAR).isin(changes[YEAR].to_pylist())
         merged = merge_updates(stored.where(in_changed_year), updates)
         transaction.overwrite_partitions(merged.drop(MATCHED, CHANGED))
-    return changes
+    return table.spark.createDataFrame(changes)
 
 
+@temporary_stages()
 def refresh_changed_years_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Replace the rows of an external Parquet table in Spark's catalog without overwriting a file."""
+"""Named tables in Spark's catalog, whose rows and columns change in one catalog operation.
+
+A catalog cannot change both the location and the columns of a plain Parquet table at once. It can
+redefine a view at once, so `create_table` registers the name as a view of the current files.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +10,44 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from pactsync.storage import Storage, literal_path
 
 
 def create_table(df: DataFrame, name: str, folder: str) -> None:
-    """Store ``df`` below ``folder`` and register it as the external table ``name``."""
-    df.write.option("path", _new_location(folder)).format("parquet").saveAsTable(name)
+    """Store ``df`` below ``folder`` and register it under ``name``."""
+    df.sparkSession.sql(f"CREATE VIEW {name} AS {_select_all(_store(df, folder))}")
 
 
 def replace_table(df: DataFrame, name: str, folder: str) -> None:
-    """Make ``df``, which may read the table and add columns to it, the content of ``name``.
+    """Make ``df``, which may read the table, the content of ``name``.
 
-    The rows are written below ``folder`` first. Then the table is pointed at them, and then it is
-    told of the new columns, which so appear with their values in place. If that fails, the table
-    is pointed back. The old files stay where they are.
+    The rows are written below ``folder``, and one statement then makes them current. The old files
+    stay where they are. A name from `create_table` may gain columns in that statement. An external
+    table may not, and must have no partitions.
     """
     spark = df.sparkSession
     details = _describe(spark, name)
+    if details.get("type") == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {_select_all(_store(df, folder))}")
+        return
     if details.get("type") != "EXTERNAL" or details.get("partition_columns"):
         raise ValueError(f"{name} must be an external table without partitions")
-    known = {column["name"] for column in details["columns"]}
-    added = StructType([field for field in df.schema if field.name not in known])
+    if df.columns != [column["name"] for column in details["columns"]]:
+        raise ValueError(f"{name} cannot change rows and columns at once; use create_table first")
+    location = _store(df, folder, details["provider"]).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+
 
-    location = _new_location(folder)
-    df.write.format(details["provider"]).save(location)
-    _set_location(spark, name, location)
-    try:
-        if added.fields:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toNullable().toDDL()})")
-    except Exception:
-        _set_location(spark, name, details["location"])
-        raise
+def _store(df: DataFrame, folder: str, file_format: str = "parquet") -> str:
+    location = Storage(df.sparkSession, folder).absolute(f"{folder}/{uuid.uuid4().hex}")
+    df.write.format(file_format).save(location)
+    return location
 
 
-def _new_location(folder: str) -> str:
-    return f"{folder}/{uuid.uuid4().hex}"
+def _select_all(location: str) -> str:
+    return f"SELECT * FROM parquet.`{literal_path(location).replace('`', '``')}`"
 
 
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-
-
-def _set_location(spark: SparkSession, name: str, location: str) -> None:
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")

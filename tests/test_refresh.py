@@ -4,17 +4,19 @@ import datetime as dt
 import json
 import logging
 import uuid
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 
 from pactsync import cli
 from pactsync.columns import OUTCOME
-from pactsync.plans import loading, policies, recovery, refresh, yearly
+from pactsync.plans import history, loading, policies, recovery, refresh, yearly
 from pactsync.plans.refresh import RunCounts, apply_updates
 from pactsync.plans.updates import reduce_download, reduce_rows
 from pactsync.sinks import catalog
 from pactsync.sinks.snapshots import SnapshotTable, read_snapshot
+from pactsync.workspace import shared_folder
 from tests.support import (
     HEADER,
     OLD_DATE,
@@ -125,6 +127,7 @@ def test_the_command_line_refreshes_lists_and_restores(spark, report, table, mon
     cli.run(spark, ["history", "--table", table.path])
     versions = [json.loads(entry) for entry in capsys.readouterr().out.splitlines()]
     assert [entry.get("rows_updated") for entry in versions] == [None, 8, None]
+    assert versions[1]["report"] == str(report)
 
 
 def test_the_command_line_takes_other_column_names(spark, report, table):
@@ -187,6 +190,9 @@ def test_a_second_upsert_inserts_nothing(spark, odd_dir, tmp_path):
     assert not first.where("merge_action = 'inserted'").isEmpty()
     assert second.where("merge_action = 'inserted'").isEmpty()
     assert bag(second.drop("merge_action")) == bag(first.drop("merge_action"))
+    versions = [read_snapshot(spark, f"{tmp_path}/tb_contratos", version) for version in (1, 2, 3)]
+    assert versions[0].columns == versions[2].columns
+    assert bag(versions[1]) == bag(versions[2])
 
 
 def test_unchanged_years_keep_their_files(spark, tmp_path):
@@ -211,12 +217,50 @@ def test_a_second_run_on_a_named_table_changes_nothing(spark, odd_dir, tmp_path,
     assert name is None or bag(spark.table(name)) == bag(second)
 
 
-def test_a_named_table_is_pointed_back_if_its_columns_cannot_be_added(spark, tmp_path):
+def test_a_named_table_shows_no_state_between_old_and_new(spark, table, tmp_path, monkeypatch):
+    name, folder = f"contracts_{uuid.uuid4().hex}", f"{tmp_path}/named[1]"
+    catalog.create_table(table.read().where("id = 1").drop("inicio_vigencia"), name, folder)
+    seen, run_statement = set(), spark.sql
+
+    def run_and_look(statement):
+        result = run_statement(statement)
+        spark.catalog.refreshTable(name)
+        seen.update(bag(spark.table(name)))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    updates = reduce_rows(frame(spark, "report_rows", delivery(1, line("A1"))))
+    refresh.refresh_named_table(name, updates, folder)
+    assert seen == {(1, "A1", 2024, "OLD"), (1, "A1", 2024, "NEW", FIRST_OF_MAY)}
+
+
+def test_an_external_table_takes_new_rows_but_no_new_columns(spark, tmp_path):
     name = f"numbers_{uuid.uuid4().hex}"
-    catalog.create_table(spark.range(3), name, str(tmp_path))
-    with pytest.raises(AnalysisException):
-        catalog.replace_table(spark.range(5).toDF("ID"), name, str(tmp_path))
+    spark.range(3).write.saveAsTable(name, path=f"{tmp_path}/first")
+    with pytest.raises(ValueError, match="at once"):
+        catalog.replace_table(spark.range(4).selectExpr("id", "1 AS more"), name, str(tmp_path))
     assert bag(spark.table(name)) == bag(spark.range(3))
+    catalog.replace_table(spark.range(5), name, str(tmp_path))
+    assert bag(spark.table(name)) == bag(spark.range(5))
+
+
+def test_a_failed_run_has_logged_its_report_and_counts(spark, report, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "pactsync")
+    with pytest.raises(FileNotFoundError):
+        cli.run(spark, ["refresh", str(report), "--table", f"{tmp_path}/absent"])
+    for expected in (f"Reading the report {report}", "rows_read=14, rows_clean=9", "Traceback"):
+        assert expected in caplog.text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [refresh.refresh_contracts, loading.refresh_contracts_from_files, history.contract_history],
+)
+def test_a_job_that_publishes_leaves_no_stage(spark, odd_dir, job):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("pactsync/stage-*"))
+    assert not job(spark, odd_dir).isEmpty()
+    assert set(shared.glob("pactsync/stage-*")) == before
 
 
 def test_a_refused_file_is_listed_and_stops_no_other(spark, tmp_path):
@@ -245,6 +289,19 @@ def test_the_archive_takes_each_file_once(spark, tmp_path):
     assert bag(refusals.read().select("file_id", "verdict")) == bag([(2, "no_header")])
 
 
+def test_a_repeated_load_reads_no_content_but_a_failed_one_is_redone(spark, tmp_path, monkeypatch):
+    texts = [f"{HEADER}\nA;2024;1/5/2024", HEADER, "refused", f"{HEADER}\nB;2024;1/5/2024"]
+    files = frame(spark, "report_files", (report_file(*file) for file in enumerate(texts)))
+    archive, refusals = (SnapshotTable(spark, f"{tmp_path}/{name}") for name in "ab")
+    loading.archive_files(files.where("file_id < 3"), archive, refusals)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(archive, "_commit", lambda _: 1 / 0)
+        loading.archive_files(files, archive, refusals)
+    loading.archive_files(files, archive, refusals)
+    loading.archive_files(files.drop("content"), archive, refusals)
+    assert bag(archive.read().select("file_id")) == bag([(0,), (3,)])
+
+
 def test_a_backfill_resumes_without_skipping_or_repeating_a_month(spark, table):
     rows = delivery(1, line("A1", "JANUARY"), line("A2")) + delivery(2, line(None), day=40)
     rows += delivery(3, line("A1", "MAY"), line("A2"), day=130)
