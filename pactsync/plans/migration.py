@@ -42,21 +42,30 @@ _CAUSE = f"""
 def compare_loaders(files: DataFrame, contracts: DataFrame) -> DataFrame:
     """The contract rows that the two loaders leave differently after all files, with the ``cause``.
 
-    ``certain`` is false where the original's values are only one of its possible outcomes. A null
-    file id means that the loader does not touch the row.
+    ``certain`` is false where the original's values are only one of its possible outcomes. That
+    includes every row last touched by a spelling whose reading is unknown, which is listed even if
+    the likely values agree. A null file id means that the loader does not touch the row.
     """
     records = read_with_guessing(inspect_files(decode_files(files)))
-    readings = parse_report(records, [*FILE_ORDER, "verdict", "guessed", "shift", "failure"])
+    findings = ["verdict", "guessed", "shift", "failure", "unknown"]
+    readings = parse_report(records, [*FILE_ORDER, *findings])
     readings = materialize(readings.withColumn("cause", F.expr(_CAUSE)))
     both = lookup(lookup(contracts, _rebuilt_winners(readings), KEY), _last_pages(readings), KEY)
+    in_doubt = "doubted IS NOT NULL AND doubted = greatest(doubted, original_record)"
+    both = lookup(both, _last_doubts(readings), KEY).withColumn("in_doubt", F.expr(in_doubt))
 
     stored = F.struct(*VALUES)
     # The later of the two winning records is one that the other loader did not take alike.
-    cause = "greatest(rebuilt_record, original_record).cause"
+    cause = """
+        CASE
+            WHEN in_doubt THEN 'unknown_spelling'
+            WHEN low != high THEN 'rival_lines_in_one_page'
+            ELSE greatest(rebuilt_record, original_record).cause
+        END"""
     return (
         both.withColumns({name: F.coalesce(name, stored) for name in ("rebuilt", "low", "high")})
         .withColumn("original", F.expr("IF(high = rebuilt, low, high)"))
-        .where("original != rebuilt")
+        .where("original != rebuilt OR in_doubt")
         .selectExpr(
             "id",
             *KEY,
@@ -66,8 +75,8 @@ def compare_loaders(files: DataFrame, contracts: DataFrame) -> DataFrame:
             f"rebuilt.{STATUS} AS rebuilt_status",
             "original_record.file_id AS original_file_id",
             "rebuilt_record.file_id AS rebuilt_file_id",
-            f"IF(low = high, {cause}, 'rival_lines_in_one_page') AS cause",
-            "low = high AS certain",
+            f"{cause} AS cause",
+            "low = high AND NOT in_doubt AS certain",
         )
     )
 
@@ -88,6 +97,17 @@ def _rebuilt_winners(readings: DataFrame) -> DataFrame:
     return last_per_key(candidates, KEY, ["rebuilt_record"])
 
 
+def _last_doubts(readings: DataFrame) -> DataFrame:
+    """Per key, as written or as guessed, the last record whose reading is unknown."""
+    keys = f"stack(2, {CODE}, {YEAR}, guessed.{CODE}, guessed.{YEAR}) AS ({CODE}, {YEAR})"
+    return (
+        readings.where("unknown AND failure IS NULL")
+        .selectExpr(keys, *FILE_ORDER, "cause")
+        .groupBy(*KEY)
+        .agg(F.max(F.struct(*FILE_ORDER, "cause")).alias("doubted"))
+    )
+
+
 def _last_pages(readings: DataFrame) -> DataFrame:
     """Per key, the ``low`` and ``high`` values in the last page that the original sends it in."""
     sent = readings.where("failure IS NULL").select(*FILE_ORDER, "cause", "guessed.*").where(USABLE)

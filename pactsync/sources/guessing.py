@@ -10,6 +10,7 @@ Such a loader lets the other records of a file decide what a value means:
   and so does one year that is not whole.
 
 The refresh has none of these habits. They are here to show what switching over to it will change.
+Only plain spellings are covered. What the loader makes of others is marked as unknown.
 """
 
 from __future__ import annotations
@@ -35,6 +36,13 @@ _DATE_RANGE = (dt.date(1677, 9, 22), dt.date(2262, 4, 11))
 # in a file whose first date sets none.
 _ODD_DATE_FORMATS = ("d/M-yyyy", "yyyyMMdd")
 _LOOSE_DATE_FORMATS = ("d/M/yy", "M/yyyy")
+# The spellings that are covered: numbers that a float holds exactly and prints without an
+# exponent; dates of digits with a plain time; and text that names no date at all.
+_PLAIN_NUMBER = r"\A\s*+[+-]?(?!0*\.0000+[1-9])0*(?=[\d.]{1,14}\s*+\z)\d*+\.?\d*+\s*+\z"
+_PLAIN_DATE = (
+    r"\A(?:(?:\d{1,4}[/.-]\d\d?[/.-]\d{1,4}|\d\d?/\d{4}|\d{8})"
+    r"(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?|(?!now\z|today\z)\D*+)\z"
+)
 
 
 def read_with_guessing(inspected: DataFrame) -> DataFrame:
@@ -42,6 +50,7 @@ def read_with_guessing(inspected: DataFrame) -> DataFrame:
 
     Next to `FILE_ORDER`, the file's ``verdict`` and the four fields as written are the struct of
     ``guessed`` values, the ``shift`` of the columns, and any ``failure`` that costs the whole file.
+    ``unknown`` marks a record whose guess rests on a spelling that is not covered.
     """
     year_is_number = F.col(YEAR).rlike(_NUMBER)
     guessed = F.struct(
@@ -52,13 +61,25 @@ def read_with_guessing(inspected: DataFrame) -> DataFrame:
     )
     has_odd_year = _per_file(F.bool_or(F.isnull("whole_year") & year_is_number))
     failure = F.when(_per_file(F.bool_or("too_wide")), "wide_record").when(has_odd_year, "odd_year")
+    findings = {"guessed": guessed, "failure": failure, "unknown": _is_unknown()}
     return (
         _with_readings(_split_records(inspected.where(_can_be_opened())))
-        .withColumns({"guessed": guessed, "failure": failure})
-        .select(*FILE_ORDER, "verdict", *STANDARD_LAYOUT.mapping, "guessed", "shift", "failure")
+        .withColumns(findings)
+        .select(*FILE_ORDER, "verdict", *STANDARD_LAYOUT.mapping, "shift", *findings)
     )
 
 
+def _is_unknown() -> Column:
+    """An odd number matters only in a column of numbers, and an odd first date for all records."""
+    odd_date = ~clean_text(START).rlike(_PLAIN_DATE)
+    first_is_odd = _per_file(F.min_by(odd_date, F.when(F.isnotnull(START), F.col("record_no"))))
+    odd_code, odd_status = (
+        _per_file(F.bool_and(text.rlike(_NUMBER))) & ~text.rlike(_PLAIN_NUMBER)
+        for text in (F.col(CODE), F.col(STATUS))
+    )
+    return (odd_date | first_is_odd | odd_code | odd_status).eqNullSafe(True)
+
+
 def _per_file(aggregate: Column) -> Column:
     # A file's records came from one row, so they also fit into one window.
     return aggregate.over(Window.partitionBy("file_id"))

@@ -84,6 +84,23 @@ def test_each_difference_is_listed_with_its_cause(spark):
     )
 
 
+def test_rows_touched_by_unknown_spellings_are_listed_as_uncertain(spark):
+    long_code = "1234567890123456789012"
+    bodies = [
+        "zone;2024;2024-04-13T10:00:00-03:00;S\nafter zone;2024;3/4/2024;S",
+        "plain;2024;3/4/2024;S\nspaced;2024;3/ 4/2024;S\nsettled;2024;3/ 4/2024;S",
+        f"{long_code};2024;3/4/2024;S",
+        "decimals;2024;3/4/2024;0.12345678901234567",
+        "settled;2024;3/4/2024;S",
+    ]
+    doubtful = ["zone", "after zone", "spaced", long_code, "decimals"]
+    contracts = (contract(*row) for row in enumerate([*doubtful, "plain", "settled"]))
+    found = migration.compare_loaders(as_files(spark, bodies), frame(spark, CONTRACTS, contracts))
+    assert bag(found.select("cod_contrato", "cause", "certain")) == bag(
+        (code, "unknown_spelling", False) for code in doubtful
+    )
+
+
 @pytest.mark.parametrize("page_rows, expected", [(3, [("FIRST", "LAST", False)]), (2, [])])
 def test_rival_lines_are_in_doubt_only_within_one_page(spark, monkeypatch, page_rows, expected):
     monkeypatch.setattr(migration, "PAGE_ROWS", page_rows)
@@ -96,7 +113,7 @@ def test_rival_lines_are_in_doubt_only_within_one_page(spark, monkeypatch, page_
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 def test_the_rebuilt_side_is_what_the_refresh_stores(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = """-- records: latin_files standard_files file_records
+    sql = """-- records: latin_files standard_files file_lines file_records
         SELECT id, inicio_vigencia, cod_situ FROM refreshed
     """
     found = migration.compare_with_original_job(spark, data_dir).where("cause IS NOT NULL")
