@@ -8,6 +8,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 from pactsync.columns import STANDARD_LAYOUT, VALUES, Layout
 from pactsync.jobs import find_jobs
 from pactsync.plans.database import refresh_database
+from pactsync.plans.journal import refresh_with_journal
 from pactsync.plans.refresh import apply_updates
 from pactsync.plans.updates import reduce_download
 from pactsync.sinks.snapshots import SnapshotTable, write_snapshot
@@ -48,16 +50,19 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
         with temporary_stages():
             options.action(spark, options)
     except Exception as error:
-        log.error("%s failed: %s", options.command, error)
+        log.exception("%s failed: %s", options.command, error)
         raise
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = Layout(*(getattr(options, f"{role}_column") for role in asdict(STANDARD_LAYOUT)))
-    updates = reduce_download(
-        spark, options.report, layout, options.delimiter, options.encoding, options.multiline
-    )
+    reading = {name: getattr(options, name) for name in ("delimiter", "encoding", "multiline")}
     set_columns = [options.only] if options.only else VALUES
+    if options.journal:
+        table, journal = SnapshotTable(spark, options.table), SnapshotTable(spark, options.journal)
+        refresh_with_journal(table, journal, options.report, layout, set_columns, **reading)
+        return
+    updates = reduce_download(spark, options.report, layout, **reading)
     if options.jdbc_url:
         database = Database(options.jdbc_url, json.loads(os.environ.get(PROPERTIES_VARIABLE, "{}")))
         refresh_database(updates, database, options.table, options.row_id, set_columns)
@@ -75,7 +80,8 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     table = SnapshotTable(spark, options.table)
     for version in range(1, table.version + 1):
-        print(json.dumps({"version": version, **table.snapshot(version).notes}))
+        with suppress(FileNotFoundError):
+            print(json.dumps({"version": version, **table.snapshot(version).notes}))
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(action=_refresh)
     refresh.add_argument("report", nargs="?", help=f"default: ${FOLDER_VARIABLE}/{DEFAULT_REPORT}")
     refresh.add_argument("--table", required=True, help="its folder, or its name in the database")
-    refresh.add_argument("--jdbc-url", help=f"properties are taken from ${PROPERTIES_VARIABLE}")
+    extras = refresh.add_mutually_exclusive_group()
+    extras.add_argument("--journal", help="the folder of a table of all runs, failed ones too")
+    extras.add_argument("--jdbc-url", help=f"properties are taken from ${PROPERTIES_VARIABLE}")
     refresh.add_argument("--row-id", help="a unique integer column of the database table")
     refresh.add_argument("--only", choices=VALUES, help="leave the other column alone")
     refresh.add_argument("--delimiter", default=DELIMITER)
@@ -111,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         "--multiline",
         action=argparse.BooleanOptionalAction,
         default=True,
-        help="allow line breaks in fields and check every record; reading is faster without",
+        help="allow line breaks in fields; a large file is read faster without",
     )
     for role, name in asdict(STANDARD_LAYOUT).items():
         refresh.add_argument(f"--{role}-column", default=name, type=str.lower, metavar=name)

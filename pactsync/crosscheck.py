@@ -17,7 +17,7 @@ def with_steps(query: str, records: str = "SELECT * FROM report_rows") -> str:
     """Put the shared steps, such as ``clean`` and ``winners``, in front of a query.
 
     They work on ``records``, unless the query's first line is a comment that names the steps which
-    give them, like ``-- records: latin_files standard_files file_records``.
+    give them, like ``-- records: latin_files standard_files file_lines file_records``.
     """
     if query.startswith(_RECORDS_COMMENT):
         names = query.partition("\n")[0].removeprefix(_RECORDS_COMMENT).split()

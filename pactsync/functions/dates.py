@@ -7,6 +7,7 @@ instead of one failed parse per format, and it depends on no time zone or parser
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,15 +22,26 @@ _YEAR_FIRST = rf"(?<Y>{_YEAR})-(?<M>\d\d?)-(?<D>\d\d?)(?:[ T]{_TIME})?"
 # The groups of the spelling that is not used stay empty, and all of them do for any other text.
 _DATE = rf"(?s)\A(?:{PADDING_PATTERN}(?:{_YEAR_LAST}|{_YEAR_FIRST}){PADDING_PATTERN}\z|.*)"
 _FIXED_WIDTH = rf"\A\d\d([/.-])\d\d\1{_YEAR}(?: {_TIME})?\z"
+# The digits that each numeric field of a Spark datetime pattern may have.
+_DIGITS = {"d": r"\d\d?", "dd": r"\d\d", "M": r"\d\d?", "MM": r"\d\d", "yy": r"\d\d", "yyyy": _YEAR}
 
 
 def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The real calendar day that ``text`` spells, day first; otherwise null.
 
-    ``extra_formats`` are Spark datetime patterns to try after the built-in spellings.
+    ``extra_formats`` are Spark datetime patterns to try after the built-in spellings. Those of
+    just day, month and year in digits, such as ``d/M/yy``, may be followed by a time as well.
     """
     date = _rearrange(text, "${y}${Y}-${m}${M}-${d}${D}", day_at=1, month_at=4)
-    return F.coalesce(date, *(F.try_to_date(clean_text(text), form) for form in extra_formats))
+    return F.coalesce(date, *(_parse_as(clean_text(text), form) for form in extra_formats))
+
+
+def _parse_as(text: Column, form: str) -> Column:
+    parts = [match[0] for match in re.finditer(r"(.)\1*", form)]
+    if all(part in _DIGITS or part in "/.-" for part in parts):
+        digits = "".join(_DIGITS.get(part, re.escape(part)) for part in parts)
+        text = F.regexp_extract(text, rf"\A({digits})(?: {_TIME})?\z", 1)
+    return F.try_to_date(text, form)
 
 
 def parse_month_first_date(text: Column) -> Column:

@@ -125,8 +125,8 @@ def _clue_hashes(kind: Sequence[str]) -> Column:
     hashes = F.array(context)
     if width := PHRASE_WORDS.get(kind[0]):
         ends = F.slice("words", width, F.array_size("words"))
-        phrases = F.transform(ends, lambda _, n: F.xxhash64(F.slice("words", n + 1, width), context))
-        hashes = F.array_distinct(phrases)
+        phrases = F.transform(ends, lambda _, n: F.xxhash64(F.slice("words", n + 1, width)))
+        hashes = F.transform(F.array_distinct(phrases), lambda phrase: F.xxhash64(phrase, context))
     return F.coalesce(F.when(reduce(operator.and_, map(F.isnotnull, parts)), hashes), F.array())
 
 

@@ -22,8 +22,8 @@ def one_edit_join(
     """
     left = materialize(left.withColumn("_left", F.monotonically_increasing_id()))
     right = materialize(right.withColumn("_right", F.monotonically_increasing_id()))
-    left_gaps, right_gaps = _gaps(left, "_left", keys, left_text), _gaps(right, "_right", keys, right_text)
-    pairs = left_gaps.join(never_broadcast(right_gaps), "_gap").drop("_gap").distinct()
+    right_gaps = never_broadcast(_gaps(right, "_right", keys, right_text))
+    pairs = _gaps(left, "_left", keys, left_text).join(right_gaps, "_gap").drop("_gap").distinct()
     return (
         pairs.join(left, "_left")
         .join(right, ["_right", *keys])

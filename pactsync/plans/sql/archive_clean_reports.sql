@@ -1,4 +1,4 @@
--- records: latin_files standard_files file_records
+-- records: latin_files standard_files file_lines file_records
 SELECT
     date_trunc('month', received_at)::DATE AS month_start,
     count(DISTINCT file_id) AS file_count,

@@ -1,4 +1,4 @@
--- records: latin_files standard_files file_records
+-- records: latin_files standard_files file_lines file_records
 WITH pairs AS (
     SELECT
         file_id, names,

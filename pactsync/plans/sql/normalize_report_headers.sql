@@ -1,4 +1,4 @@
--- records: latin_files standard_files file_records
+-- records: latin_files standard_files file_lines file_records
 SELECT *, count(*) OVER (PARTITION BY file_id, column_name) > 1 AS collides
 FROM (
     SELECT

@@ -1,2 +1,2 @@
--- records: latin_files standard_files file_records
+-- records: latin_files standard_files file_lines file_records
 SELECT * EXCLUDE (received_at, report_id, line_no) FROM records

@@ -27,7 +27,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 LINES_PER_BLOCK = 10_000
 
 # Spark's names for the encodings in which a line break is one byte, by Python's names for them.
-_ENCODINGS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-8": "UTF-8", "utf-8-sig": "UTF-8"}
+_ENCODINGS = {"iso8859-1": "ISO-8859-1", "utf-8": "UTF-8", "ascii": "US-ASCII"}
 _STYLE_SAMPLE_BYTES = 1024 * 1024
 _PLACE = ["piece", "split", "block"]
 
@@ -45,7 +45,7 @@ def spark_encoding(name: str) -> str:
     Others are refused whatever the size of the file, since a large one could not be cut.
     """
     try:
-        return _ENCODINGS[codecs.lookup(name).name]
+        return _ENCODINGS[codecs.lookup(name).name.removesuffix("-sig")]
     except LookupError:
         raise ValueError(f"Reports must be in Latin-1, UTF-8 or ASCII, not {name}") from None
 
@@ -187,7 +187,9 @@ def _align_blocks(blocks: DataFrame, delimiter: Column, line_end: str) -> DataFr
         .withColumn("tail", F.when(F.expr("ends_open AND starts_record"), last_record))
         .withColumn("body", F.expr("nvl2(tail, left(rest, length(rest) - length(tail)), rest)"))
     )
-    inner = divided.selectExpr("piece", "2 * earlier_blocks + 1 AS chunk", "has_header", "body AS text")
+    inner = divided.selectExpr(
+        "piece", "2 * earlier_blocks + 1 AS chunk", "has_header", "body AS text"
+    )
     parts = divided.withColumn("body_has_text", _has_text(F.col("body"))).selectExpr(
         *_PLACE,
         """stack(2, 2 * earlier_blocks, false, IF(starts_open, left(text, cut), NULL),

@@ -63,7 +63,8 @@ def read_report(
 
     If no field holds a line break, turn off ``multiline``: even a large file then needs no shuffle.
     """
-    path, encoding, separator = locate_report(spark, path), spark_encoding(encoding), F.lit(delimiter)
+    path = locate_report(spark, path)
+    encoding, separator = spark_encoding(encoding), F.lit(delimiter)
     log.info("Reading the report %s", path)
     header = _read_header(spark, path, separator, encoding)
     if header is None:
@@ -93,7 +94,8 @@ def _read_header(
     start = Storage(spark, path).read_start(first_piece, _QUICK_LOOK_BYTES)
     whole_lines = start[: max(start.rfind(b"\n"), start.rfind(b"\r"), 0)]
     record = delimited.first_record(decode_start(F.lit(whole_lines), encoding), separator)
-    if_closed = F.when(~delimited.ends_in_quote(record, separator), header_fields(record, separator))
+    is_closed = ~delimited.ends_in_quote(record, separator)
+    if_closed = F.when(is_closed, header_fields(record, separator))
     header = spark.range(1, numPartitions=1).select(if_closed).first()[0]
     if header is not None:
         return header

@@ -117,7 +117,8 @@ def test_the_header_may_cross_blocks(spark, tmp_path, monkeypatch):
 def test_a_path_is_not_a_pattern(spark, tmp_path, multiline):
     save(tmp_path / "rep1.csv", "a\nother\n")
     path = save(tmp_path / "rep[1].csv", "a\nnamed\n")
-    assert in_order(read_report(spark, path, encoding="latin-1", multiline=multiline)) == [["named"]]
+    report = read_report(spark, path, encoding="latin-1", multiline=multiline)
+    assert in_order(report) == [["named"]]
 
 
 def test_a_byte_order_mark_is_text_in_latin_1(spark, tmp_path, multiline):

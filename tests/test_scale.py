@@ -91,5 +91,5 @@ def test_gaps_are_shuffled_without_their_text_and_never_broadcast(spark):
     left, right = (spark.range(50).selectExpr("1 AS key", f"hex(id) AS {name}") for name in "ab")
     plan = re.sub(r"#\d+L?", "", executed_plan(one_edit_join(left, right, ["key"], "a", "b")))
     assert "SortMergeJoin [_gap]" in plan
-    shuffled = re.findall(r"hashpartitioning\(_gap.*\n.* Project \[(\w+), xxhash64.* AS _gap]", plan)
-    assert shuffled == ["_left", "_right"]
+    sent = re.findall(r"hashpartitioning\(_gap.*\n.* Project \[(\w+), xxhash64.* AS _gap]", plan)
+    assert sent == ["_left", "_right"]
