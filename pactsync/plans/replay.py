@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactsync.columns import ARRIVAL_ORDER, KEY, LINE, REPORT_FIELDS, STANDARD_LAYOUT, START, VALUES
+from pactsync.columns import ARRIVAL_ORDER, KEY, LINE, REPORT_FIELDS, STANDARD_LAYOUT, START
 from pactsync.functions.dates import parse_date
 from pactsync.operators.joins import lookup
 from pactsync.operators.merge import CHANGED, last_per_key
