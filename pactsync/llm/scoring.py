@@ -31,6 +31,7 @@ BROADCAST_ROWS = 400_000
 # The token after the last word of a text. No word can be spelled like it.
 _END = b"\n"
 _WORDS_PER_TALLY = 600_000
+_MAX_BROADCAST_WORD_BYTES = 40
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -100,7 +101,8 @@ def score_documents(
     train_tokens = totals["tokens"] or 0
     log_total = math.log10(train_tokens + SMOOTHING * (totals["distinct"] + 1))
 
-    heads = (_most_frequent(model, broadcast_rows) for model in (words, grams))
+    short_words = words.where(F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    heads = (_most_frequent(model, broadcast_rows) for model in (short_words, grams))
     frequent = spark.sparkContext.broadcast(_FrequentEntries(*heads, depth))
     schema = (
         "n_bytes BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, score DOUBLE, "
