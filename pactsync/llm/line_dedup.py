@@ -4,7 +4,7 @@ This is the prefix-filter join with length and positional filters (Xiao et al.,
 Similarity Joins for Near Duplicate Detection", 2008), in Spark's built-in functions only.
 
 1. Words are counted over the whole corpus, and each line's words are ordered from rare to common.
-2. Lines with equal sets are reduced to the earliest.
+2. Equal lines are reduced to the earliest.
 3. Each line is tried against a few early lines that share a rare word. This settles most of a large
    group of near copies without pairing it up.
 4. The lines still open are joined with all lines on the words of their prefixes.
@@ -25,8 +25,8 @@ from pactsync.operators.joins import lookup
 from pactsync.workspace import materialize, materialized
 
 THRESHOLD = 0.8
-# Words are counted in this many hash cells. The table, one byte for each, goes to every task.
-RARITY_CELLS = 1 << 20
+# Words are counted in 2 ** RARITY_BITS hash cells. That table, 8 MB at most, goes to every task.
+RARITY_BITS = 20
 
 _PLACE = [*DOC_KEY, "line_no"]
 _PROFILE = ["size", "low_bits", "high_bits"]
@@ -35,7 +35,7 @@ _LEADERS_PER_WORD = 4
 # A pair must share one more prefix word for each so many words in its shorter line.
 _WORDS_PER_EXTRA_MATCH = 64
 # The join goes over the words in slices, so that only one slice's shuffle is on disk at a time.
-_JOIN_SLICES = 2
+_JOIN_SLICES = 3
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -55,7 +55,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     rows = with_findings(docs, kept).select(
         "doc",
         F.coalesce("kept", F.array()).alias("kept"),
-        F.coalesce(F.split("doc.text", r"\n"), F.array()).alias("lines"),
+        F.coalesce(F.split("doc.text", "\n"), F.array()).alias("lines"),
     )
     with_words = F.transform("lines", lambda line, number: F.when(_has_words(line), number))
     rows = rows.withColumn("removed_lines", F.array_except(F.array_compact(with_words), "kept"))
@@ -87,29 +87,34 @@ def _has_words(line: Column) -> Column:
     return line.rlike(r"[^ \t\r]")
 
 
-def _words(text: Column, separators: str = "\t\r") -> Column:
-    """The words, with empty strings among them. A split at one character needs no regex engine."""
-    spaced = reduce(lambda s, blank: F.replace(s, F.lit(blank), F.lit(" ")), separators, text)
-    return F.split(F.lower(spaced), " ")
+def _word_set(line: str) -> Column:
+    """The distinct words of a line. A split at one character needs no regex engine."""
+    spaced = reduce(lambda s, blank: F.replace(s, F.lit(blank), F.lit(" ")), "\t\r", F.col(line))
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _cell(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_CELLS - 1).cast("int")
+    return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
 
 
-def _rarity_table(texts: DataFrame) -> bytes:
-    """For each cell, a level of one byte that grows with the logarithm of its words' frequency."""
-    words = texts.select(F.explode(_words(F.col("text"), "\t\r\n")).alias("word"))
-    cells = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(_TOP_LEVEL))
-    # Cell and level are packed together, since fetching a million rows one by one is slow.
-    entry = F.lpad(F.hex(F.col("cell") * 256 + level), 8, "0")
-    packed = cells.groupBy(F.col("cell") % 256).agg(F.unhex(F.listagg(entry)))
-    table = bytearray(RARITY_CELLS)
-    for _, entries in packed.collect():
-        for start in range(0, len(entries), 4):
-            table[int.from_bytes(entries[start : start + 3])] = entries[start + 3]
-    return bytes(table)
+def _rarity_table(lines: DataFrame) -> Column:
+    """One array, with what to add to a word's hash so that the sum sorts by its cell's level.
+
+    The level grows with the logarithm of the number of lines that hold the words of the cell.
+    """
+    words = lines.select(F.explode("words").alias("word"))
+    cells = words.groupBy(_cell(F.col("word")).alias("cell")).count()
+    entry = f"shiftleft(cell, 8) + least(floor(3 * log2(count)), {_TOP_LEVEL})"
+    # Each entry also fills the empty cells before it, which no word looks up.
+    return (
+        cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
+        .selectExpr(
+            """flatten(transform(entries, (entry, n) -> array_repeat(
+                shiftleft(entry & 255, 32) + shiftleft(1L, 31),
+                int(entry DIV 256 - coalesce(get(entries, n - 1) DIV 256, -1)))))"""
+        )
+        .scalar()
+    )
 
 
 def _prefix_length(size: Column, overlap_share: Fraction) -> Column:
@@ -128,37 +133,30 @@ def _divided(number: Column, divisor: int) -> Column:
 
 @materialized
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The earliest line with each set of words: its place, its profile and its rarest words.
+    """The earliest copy of each line: its place, its profile and its rarest words.
 
     The profile has 128 bits, one of which each word flips. Two lines differ in at least as many
-    words as bits.
+    words as bits. The size is that of the true set, so equal hashes can only add candidates.
     """
-    table = F.lit(_rarity_table(texts))
-
-    def rank(word: Column) -> Column:
-        level = F.ascii(F.substring(table, _cell(word) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
-
-    lines = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    sets = lines.where(_has_words(F.col("line"))).select(
-        *_PLACE, F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("words")
-    )
-    bits = "aggregate(words, 0L, (bits, w) -> IF({}, bits ^ shiftleft(1L, int(w & 63L)), bits))"
-    ordered = sets.select(
-        *_PLACE,
-        F.size("words").cast("bigint").alias("size"),
-        F.expr(bits.format("w < 0L")).alias("low_bits"),
-        F.expr(bits.format("w >= 0L")).alias("high_bits"),
-        F.sort_array(F.transform("words", rank)).alias("words"),
+    numbered = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    digest = {"digest_high": F.xxhash64("line"), "digest_low": F.hash("line")}
+    lines = materialize(
+        numbered.where(_has_words(F.col("line")))
+        .withColumns({**digest, "words": F.transform(_word_set("line"), lambda word: F.hash(word))})
+        .drop("line")
     )
-    prefix = F.slice("words", 1, _prefix_length(F.col("size"), threshold).cast("int"))
-    signed = ordered.select(
-        F.xxhash64("words").alias("digest"),
-        *_PROFILE,
+    bits = "aggregate(words, 0L, (bits, word) -> IF(word {} 0, bits ^ shiftleft(1L, word), bits))"
+    ranks = F.transform("words", lambda word: F.col("rarity")[_cell(word)] + word)
+    size = F.size("words").cast("bigint")
+    prefix = F.slice(F.sort_array(ranks), 1, _prefix_length(size, threshold).cast("int"))
+    signed = lines.withColumn("rarity", _rarity_table(lines)).select(
+        *digest,
+        size.alias("size"),
+        F.expr(bits.format("<")).alias("low_bits"),
+        F.expr(bits.format(">=")).alias("high_bits"),
         F.struct(*_PLACE, prefix.alias("prefix")).alias("line"),
     )
-    earliest = signed.groupBy("digest", *_PROFILE).agg(F.min("line").alias("line"))
+    earliest = signed.groupBy(*digest, *_PROFILE).agg(F.min("line").alias("line"))
     return earliest.select("line.*", *_PROFILE)
 
 
@@ -186,7 +184,7 @@ def _pairs_with_leaders(lines: DataFrame, threshold: Fraction) -> DataFrame:
     The key word is the first of the most frequent words in the prefix. In a group of near copies
     that is a word of the group, and not one of the line's own edits.
     """
-    word = F.array_min(F.transform("prefix", lambda rank: rank.bitwiseXOR(_TOP_LEVEL << 56)))
+    word = F.array_min(F.transform("prefix", lambda rank: rank.bitwiseXOR(_TOP_LEVEL << 32)))
     keyed = lines.select(word.alias("word"), *_PLACE, *_PROFILE)
     leaders = (
         keyed.groupBy("word", F.pmod("doc_tag", F.lit(_LEADERS_PER_WORD)))
@@ -215,7 +213,8 @@ def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, threshold: Fraction)
     postings = marked.select("*", F.posexplode("prefix").alias("position", "word"))
     columns = ["word", *_PLACE, *_PROFILE, (F.col("size") - F.col("position")).alias("rest")]
     probes = postings.where("NOT settled").select(*columns)
-    index = postings.where(F.col("settled") | (F.col("position") < short)).select(*columns, "settled")
+    is_indexed = F.col("settled") | (F.col("position") < short)
+    index = postings.where(is_indexed).select(*columns, "settled")
 
     needed = _matches_needed(F.least("x.size", "y.size"))
     position_fits = _is_enough(F.least("x.rest", "y.rest") + needed - 1, threshold)
@@ -226,7 +225,7 @@ def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, threshold: Fraction)
     def count_matches(number: int) -> DataFrame:
         in_slice = F.col("word") % _JOIN_SLICES == number
         joined = probes.where(in_slice).alias("x").join(
-            index.where(in_slice).hint("merge").alias("y"), condition
+            hashed(index.where(in_slice)).alias("y"), condition
         )
         pair = (
             F.least(_place("x"), _place("y")).alias("earlier"),
@@ -259,13 +258,10 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
         .distinct()
     )
 
-    def word_set(line: str) -> Column:
-        return F.array_except(_words(F.col(line)), F.array(F.lit(""))).alias(line)
-
     sets = (
         pairs.join(lines.toDF("later", "x"), "later")
         .join(lines.toDF("earlier", "y"), "earlier")
-        .select("later", word_set("x"), word_set("y"))
+        .select("later", *(_word_set(side).alias(side) for side in "xy"))
     )
     sizes = sets.select(
         "later",
