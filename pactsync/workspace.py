@@ -46,14 +46,17 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: str | None = None, dictionary: bool = True
+) -> DataFrame:
     """Compute ``df`` once into a stage in the shared folder and return the stored rows.
 
     The copy outlives any executor, cuts the lineage, can be read column by column, and tells the
     optimizer its true size, so that a later join is broadcast only when it really is small. The
-    shuffle files that led to it are freed at once.
+    shuffle files that led to it are freed at once. Values that seldom repeat, such as hashes, are
+    written faster without a ``dictionary``.
     """
-    return _write_stage(df, _stages_to_remove.get([]), partition_by)
+    return _write_stage(df, _stages_to_remove.get([]), partition_by, dictionary)
 
 
 def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -69,14 +72,18 @@ def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _write_stage(
-    df: DataFrame, owner: list[ReservedFolder], partition_by: str | None = None
+    df: DataFrame,
+    owner: list[ReservedFolder],
+    partition_by: str | None = None,
+    dictionary: bool = True,
 ) -> DataFrame:
     spark = df.sparkSession
     prefix = f"{shared_folder(spark)}/pactsync/stage-"
     stage = Storage(spark, prefix).reserve(prefix)
     owner.append(stage)
     with _freeing_shuffles(spark):
-        df.write.parquet(stage.path, partitionBy=partition_by)
+        writer = df.write.option("parquet.enable.dictionary", dictionary)
+        writer.parquet(stage.path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(literal_path(stage.path))
 
 
