@@ -31,15 +31,31 @@ from pactsync.operators.joins import lookup, never_broadcast, spread
 from pactsync.workspace import materialize, materialized
 
 THRESHOLD = 0.8
+SHINGLE_WORDS = 5
+# A shingle that a text has already had so many times is filler from then on.
+FILLER_AFTER = 3
 
 _PARITY_LONGS = 16
 _HASHES_AT_ONCE = 1 << 18
 
 
 def hash_words(text: bytes) -> np.ndarray:
-    """A hash of each word between ASCII white space, in lower case."""
-    words = text.decode(errors="replace").lower().encode().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    """A hash of each word between ASCII white space, in lower case, with filler left out.
+
+    Otherwise unrelated texts would count as near copies once both are padded with one phrase.
+    """
+    split = text.decode(errors="replace").lower().encode().split()
+    words = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
+    is_filler = _occurrences(_kmers(words, SHINGLE_WORDS)) >= FILLER_AFTER
+    return np.delete(words, np.flatnonzero(is_filler) + SHINGLE_WORDS - 1)
+
+
+def _kmers(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words. A shorter text is one run."""
+    kmers = np.zeros(max(len(words) - width + 1, 1), np.uint64)
+    for offset in range(min(width, len(words))):
+        kmers = kmers * GOLDEN + words[offset : offset + len(kmers)]
+    return kmers
 
 
 @dataclass(frozen=True)
@@ -50,16 +66,14 @@ class OrderMinHash:
     pair with J = 0.8 is missed once in ten billion times, and one with J = 0.5 once in seventy.
     """
 
-    kmer_words: int = 5
+    kmer_words: int = SHINGLE_WORDS
     kmers_per_sketch: int = 3
     n_sketches: int = 32
 
     def sketches(self, words: np.ndarray) -> np.ndarray:
-        """One hash for each sketch. A text with too few words for a k-mer is one k-mer."""
-        n_kmers = max(len(words) - self.kmer_words + 1, 1)
-        kmers = np.zeros(n_kmers, np.uint64)
-        for offset in range(min(self.kmer_words, len(words))):
-            kmers = kmers * GOLDEN + words[offset : offset + n_kmers]
+        """One hash for each sketch."""
+        kmers = _kmers(words, self.kmer_words)
+        n_kmers = len(kmers)
         labelled = mix(kmers + _occurrences(kmers))
 
         numbers = np.arange(1, self.n_sketches + 1, dtype=np.uint64)
@@ -79,16 +93,17 @@ class OrderMinHash:
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
     """How many equal values come before each one."""
-    order = np.argsort(values, kind="stable")
-    ordered = values[order]
-    before = np.empty(len(values), np.uint64)
-    before[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered)
+    ordered, before = np.sort(values), np.zeros(len(values), np.uint64)
+    if (ordered[1:] == ordered[:-1]).any():
+        order = np.argsort(values, kind="stable")
+        before[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered)
     return before
 
 
 def _parity(words: np.ndarray) -> np.ndarray:
-    """Bits of which each word flips one, so that an edit changes at most two."""
-    cells = np.bincount(words.view(np.int64) % (64 * _PARITY_LONGS), minlength=64 * _PARITY_LONGS)
+    """Bits of which each occurrence of a word flips one, so that an edit changes at most two."""
+    bits = 64 * _PARITY_LONGS
+    cells = np.bincount((words + _occurrences(words)).view(np.int64) % bits, minlength=bits)
     return np.packbits(cells & 1).view(np.int64)
 
 
@@ -99,8 +114,8 @@ def near_duplicate_classes(
     """For each row: ``doc_id``, `DOC_KEY`, ``class_id``, ``class_size`` and ``kept``.
 
     Edit similarity is one minus the words to insert, delete or replace over the words of the longer
-    text; exactly ``threshold`` is enough. The earliest document of a class is ``kept``, and its id
-    is the ``class_id``. Texts of any length are sketched and aligned whole.
+    text, as `hash_words` gives them; exactly ``threshold`` is enough. The earliest document of a
+    class is ``kept``, and its id is the ``class_id``. Texts of any length are aligned end to end.
 
     Null, empty and blank texts form one class. Null and equal ids are ordered by `DOC_KEY`, so the
     class id is null only if all of its ids are. A repeated row counts in ``class_size`` and shares

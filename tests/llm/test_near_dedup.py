@@ -51,6 +51,15 @@ def test_sketches_notice_order_and_repetition():
     assert agreement(passages[0], " ".join([passages[0]] * 5)) < 0.1
 
 
+def test_shared_filler_does_not_make_texts_alike():
+    rng = random.Random(6)
+    own, filler = prose(rng, 80), " buy now" * 400
+    first, copy, other = (text + filler for text in (own, edited(rng, own, 1), prose(rng, 80)))
+    assert agreement(first, copy) > 0.5 and agreement(first, other) < 0.01
+    words = hash_words(first.encode())
+    assert banded_distance(words, hash_words(other.encode()), len(words) // 2) is None
+
+
 def brute_force(rows, documents, are_candidates):
     words = {document: (document[1] or "").lower().encode().split() for document in documents}
     first = {document: number for number, document in enumerate(documents)}
