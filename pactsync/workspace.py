@@ -91,7 +91,8 @@ def _write_stage(
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Turn the setting on while any thread writes a stage, unless the session has it on anyway."""
     with _settings_lock:
-        is_ours = spark in _writes_under_way or spark.conf.get(_FREE_SHUFFLES_SETTING) == "false"
+        is_off = spark.conf.get(_FREE_SHUFFLES_SETTING).lower() == "false"
+        is_ours = is_off or spark in _writes_under_way
         if is_ours:
             _writes_under_way[spark] += 1
             spark.conf.set(_FREE_SHUFFLES_SETTING, True)
