@@ -4,9 +4,9 @@ This is the prefix-filter join with length and positional filters (Xiao et al.,
 Similarity Joins for Near Duplicate Detection", 2008), in Spark's built-in functions only.
 
 1. Words are counted over the whole corpus, and each line's words are ordered from rare to common.
-2. Equal lines are reduced to the earliest.
-3. Each line is tried against a few early lines that share a rare word. This settles most of a large
-   group of near copies without pairing it up.
+2. Lines are grouped by two words of their prefix, and equal lines are reduced to the earliest.
+3. Each line is tried against a few early lines of its group. This settles most of a large group of
+   near copies without pairing it up.
 4. The lines still open are joined with all lines on the words of their prefixes.
 
 The filters only spare work. Each pair that passes them is verified on the words themselves.
@@ -21,21 +21,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactsync.llm.corpus import DOC_KEY, doc_key, hashed, read_documents, with_findings
-from pactsync.operators.joins import lookup
+from pactsync.operators.cleaning import compute_once
+from pactsync.operators.joins import lookup, never_broadcast
 from pactsync.workspace import materialize, materialized
 
 THRESHOLD = 0.8
+MIN_THRESHOLD = 0.1
 # Words are counted in 2 ** RARITY_BITS hash cells. That table, 8 MB at most, goes to every task.
 RARITY_BITS = 20
 
 _PLACE = [*DOC_KEY, "line_no"]
 _PROFILE = ["size", "low_bits", "high_bits"]
+_DIGEST = ["digest_high", "digest_low"]
 _TOP_LEVEL = 127
-_LEADERS_PER_WORD = 4
+# Spark interprets lambdas but compiles plain terms, so a line's first words are spelled out.
+_SPELLED_OUT = [f"get(words, {n})" for n in range(64)]
+_OTHER_WORDS = f"slice(words, {len(_SPELLED_OUT) + 1}, size(words))"
+_LEADERS_PER_GROUP = 4
 # A pair must share one more prefix word for each so many words in its shorter line.
 _WORDS_PER_EXTRA_MATCH = 64
 # The join goes over the words in slices, so that only one slice's shuffle is on disk at a time.
-_JOIN_SLICES = 3
+_JOIN_SLICES = 2
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -49,8 +55,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     length are compared whole. Null and equal ids are ordered by `DOC_KEY`; a repeated row is not
     its own duplicate. An empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
+    if not MIN_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1")
     kept = _lines_to_keep(docs.select(*doc_key(), "text"), Fraction(str(threshold)))
     rows = with_findings(docs, kept).select(
         "doc",
@@ -72,9 +78,21 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
 @materialized
 def _lines_to_keep(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """For each document, the numbers of its lines that have words and no earlier match."""
-    lines = _distinct_lines(texts, threshold)
-    settled = _verified(texts, _pairs_with_leaders(lines, threshold), threshold)
-    matched = _verified(texts, _pairs_by_prefix(lines, settled, threshold), threshold)
+    flagged = _flag_groups(texts, threshold)
+    grouped = materialize(
+        flagged.where("in_group")
+        .groupBy("group", *_DIGEST, *_PROFILE)
+        .agg(F.min(F.struct(*_PLACE, "id", "prefix")).alias("line"))
+        .select("group", *_PROFILE, "line.*")
+    )
+    settled = _verified(texts, _pairs_with_leaders(grouped, threshold), threshold)
+    marks = hashed(settled.withColumn("settled", F.lit(True)))
+    lines = (
+        materialize(grouped.join(marks, _PLACE, "left"))
+        .unionByName(flagged.where("NOT in_group"), allowMissingColumns=True)
+        .fillna({"settled": False})
+    )
+    matched = _verified(texts, _pairs_by_prefix(lines, threshold), threshold)
     verdicts = lines.select(*_PLACE, F.lit(False).alias("matched")).union(
         settled.union(matched).select(*_PLACE, F.lit(True))
     )
@@ -89,28 +107,48 @@ def _has_words(line: Column) -> Column:
 
 def _word_set(line: str) -> Column:
     """The distinct words of a line. A split at one character needs no regex engine."""
-    spaced = reduce(lambda s, blank: F.replace(s, F.lit(blank), F.lit(" ")), "\t\r", F.col(line))
+    text = F.col(line)
+    has_other_blanks = text.contains("\t") | text.contains("\r")
+    spaced = F.when(has_other_blanks, F.regexp_replace(text, "[\t\r]", " ")).otherwise(text)
     return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
-def _cell(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 32 - RARITY_BITS)
+def _cell(word: str) -> str:
+    return f"shiftrightunsigned({word}, {32 - RARITY_BITS})"
+
+
+def _ranks() -> Column:
+    """The hashes in ``words``, each below the level that ``rarity`` gives it, in sorted order."""
+    # An array that cannot hold nulls is sorted without boxing.
+    rank = f"coalesce(rarity[{_cell('word')}] ^ word, 0L)"
+    return F.expr(f"sort_array(transform(words, word -> {rank}))")
+
+
+def _parity_bits(sign: str) -> Column:
+    """64 bits, of which each hash in ``words`` with that sign flips one."""
+
+    def bit(word: str) -> str:
+        return f"IF({word} {sign} 0, shiftleft(1L, {word}), 0L)"
+
+    others = f"aggregate({_OTHER_WORDS}, 0L, (bits, word) -> bits ^ {bit('word')})"
+    return F.expr(" ^ ".join([*map(bit, _SPELLED_OUT), others]))
 
 
 def _rarity_table(lines: DataFrame) -> Column:
-    """One array, with what to add to a word's hash so that the sum sorts by its cell's level.
+    """One array, with each cell's level in the upper half of a number.
 
-    The level grows with the logarithm of the number of lines that hold the words of the cell.
+    The level grows with the logarithm of the number of lines that hold the words of the cell. It is
+    inverted for negative hashes, so that an exclusive or with the hash gives the level itself.
     """
     words = lines.select(F.explode("words").alias("word"))
-    cells = words.groupBy(_cell(F.col("word")).alias("cell")).count()
+    cells = words.groupBy(F.expr(_cell("word")).alias("cell")).count()
     entry = f"shiftleft(cell, 8) + least(floor(3 * log2(count)), {_TOP_LEVEL})"
     # Each entry also fills the empty cells before it, which no word looks up.
     return (
         cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
         .selectExpr(
-            """flatten(transform(entries, (entry, n) -> array_repeat(
-                shiftleft(entry & 255, 32) + shiftleft(1L, 31),
+            f"""flatten(transform(entries, (entry, n) -> array_repeat(
+                shiftleft((entry & 255) ^ -shiftright(entry, {RARITY_BITS + 7}), 32),
                 int(entry DIV 256 - coalesce(get(entries, n - 1) DIV 256, -1)))))"""
         )
         .scalar()
@@ -132,32 +170,44 @@ def _divided(number: Column, divisor: int) -> Column:
 
 
 @materialized
-def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The earliest copy of each line: its place, its profile and its rarest words.
+def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line's place, profile, ``prefix`` of rarest words, digest and ``group``.
 
-    The profile has 128 bits, one of which each word flips. Two lines differ in at least as many
-    words as bits. The size is that of the true set, so equal hashes can only add candidates.
+    The profile has 128 bits, one of which each word flips, so two lines differ in at least as many
+    words as bits. The group is named by the first two of the most frequent words in the prefix.
+    Among near copies those are words that they share, and not one line's own edits. The size is
+    that of the true set, so words with equal hashes can only add candidates.
     """
     numbered = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    digest = {"digest_high": F.xxhash64("line"), "digest_low": F.hash("line")}
     lines = materialize(
         numbered.where(_has_words(F.col("line")))
-        .withColumns({**digest, "words": F.transform(_word_set("line"), lambda word: F.hash(word))})
-        .drop("line")
+        .withColumns(dict(zip(_DIGEST, (F.xxhash64("line"), F.hash("line")))))
+        .withColumn("words", F.transform(_word_set("line"), lambda word: F.hash(word)))
+        .drop("line"),
+        dictionary=False,
     )
-    bits = "aggregate(words, 0L, (bits, word) -> IF(word {} 0, bits ^ shiftleft(1L, word), bits))"
-    ranks = F.transform("words", lambda word: F.col("rarity")[_cell(word)] + word)
-    size = F.size("words").cast("bigint")
-    prefix = F.slice(F.sort_array(ranks), 1, _prefix_length(size, threshold).cast("int"))
-    signed = lines.withColumn("rarity", _rarity_table(lines)).select(
-        *digest,
-        size.alias("size"),
-        F.expr(bits.format("<")).alias("low_bits"),
-        F.expr(bits.format(">=")).alias("high_bits"),
-        F.struct(*_PLACE, prefix.alias("prefix")).alias("line"),
+    ordered = lines.withColumn("rarity", _rarity_table(lines)).select(
+        *_PLACE,
+        *_DIGEST,
+        F.size("words").cast("bigint").alias("size"),
+        _parity_bits("<").alias("low_bits"),
+        _parity_bits(">=").alias("high_bits"),
+        _ranks().alias("ranks"),
     )
-    earliest = signed.groupBy(*digest, *_PROFILE).agg(F.min("line").alias("line"))
-    return earliest.select("line.*", *_PROFILE)
+    prefix = F.slice("ranks", 1, _prefix_length(F.col("size"), threshold).cast("int"))
+    frequent_first = F.transform(prefix, lambda word: word.bitwiseXOR(_TOP_LEVEL << 32))
+    group = F.xxhash64(F.slice(F.sort_array(frequent_first), 1, 2))
+    number = F.monotonically_increasing_id()
+    return ordered.withColumns({"prefix": prefix, "group": group, "id": number}).drop("ranks")
+
+
+@materialized
+def _flag_groups(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The signed lines, with whether each is ``in_group`` with another. Most are not."""
+    lines = _signed_lines(texts, threshold)
+    shared = materialize(lines.groupBy("group").count().where("count > 1"))
+    joined = lines.join(hashed(shared), "group", "left")
+    return joined.withColumn("in_group", F.isnotnull("count")).drop("count")
 
 
 def _place(side: str) -> Column:
@@ -179,66 +229,57 @@ def _profiles_agree(threshold: Fraction) -> Column:
 
 @materialized
 def _pairs_with_leaders(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each line with a few of the earliest lines that have the same key word.
-
-    The key word is the first of the most frequent words in the prefix. In a group of near copies
-    that is a word of the group, and not one of the line's own edits.
-    """
-    word = F.array_min(F.transform("prefix", lambda rank: rank.bitwiseXOR(_TOP_LEVEL << 32)))
-    keyed = lines.select(word.alias("word"), *_PLACE, *_PROFILE)
+    """Pair each line with a few of the earliest lines of its group."""
+    line = F.struct(*_PLACE, *_PROFILE)
+    salt = F.pmod("doc_tag", F.lit(_LEADERS_PER_GROUP))
     leaders = (
-        keyed.groupBy("word", F.pmod("doc_tag", F.lit(_LEADERS_PER_WORD)))
-        .agg(F.min(F.struct(*_PLACE, *_PROFILE)).alias("y"), F.count("*").alias("followers"))
+        lines.groupBy("group", salt)
+        .agg(F.min(line).alias("y"), F.count("*").alias("followers"))
         .where("followers > 1")
-        .select("word", "y")
+        .select("group", "y")
     )
-    followers = keyed.select("word", F.struct(*_PLACE, *_PROFILE).alias("x"))
     return (
-        lookup(followers, leaders, ["word"], "inner")
+        lookup(lines.select("group", line.alias("x")), leaders, ["group"], "inner")
         .where(_profiles_agree(threshold) & (_place("y") < _place("x")))
         .select(_place("y").alias("earlier"), _place("x").alias("later"))
     )
 
 
 @materialized
-def _pairs_by_prefix(lines: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_by_prefix(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair that passes the filters and whose later line is not ``settled``.
 
     Open lines probe. Of two open lines the shorter is indexed, which needs only a shorter prefix.
     Settled lines are only indexed, so they never meet each other.
     """
-    marks = hashed(settled.withColumn("settled", F.lit(True)))
-    marked = materialize(lines.join(marks, _PLACE, "left").fillna({"settled": False}))
     short = _prefix_length(F.col("size"), 2 * threshold / (1 + threshold))
-    postings = marked.select("*", F.posexplode("prefix").alias("position", "word"))
-    columns = ["word", *_PLACE, *_PROFILE, (F.col("size") - F.col("position")).alias("rest")]
+    postings = lines.select("*", F.posexplode("prefix").alias("position", "word"))
+    columns = ["word", "id", *_PROFILE, (F.col("size") - F.col("position")).alias("rest")]
     probes = postings.where("NOT settled").select(*columns)
     is_indexed = F.col("settled") | (F.col("position") < short)
     index = postings.where(is_indexed).select(*columns, "settled")
 
     needed = _matches_needed(F.least("x.size", "y.size"))
     position_fits = _is_enough(F.least("x.rest", "y.rest") + needed - 1, threshold)
-    by_place = F.col("y.settled") | (F.col("x.size") == F.col("y.size"))
-    in_order = F.when(by_place, _place("y") < _place("x")).otherwise(F.expr("y.size < x.size"))
-    condition = F.expr("x.word = y.word") & _profiles_agree(threshold) & position_fits & in_order
+    in_order = "y.size < x.size OR y.size = x.size AND y.id < x.id OR y.settled"
+    meet = F.expr(f"x.word = y.word AND ({in_order})") & _profiles_agree(threshold) & position_fits
 
     def count_matches(number: int) -> DataFrame:
-        in_slice = F.col("word") % _JOIN_SLICES == number
-        joined = probes.where(in_slice).alias("x").join(
-            hashed(index.where(in_slice)).alias("y"), condition
-        )
-        pair = (
-            F.least(_place("x"), _place("y")).alias("earlier"),
-            F.greatest(_place("x"), _place("y")).alias("later"),
-        )
-        return materialize(joined.groupBy(*pair, needed.alias("needed")).count())
+        left, right = (side.where(f"word % {_JOIN_SLICES} = {number}") for side in (probes, index))
+        joined = left.alias("x").join(never_broadcast(right).alias("y"), meet)
+        pairs = joined.select(F.expr("x.id AS x"), F.expr("y.id AS y"), needed.alias("needed"))
+        return materialize(pairs.groupBy(*pairs.columns).count())
 
+    places = lines.select("id", F.struct(*_PLACE), "settled")
     return (
         reduce(DataFrame.union, map(count_matches, range(_JOIN_SLICES)))
-        .groupBy("earlier", "later", "needed")
+        .groupBy("x", "y", "needed")
         .agg(F.sum("count").alias("matches"))
         .where("matches >= needed")
-        .select("earlier", "later")
+        .join(places.toDF("x", "x_place", "x_settled"), "x")
+        .join(places.toDF("y", "y_place", "y_settled"), "y")
+        .where("NOT IF(x_place < y_place, y_settled, x_settled)")
+        .selectExpr("least(x_place, y_place) AS earlier", "greatest(x_place, y_place) AS later")
     )
 
 
@@ -251,13 +292,13 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
         .agg(F.collect_set("line_no").alias("wanted"))
     )
     holders = texts.join(hashed(materialize(wanted)), DOC_KEY)
-    numbered = holders.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    picked = "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))"
     lines = materialize(
-        numbered.where(F.array_contains("wanted", F.col("line_no")))
+        compute_once(holders, {"lines": F.split("text", "\n")})
+        .selectExpr(*DOC_KEY, picked)
         .select(F.struct(*_PLACE).alias("place"), "line")
         .distinct()
     )
-
     sets = (
         pairs.join(lines.toDF("later", "x"), "later")
         .join(lines.toDF("earlier", "y"), "earlier")
@@ -276,9 +317,8 @@ def drop_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """The rows with all their columns and the new text. Those that lose every word are dropped."""
     cleaned = remove_similar_lines(docs, threshold)
     stays = (F.size("removed_lines") == 0) | F.col("text").rlike(r"[^ \t\r\n]")
-    # An empty array drops the row. A filter would be pushed down, and build each text twice.
-    row = F.when(stays, F.array(F.col("doc").withField("text", F.col("text"))))
-    return cleaned.select(F.inline(row))
+    rows = compute_once(cleaned, {"stays": stays}).where("stays")
+    return rows.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

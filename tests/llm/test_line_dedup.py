@@ -8,7 +8,6 @@ from fractions import Fraction
 import pytest
 
 from pactsync.llm import line_dedup
-from pactsync.llm.corpus import doc_key
 from pactsync.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from tests.llm.samples import bag, edited, frame, in_order, odd_documents, prose
 
@@ -45,23 +44,25 @@ def test_the_join_finds_exactly_the_similar_lines(spark, scalable_plans, thresho
     assert 100 < sum(len(row[3]) for row in found) < 390
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(spark):
-    rng = random.Random(2)
-    base, threshold = prose(rng, 60), Fraction(4, 5)
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
+    pair_counts = []
+
+    def count_and_verify(texts, pairs, threshold, verify=line_dedup._verified):
+        pair_counts.append(pairs.count())
+        return verify(texts, pairs, threshold)
+
+    monkeypatch.setattr(line_dedup, "_verified", count_and_verify)
+    base = prose(random.Random(2), 60)
     docs = frame(spark, [(n, f"{base} own{n}") for n in range(1000)])
-    texts = docs.select(*doc_key(), "text")
-    lines = line_dedup._distinct_lines(texts, threshold)
-    tried = line_dedup._pairs_with_leaders(lines, threshold)
-    settled = line_dedup._verified(texts, tried, threshold)
-    assert tried.count() + line_dedup._pairs_by_prefix(lines, settled, threshold).count() < 10_000
+    assert [row.doc_id for row in drop_similar_lines(docs).collect()] == [0]
+    assert sum(pair_counts) < 10_000
 
 
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     docs = frame(spark, [(1, "a b\nc d"), (2, "c d\n\na b"), (3, "a b\ne"), (4, None), (5, "")])
     result = drop_similar_lines(docs)
     assert result.columns == docs.columns
-    texts = bag(result.select("doc_id", "text"))
-    assert set(texts) == {(1, "a b\nc d"), (3, "e"), (4, None), (5, "")}
+    assert bag(result) == bag(frame(spark, [(1, "a b\nc d"), (3, "e"), (4, None), (5, "")]))
 
 
 def test_a_threshold_out_of_range_is_refused(spark):
