@@ -59,23 +59,22 @@ def materialize(
     return _write_stage(df, _stages_to_remove.get([]), partition_by, dictionary)
 
 
-def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def materialized(
+    build: Callable[..., DataFrame], dictionary: bool = True
+) -> Callable[..., DataFrame]:
     """Decorator: `materialize` the result, and remove the stages that were needed on the way."""
 
     @functools.wraps(build)
     def build_and_store(*arguments: Any, **options: Any) -> DataFrame:
         callers_stages = _stages_to_remove.get([])
         with temporary_stages():
-            return _write_stage(build(*arguments, **options), callers_stages)
+            return _write_stage(build(*arguments, **options), callers_stages, None, dictionary)
 
     return build_and_store
 
 
 def _write_stage(
-    df: DataFrame,
-    owner: list[ReservedFolder],
-    partition_by: str | None = None,
-    dictionary: bool = True,
+    df: DataFrame, owner: list[ReservedFolder], partition_by: str | None, dictionary: bool
 ) -> DataFrame:
     spark = df.sparkSession
     prefix = f"{shared_folder(spark)}/pactsync/stage-"
