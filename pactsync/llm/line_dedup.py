@@ -15,7 +15,7 @@ The filters only spare work. Each pair that passes them is verified on the words
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +102,8 @@ def _lines_to_keep(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(r"[^ \t\r]")
+    # Nearly all lines start with a word, which is far quicker to see than to search for one.
+    return (line >= "!") | line.rlike(r"[^ \t\r]")
 
 
 def _word_set(line: str) -> Column:
@@ -110,7 +111,7 @@ def _word_set(line: str) -> Column:
     text = F.col(line)
     has_other_blanks = text.contains("\t") | text.contains("\r")
     spaced = F.when(has_other_blanks, F.regexp_replace(text, "[\t\r]", " ")).otherwise(text)
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+    return F.array_remove(F.array_distinct(F.split(F.lower(spaced), " ")), "")
 
 
 def _cell(word: str) -> str:
@@ -169,7 +170,7 @@ def _divided(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
-@materialized
+@partial(materialized, dictionary=False)
 def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line's place, profile, ``prefix`` of rarest words, digest and ``group``.
 
@@ -201,7 +202,7 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return ordered.withColumns({"prefix": prefix, "group": group, "id": number}).drop("ranks")
 
 
-@materialized
+@partial(materialized, dictionary=False)
 def _flag_groups(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The signed lines, with whether each is ``in_group`` with another. Most are not."""
     lines = _signed_lines(texts, threshold)
