@@ -1,66 +1,133 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
+"""The ids that a ``tokenizers`` file gives, at a fraction of the library's cost.
+
+Each distinct word of a chunk is encoded once. Short words in Latin-1, which need no normalising
+but lower case, are merged all at once in arrays. Every other word goes through the library.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
-from itertools import chain, filterfalse, islice
+import json
+import string
+from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-# About 100 MB. When it is full the older half stays, as frequent words are met early.
-MAX_REMEMBERED_WORDS = 700_000
+_MAX_PLAIN_CHARACTERS = 32
+# Printable Latin-1 without "<", with which the special tokens start.
+_PLAIN_WORD = rf"^[!-;=-~¡-ÿ]{{1,{_MAX_PLAIN_CHARACTERS}}}$"
+_PROBE = f" It's\tA \n 12,5 Ærø école <|endoftext|>x {' '.join(string.punctuation)} naïve..."
+_NO_SYMBOL = -1
+
+
+class MergeTable:
+    """The merges of a byte-level BPE model, applied to many short words at once."""
+
+    def __init__(self, model: dict):
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        # A printable byte is spelled as itself, and the others as the characters from U+0100 on.
+        hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+        letters = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        self._inner = np.array([ids[letter] for letter in letters], np.int32)
+        self._final = np.array([ids[letter + suffix] for letter in letters], np.int32)
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]])
+        self._merged = np.array([ids[left + right] for left, right in model["merges"]], np.int32)
+
+    def apply(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For the words between ``edges``: each word's ids in its place, then `_NO_SYMBOL`.
+
+        Words are rows, longest first. Each pass makes the best merge of every row, which leaves
+        them as long as the words that join in the next pass.
+        """
+        result, sizes = np.full(len(data), _NO_SYMBOL, np.int32), np.diff(edges)
+        longest = sizes.max(initial=0)
+        starts = edges[:0]
+        symbols, ranks = np.empty((0, longest + 1), np.int32), np.empty((0, longest + 1), np.uint32)
+        for length in range(longest, 0, -1):
+            joining = edges[:-1][sizes == length]
+            fresh = np.full((len(joining), length + 1), _NO_SYMBOL, np.int32)
+            fresh[:, :-1] = self._inner[data[joining[:, None] + np.arange(length)]]
+            fresh[:, -2] = self._final[data[joining + length - 1]]
+            starts, symbols = np.append(starts, joining), np.vstack([symbols, fresh])
+            ranks = np.vstack([ranks, self._rank(fresh, np.roll(fresh, -1, axis=1))])
+
+            best = ranks.argmin(axis=1)
+            merge = ranks[np.arange(len(best)), best]
+            going = merge < len(self._merged)
+            result[starts[~going, None] + np.arange(length)] = symbols[~going, :-1]
+
+            stays = going[:, None] & (np.arange(length + 1) != best[:, None])
+            symbols, ranks = symbols[stays].reshape(-1, length), ranks[stays].reshape(-1, length)
+            starts, best, rows = starts[going], best[going], np.arange(len(symbols))
+            symbols[rows, best] = self._merged[merge[going]]
+            for left in (best - 1, best):
+                ranks[rows, left] = self._rank(symbols[rows, left], symbols[rows, left + 1])
+        return result
 
-_WORDS_PER_CALL = 64
-_SEPARATOR = "\n"
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of the merge of each pair, or the greatest unsigned number if it has none."""
+        found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return found.astype(np.uint32).reshape(left.shape)
 
 
 class WordEncoder:
     """Encodes texts as the tokenizer does without adding special tokens, and never truncates.
 
-    The tokenizer must drop white space, so that a text's ids are those of its words in turn.
+    It must be byte-level BPE that lower-cases, splits by a pattern and drops white space.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        tokenizer = self._load()
-        words = ["It's", "A", "test."]
-        texts = [" It's\tA \n test. ", *words]
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        if whole != list(chain.from_iterable(parts)):
-            raise ValueError("The tokenizer must encode each word alone and drop white space")
-        self.vocabulary_size = tokenizer.get_vocab_size()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        """With a token for the line feed, which no word holds, to part the words of one call."""
-        tokenizer = self._load()
-        tokenizer.add_special_tokens([_SEPARATOR])
-        return tokenizer
+        settings = json.loads(definition)
+        try:
+            pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+            self._parts = regex.compile(rf"\n|{pattern}")
+            self._merges = MergeTable(settings["model"])
+            agrees = self.encode([_PROBE.encode()]) == self._by_library([_PROBE]).to_pylist()
+        except (KeyError, TypeError):
+            agrees = False
+        if not agrees:
+            raise ValueError("Expected byte-level BPE that lower-cases and drops white space")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as `id_type`."""
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
-        split = [text.split() for text in texts]
-        unknown = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        text = _SEPARATOR.encode().join([*words, b""]).decode(errors="replace")
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-        width = self.id_type.itemsize
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR)) * width
-        packed, start = ids.astype(self.id_type).tobytes(), 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self._known[word], start = packed[start:end], end + width
+        valid = pa.array((text.decode(errors="replace") for text in texts), pa.string())
+        split = pc.ascii_split_whitespace(valid)
+        words = split.values.dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        is_other = pc.invert(is_plain)
+        plain, others = (np.asarray(words.dictionary.filter(kind)) for kind in (is_plain, is_other))
+        packed = pa.concat_arrays([self._by_merging(plain), self._by_library(others)])
+        by_word = packed.take(pc.sort_indices(pc.sort_indices(is_other)))
+        return _join(by_word.take(words.indices), split.offsets).to_pylist()
+
+    def _by_library(self, words: Iterable[str]) -> pa.Array:
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in words)
+        return pa.array((np.array(e.ids, self.id_type).tobytes() for e in encodings), pa.binary())
+
+    def _by_merging(self, words: Iterable[str]) -> pa.Array:
+        # The line feed after each word comes out as an empty part, and marks the word's end.
+        found = pa.array(self._parts.findall("\n".join([*words, ""]).lower()), pa.string())
+        parts = pc.ascii_rtrim(found, "\n").dictionary_encode()
+        edges = np.append(0, np.cumsum(pc.binary_length(parts.dictionary)))
+        data = _join(parts.dictionary.cast(pa.binary()), [0, len(edges) - 1])[0].as_py()
+        ids = self._merges.apply(np.frombuffer(data, np.uint8), edges)
+
+        is_id = ids != _NO_SYMBOL
+        single = pa.array(ids[is_id].astype(self.id_type)).view(pa.binary(self.id_type.itemsize))
+        by_part = _join(single.cast(pa.binary()), np.append(0, np.cumsum(is_id))[edges])
+        word_ends = np.flatnonzero(pc.equal(found, "\n")) + 1
+        return _join(by_part.take(parts.indices), np.append(0, word_ends))
+
+
+def _join(values: pa.Array, edges: np.ndarray | pa.Array | list[int]) -> pa.Array:
+    """The binary values between each two edges, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(edges, values), b"")

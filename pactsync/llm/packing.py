@@ -33,6 +33,8 @@ SHARD_TOKENS = 1 << 21
 # A seed asks for its most telling terms, as "more like this" queries do.
 QUERY_TERMS = 32
 
+# The larger a chunk, the smaller the share of its words that are distinct.
+_ENCODING_CHUNK_BYTES = 8 << 20
 _K1, _B = 1.2, 0.75
 _PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
@@ -132,7 +134,8 @@ def pack_documents(
         shard = shard.sort_by([(name, "ascending") for name in DOC_KEY])
         documents = [np.frombuffer(ids, id_type) for ids in shard["ids"].to_pylist()]
         lengths = lengths_of(documents)
-        pieces = list(fill_sequences(Bm25Shard(documents, corpus), lengths.tolist(), sequence_tokens))
+        index = Bm25Shard(documents, corpus)
+        pieces = list(fill_sequences(index, lengths.tolist(), sequence_tokens))
         ids = (documents[piece.document][piece.start :][: piece.length] for piece in pieces)
         columns = Piece(*map(np.array, zip(*pieces)))
         return pa.table(
@@ -163,7 +166,8 @@ def _encode(docs: DataFrame, encoder: WordEncoder, end_id: int) -> DataFrame:
         return {"ids": packed, "n_tokens": lengths_of(packed) // len(end), "topic": topics}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), *doc_key(), text_bytes())
-    encoded = describe_texts(texts, describe, "ids BINARY, n_tokens BIGINT, topic BIGINT")
+    schema = "ids BINARY, n_tokens BIGINT, topic BIGINT"
+    encoded = describe_texts(texts, describe, schema, _ENCODING_CHUNK_BYTES)
     return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -191,7 +195,8 @@ def _assign_shards(encoded: DataFrame, n_tokens: int, shard_tokens: int) -> Data
     hot = materialize(encoded.groupBy("topic").agg(n_parts).where("n_parts > 1"))
     part = F.pmod(F.xxhash64("row"), F.col("n_parts"))
     shard = F.pmod(F.xxhash64("topic", part), F.lit(n_tokens // shard_tokens + 1))
-    return encoded.join(hot, "topic", "left").select(shard.alias("shard"), "doc_id", *DOC_KEY, "ids")
+    with_parts = encoded.join(hot, "topic", "left")
+    return with_parts.select(shard.alias("shard"), "doc_id", *DOC_KEY, "ids")
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

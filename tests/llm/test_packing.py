@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from pactsync.llm import encoding
 from pactsync.llm.encoding import WordEncoder
 from pactsync.llm.packing import (
     TOKENIZER_FILE,
@@ -33,14 +33,18 @@ def library_ids(path, texts):
     return [encoded.ids for encoded in encodings]
 
 
-def test_encoding_word_by_word_equals_the_library(path, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_REMEMBERED_WORDS", 100)
+def test_encoding_equals_the_library(path, medium_dir):
     rng = random.Random(1)
-    parts = [*" \n\t\x0b\x1c\x85\xa0'sA.1ÉΣİß́日😀\0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(500)]
+    parts = [*" \n\t\x0b\x1c\x85\xa0'sA.1ÉΣİß\u0301日😀\0", "'re"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    alphabets = [parts, [*map(chr, range(256)), *" " * 40], "aaab "]
+    texts = ["".join(rng.choices(a, k=rng.randint(0, 60))) for a in alphabets for _ in range(500)]
+    texts += pq.read_table(f"{medium_dir}/documents.parquet")["text"].drop_null().to_pylist()
     encoder = WordEncoder(Path(path).read_text("utf-8"))
-    packed = [ids for text in texts for ids in encoder.encode([text.encode()])]
-    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in packed] == library_ids(path, texts)
+    packed = encoder.encode([text.encode() for text in texts])
+    assert [encoder.encode([text.encode()])[0] for text in texts[:100]] == packed[:100]
+    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in packed]
+    assert found == library_ids(path, texts)
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
