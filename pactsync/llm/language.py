@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pactsync.llm.corpus import in_fold, read_documents, text_bytes
 from pactsync.llm.tasks import Columns, describe_texts, map_chunks
+from pactsync.operators.joins import broadcast_if_small
+from pactsync.workspace import materialize
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
@@ -145,23 +147,17 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 
 
 def _sample_texts(rows: DataFrame, size: int) -> DataFrame:
-    """Each task passes on only its own best draws, so the corpus itself is not shuffled."""
-    by_draw = Window.partitionBy("lang").orderBy("draw")
+    """The distinct texts of each language with the smallest draws.
 
-    def best_draws(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        best: dict[str, dict[int, bytes]] = {}
-        for chunk in chunks:
-            for lang, text, draw in zip(*chunk.to_pydict().values()):
-                best.setdefault(lang, {})[draw] = text
-                if len(best[lang]) >= 2 * size:
-                    best[lang] = dict(sorted(best[lang].items())[:size])
-        for lang, texts in best.items():
-            draws = sorted(texts)[:size]
-            yield {"lang": [lang] * len(draws), "text": [*map(texts.get, draws)], "draw": draws}
-
-    drawn = rows.select("lang", "text", F.xxhash64("text").alias("draw"))
-    finalists = map_chunks(drawn, best_draws, drawn.schema).distinct()
-    return finalists.withColumn("place", F.row_number().over(by_draw)).where(F.col("place") <= size)
+    An estimate of their number tells how low a draw has to be, with a wide margin, so only about
+    twice the sample is shuffled.
+    """
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    share = (2 * size + 100) / F.approx_count_distinct("draw")
+    limits = materialize(drawn.groupBy("lang").agg((share * 2.0**63).alias("limit")))
+    finalists = drawn.join(broadcast_if_small(limits), "lang").where("draw <= limit").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return finalists.withColumn("place", place).where(F.col("place") <= size)
 
 
 def _spherical_kmeans(vectors: list[Vector], k: int) -> tuple[list[np.ndarray], list[float]]:

@@ -43,12 +43,13 @@ def test_held_out_sample_documents_are_recognised(spark, medium_dir):
     assert right > 0.97 and rejected < 0.03 and 0.2 < share < 0.3
 
 
-def test_each_script_of_a_language_has_a_centroid_near_it(model):
-    rng = random.Random(2)
-    for lang, scripts in SCRIPTS.items():
-        for syllables in scripts:
-            found, score, rejected = model.classify(prose(rng, 200, syllables).upper().encode())
-            assert (found, rejected) == (lang, False) and 0.8 < score <= 1
+def test_each_script_of_a_language_has_a_centroid_of_its_own(labelled, model):
+    single = fit_centroids(labelled, sample_per_language=50, centroids_per_language=1)
+    for syllables in SCRIPTS["bb"]:
+        text = prose(random.Random(2), 200, syllables).upper().encode()
+        lang, score, rejected = model.classify(text)
+        assert (lang, rejected) == ("bb", False)
+        assert single.classify(text)[1] < 0.8 < score <= 1
 
 
 def test_an_unknown_language_is_rejected(model):
