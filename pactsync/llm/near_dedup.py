@@ -12,9 +12,9 @@ copies. After that only texts that share a bucket and are still unconnected are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +25,23 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from pactsync.llm.alignment import banded_distance
 from pactsync.llm.arrays import GOLDEN, mix
 from pactsync.llm.corpus import DOC_KEY, doc_key, hashed, read_documents, text_bytes
-from pactsync.llm.tasks import Columns, describe_texts, map_chunks
+from pactsync.llm.tasks import Columns, describe_texts, ship_package
 from pactsync.operators.graph import connected_components
 from pactsync.operators.joins import lookup, never_broadcast, spread
-from pactsync.workspace import materialize, materialized
+from pactsync.workspace import materialize, materialize_with_totals, materialized
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
-# A shingle that a text has already had so many times is filler from then on.
-FILLER_AFTER = 3
 
 _PARITY_LONGS = 16
 _HASHES_AT_ONCE = 1 << 18
+_TILE_WORDS = 1 << 21
 
 
 def hash_words(text: bytes) -> np.ndarray:
-    """A hash of each word between ASCII white space, in lower case, with filler left out.
-
-    Otherwise unrelated texts would count as near copies once both are padded with one phrase.
-    """
-    split = text.decode(errors="replace").lower().encode().split()
-    words = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
-    is_filler = _occurrences(_kmers(words, SHINGLE_WORDS)) >= FILLER_AFTER
-    return np.delete(words, np.flatnonzero(is_filler) + SHINGLE_WORDS - 1)
+    """A hash of each word between ASCII white space, in lower case."""
+    words = text.decode(errors="replace").lower().encode().split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _kmers(words: np.ndarray, width: int) -> np.ndarray:
@@ -114,8 +108,8 @@ def near_duplicate_classes(
     """For each row: ``doc_id``, `DOC_KEY`, ``class_id``, ``class_size`` and ``kept``.
 
     Edit similarity is one minus the words to insert, delete or replace over the words of the longer
-    text, as `hash_words` gives them; exactly ``threshold`` is enough. The earliest document of a
-    class is ``kept``, and its id is the ``class_id``. Texts of any length are aligned end to end.
+    text; exactly ``threshold`` is enough. The earliest document of a class is ``kept``, and its id
+    is the ``class_id``. Texts of any length are sketched and aligned whole.
 
     Null, empty and blank texts form one class. Null and equal ids are ordered by `DOC_KEY`, so the
     class id is null only if all of its ids are. A repeated row counts in ``class_size`` and shares
@@ -174,11 +168,12 @@ def _link_texts(distinct: DataFrame, texts: DataFrame, edit_share: Fraction) ->
     leaders = members.groupBy("bucket").agg(F.min("id").alias("a"))
     with_leaders = lookup(members, leaders, ["bucket"], "inner").select("a", F.col("id").alias("b"))
     tried = materialize(with_leaders.where("a != b").distinct())
-    components = connected_components(_aligned(tried, wanted, edit_share))
+    components = connected_components(_aligned(tried, profiles, wanted, edit_share))
 
     labelled = materialize(_labelled(members, components))
     unconnected = _unconnected_pairs(labelled, profiles, edit_share)
-    links = _aligned(unconnected.join(tried, ["a", "b"], "left_anti"), wanted, edit_share)
+    untried = unconnected.join(tried, ["a", "b"], "left_anti")
+    links = _aligned(untried, profiles, wanted, edit_share)
     return components if links.isEmpty() else connected_components(links.union(components))
 
 
@@ -218,21 +213,59 @@ def _could_be_similar(edit_share: Fraction) -> Column:
     )
 
 
-@materialized
-def _aligned(pairs: DataFrame, texts: DataFrame, edit_share: Fraction) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts differ in at most ``edit_share`` of the longer's words."""
+def _is_similar(left: np.ndarray, right: np.ndarray, edit_share: Fraction) -> bool:
+    """Whether at most ``edit_share`` of the longer text's words have to be edited.
+
+    A common start or end adds nothing to the distance. The rest needs no more edits than it has
+    words, and no fewer than it has words without a partner. Only what lies between is aligned.
+    """
+    allowed = int(edit_share * max(len(left), len(right)))
+    for _ in range(2):
+        shorter = min(len(left), len(right))
+        common = np.append(left[:shorter] != right[:shorter], True).argmax()
+        left, right = left[common:][::-1], right[common:][::-1]
+    longer = max(len(left), len(right))
+    if longer <= allowed:
+        return True
+    partnered = np.intersect1d(
+        left + _occurrences(left), right + _occurrences(right), assume_unique=True
+    )
+    return longer - len(partnered) <= allowed and banded_distance(left, right, allowed) is not None
 
-    def is_similar(left: pa.Scalar, right: pa.Scalar) -> bool:
-        words = hash_words(left.as_py()), hash_words(right.as_py())
-        return banded_distance(*words, int(edit_share * max(map(len, words)))) is not None
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            links = batch.filter(list(map(is_similar, batch["left"], batch["right"])))
-            yield {"a": links["a"], "b": links["b"]}
+@materialized
+def _aligned(
+    pairs: DataFrame, profiles: DataFrame, texts: DataFrame, edit_share: Fraction
+) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts differ in at most ``edit_share`` of the longer's words.
 
-    both = pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
-    return map_chunks(spread(both, ["a", "b"]), verify, pairs.select("a", "b").schema)
+    Pairs are dealt to the tiles of a grid by their two ids, about `_TILE_WORDS` to a tile. A text
+    is sent to a tile and hashed there once, however many partners it has in it.
+    """
+    possible, totals = materialize_with_totals(
+        pairs.join(profiles.alias("x"), F.expr("a = x.id"))
+        .join(profiles.alias("y"), F.expr("b = y.id") & _could_be_similar(edit_share))
+        .selectExpr("a", "b", "x.n_words + y.n_words AS n_words"),
+        n_words=F.sum("n_words"),
+    )
+    side = isqrt((totals["n_words"] or 0) // _TILE_WORDS) + 1
+    row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in "ab")
+    tiled = possible.select((row * side + column).alias("tile"), "a", "b")
+    needed = tiled.selectExpr("tile AS to_tile", "explode(array(a, b)) AS id").distinct()
+    tiles = spread(tiled, ["tile"]).groupBy("tile")
+    supplies = spread(needed.join(texts, "id"), ["to_tile"]).groupBy("to_tile")
+
+    def keys(ids: pa.ChunkedArray) -> list[tuple[int, ...]]:
+        return list(zip(*(field.to_pylist() for field in ids.flatten())))
+
+    def verify(tile: pa.Table, held: pa.Table) -> pa.Table:
+        words = dict(zip(keys(held["id"]), (hash_words(text.as_py()) for text in held["text"])))
+        ends = zip(keys(tile["a"]), keys(tile["b"]))
+        similar = [_is_similar(words[a], words[b], edit_share) for a, b in ends]
+        return tile.select(["a", "b"]).filter(similar)
+
+    ship_package(pairs.sparkSession)
+    return tiles.cogroup(supplies).applyInArrow(verify, tiled.select("a", "b").schema)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pactsync.llm.alignment import banded_distance
 from pactsync.llm.near_dedup import (
     OrderMinHash,
+    _is_similar,
     drop_near_duplicates,
     hash_words,
     near_duplicate_classes,
@@ -51,13 +53,8 @@ def test_sketches_notice_order_and_repetition():
     assert agreement(passages[0], " ".join([passages[0]] * 5)) < 0.1
 
 
-def test_shared_filler_does_not_make_texts_alike():
-    rng = random.Random(6)
-    own, filler = prose(rng, 80), " buy now" * 400
-    first, copy, other = (text + filler for text in (own, edited(rng, own, 1), prose(rng, 80)))
-    assert agreement(first, copy) > 0.5 and agreement(first, other) < 0.01
-    words = hash_words(first.encode())
-    assert banded_distance(words, hash_words(other.encode()), len(words) // 2) is None
+def test_every_word_of_a_repetitive_text_is_hashed():
+    assert len(hash_words(b"ba ko " * 400)) == 800
 
 
 def brute_force(rows, documents, are_candidates):
@@ -92,6 +89,29 @@ def test_planted_copies_form_the_classes_of_brute_force(spark):
     assert classes_of(docs) == brute_force(rows, in_order(docs), lambda *_: True)
 
 
+def test_repetitive_texts_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr("pactsync.llm.near_dedup._TILE_WORDS", 2000)
+    rng = random.Random(6)
+    # The refrain and the padding are made up for the test.
+    refrain, own, padding = " ".join([prose(rng, 6)] * 50), prose(rng, 40), " buy now" * 80
+    texts = [refrain, edited(rng, refrain, 8), own + padding, own + 3 * padding]
+    texts += [prose(rng, n_words) + padding for n_words in (5, 8, 10, 12, 41, 42, 45, 60)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, rows, lambda *_: True)
+    assert {(1, 0, 2, False), (3, 3, 1, True), (11, 11, 1, True)} <= set(expected)
+    assert classes_of(frame(spark, rows)) == expected
+
+
+def test_the_bounds_give_the_verdict_of_the_full_table():
+    rng = random.Random(7)
+    for _ in range(2000):
+        start, end, *middles = (rng.choices("abcd", k=rng.randint(0, 9)) for _ in range(4))
+        texts = [start + middle + end for middle in middles]
+        words = (hash_words(" ".join(text).encode()) for text in texts)
+        expected = 5 * edit_distance(*texts) <= max(map(len, texts))
+        assert _is_similar(*words, Fraction(1, 5)) == expected
+
+
 def test_no_link_in_a_bucket_is_lost_behind_an_unlike_first_text(spark):
     rng = random.Random(4)
     sketcher = OrderMinHash(kmer_words=1, kmers_per_sketch=1, n_sketches=1)
