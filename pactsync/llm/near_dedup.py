@@ -57,12 +57,13 @@ class OrderMinHash:
     """How texts are sketched. Two texts agree in a sketch at a rate of about J ** kmers_per_sketch.
 
     J is the share of k-mers that they have in common and in the same order. With the defaults, a
-    pair with J = 0.8 is missed once in ten billion times, and one with J = 0.5 once in seventy.
+    pair with J = 0.5 is missed once in a hundred million times, one with J = 0.33 once in 1,600,
+    and one with J = 0.2, which is what editing a fifth of the words at random leaves, once in 14.
     """
 
     kmer_words: int = SHINGLE_WORDS
-    kmers_per_sketch: int = 3
-    n_sketches: int = 32
+    kmers_per_sketch: int = 2
+    n_sketches: int = 64
 
     def sketches(self, words: np.ndarray) -> np.ndarray:
         """One hash for each sketch."""

@@ -53,6 +53,15 @@ def test_sketches_notice_order_and_repetition():
     assert agreement(passages[0], " ".join([passages[0]] * 5)) < 0.1
 
 
+def test_copies_with_scattered_edits_share_a_bucket():
+    rng, sketch = random.Random(8), OrderMinHash().sketches
+    for _ in range(200):
+        words = hash_words(prose(rng, 300).encode())
+        copy = words.copy()
+        copy[rng.sample(range(300), 36)] = 0
+        assert (sketch(words) == sketch(copy)).any()
+
+
 def test_every_word_of_a_repetitive_text_is_hashed():
     assert len(hash_words(b"ba ko " * 400)) == 800
 
