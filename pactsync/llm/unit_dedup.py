@@ -1,29 +1,32 @@
-"""Remove repeated passages by hashing lines, paragraphs or sentences.
+"""Remove repeated passages by hashing lines, paragraphs, sentences or windows of words.
 
 Each unit is normalised and hashed. Digests are grouped over the whole corpus, the best ranked
 occurrence of each stays, and the others are cut out at their original offsets. Only digests and
 offsets are shuffled for this, and a hot digest is reduced within each task first.
 
-A short unit such as "Yes." recurs by chance, so a unit runs on through the following ones until it
-has enough words. Sentences are hashed beside lines because a passage is often pasted into the
-middle of a line, where no line's digest can see it.
+A unit of a few words, such as "Yes.", recurs by chance, so it is hashed with the units after it
+and with those before it. Sentences are hashed beside lines because a passage is often pasted into
+the middle of a line, where no line's digest can see it. Windows of words find the passages that
+hold no whole sentence. They are chosen by their content (Schleimer et al., "Winnowing", 2003), so
+that a long repeat always holds one.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pactsync.llm.arrays import lengths_of, owners_of
+from pactsync.llm.arrays import eight_bytes, lengths_of, mix, owners_of
 from pactsync.llm.corpus import DOC_KEY, doc_key, hashed, read_documents, text_bytes
 from pactsync.llm.spans import SPAN_SCHEMA, remove_spans
 from pactsync.llm.tasks import Columns, map_chunks
@@ -36,34 +39,82 @@ UNIT_ENDS = {
     "line": re.compile(rb"\n"),
     "sentence": re.compile(rb"[.!?\n](?:(?<=\n)|\s+)"),
 }
-UNITS = ("line", "sentence")
-MIN_WORDS = 20
+WINDOW = "window"
+UNITS = ("line", "sentence", WINDOW)
+MIN_WORDS = 5
+# A repeat of twice so many words goes, except for fewer than so many at either end.
+WINDOW_WORDS = 25
 
 _DIGEST = ["digest_high", "digest_low"]
-_PUNCTUATION = string.punctuation.encode()
-_PUNCTUATION_TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+_SEPARATORS = (string.punctuation + string.whitespace + "\x1c\x1d\x1e\x1f").encode()
+_SEPARATORS_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+# The white space beyond ASCII, in UTF-8.
+_WIDE_SPACE = re.compile(
+    rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+)
+
+# The number of a unit's first word and of the word after its last, then its start and end in bytes.
+_Extent = tuple[int, int, int, int]
 
 
 def hash_units(text: bytes, units: Sequence[str], min_words: int) -> dict[tuple[int, int], bytes]:
     """The 128-bit digest of each unit of a UTF-8 text, by its start and end.
 
-    Case, ASCII punctuation and the amount of white space do not count.
+    Case, ASCII punctuation and the amount of white space do not count. Units of several kinds over
+    the very same words count as one, of the kind named first, so that none repeats itself.
     """
-    digests = {}
-    plain = text.translate(_PUNCTUATION_TO_SPACES)
+    plain = _WIDE_SPACE.sub(lambda wide: b" " * len(wide[0]), text.translate(_SEPARATORS_TO_SPACES))
+    normal = " ".join([*plain.decode(errors="replace").casefold().split(), ""]).encode()
+    starts, ends = _word_bounds(plain)
+    normal_starts = np.append(_word_bounds(normal)[0], len(normal))
+    spans = {}
     for unit in units:
-        edges = [0, *(match.end() for match in UNIT_ENDS[unit].finditer(text)), len(text)]
-        parts = [
-            plain[start:end].decode(errors="replace").casefold().split()
-            for start, end in pairwise(edges)
-        ]
-        words_before = [0, *accumulate(map(len, parts))]
-        normal = [" ".join([*words, ""]).encode() for words in parts]
-        for first, words in enumerate(parts):
-            stop = bisect_left(words_before, words_before[first] + min_words, first)
-            if words and stop < len(edges):
-                digests[edges[first], edges[stop]] = xxh3_128_digest(b"".join(normal[first:stop]))
-    return digests
+        if unit == WINDOW:
+            extents = _windows(normal, normal_starts, starts, ends)
+        else:
+            extents = _ended_units(text, UNIT_ENDS[unit], starts, min_words)
+        for first, stop, start, end in extents:
+            spans.setdefault((first, stop), (start, end))
+    return {
+        span: xxh3_128_digest(normal[normal_starts[first] : normal_starts[stop]])
+        for (first, stop), span in spans.items()
+    }
+
+
+def _word_bounds(spaced: bytes) -> np.ndarray:
+    """The starts and the ends of the words between spaces."""
+    in_word = np.frombuffer(b" " + spaced + b" ", np.uint8) != ord(" ")
+    return np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+
+
+def _ended_units(
+    text: bytes, ending: re.Pattern[bytes], starts: np.ndarray, min_words: int
+) -> Iterator[_Extent]:
+    """Each unit up to an ``ending``. A short one runs forwards, and backwards, to ``min_words``."""
+    edges = [0, *(match.end() for match in ending.finditer(text)), len(text)]
+    words_before = np.searchsorted(starts, edges).tolist()
+    for part, (first, stop) in enumerate(pairwise(words_before)):
+        if stop - first >= min_words:
+            yield first, stop, edges[part], edges[part + 1]
+        elif stop > first:
+            if (ahead := bisect_left(words_before, first + min_words)) < len(edges):
+                yield first, words_before[ahead], edges[part], edges[ahead]
+            if (back := bisect_right(words_before, stop - min_words) - 1) >= 0:
+                yield words_before[back], stop, edges[back], edges[part + 1]
+
+
+def _windows(
+    normal: bytes, normal_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[_Extent]:
+    """Of any `WINDOW_WORDS` neighbouring runs of so many words, the one with the smallest hash."""
+    if len(starts) < 2 * WINDOW_WORDS - 1:
+        return
+    octets = eight_bytes(normal)
+    heads, tails = octets[normal_starts[:-WINDOW_WORDS]], octets[normal_starts[WINDOW_WORDS:] - 8]
+    smallest = sliding_window_view(mix(mix(heads) + tails), WINDOW_WORDS).argmin(axis=1)
+    firsts = np.flatnonzero(np.bincount(smallest + np.arange(len(smallest))))
+    stops = firsts + WINDOW_WORDS
+    yield from zip(*np.array([firsts, stops, starts[firsts], ends[stops - 1]]).tolist())
 
 
 @materialized
@@ -78,8 +129,9 @@ def repeated_units(
     Occurrences are ranked by the number ``rank`` (lowest first, null last), then by `DOC_KEY` and
     offset. ``original`` is the place of the best one.
     """
-    if min_words < 1 or not set(units) <= set(UNIT_ENDS):
-        raise ValueError(f"Units need at least one word, and are among {sorted(UNIT_ENDS)}")
+    kinds = {*UNIT_ENDS, WINDOW}
+    if min_words < 1 or not set(units) <= kinds:
+        raise ValueError(f"Units need at least one word, and are among {sorted(kinds)}")
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:

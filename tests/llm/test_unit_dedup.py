@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pactsync.llm.unit_dedup import remove_repeated_units, repeated_units
+from pactsync.llm.unit_dedup import hash_units, remove_repeated_units, repeated_units
 from tests.llm.samples import bag, frame, in_order, odd_documents, prose
 
 
@@ -44,6 +44,45 @@ def test_a_passage_inside_a_line_goes_and_short_repeats_stay(spark):
     }
 
 
+def remaining(spark, texts):
+    found = remove_repeated_units(frame(spark, enumerate(texts)))
+    return [row.text for row in found.orderBy("doc_id").collect()]
+
+
+def test_short_lines_and_short_tails_go(spark):
+    rng = random.Random(3)
+    line, own = f"{prose(rng, 5)}\n", [f"{prose(rng, 30)}\n" for _ in range(5)]
+    ending = f"{prose(rng, 8)}. {prose(rng, 2)}."
+    texts = [own[0] + line + own[1] + ending, own[2] + line + own[3] + ending, own[4] + line]
+    assert remaining(spark, texts) == [texts[0], own[2] + own[3], own[4]]
+
+
+def test_a_long_repeat_without_sentences_goes_but_for_its_ends(spark):
+    rng = random.Random(4)
+    passages = [" ".join(f"é{size}x{n}" for n in range(size)) for size in range(50, 150)]
+    around = [(f"{prose(rng, 9)} ", f" {prose(rng, 9)}") for _ in passages]
+    copies = [passage.join(ends) for passage, ends in zip(passages, around)]
+    *found, monotone = remaining(spark, [*passages, *copies, "la " * 200])
+    assert found[: len(passages)] == passages and 0 < len(monotone.split()) < 50
+    for passage, (before, after), text in zip(passages, around, found[len(passages) :]):
+        assert text.startswith(before) and text.endswith(after)
+        assert not set(passage.split()[24:-24]) & set(text.split())
+
+
+def test_units_of_two_kinds_over_the_same_words_are_no_repeat(spark):
+    rng = random.Random(5)
+    texts = ["".join(f"... {prose(rng, 25)}\n" for _ in range(60))]
+    assert remaining(spark, texts) == texts
+
+
+def test_all_white_space_separates_words():
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace() and char != "\n"]
+    texts = [f"ẞ{space}b{space}\nc{space}d".encode() for space in spaces]
+    assert {tuple(hash_units(text, ["line"], 2).values()) for text in texts} == {
+        tuple(hash_units(b"ss b\nc d", ["line"], 2).values())
+    }
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     docs = frame(spark, [(n, f"own {n}\n\none two\nthree") for n in range(1, 5)])
     rank = F.expr("CASE doc_id WHEN 1 THEN NULL WHEN 2 THEN 7 ELSE 5 END")
