@@ -30,12 +30,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_TOKENS = 1 << 21
-# A seed asks for its most telling terms, as "more like this" queries do.
-QUERY_TERMS = 32
 
 # The larger a chunk, the smaller the share of its words that are distinct.
 _ENCODING_CHUNK_BYTES = 8 << 20
 _K1, _B = 1.2, 0.75
+# A term in over this share of a shard's documents adds up faster as a full row than as postings.
+_COMMON_SHARE = 1 / 8
 _PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
     "offset BIGINT, bm25 DOUBLE, ids BINARY"
@@ -63,20 +63,27 @@ class Bm25Shard:
         idf = np.log1p((corpus.n_documents - corpus.holders + 0.5) / (corpus.holders + 0.5))
         relative_lengths = lengths_of(documents) * (corpus.n_documents / corpus.n_tokens)
         damping = _K1 * (1 - _B + _B * relative_lengths)
-        self._weights = idf[self._terms] * counts * (_K1 + 1) / (counts + damping[owners])
+        weights = idf[self._terms] * counts * (_K1 + 1) / (counts + damping[owners])
 
         by_term = np.argsort(self._terms, kind="stable")
-        self._posted_documents, self._posted_weights = owners[by_term], self._weights[by_term]
+        self._posted_documents, self._posted_weights = owners[by_term], weights[by_term]
         self._n_postings = np.bincount(self._terms)
         self._first_postings = starts_of(self._n_postings)
 
+        self._is_common = self._n_postings > _COMMON_SHARE * len(documents)
+        self._row_numbers = starts_of(self._is_common)
+        self._rows = np.zeros((self._is_common.sum(), len(documents)))
+        common = np.flatnonzero(self._is_common[self._terms])
+        self._rows[self._row_numbers[self._terms[common]], owners[common]] = weights[common]
+
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the query that the document ``seed`` makes."""
-        own = slice(self._first_terms[seed], self._first_terms[seed] + self._n_terms[seed])
-        query = self._terms[own][np.argsort(self._weights[own])[-QUERY_TERMS:]]
-        postings = ranges(self._first_postings[query], self._n_postings[query])
+        """The BM25 score of every document for a query of all terms of the document ``seed``."""
+        query = self._terms[self._first_terms[seed] :][: self._n_terms[seed]]
+        common, rare = query[self._is_common[query]], query[~self._is_common[query]]
+        postings = ranges(self._first_postings[rare], self._n_postings[rare])
         documents, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return np.bincount(documents, weights, len(self._n_terms))
+        of_common = self._rows[self._row_numbers[common]].sum(axis=0)
+        return of_common + np.bincount(documents, weights, len(self._n_terms))
 
 
 class Piece(NamedTuple):

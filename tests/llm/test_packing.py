@@ -68,6 +68,14 @@ def test_the_index_gives_the_scores_of_the_formula():
     assert index.scores(7) == pytest.approx(expected)
 
 
+def test_every_term_of_a_long_seed_counts():
+    documents = [np.arange(201), *(np.array([term, 200]) for term in range(200))]
+    index = Bm25Shard(documents, CorpusStatistics(201, 601, np.array([2] * 200 + [201])))
+    idf = math.log1p(199.5 / 2.5) + math.log1p(0.5 / 201.5)
+    expected = idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 * 201 / 601))
+    assert index.scores(0)[1:] == pytest.approx([expected] * 200)
+
+
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, path):
     rng = random.Random(3)
     rows = [(n, prose(rng, rng.randint(1, 200))) for n in range(100)] + odd_documents()
