@@ -58,11 +58,12 @@ def link_keys(rows: DataFrame, contracts: DataFrame, min_score: float = MIN_SCOR
     """
     reported = materialize(_describe_keys(rows, contracts))
     stored = materialize(_stored_clues(contracts))
-    clues = materialize(_known_clues(reported, stored))
-    evidence = materialize(_gather_evidence(clues, stored))
+    known = materialize(_known_clues(reported, stored))
+    evidence = materialize(_gather_evidence(known, reported, stored))
     true_keys = contracts.select("id", F.struct(*KEY).alias("stored_key"))
     candidates = materialize(
-        clues.drop("clues")
+        reported.drop("by_kind")
+        .join(known.select("key_no", "signature"), "key_no")
         .join(evidence.join(true_keys, "id"), "signature")
         .withColumn("label", F.struct(*KEY).eqNullSafe(F.col("stored_key")).cast("double"))
         .drop("stored_key")
@@ -80,11 +81,11 @@ def link_report_keys_by_description(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _describe_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    """What each key's last usable row describes, with the key's ``has_match`` and ``fold``."""
+    """The clues of each key's last usable row, with ``has_match``, ``fold`` and a ``key_no``."""
     kept = [*ARRIVAL_ORDER, *DESCRIPTIVE_FIELDS]
     latest = last_per_key(clean_report(rows, kept).select(*KEY, *kept), KEY, ARRIVAL_ORDER)
     matched = latest.join(contracts_per_key(contracts), list(KEY), "left")
-    return _describe(
+    described = _describe(
         normalize_nulls(matched, ["txt_obj", "nom_forn"]).select(
             *KEY,
             F.isnotnull("contracts").alias("has_match"),
@@ -94,6 +95,8 @@ def _describe_keys(rows: DataFrame, contracts: DataFrame) -> DataFrame:
             parse_amount("val_cotc").alias("valor"),
         )
     )
+    clues = _with_clues(described, *KEY, "has_match", "fold")
+    return clues.withColumn("key_no", F.monotonically_increasing_id())
 
 
 def _describe(df: DataFrame) -> DataFrame:
@@ -144,45 +147,61 @@ def _postings(stored: DataFrame) -> DataFrame:
 
 
 def _known_clues(reported: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each key's ``clues`` that some contract holds, rarest first, and their ``signature``.
+    """For each ``key_no``, a ``signature`` of its clues that some contract holds, and the rarest.
 
-    A clue's ``share`` is its part among all the row's clues of that kind.
+    A clue with one holder names it at once, among the ``sole_holders``. Only the other
+    ``rare_clues`` have to be looked up again.
     """
-    origin = [*KEY, "has_match", "fold"]
-    holders = _postings(stored).groupBy("clue").agg(F.expr("count(*) AS holders"))
-    clues = (
-        _with_clues(spread(reported, KEY), *origin)
-        .select(*origin, F.posexplode("by_kind").alias("kind", "clues"))
-        .selectExpr(*origin, "kind", "try_divide(1, size(clues)) AS share", "clues")
-        .select(*origin, "kind", "share", F.explode("clues").alias("clue"))
+    holders = _postings(stored).groupBy("clue").agg(
+        F.expr("count(*) AS holders"), F.expr("IF(count(*) = 1, min(id), NULL) AS sole_holder")
     )
+    clues = reported.selectExpr("key_no", "explode_outer(by_kind) AS clues").selectExpr(
+        "key_no", "size(clues) AS of_kind", "explode(clues) AS clue"
+    )
+    held = lookup(clues, never_broadcast(holders), ["clue"], "inner")
+    rare = f"filter(shared, clue -> clue.holders <= {RARITY_RATIO} * fewest).clue AS rare_clues"
+    # The join scatters the clues of a key, so collecting them before the shuffle saves nothing.
     return (
-        lookup(clues, never_broadcast(holders), ["clue"], "inner")
-        .groupBy(*origin)
-        .agg(F.expr("sort_array(collect_list(struct(holders, kind, clue, share))) AS clues"))
-        .withColumn("signature", F.xxhash64("clues"))
+        spread(held, ["key_no"])
+        .groupBy("key_no")
+        .agg(
+            F.expr("bit_xor(xxhash64(clue, of_kind)) AS signature"),
+            F.expr("min(holders) AS fewest"),
+            F.expr("collect_set(sole_holder) AS sole_holders"),
+            F.expr("collect_list(IF(holders > 1, struct(holders, clue), NULL)) AS shared"),
+        )
+        .selectExpr("key_no", "signature", "sole_holders", rare)
     )
 
 
-def _gather_evidence(clues: DataFrame, stored: DataFrame) -> DataFrame:
+def _share(number: int) -> Column:
+    """The part of the ``wanted`` clues of one kind that are also in ``by_kind``."""
+    wanted, held = f"wanted[{number}]", f"by_kind[{number}]"
+    if CLUE_KINDS[number][0] not in PHRASE_WORDS:
+        return F.expr(f"double(arrays_overlap({wanted}, {held}))")
+    common = f"array_intersect({wanted}, {held})"
+    return F.expr(f"aggregate({common}, 0D, (total, clue) -> total + 1 / size({wanted}))")
+
+
+def _gather_evidence(known: DataFrame, reported: DataFrame, stored: DataFrame) -> DataFrame:
     """For each signature its candidates, with ``evidence`` of 0 to 1 for each kind.
 
     Evidence is the share of the clues that a candidate holds, divided among all the contracts that
     hold the same shares. Nothing tells those apart, so the first stands for them.
     """
-    distinct = clues.select("signature", "clues").dropDuplicates(["signature"])
-    rarest = f"filter(clues, clue -> clue.holders <= {RARITY_RATIO} * clues[0].holders).clue"
+    firsts = known.groupBy("signature").agg(F.expr("min(key_no) AS key_no"))
+    distinct = materialize(known.join(firsts.select("key_no"), "key_no", "left_semi"))
     pairs = (
-        distinct.selectExpr("signature", f"explode({rarest}) AS clue")
+        distinct.selectExpr("key_no", "signature", "explode(rare_clues) AS clue")
         .join(never_broadcast(_postings(stored)), "clue")
-        .select("signature", "id")
+        .select("key_no", "signature", "id")
+        .union(distinct.selectExpr("key_no", "signature", "explode(sole_holders)"))
         .distinct()
     )
-    shares = """transform(by_kind, (held, kind) -> aggregate(clues, 0D, (total, clue) ->
-        IF(clue.kind = kind AND array_contains(held, clue.clue), total + clue.share, total)))"""
+    wanted = reported.selectExpr("key_no", "by_kind AS wanted")
     return (
-        lookup(pairs.join(stored, "id"), distinct, ["signature"], "inner")
-        .groupBy("signature", F.expr(shares).alias("shares"))
+        lookup(pairs.join(stored, "id"), wanted, ["key_no"], "inner")
+        .groupBy("signature", F.array(*map(_share, range(len(CLUE_KINDS)))).alias("shares"))
         .agg(F.expr("min(id) AS id"), F.expr("sum(copies) AS ties"))
         .selectExpr(
             "signature",

@@ -85,3 +85,18 @@ def test_a_common_clue_pairs_up_no_group(spark, monkeypatch):
     rows = frame(spark, ROWS, delivery(1, *lines))
     assert linking.link_keys(rows, frame(spark, CONTRACTS, contracts)).count() == size
     assert max(stored_rows) <= size
+
+
+def test_a_description_is_split_into_words_once_on_each_side(spark, monkeypatch):
+    plans = []
+
+    def explain_and_store(df, store=linking.materialize):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(linking, "materialize", explain_and_store)
+    text = "reforma escola central bloco um"
+    contracts = frame(spark, CONTRACTS, [contract(7, "A", objeto=text, fornecedor="firma")])
+    rows = frame(spark, ROWS, delivery(1, ("A", "2024", "1/5/2024", "S", text, "firma")))
+    assert [link.candidate_id for link in linking.link_keys(rows, contracts).collect()] == [7]
+    assert sum(plan.count("split(") for plan in plans) == 2
