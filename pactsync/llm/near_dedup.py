@@ -7,11 +7,13 @@ are linked if their edit similarity on words is high enough. Classes are the con
 
 No bucket is capped and no group of copies is paired up. Exact copies are reduced to one text. Each
 text is first aligned with the earliest of its buckets, which connects most of a group of near
-copies. After that only texts that share a bucket and are still unconnected are compared.
+copies. After that only texts that share a bucket and are still unconnected are compared, block
+against block, without a list of their pairs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
 from math import isqrt
@@ -172,18 +174,18 @@ def _link_texts(distinct: DataFrame, texts: DataFrame, edit_share: Fraction) ->
     components = connected_components(_aligned(tried, profiles, wanted, edit_share))
 
     labelled = materialize(_labelled(members, components))
-    unconnected = _unconnected_pairs(labelled, profiles, edit_share)
-    untried = unconnected.join(tried, ["a", "b"], "left_anti")
-    links = _aligned(untried, profiles, wanted, edit_share)
+    contested = _contested(labelled, profiles, edit_share)
+    links = _links_between_components(contested, wanted, edit_share)
     return components if links.isEmpty() else connected_components(links.union(components))
 
 
 @materialized
-def _unconnected_pairs(members: DataFrame, profiles: DataFrame, edit_share: Fraction) -> DataFrame:
-    """The pairs in a bucket that lie in different components and could be similar enough.
+def _contested(members: DataFrame, profiles: DataFrame, edit_share: Fraction) -> DataFrame:
+    """The members of a bucket that could be similar enough to one in another component.
 
-    Only texts outside a bucket's largest component look for partners. Lengths and parity bits give
-    a lower bound on the distance, which the join tests before it emits a pair.
+    Only a text outside the bucket's largest component ``seeks`` partners; the other rows are the
+    texts that it may find. Lengths and parity bits give a lower bound on the distance, and each
+    join stops at the first partner that passes it.
     """
     mixed = (
         members.groupBy("bucket", "component")
@@ -199,10 +201,12 @@ def _unconnected_pairs(members: DataFrame, profiles: DataFrame, edit_share: Frac
         .drop("largest", "parts")
     )
     apart = F.expr("x.bucket = y.bucket AND (y.main OR y.component < x.component)")
-    pairs = rows.where("NOT main").alias("x").join(
-        never_broadcast(rows).alias("y"), apart & _could_be_similar(edit_share)
-    )
-    return pairs.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b").distinct()
+    possible = apart & _could_be_similar(edit_share)
+    outside, everyone = rows.where("NOT main").alias("x"), never_broadcast(rows).alias("y")
+    seekers = materialize(outside.join(everyone, possible, "left_semi"))
+    sought = everyone.join(seekers.alias("x"), possible, "left_semi")
+    columns = ["bucket", "id", "component", "n_words"]
+    return seekers.selectExpr(*columns, "true AS seeks").union(sought.selectExpr(*columns, "false"))
 
 
 def _could_be_similar(edit_share: Fraction) -> Column:
@@ -256,12 +260,9 @@ def _aligned(
     tiles = spread(tiled, ["tile"]).groupBy("tile")
     supplies = spread(needed.join(texts, "id"), ["to_tile"]).groupBy("to_tile")
 
-    def keys(ids: pa.ChunkedArray) -> list[tuple[int, ...]]:
-        return list(zip(*(field.to_pylist() for field in ids.flatten())))
-
     def verify(tile: pa.Table, held: pa.Table) -> pa.Table:
-        words = dict(zip(keys(held["id"]), (hash_words(text.as_py()) for text in held["text"])))
-        ends = zip(keys(tile["a"]), keys(tile["b"]))
+        words = dict(zip(_keys(held["id"]), (hash_words(text.as_py()) for text in held["text"])))
+        ends = zip(_keys(tile["a"]), _keys(tile["b"]))
         similar = [_is_similar(words[a], words[b], edit_share) for a, b in ends]
         return tile.select(["a", "b"]).filter(similar)
 
@@ -269,6 +270,85 @@ def _aligned(
     return tiles.cogroup(supplies).applyInArrow(verify, tiled.select("a", "b").schema)
 
 
+def _keys(ids: pa.ChunkedArray) -> list[tuple[int, ...]]:
+    return list(zip(*(field.to_pylist() for field in ids.flatten())))
+
+
+@materialized
+def _links_between_components(
+    contested: DataFrame, texts: DataFrame, edit_share: Fraction
+) -> DataFrame:
+    """Links ``(a, b)`` that connect all components with similar texts in a common bucket.
+
+    Texts are dealt to blocks. A tile holds the seekers of one block and the texts of another that
+    they may find, so a pair meets once however many buckets it shares, and never becomes a row.
+    """
+    sizes = contested.groupBy("bucket", F.expr("NOT seeks AS seeks")).count()
+    loads = lookup(contested, sizes, ["bucket", "seeks"], "inner").groupBy("id", "seeks")
+    (n_words,) = loads.agg(F.expr("max(count * n_words) AS load")).agg(F.sum("load")).first()
+    side = isqrt((n_words or 0) // _TILE_WORDS) + 1
+
+    placed = contested.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(side)))
+    facing = placed.groupBy("bucket", F.expr("NOT seeks AS seeks")).agg(
+        F.collect_set("block").alias("facing")
+    )
+    routes = (
+        lookup(placed, facing, ["bucket", "seeks"], "inner")
+        .groupBy("id", "component", "seeks", "block")
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.array_distinct(F.flatten(F.collect_list("facing"))).alias("facing"),
+        )
+    )
+    tile = F.expr(f"IF(seeks, block * {side} + other, other * {side} + block) AS tile")
+    supplies = (
+        routes.join(texts, "id")
+        .withColumn("other", F.explode("facing"))
+        .select(tile, "component", "seeks", "buckets", "text")
+    )
+
+    def link(held: pa.Table) -> pa.Table:
+        return _spanning_links(held, edit_share)
+
+    ship_package(contested.sparkSession)
+    schema = contested.selectExpr("component AS a", "component AS b").schema
+    return spread(supplies, ["tile"]).groupBy("tile").applyInArrow(link, schema)
+
+
+def _spanning_links(held: pa.Table, edit_share: Fraction) -> pa.Table:
+    """Links between the components of a tile. Texts that are connected by then are not compared."""
+    words = [hash_words(text.as_py()) for text in held["text"]]
+    labelled = [np.sort(text + _occurrences(text)) for text in words]
+    buckets, seeks = held["buckets"].to_pylist(), held["seeks"].to_numpy()
+    components = _keys(held["component"])
+    numbers = {component: number for number, component in enumerate(components)}
+    classes = np.array([numbers[component] for component in components])
+    holders = defaultdict(list)
+    for row in np.flatnonzero(~seeks).tolist():
+        for bucket in buckets[row]:
+            holders[bucket].append(row)
+
+    links = []
+    for row in np.flatnonzero(seeks):
+        for other in set().union(*(holders[bucket] for bucket in buckets[row])):
+            if (
+                classes[row] != classes[other]
+                and _share_enough(labelled[row], labelled[other], edit_share)
+                and _is_similar(words[row], words[other], edit_share)
+            ):
+                classes[classes == classes[row]] = classes[other]
+                links.append((row, other))
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([held["component"].take(rows) for rows in ends], names=["a", "b"])
+
+
+def _share_enough(left: np.ndarray, right: np.ndarray, edit_share: Fraction) -> bool:
+    """Whether at most ``edit_share`` of the larger of two sorted sets is missing from the other."""
+    merged, larger = np.sort(np.append(left, right), kind="stable"), max(len(left), len(right))
+    missing = larger - np.count_nonzero(merged[1:] == merged[:-1])
+    return missing <= larger * edit_share.numerator // edit_share.denominator
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row of each class, with all its columns. Of repeated rows, too, only one stays."""
     later = near_duplicate_classes(docs, threshold).where("NOT kept").select(*DOC_KEY).distinct()

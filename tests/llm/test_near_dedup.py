@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pactsync import workspace
 from pactsync.llm.alignment import banded_distance
 from pactsync.llm.near_dedup import (
     OrderMinHash,
@@ -148,3 +149,23 @@ def test_one_row_of_each_class_stays(spark):
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_classes(frame(spark, []), 1.5)
+
+
+def test_padded_texts_near_the_threshold_are_not_listed_in_pairs(spark, monkeypatch):
+    stored_rows, sketcher = [], OrderMinHash(n_sketches=8)
+
+    def store_and_count(*arguments, store=workspace._write_stage):
+        stored = store(*arguments)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_write_stage", store_and_count)
+    monkeypatch.setattr("pactsync.llm.near_dedup._TILE_WORDS", 50_000)
+    # Made up for the test: 11 words of 51 are a text's own, which is one more than may differ.
+    own = [[f"w{n}x{place}" for place in range(11)] for n in range(200)]
+    own[150][3], own[199][8] = own[120][3], own[150][8]
+    docs = frame(spark, [(n, " ".join(words) + " buy now" * 20) for n, words in enumerate(own)])
+    expected = [(n, n, 1, True) for n in range(200) if n not in (120, 150, 199)]
+    expected += [(120, 120, 3, True), (150, 120, 3, False), (199, 120, 3, False)]
+    assert classes_of(docs, sketcher=sketcher) == Counter(expected)
+    assert max(stored_rows) <= 2 * sketcher.n_sketches * len(own)
