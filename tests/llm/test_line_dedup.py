@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from pactsync import workspace
 from pactsync.llm import line_dedup
 from pactsync.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from tests.llm.samples import bag, edited, frame, in_order, odd_documents, prose
@@ -68,3 +69,18 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(frame(spark, []), 0)
+
+
+def test_lines_without_a_match_are_stored_in_one_stage_only(spark, monkeypatch):
+    stored_rows = []
+
+    def store_and_count(*arguments, store=workspace._write_stage):
+        stored = store(*arguments)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_write_stage", store_and_count)
+    rows = [(n, f"a{n} b{n}\nc{n} d{n}") for n in range(500)] + [(500, "e\na7 b7\n\nD9 c9")]
+    changed = remove_similar_lines(frame(spark, rows)).where("size(removed_lines) > 0")
+    assert bag(changed.select("doc.doc_id", "text", "removed_lines")) == {(500, "e\n", (1, 3)): 1}
+    assert [count for count in stored_rows if count > 100] == [1003]

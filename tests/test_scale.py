@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pactsync.operators import sequences
-from pactsync.operators.joins import broadcast_if_small
+from pactsync.operators.joins import broadcast_if_small, may_be_in
 from pactsync.operators.merge import last_per_key, update_matched
 from pactsync.operators.sequences import number_changes, with_neighbours, with_running
 from pactsync.operators.similarity import one_edit_join
@@ -93,3 +93,13 @@ def test_gaps_are_shuffled_without_their_text_and_never_broadcast(spark):
     assert "SortMergeJoin [_gap]" in plan
     sent = re.findall(r"hashpartitioning\(_gap.*\n.* Project \[(\w+), xxhash64.* AS _gap]", plan)
     assert sent == ["_left", "_right"]
+
+
+@pytest.mark.parametrize(("n_longs", "most_others"), [(1 << 20, 300), (2, 9000)])
+def test_a_bitmap_of_any_size_passes_every_stored_key(spark, monkeypatch, n_longs, most_others):
+    monkeypatch.setattr("pactsync.operators.joins._MAX_BITMAP_LONGS", n_longs)
+    rows = spark.range(-5000, 5000)
+    passed = {row.id for row in rows.where(may_be_in(rows.where("id % 10 = 0"), "id")).collect()}
+    assert passed >= set(range(-5000, 5000, 10))
+    assert len(passed) <= 1000 + most_others
+    assert rows.where(may_be_in(rows.limit(0), "id")).isEmpty()
