@@ -35,6 +35,7 @@ _PLACE = [*DOC_KEY, "line_no"]
 _PROFILE = ["size", "low_bits", "high_bits"]
 _DIGEST = ["digest_high", "digest_low"]
 _TOP_LEVEL = 127
+_LEVEL_SHIFT = 56
 # Spark interprets lambdas but compiles plain terms, so a line's first words are spelled out.
 _SPELLED_OUT = [f"get(words, {n})" for n in range(64)]
 _WORDS_AT_ONCE = 8
@@ -125,11 +126,11 @@ def _word_hashes(line: str) -> Column:
 
 
 def _cell(word: str) -> str:
-    return f"shiftrightunsigned({word}, {32 - RARITY_BITS})"
+    return f"shiftrightunsigned({word}, {64 - RARITY_BITS})"
 
 
 def _ranks() -> Column:
-    """The hashes in ``words``, each below the level that ``rarity`` gives it, in sorted order."""
+    """The hashes in ``words``, with the levels from ``rarity`` as top bytes, in sorted order."""
     # An array that cannot hold nulls is sorted without boxing.
     rank = f"coalesce(rarity[{_cell('word')}] ^ word, 0L)"
     return F.expr(f"sort_array(transform(words, word -> {rank}))")
@@ -139,7 +140,7 @@ def _parity_bits(sign: str) -> Column:
     """64 bits, of which each hash in ``words`` with that sign flips one."""
 
     def bit(word: str) -> str:
-        return f"IF({word} {sign} 0, shiftleft(1L, {word}), 0L)"
+        return f"IF({word} {sign} 0, shiftleft(1L, int({word} & 63)), 0L)"
 
     def batch(first: int) -> str:
         bits = " ^ ".join(map(bit, _SPELLED_OUT[first : first + _WORDS_AT_ONCE]))
@@ -151,12 +152,14 @@ def _parity_bits(sign: str) -> Column:
 
 
 def _rarity_table(lines: DataFrame) -> Column:
-    """One array, with each cell's level in the upper half of a number.
+    """One array, with each cell's level in the top byte of a number.
 
     The level grows with the logarithm of the number of lines that hold the words of the cell. It is
-    inverted for negative hashes, so that an exclusive or with the hash gives the level itself.
+    masked with the top byte of their hashes, so that an exclusive or with one gives the level.
     """
-    words = lines.select(F.explode("words").alias("word"))
+    # Every task sends a count for each cell that it met, so one task per core sends the fewest.
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    words = lines.select("words").coalesce(n_cores).select(F.explode("words").alias("word"))
     cells = words.groupBy(F.expr(_cell("word")).alias("cell")).count()
     entry = f"shiftleft(cell, 8) + least(floor(3 * log2(count)), {_TOP_LEVEL})"
     # Each entry also fills the empty cells before it, which no word looks up.
@@ -164,7 +167,7 @@ def _rarity_table(lines: DataFrame) -> Column:
         cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
         .selectExpr(
             f"""flatten(transform(entries, (entry, n) -> array_repeat(
-                shiftleft((entry & 255) ^ -shiftright(entry, {RARITY_BITS + 7}), 32),
+                shiftleft((entry & 255) ^ shiftright(entry, {RARITY_BITS}), {_LEVEL_SHIFT}),
                 int(entry DIV 256 - coalesce(get(entries, n - 1) DIV 256, -1)))))"""
         )
         .scalar()
@@ -188,12 +191,11 @@ def _divided(number: Column, divisor: int) -> Column:
 def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The stored `_signatures` of all lines that have words."""
     numbered = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    digests = dict(zip(_DIGEST, (F.xxhash64("line"), F.hash("line"))))
-    with_words = numbered.where(_has_words(F.col("line")))
-    lines = (
-        compute_once(with_words, {**digests, "words": _word_hashes("line")})
-        .withColumn("words", F.transform("words", lambda word: F.hash(word)))
-        .drop("line")
+    # The cache would try in vain to compress the digests if they were columns of their own.
+    digest = F.struct(F.xxhash64("line").alias(_DIGEST[0]), F.hash("line").alias(_DIGEST[1]))
+    # Spark also interprets what feeds a lambda, so the sets are cached without a further one.
+    lines = numbered.where(_has_words(F.col("line"))).select(
+        *_PLACE, digest.alias("digest"), _word_hashes("line").alias("words")
     )
     # The cache copies an array whole, where Parquet encodes each element. A lost part is made anew.
     try:
@@ -209,21 +211,21 @@ def _signatures(lines: DataFrame, threshold: Fraction) -> DataFrame:
     The profile has 128 bits, one of which each word flips, so two lines differ in at least as many
     words as bits. The group is named by the first two of the most frequent words in the prefix.
     Among near copies those are words that they share, and not one line's own edits. The size is
-    that of the set of 64-bit hashes, so words with equal short hashes can only add candidates.
+    that of the set of 64-bit hashes, so words with equal ranks can only add candidates.
     """
+    size = F.size("words").cast("bigint")
     ordered = lines.withColumn("rarity", _rarity_table(lines)).select(
         *_PLACE,
-        *_DIGEST,
-        F.size("words").cast("bigint").alias("size"),
+        "digest.*",
+        size.alias("size"),
         _parity_bits("<").alias("low_bits"),
         _parity_bits(">=").alias("high_bits"),
-        _ranks().alias("ranks"),
+        F.slice(_ranks(), 1, _prefix_length(size, threshold).cast("int")).alias("prefix"),
     )
-    prefix = F.slice("ranks", 1, _prefix_length(F.col("size"), threshold).cast("int"))
-    frequent_first = F.transform(prefix, lambda word: word.bitwiseXOR(_TOP_LEVEL << 32))
+    frequent_first = F.transform("prefix", lambda word: word.bitwiseXOR(_TOP_LEVEL << _LEVEL_SHIFT))
     group = F.xxhash64(F.slice(F.sort_array(frequent_first), 1, 2))
     number = F.monotonically_increasing_id()
-    return ordered.withColumns({"prefix": prefix, "group": group, "id": number}).drop("ranks")
+    return ordered.withColumns({"group": group, "id": number})
 
 
 def _place(side: str) -> Column:

@@ -6,9 +6,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from pactsync import workspace
 from pactsync.llm import line_dedup
+from pactsync.llm.corpus import doc_key
 from pactsync.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from tests.llm.samples import bag, edited, frame, in_order, odd_documents, prose
 
@@ -84,3 +86,29 @@ def test_lines_without_a_match_are_stored_in_one_stage_only(spark, monkeypatch):
     changed = remove_similar_lines(frame(spark, rows)).where("size(removed_lines) > 0")
     assert bag(changed.select("doc.doc_id", "text", "removed_lines")) == {(500, "e\n", (1, 3)): 1}
     assert [count for count in stored_rows if count > 100] == [1003]
+
+
+def test_words_pass_one_lambda_on_their_way_into_the_cache(spark, monkeypatch):
+    texts = spark.range(3).selectExpr("id AS doc_id", "concat('a A  b', id) AS text")
+    plans = []
+
+    def explain_and_persist(df, level, persist=type(texts).persist):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return persist(df, level)
+
+    monkeypatch.setattr(type(texts), "persist", explain_and_persist)
+    signed = line_dedup._signed_lines(texts.select(*doc_key(), "text"), Fraction(4, 5))
+    assert bag(signed.select("size")) == {(2,): 3}
+    assert [(plan.count("lambdafunction"), plan.count("inline(")) for plan in plans] == [(1, 0)]
+
+
+def test_hashes_of_either_sign_are_ranked_from_rare_to_common(spark):
+    rare_to_common = [2**63 - 1, -(2**63), 5, -5, 0x12345 << 44, -(0x6789A << 44)]
+    rows = [(rare_to_common[n:],) for n in range(6) for _ in range(2**n)]
+    lines = spark.createDataFrame(rows, "words ARRAY<BIGINT>")
+    longest = lines.where(F.size("words") == 6)
+    ranked = longest.withColumn("rarity", line_dedup._rarity_table(lines))
+    ranks = ranked.select(line_dedup._ranks()).first()[0]
+    assert [divmod(rank, 2**56) for rank in ranks] == [
+        (level, word % 2**56) for level, word in zip([0, 4, 8, 11, 14, 17], rare_to_common)
+    ]
